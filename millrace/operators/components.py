@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.session import materialize
+from millrace.scratch import materialize
 
 # A graph of this many edges takes 8 MB, so one task finishes it faster than further passes.
 _SMALL_GRAPH_EDGES = 500_000

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.operators.running import running_count
+from millrace.operators.slicing import SLICE, Cuts
 
 TRAINING_SHARE = Fraction(4, 5)
 
@@ -16,10 +16,19 @@ TRAINING_SHARE = Fraction(4, 5)
 def is_training_row(
     rows: DataFrame, order: Sequence[str], share: Fraction = TRAINING_SHARE
 ) -> Column:
-    """A condition that holds on exactly the first `share` of the rows in `order`, rounded down."""
-    training_rows = int(rows.count() * share)
-    if training_rows == 0:
-        return F.lit(False)
-    numbered = running_count(rows.select(*order), [], order, "_number")
-    (last,) = numbered.where(F.col("_number") == training_rows).collect()
-    return F.struct(*order) <= F.struct(*[F.lit(last[name]).alias(name) for name in order])
+    """A condition that holds on exactly the first `share` of the rows in `order`, rounded down.
+
+    Only the one slice in which the share ends is put in order; the others are just counted.
+    """
+    cuts = Cuts.find(rows, [], order)
+    sliced = cuts.assign(rows.select(*order))
+    sizes = sorted(sliced.groupBy(SLICE).count().collect())
+    wanted = int(sum(size for _, size in sizes) * share)
+    in_slice = Window.partitionBy(SLICE).orderBy(*order)
+    for number, size in sizes:
+        if 0 < wanted <= size:
+            ranked = sliced.withColumn("_rank", F.row_number().over(in_slice))
+            last = ranked.where((F.col(SLICE) == number) & (F.col("_rank") == wanted)).first()
+            return F.struct(*order) <= F.struct(*[F.lit(last[name]).alias(name) for name in order])
+        wanted -= size
+    return F.lit(False)

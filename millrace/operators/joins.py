@@ -7,14 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import all_of, any_of
+from millrace.functions.columns import all_of, any_of, present
 from millrace.functions.epochs import period_number
 
 _BUCKET = "_bucket"
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner or left-sided join in which null keys match each other, as they do in grouping."""
+    """An inner or left-sided join in which null keys match each other, as they do in grouping.
+
+    Spark can split a hot key of such a join over several tasks even if `right` is an aggregate by
+    the same keys. A plain join would reuse that aggregate's shuffle, which rules splitting out.
+    """
     aliases = {key: f"_right_{key}" for key in keys}
     condition = all_of(F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items())
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
@@ -63,7 +67,8 @@ def flag_partners(
     width = _interval_width(between)
     own = period_number(right_time, width)
     extremes = (
-        right.withColumn(_BUCKET, F.explode(F.array(own - 1, own)))
+        right.where(present(*keys, right_time))
+        .withColumn(_BUCKET, F.explode(F.array(own - 1, own)))
         .groupBy(*keys, _BUCKET)
         .agg(
             F.max(F.when(F.col(_BUCKET) == own, right_time)).alias("_latest"),
@@ -74,11 +79,9 @@ def flag_partners(
         F.col(extreme).between(left_time + lower, left_time + upper)
         for extreme in ("_latest", "_next")
     )
-    return (
-        left.withColumn(_BUCKET, period_number(left_time + lower, width))
-        .join(extremes, [*keys, _BUCKET], "left")
-        .select(*left.columns, F.coalesce(found, F.lit(False)).alias(name))
-    )
+    bucketed = left.withColumn(_BUCKET, period_number(left_time + lower, width))
+    joined = join_on_keys(bucketed, extremes, [*keys, _BUCKET], "left")
+    return joined.select(*left.columns, F.coalesce(found, F.lit(False)).alias(name))
 
 
 def _interval_width(between: tuple[int, int]) -> int:

@@ -11,10 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.columns import present
 from millrace.functions.epochs import period_number
-from millrace.operators.measures import count_so_far, max_before, sum_so_far
+from millrace.operators.measures import count_so_far, max_before, min_after, sum_so_far
 from millrace.operators.timeline import Timeline
-from millrace.session import materialize
+from millrace.scratch import materialize
 
 WATERMARK = "watermark"
 
@@ -38,7 +39,7 @@ def with_periodic_watermark(
     rows = rows.withColumn("_period", period_number(arrival, period))
     periods = materialize(rows.groupBy("_period").agg(F.max(time).alias(time)))
     published = with_watermark(periods, time, "_period", delay).drop(time)
-    return rows.join(published, "_period", "left").drop("_period")
+    return rows.join(materialize(published), "_period", "left").drop("_period")
 
 
 def window_is_closed(lateness: int = 0) -> Column:
@@ -46,38 +47,63 @@ def window_is_closed(lateness: int = 0) -> Column:
     return F.coalesce(F.col(WATERMARK) >= F.col("window_end") + lateness, F.lit(False))
 
 
+def flag_late_rows(windowed: DataFrame, time: str, order: str, **waits: int) -> DataFrame:
+    """Add a flag per wait: whether an earlier row was stamped that long after this `window_end`.
+
+    That is `window_is_closed` without ordering or shuffling the rows. Only the first arrival of
+    each time can close a window, so these few say which `order` closes each window.
+    """
+    firsts = materialize(windowed.groupBy(time, "window_end").agg(F.min(order).alias(order)))
+    # Having no order, a deadline sorts just ahead of the arrivals that are stamped with it.
+    deadlines = (
+        firsts.select("window_end", F.explode(F.lit(list(waits.values()))).alias("_wait"))
+        .distinct()
+        .withColumn(time, F.col("window_end") + F.col("_wait"))
+    )
+    mixed = deadlines.unionByName(firsts.drop("window_end"), allowMissingColumns=True)
+    timeline = Timeline.of(mixed, [], [time, order], spread_like=firsts)
+    closed = timeline.scan(_closer=min_after(order)).rows.where(present("_wait"))
+    closers = closed.groupBy("window_end").agg(
+        *[F.min(F.when(F.col("_wait") == waits[n], F.col("_closer"))).alias(n) for n in waits]
+    )
+    flags = {name: (F.col(order) > F.col(name)).eqNullSafe(True) for name in waits}
+    return windowed.join(materialize(closers), "window_end", "left").withColumns(flags)
+
+
 def window_firings(
     windowed: DataFrame,
     keys: Sequence[str],
+    time: str,
     order: str,
-    lateness: int,
     name: str,
     *,
-    spread_like: DataFrame | None = None,
+    delay: int,
+    lateness: int,
 ) -> DataFrame:
-    """List the firings of windows that accept rows for `lateness` after they first close.
+    """List the firings of windows that close `delay` late and then accept rows for `lateness`.
 
-    `windowed` rows carry their window and the watermark they met. A window fires once for all its
-    rows that were on time, with a null `order`, and again for each late row, with that row's
-    `order`. `firing_no` counts from 1 and `name` counts the window's rows so far.
+    A window fires once for all its rows that were on time, with a null `order`, and again for each
+    late row, with that row's `order`. `firing_no` counts from 1 and `name` counts the window's
+    rows so far.
     """
     window = [*keys, "window_start"]
-    trigger = F.when(window_is_closed(), F.col(order)).alias(order)
-    firings = windowed.where(~window_is_closed(lateness)).groupBy(*window, trigger).count()
-    timeline = Timeline.of(firings, window, [order], spread_like=spread_like)
+    flagged = flag_late_rows(windowed, time, order, _late=delay, _dropped=delay + lateness)
+    trigger = F.when(F.col("_late"), F.col(order)).alias(order)
+    firings = flagged.where(~F.col("_dropped")).groupBy(*window, trigger).count()
+    timeline = Timeline.of(firings, window, [order], spread_like=flagged.where("_late"))
     numbered = timeline.scan(**{"firing_no": count_so_far(), name: sum_so_far("count")})
     return numbered.rows.select(*window, "firing_no", order, name)
 
 
-def delay_losses(windowed: DataFrame, keys: Sequence[str], delays: Sequence[int]) -> DataFrame:
-    """For each further `delay`: all `rows`, those `dropped` and the `windows_affected`.
-
-    `windowed` rows carry their window and the watermark they met. All delays share one pass.
-    """
+def delay_losses(
+    windowed: DataFrame, keys: Sequence[str], time: str, order: str, delays: Sequence[int]
+) -> DataFrame:
+    """For each `delay`: all `rows`, those `dropped` and the `windows_affected`, in one pass."""
     lost = [f"_lost_{index}" for index in range(len(delays))]
-    per_window = windowed.groupBy(*keys, "window_start").agg(
-        F.count("*").alias("rows"),
-        *[F.count_if(window_is_closed(delay)).alias(name) for delay, name in zip(delays, lost)],
+    per_window = (
+        flag_late_rows(windowed, time, order, **dict(zip(lost, delays)))
+        .groupBy(*keys, "window_start")
+        .agg(F.count("*").alias("rows"), *[F.count_if(name).alias(name) for name in lost])
     )
     outcomes = [
         F.struct(

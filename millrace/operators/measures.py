@@ -45,6 +45,7 @@ def _nearest(value: Column, position: Column, backwards: bool) -> Column:
 
 _SUM = Fold(F.sum, lambda value, *_: F.sum(value), lambda a, b: F.coalesce(a + b, a, b))
 _MAX = Fold(F.max, lambda value, *_: F.max(value), F.greatest)
+_MIN = Fold(F.min, lambda value, *_: F.min(value), F.least)
 _NEAREST = Fold(
     lambda value: F.last(value, ignorenulls=True), _nearest, lambda far, near: F.coalesce(near, far)
 )
@@ -112,6 +113,11 @@ def max_before(value: Column | str) -> Measure:
     return Measure(as_column(value), _MAX, Reach.UNTIL_ROW)
 
 
+def min_after(value: Column | str) -> Measure:
+    """The least value strictly after this row."""
+    return Measure(as_column(value), _MIN, Reach.UNTIL_ROW, backwards=True)
+
+
 def first_after(value: Column | str) -> Measure:
     """The earliest non-null value strictly after this row."""
     return Measure(as_column(value), _NEAREST, Reach.UNTIL_ROW, backwards=True)

@@ -163,9 +163,8 @@ def match_until(
     event = _as_struct(events, keys)
     stretch = [*keys, "_stopped_at"]
     starts = members.select(*stretch, number, event.alias("first"))
-    ends = members.select(
-        *stretch, (F.col("_stopped_at") + 1).alias("_from"), number.alias("_to"), event.alias("last")
-    )
+    earliest = (F.col("_stopped_at") + 1).alias("_from")
+    ends = members.select(*stretch, earliest, number.alias("_to"), event.alias("last"))
     runs = _join_ranges(starts, ends, stretch)
     if within is not None:
         runs = runs.where(F.col("last")[order[0]] - F.col("first")[order[0]] < within)
@@ -203,11 +202,11 @@ def _pair_within(
 ) -> DataFrame:
     # Inside a struct, null keys equal each other.
     key = F.struct(*keys).alias("_key")
-    event = _as_struct(events, keys)
+    event, time = _as_struct(events, keys), F.col(order[0])
     times = ("_first_time", "_second_time")
     starts, ends = (
-        events.where(step.condition).select(key, F.col(order[0]).alias(time), event.alias(step.name))
-        for step, time in zip((first, second), times)
+        events.where(step.condition).select(key, time.alias(name), event.alias(step.name))
+        for step, name in zip((first, second), times)
     )
     start, end = (F.struct(*[F.col(step.name)[name] for name in order]) for step in (first, second))
     pairs = interval_join(starts, ends, ["_key"], times, (0, within - 1)).where(start < end)

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.functions.columns import present
 from millrace.functions.epochs import floor_to
-from millrace.operators.windows import Windows, pane_counts, sum_panes
-from millrace.session import shuffle_width
+from millrace.operators.windows import Windows, sum_spans, with_window_span
+from millrace.scratch import materialize
 
-# Above this many windows per row it pays to rule items out before counting them in every window.
-_MAX_UNPRUNED_OVERLAP = 24
+# Up to this many counts per item and window, ranking them all is faster than ruling any out.
+_FEW_COUNTS = 3_000_000
+_HOME, _BLOCK, _BAR = "_home", "_block", "_bar"
+_SIDES = (-1, 0, 1)
 
 
 def top_n(
@@ -35,78 +39,95 @@ def top_n_per_window(counts: DataFrame, items: Sequence[str], count: str, n: int
 def sliding_top_n(
     rows: DataFrame, items: Sequence[str], time: str, windows: Windows, count: str, n: int
 ) -> DataFrame:
-    """The `n` items with the most rows in each window, with their rank and their `count`."""
-    panes = pane_counts(rows, items, time, windows, count)
-    return top_n_of_panes(panes, items, time, windows, count, n)
+    """The `n` non-null items with the most rows in each window, with their rank and `count`.
+
+    `rows` is read twice. If that is costly, store its `pane_counts` and use `top_n_of_panes`.
+    """
+    return top_n_of_panes(rows.withColumn(count, F.lit(1)), items, time, windows, count, n)
 
 
 def top_n_of_panes(
     panes: DataFrame, items: Sequence[str], time: str, windows: Windows, count: str, n: int
 ) -> DataFrame:
-    """`sliding_top_n` from counts per item and pane."""
-    if windows.overlap <= _MAX_UNPRUNED_OVERLAP:
-        return top_n_per_window(sum_panes(panes, items, time, windows, count), items, count, n)
+    """`sliding_top_n` from counts per item and pane, which may be spread over several rows."""
     return top_n_of_spans(with_window_span(panes, time, windows), items, windows, count, n)
 
 
-def with_window_span(rows: DataFrame, time: str, windows: Windows) -> DataFrame:
-    """Add the starts of the first and the last window that hold each row."""
-    span = {"first_start": windows.first_start(time), "last_start": windows.last_start(time)}
-    return rows.withColumns(span)
+def top_n_of_spans(
+    spans: DataFrame, items: Sequence[str], windows: Windows, count: str, n: int
+) -> DataFrame:
+    """Rank items whose rows add `count` to every window from `first_start` to `last_start`."""
+    spans = spans.where(present(*items) & (F.col("first_start") <= F.col("last_start")))
+    if spans.offset(_FEW_COUNTS // windows.overlap).isEmpty():
+        counts = sum_spans(spans, items, windows, count)
+    else:
+        counts = leading_counts(spans, items, windows, count, n)
+    return top_n_per_window(counts, items, count, n)
 
 
-def top_n_of_spans(
+def leading_counts(
     spans: DataFrame, items: Sequence[str], windows: Windows, count: str, n: int
 ) -> DataFrame:
-    """Rank items whose rows add `count` to every window from `first_start` to `last_start`.
+    """Counts per window that are exact for its `n` leaders, and too low or missing for the rest.
 
-    Consecutive windows are taken in blocks. In any window of a block, an item has at least the
-    counts that span the whole block and at most those that touch it. An item whose most is below
-    the least of `n` others ranks nowhere in the block, so the long tail is never expanded into
-    windows. The result is exact. `spans` should hold few rows per item and span.
+    The long tail is never counted per window. A coarse first pass proves that most items cannot
+    lead, by the uniform threshold of Cao and Wang, "Efficient top-k query calculation in
+    distributed networks" (2004). A second pass counts all the others, however many they are.
+    """
+    blocks = _Blocks(windows)
+    spans = spans.withColumn(_HOME, blocks.home("last_start"))
+    throughout = F.when(F.col("first_start") <= F.col(_HOME), F.col(count))
+    sums = [F.sum(throughout).alias("_throughout"), F.sum(count).alias("_total")]
+    homes = materialize(spans.groupBy(_HOME, *items).agg(*sums))
+
+    # Stored tables have a known size. Where Spark finds these two small enough to broadcast, it
+    # filters rows as it reads them; where not, it aggregates rows before it shuffles them.
+    bars = materialize(_bars(homes, n))
+    contenders = materialize(_contenders(homes, bars, items, blocks))
+    span = [_HOME, *items, "first_start", "last_start"]
+    summed = spans.groupBy(*span).agg(F.sum(count).alias(count))
+    counts = sum_spans(summed.join(contenders, [_HOME, *items], "left_semi"), items, windows, count)
+    counts = counts.withColumn(_BLOCK, floor_to("window_start", blocks.length))
+    return _reaching_bar(counts, F.col(count), bars).drop(_BLOCK, _BAR)
+
+
+class _Blocks:
+    """Consecutive windows taken in blocks, each named by the start of its first window.
+
+    A row's *home* is the last block that ends within its span. Blocks are half as long as a span,
+    so the row counts only in windows of its home and of the block on either side.
     """
-    blocks = _gather_blocks(spans, items, windows, count)
-    bars = (
-        top_n(blocks, ["_block"], [F.desc("_least")], n)
-        .where(F.col("rank") == n)
-        .select("_block", F.col("_least").alias("_bar"))
-    )
-    contenders = blocks.join(bars, "_block", "left").where(
-        F.isnull("_bar") | (F.col("_most") >= F.col("_bar"))
-    )
-    # A fixed width keeps Spark from merging small partitions that are about to grow manyfold.
-    starts = windows.starts_between(F.col("first_start"), F.col("last_start"))
-    counts = (
-        contenders.repartition(shuffle_width(spans.sparkSession), "_block", *items)
-        .select("_block", *items, F.inline("_spans"))
-        .withColumn("_start", F.explode(starts))
-        .groupBy("_block", *items, (F.col("_start") + windows.size).alias("window_end"))
-        .agg(F.sum(count).alias(count))
-    )
-    return top_n_per_window(counts, items, count, n)
 
+    def __init__(self, windows: Windows):
+        self._slide = windows.slide
+        self.length = math.ceil(windows.overlap / 2) * windows.slide
 
-def _gather_blocks(
-    spans: DataFrame, items: Sequence[str], windows: Windows, count: str
+    def home(self, last_start: str) -> Column:
+        return floor_to(F.col(last_start) + self._slide, self.length) - self.length
+
+    def around(self, block: str) -> Column:
+        """One row for the block and one for each of its neighbours."""
+        return F.explode(F.array(*[F.col(block) + side * self.length for side in _SIDES]))
+
+
+def _bars(homes: DataFrame, n: int) -> DataFrame:
+    """For each block that has one, a count above 1 that `n` items reach in all of its windows."""
+    repeated = homes.where(F.col("_throughout") > 1)
+    nth = top_n(repeated, [_HOME], [F.desc("_throughout")], n).where(F.col("rank") == n)
+    return nth.select(F.col(_HOME).alias(_BLOCK), F.col("_throughout").alias(_BAR))
+
+
+def _contenders(
+    homes: DataFrame, bars: DataFrame, items: Sequence[str], blocks: _Blocks
 ) -> DataFrame:
-    """Per block and item: its spans cut to the block, and the bounds on its count there."""
-    blocks = Windows.tumbling(max(windows.overlap // 2, 1) * windows.slide)
-    first, last, block = F.col("first_start"), F.col("last_start"), F.col("_block")
-    block_last = block + (blocks.size - windows.slide)
-    touched = blocks.starts_between(floor_to(first, blocks.size), floor_to(last, blocks.size))
-    inside = F.struct(
-        F.greatest(first, block).alias("first_start"),
-        F.least(last, block_last).alias("last_start"),
-        count,
-    )
-    throughout = F.when((first <= block) & (last >= block_last), F.col(count)).otherwise(0)
-    return (
-        spans.where(first <= last)
-        .withColumn("_block", F.explode(touched))
-        .groupBy("_block", *items)
-        .agg(
-            F.sum(throughout).alias("_least"),
-            F.sum(count).alias("_most"),
-            F.collect_list(inside).alias("_spans"),
-        )
-    )
+    """The items that may reach a block's bar, with each of the homes that the block draws on.
+
+    There are three such homes, so an item that reaches the bar has a third of it in one of them.
+    """
+    near = homes.withColumn(_BLOCK, blocks.around(_HOME))
+    contending = _reaching_bar(near, F.col("_total") * len(_SIDES), bars)
+    return contending.select(blocks.around(_BLOCK).alias(_HOME), *items).distinct()
+
+
+def _reaching_bar(rows: DataFrame, amount: Column, bars: DataFrame) -> DataFrame:
+    return rows.join(bars, _BLOCK, "left").where(F.isnull(_BAR) | (amount >= F.col(_BAR)))

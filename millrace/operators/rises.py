@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.measures import previous
 from millrace.operators.timeline import Timeline
-from millrace.session import materialize
+from millrace.scratch import materialize
 
 FALLS = "falls"
 

@@ -1,57 +1,63 @@
 """Sessions: stretches of activity that end after a silence.
 
-Spark's own `session_window` sorts all rows of a key in one task. These run on a timeline, so a
-hot key, and even a single endless session, is spread over many.
+Spark's own `session_window` sorts all rows of a key in one task. Here rows are first added up
+where they are read and then merged in limited stretches of time, so a hot key, and even a single
+endless session, is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.operators.measures import max_before, max_so_far
-from millrace.operators.timeline import Timeline
+from millrace.functions.epochs import floor_to
 
+_STRETCH_GAPS = 1_024
 
-def as_spans(rows: DataFrame, time: str, gap: int) -> DataFrame:
-    """Make each row a session of its own, from its time to `gap` later."""
-    bounds = {"session_start": F.col(time), "session_end": F.col(time) + gap}
-    return rows.where(F.isnotnull(time)).withColumns(bounds)
 
-
-def merge_spans(
-    spans: DataFrame,
-    keys: Sequence[str],
-    *aggregates: Column,
-    tie_break: str = "seq",
-    spread_like: DataFrame | None = None,
+def sessions(
+    rows: DataFrame, keys: Sequence[str], time: str, gap: int, sums: Mapping[str, Column]
 ) -> DataFrame:
-    """Merge each key's spans from `session_start` to `session_end` that overlap or touch.
+    """One row per key and session, which lasts from its first row until `gap` after its last.
 
-    `tie_break` tells apart spans that start together, so that a flood of them can be split.
+    Rows exactly `gap` apart share a session. `sums` gives what one row adds to each total.
     """
-    start, reach = F.col("session_start"), F.col("_reach")
+    length = _STRETCH_GAPS * max(gap, 1)
+    stretch = floor_to("session_start", length)
+    spans = short_spans(rows, keys, time, gap, sums).withColumn("_stretch", stretch)
+    parts = merge_spans(spans, [*keys, "_stretch"], list(sums))
+    # Only the first and the last session of a stretch can go on in another one.
+    is_whole = (F.col("session_start") >= stretch + gap) & (F.col("session_end") < stretch + length)
+    parts = parts.withColumn("_stretch", F.when(is_whole, stretch))
+    return merge_spans(parts, [*keys, "_stretch"], list(sums)).drop("_stretch")
+
+
+def short_spans(
+    rows: DataFrame, keys: Sequence[str], time: str, gap: int, sums: Mapping[str, Column]
+) -> DataFrame:
+    """Each key's rows as at most one session per `gap` of time, found without ordering them."""
     return (
-        Timeline.of(spans, keys, ["session_start", tie_break], spread_like=spread_like)
-        .scan(_reach=max_before("session_end"))
-        .scan(_opened=max_so_far(F.when(reach.isNull() | (start > reach), start)))
-        .rows.groupBy(*keys, F.col("_opened").alias("session_start"))
-        .agg(F.max("session_end").alias("session_end"), *aggregates)
+        rows.where(F.isnotnull(time))
+        .groupBy(*keys, floor_to(time, max(gap, 1)).alias("_period"))
+        .agg(
+            F.min(time).alias("session_start"),
+            (F.max(time) + gap).alias("session_end"),
+            *[F.sum(amount).alias(name) for name, amount in sums.items()],
+        )
+        .drop("_period")
     )
 
 
-def sessions(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    gap: int,
-    *aggregates: Column,
-    tie_break: str = "seq",
-) -> DataFrame:
-    """One row per key and session, which lasts from its first row until `gap` after its last.
-
-    Rows exactly `gap` apart share a session.
-    """
-    return merge_spans(as_spans(rows, time, gap), keys, *aggregates, tie_break=tie_break)
+def merge_spans(spans: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
+    """Merge each key's sessions that overlap or touch, adding up their `sums`."""
+    start, reach = F.col("session_start"), F.col("_reach")
+    in_order = Window.partitionBy(*keys).orderBy(start)
+    before, so_far = (in_order.rowsBetween(Window.unboundedPreceding, last) for last in (-1, 0))
+    return (
+        spans.withColumn("_reach", F.max("session_end").over(before))
+        .withColumn("_opened", F.max(F.when(reach.isNull() | (start > reach), start)).over(so_far))
+        .groupBy(*keys, F.col("_opened").alias("session_start"))
+        .agg(F.max("session_end").alias("session_end"), *[F.sum(name).alias(name) for name in sums])
+    )

@@ -6,6 +6,7 @@ results, and as they enter the plan as literals, a retried task cuts its rows th
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -15,13 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from millrace.functions.columns import evaluated_once
 from millrace.session import shuffle_width
 
 SLICE = "_slice"
 MIN_SLICE_ROWS_SETTING = "spark.millrace.minSliceRows"
 
 _MIN_SLICE_ROWS = 25_000
-_SLICES_PER_TASK = 4
+_SLICES_PER_TASK = 12
 _MAX_SLICES = 16_384
 _SAMPLES_PER_SLICE = 20
 _POSITION = "_position"
@@ -53,8 +55,8 @@ class Cuts:
 
         step = min(_SAMPLES_PER_SLICE, slice_rows)
         sample = rows.select(*keys, *order).sample(step / slice_rows, seed=0)
-        drawn = sample.selectExpr(whole._key_hash, *map(_quoted, order)).collect()
-        by_key = groupby(sorted(tuple(row) for row in drawn if None not in row), itemgetter(0))
+        drawn = sample.selectExpr(whole._key_hash, *map(_quoted, order)).dropna().collect()
+        by_key = groupby(sorted(map(tuple, drawn)), itemgetter(0))
         positions = [cut for _, of_key in by_key for cut in list(of_key)[step::step]]
         return cls(whole.keys, whole.order, tuple(positions))
 
@@ -70,18 +72,18 @@ class Cuts:
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice: the number of cuts at or before its position.
 
-        This is a binary search with one projection per halving, which keeps it in generated code
-        whether there are ten cuts or ten thousand.
+        This is a binary search with one small projection per halving, so the generated code stays
+        short enough for the JVM to compile whether there are ten cuts or ten thousand.
         """
-        order = ", ".join(f"bigint({_quoted(name)})" for name in self.order)
-        position = F.expr(f"struct({self._key_hash}, {order})")
-        rows = rows.withColumns({_POSITION: position.cast(self._position_type), SLICE: F.lit(0)})
+        position = F.expr(f"struct({self._key_hash}, {', '.join(map(_quoted, self.order))})")
+        rows = rows.withColumn(_POSITION, evaluated_once(position.cast(self._position_type)))
+        rows = rows.withColumn(SLICE, F.lit(0))
         for level in reversed(range(len(self.positions).bit_length())):
             stride = 2**level
             pivots = self._array_of(self.positions[stride - 1 :: 2 * stride])
             half = f"if({_POSITION} >= get({pivots}, {SLICE}), 1, 0)"
-            rows = rows.withColumn(SLICE, F.expr(f"2 * {SLICE} + {half}"))
-        return rows.drop(_POSITION)
+            rows = rows.withColumn(SLICE, F.expr(f"shiftleft({SLICE}, 1) | {half}"))
+        return rows.withColumn(SLICE, evaluated_once(F.col(SLICE))).drop(_POSITION)
 
     @property
     def _key_hash(self) -> str:
@@ -92,10 +94,10 @@ class Cuts:
         fields = ", ".join(f"col{number + 1}: bigint" for number in range(len(self.order) + 1))
         return f"struct<{fields}>"
 
-    @staticmethod
-    def _array_of(positions: Sequence[tuple[int, ...]]) -> str:
-        structs = (f"struct({', '.join(f'{value}L' for value in cut)})" for cut in positions)
-        return f"array({', '.join(structs)})"
+    def _array_of(self, positions: Sequence[tuple[int, ...]]) -> str:
+        """SQL for a constant array. As JSON text, thousands of entries are one node of the plan."""
+        entries = [{f"col{n}": value for n, value in enumerate(cut, 1)} for cut in positions]
+        return f"from_json('{json.dumps(entries)}', 'array<{self._position_type}>')"
 
 
 def _quoted(name: str) -> str:

@@ -87,8 +87,10 @@ class Timeline:
 
     def trailing(self, name: str, value: Column, size: int) -> Timeline:
         """Add an array of the never-null `value` on the last `size` rows up to this one."""
-        recent = F.collect_list(value).over(self.slice_window().rowsBetween(1 - size, 0))
-        scanned = self.with_columns(**{name: recent})
+        window = self.slice_window()
+        lagged = F.array(*[F.lag(value, ago).over(window) for ago in reversed(range(size))])
+        known = F.least(F.row_number().over(window), F.lit(size))
+        scanned = self.with_columns(**{name: F.slice(lagged, -known, known)})
         if not self.cuts:
             return scanned
 

@@ -10,16 +10,18 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import as_column
 from millrace.functions.epochs import floor_to, period_number
+from millrace.session import shuffle_width
 
 BOUNDS = ("window_start", "window_end")
 
-# Up to this many windows per row, copying rows costs less than a shuffle of panes.
+# Up to this many windows per row, copying rows costs less than a second shuffle.
 _MAX_DIRECT_OVERLAP = 5
+_STRETCH_WINDOW_LENGTHS = 16
 
 
 @dataclass(frozen=True)
@@ -66,11 +68,7 @@ def assign_windows(rows: DataFrame, time: str, windows: Windows) -> DataFrame:
     start = windows.last_start(time)
     if windows.size != windows.slide:
         start = F.explode(windows.starts_between(windows.first_start(time), start))
-    return (
-        rows.where(F.isnotnull(time))
-        .withColumn("window_start", start)
-        .withColumn("window_end", F.col("window_start") + windows.size)
-    )
+    return _with_bounds(rows.where(F.isnotnull(time)), start, windows)
 
 
 def window_aggregate(
@@ -88,16 +86,41 @@ def pane_counts(
     return rows.where(F.isnotnull(time)).groupBy(*keys, pane).agg(F.count("*").alias(name))
 
 
-def sum_panes(
-    panes: DataFrame, keys: Sequence[str], time: str, windows: Windows, name: str
-) -> DataFrame:
-    """Add `pane_counts` up into windows.
+def with_window_span(rows: DataFrame, time: str, windows: Windows) -> DataFrame:
+    """Add `first_start` and `last_start`: where the first and last window of each row start."""
+    span = {"first_start": windows.first_start(time), "last_start": windows.last_start(time)}
+    return rows.where(F.isnotnull(time)).withColumns(span)
+
+
+def sum_spans(spans: DataFrame, keys: Sequence[str], windows: Windows, name: str) -> DataFrame:
+    """Add up positive counts, each of which holds from `first_start` to `last_start`, per window.
 
-    Panes are shuffled by key before they are copied, so the copies never cross the network.
-    However many rows a hot key has, by now it has only one per pane.
+    A key's total changes only where a span begins or ends. It is therefore a running sum over
+    those edges, and nothing is repeated per window until after the last shuffle. Time is summed in
+    stretches of a few window lengths, so a group's size depends on neither traffic nor history.
     """
-    gathered = panes.repartition(*keys) if keys else panes
-    return window_aggregate(gathered, keys, time, windows, F.sum(name).alias(name))
+    stretches = Windows.tumbling(_STRETCH_WINDOW_LENGTHS * windows.overlap * windows.slide)
+    first, last, stretch = F.col("first_start"), F.col("last_start"), F.col("_stretch")
+    touched = stretches.starts_between(stretches.last_start(first), stretches.last_start(last))
+    begins = F.greatest(first, stretch).alias("_begins")
+    ends = F.least(last + windows.slide, stretch + stretches.size).alias("_ends")
+    # A fixed width keeps Spark from merging small partitions that are about to grow manyfold.
+    pieces = (
+        spans.where(first <= last)
+        .withColumn("_stretch", F.explode(touched))
+        .groupBy(*keys, stretch, begins, ends)
+        .agg(F.sum(name).alias("_count"))
+        .repartition(shuffle_width(spans.sparkSession), *keys, stretch)
+    )
+    edges = F.expr("stack(2, _begins, _count, _ends, -_count) AS (_edge, _change)")
+    in_order = Window.partitionBy(*keys, stretch).orderBy("_edge")
+    total = F.sum("_change").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    steps = pieces.select(*keys, stretch, edges).withColumns(
+        {name: total, "_next_edge": F.lead("_edge").over(in_order)}
+    )
+    starts = windows.starts_between(F.col("_edge"), F.col("_next_edge") - windows.slide)
+    filled = _with_bounds(steps.where(F.col(name) > 0), F.explode(starts), windows)
+    return filled.select(*keys, *BOUNDS, name)
 
 
 def window_counts(
@@ -106,7 +129,8 @@ def window_counts(
     """Count rows per key and window."""
     if rows.isStreaming or windows.overlap <= _MAX_DIRECT_OVERLAP:
         return window_aggregate(rows, keys, time, windows, F.count("*").alias(name))
-    return sum_panes(pane_counts(rows, keys, time, windows, name), keys, time, windows, name)
+    spans = with_window_span(rows, time, windows).withColumn(name, F.lit(1))
+    return sum_spans(spans, keys, windows, name)
 
 
 def window_distinct(
@@ -134,3 +158,8 @@ def count_windows(
         .where(F.col("_last_row") == F.col("window_no") * windows.slide)
         .drop("_last_row")
     )
+
+
+def _with_bounds(rows: DataFrame, start: Column, windows: Windows) -> DataFrame:
+    started = rows.withColumn("window_start", start)
+    return started.withColumn("window_end", F.col("window_start") + windows.size)

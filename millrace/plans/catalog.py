@@ -81,7 +81,6 @@ _ALL_JOBS = (
     tables.sensor_count_changelog,
     tables.sensor_count_snapshot,
     tables.csv_table_insert,
-    tables.query_sensor_files,
     tables.csv_table_query,
     windows.sensor_tumbling_counts,
     windows.sensor_sliding_counts,
@@ -94,7 +93,6 @@ _ALL_JOBS = (
     repeats.arrival_tumbling_counts,
     repeats.arrival_sliding_counts,
     repeats.arrival_sessions,
-    words.word_count_files,
     words.word_count,
     words.word_count_stream,
     words.tokenize_lines,

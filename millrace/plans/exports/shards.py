@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators.routing import SHARD, with_shard
-from millrace.session import output_folder
+from millrace.scratch import output_folder
 from millrace.sinks.files import write_table
 from millrace.sources.logs import SENSOR_READINGS, USER_BEHAVIOR, read_log
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from millrace.functions.formatting import shortest_decimal
 from millrace.operators.keyed import last_rows
 from millrace.plans.sensors.readings import measured, read_measured
-from millrace.session import output_folder
+from millrace.scratch import output_folder
 from millrace.sinks.documents import DocumentIndex
 from millrace.sinks.tables import AppendTable, VersionedTable
 from millrace.sinks.topics import lines_as_messages, topic_folder

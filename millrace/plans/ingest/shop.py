@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from millrace.session import output_folder
+from millrace.scratch import materialize, output_folder
 from millrace.sinks.files import write_table
 from millrace.sources.logs import ACCESS_LOG, FEED_LINES, read_log
-from millrace.sources.records import OK, STATUS, is_ok, parse_access_log, parse_records, require_ok
+from millrace.sources.records import (
+    OK,
+    STATUS,
+    is_ok,
+    parse_access_log,
+    parse_tagged_records,
+    require_ok,
+)
 
 # The fields of a line in each feed, in order.
 FEED_RECORDS = {
@@ -26,8 +32,6 @@ _REPORTED_FIELDS = (
     *("order_id", "event_type", "tx_id", "pay_channel", "ts"),
 )
 
-_union = partial(DataFrame.unionByName, allowMissingColumns=True)
-
 
 def shop_feed_ingest(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, strict: bool = False
@@ -38,26 +42,20 @@ def shop_feed_ingest(
     before anything is written. Returns every line's status and fields.
     """
     output = output_folder(spark, output_dir)
-    lines = read_log(spark, input_dir, FEED_LINES)
-    feed = F.col("feed")
-    parsed = {
-        name: parse_records(lines.where(feed == name), record)
-        for name, record in FEED_RECORDS.items()
+    parsed = parse_tagged_records(read_log(spark, input_dir, FEED_LINES), "feed", FEED_RECORDS)
+    routed = {
+        "table": F.when(is_ok(), F.col("feed")).otherwise("quarantine"),
+        "line": F.when(~is_ok(), F.col("line")),
     }
-
-    unknown = lines.where(feed.isNull() | ~feed.isin(*FEED_RECORDS))
-    rejected = unknown.withColumn(STATUS, F.lit("unknown_feed"))
-    for records in parsed.values():
-        rejected = rejected.union(records.where(~is_ok()).select(*rejected.columns))
+    # The lines are read and parsed once; each table then copies only its own rows and columns.
+    parsed = materialize(parsed.withColumns(routed), split_by="table")
     if strict:
-        require_ok(rejected)
+        require_ok(parsed.where(F.col("table") == "quarantine"))
 
-    tables = []
-    for name, records in parsed.items():
-        table = write_table(records.where(is_ok()).drop("feed", "line", STATUS), output / name)
-        tables.append(table.withColumns({"feed": F.lit(name), STATUS: F.lit(OK)}))
-    quarantine = write_table(rejected, output / "quarantine")
-    return reduce(_union, tables, quarantine).select("seq", "feed", STATUS, *_REPORTED_FIELDS)
+    tables = {feed: StructType.fromDDL(record).names for feed, record in FEED_RECORDS.items()}
+    for table, columns in {**tables, "quarantine": ["feed", STATUS, "line"]}.items():
+        write_table(parsed.where(F.col("table") == table).select("seq", *columns), output / table)
+    return parsed.select("seq", "feed", STATUS, *_REPORTED_FIELDS)
 
 
 def access_log_ingest(
@@ -72,4 +70,5 @@ def access_log_ingest(
     requests = write_table(parsed.where(is_ok()).drop("line", STATUS), output / "requests")
     rejected = parsed.where(~is_ok()).select("seq", STATUS, "line")
     quarantine = write_table(rejected, output / "quarantine")
-    return _union(quarantine.drop("line"), requests.withColumn(STATUS, F.lit(OK)))
+    accepted = requests.withColumn(STATUS, F.lit(OK))
+    return quarantine.drop("line").unionByName(accepted, allowMissingColumns=True)

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import present
 from millrace.functions.epochs import day_start
 from millrace.operators.components import connected_components
+from millrace.operators.joins import join_on_keys
 from millrace.operators.routing import tagged_union
 from millrace.plans.logins.failures import adjacent_failures, is_failure, login_attempts
 from millrace.plans.marketing.click_cap import CAPPED_BY, DAILY_CAP, attributed_clicks
 from millrace.plans.traffic.views import BUY
-from millrace.session import materialize
+from millrace.scratch import materialize
 from millrace.sources.logs import AD_CLICKS, LOGINS, USER_BEHAVIOR, read_log
 
 
@@ -47,7 +48,7 @@ def login_failure_rings(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     uses = failures.select("user_id", "ip").distinct()
     owners = uses.groupBy("ip").agg(F.min("user_id").alias("owner"))
-    links = materialize(uses.join(owners, "ip").select("user_id", "owner"))
+    links = materialize(join_on_keys(uses, owners, ["ip"], "left").drop("ip"))
 
     owned = F.count_if(F.col("user_id") == F.col("owner")).alias("addresses")
     labels = connected_components(links, "user_id", "owner").withColumnRenamed("node", "user_id")
@@ -62,4 +63,4 @@ def login_failure_rings(spark: SparkSession, input_dir: str) -> DataFrame:
         F.count("*").alias("ring_users"),
         F.sum("addresses").alias("ring_addresses"),
     )
-    return members.drop("addresses").join(rings, "component").drop("component")
+    return join_on_keys(members, rings, ["component"], "left").drop("addresses", "component")

@@ -14,12 +14,12 @@ from millrace.functions.epochs import HOUR, MINUTE, day_start
 from millrace.operators.ranking import top_n
 from millrace.operators.running import running_count
 from millrace.operators.windows import Windows, window_counts
-from millrace.session import output_folder
+from millrace.scratch import output_folder
 from millrace.sinks.files import write_table
 from millrace.sinks.tables import AppendTable, CounterTable
 from millrace.sources.logs import AD_CLICKS, read_log
 from millrace.streaming.batches import MicroBatch
-from millrace.streaming.counting import number_rows
+from millrace.streaming.counting import number_first_rows
 from millrace.streaming.feeds import REPLAY, Feed
 from millrace.streaming.jobs import StreamJob
 
@@ -94,7 +94,7 @@ def click_blacklist_stream(
     )
 
     def judge(batch: MicroBatch) -> None:
-        numbered = batch.keep(number_rows(batch, CAPPED_BY, "seq", "click_no"))
+        numbered = batch.keep(number_first_rows(batch, CAPPED_BY, "seq", cap + 1, "click_no"))
         clean, offending = (numbered.where(_status(cap) == name) for name in ("passed", "alert"))
         passed.write(clean, batch.id)
         alerts.write(offending.withColumnsRenamed({"seq": "alert_seq", "ts": "alert_ts"}), batch.id)

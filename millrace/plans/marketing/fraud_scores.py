@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.epochs import HOUR, MINUTE, floor_to
 from millrace.plans.marketing.click_cap import DAILY_CAP, attributed_clicks
-from millrace.session import materialize
+from millrace.scratch import materialize
 from millrace.sources.logs import AD_CLICKS, read_log
 
 HABITS = ("clicks", "peak_daily_ad_clicks", "peak_minute_clicks", "active_hours")
@@ -46,7 +46,8 @@ def learn_surprises(habits: DataFrame) -> DataFrame:
     """
     from_the_top = Window.partitionBy("habit").orderBy(F.desc("value"))
     users, as_far = (F.sum("count").over(w) for w in (Window.partitionBy("habit"), from_the_top))
-    frequencies = habits.unpivot([], list(HABITS), "habit", "value").groupBy("habit", "value").count()
+    values = habits.unpivot([], list(HABITS), "habit", "value")
+    frequencies = values.groupBy("habit", "value").count()
     return frequencies.select("habit", "value", F.log10(users / as_far).alias("surprise"))
 
 
@@ -59,16 +60,20 @@ def click_fraud_scores(
     that the daily cap lets through.
     """
     habits = materialize(clicking_habits(attributed_clicks(read_log(spark, input_dir, AD_CLICKS))))
-    user = ["user_id", *HABITS]
-    score = F.round(F.sum("surprise"), 6)
-    return (
-        habits.unpivot(user, list(HABITS), "habit", "value")
-        .join(materialize(learn_surprises(habits)), ["habit", "value"])
-        .groupBy(*user)
-        .agg(
-            score.alias("score"),
-            F.max_by("habit", F.struct("surprise", "habit")).alias("main_habit"),
-            (score >= threshold).alias("suspicious"),
-        )
-        .withColumn("under_cap", F.col("peak_daily_ad_clicks") <= cap)
+    learnt = materialize(learn_surprises(habits))
+    surprises = {habit: f"{habit}_surprise" for habit in HABITS}
+    scored = habits
+    for habit, surprise in surprises.items():
+        table = learnt.where(F.col("habit") == habit).drop("habit").toDF(habit, surprise)
+        scored = scored.join(table, habit)
+
+    score = F.round(sum(map(F.col, surprises.values())), 6)
+    ranked = [F.struct(F.col(s).alias("by"), F.lit(h).alias("habit")) for h, s in surprises.items()]
+    return scored.select(
+        "user_id",
+        *HABITS,
+        score.alias("score"),
+        F.greatest(*ranked)["habit"].alias("main_habit"),
+        (score >= threshold).alias("suspicious"),
+        (F.col("peak_daily_ad_clicks") <= cap).alias("under_cap"),
     )

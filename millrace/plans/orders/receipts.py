@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import present
 from millrace.functions.epochs import day_start
-from millrace.operators.joins import flag_partners, interval_join
+from millrace.operators.joins import flag_partners, interval_join, join_on_keys
 from millrace.operators.reconciliation import PAIRED, reconcile
 from millrace.operators.routing import tagged_union
 from millrace.plans.orders.timeouts import PAY, PAYMENT_TIMEOUT, classify_orders, order_steps
@@ -138,7 +138,7 @@ def daily_settlement_report(
     steps = order_steps(read_log(spark, input_dir, ORDERS))
     pays = steps.where((F.col("event_type") == PAY) & _has_transaction())
     receipts = read_log(spark, input_dir, RECEIPTS).where(_has_transaction())
-    confirmed = pays.join(receipts.select("tx_id").distinct(), "tx_id", "left_semi")
+    confirmed = join_on_keys(pays, receipts.select("tx_id").distinct(), ["tx_id"], "left_semi")
     confirmations = flag_partners(
         confirmed.select("order_id", "tx_id", "ts"),
         receipts.select("tx_id", F.col("ts").alias("receipt_ts")),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import present
 from millrace.functions.epochs import MINUTE
 from millrace.operators.patterns import Step, match_attempts, match_sequence
-from millrace.session import output_folder
+from millrace.scratch import output_folder
 from millrace.sinks.files import write_table
 from millrace.sinks.tables import UpsertTable
 from millrace.sources.logs import ORDERS, read_log

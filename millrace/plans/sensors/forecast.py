@@ -6,21 +6,22 @@ blend of trend lines through the last few readings, fitted on the changes that a
 
 from __future__ import annotations
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.holdout import is_training_row
 from millrace.operators.timeline import Timeline
 from millrace.plans.sensors.readings import SENSOR, read_measured
-from millrace.session import materialize, output_folder
+from millrace.scratch import materialize, output_folder
 from millrace.sinks.files import write_table
 
 _ORDER = ("ts", "seq")
 # Each trend line runs through two earlier readings, given by how many readings ago they were.
 _TRENDS = {f"trend_{near}_{far}": (near, far) for near, far in [(1, 2), (1, 4), (2, 5), (3, 7)]}
 _HISTORY = max(far for _, far in _TRENDS.values())
+# Keeps the fit solvable, and its weights near zero, when there is next to nothing to learn from.
+_RIDGE = 1.0
 
 
 def sensor_level_forecast(
@@ -90,9 +91,7 @@ def _expected_change(near: int, far: int, jump: float) -> Column:
 
 def _fit(training: DataFrame) -> dict[str, float]:
     """The weight of each trend line, by least squares in one pass over the training rows."""
-    lowest, highest = training.agg(F.min("change"), F.max("change")).first()
-    if lowest == highest:
-        return dict.fromkeys(_TRENDS, 0.0)
-    vectors = VectorAssembler(inputCols=list(_TRENDS), outputCol="features").transform(training)
-    learner = LinearRegression(labelCol="change", solver="normal", fitIntercept=False, regParam=1e-3)
-    return dict(zip(_TRENDS, learner.fit(vectors).coefficients.toArray().tolist()))
+    products = [F.sum(F.col(a) * F.col(b)) for a in _TRENDS for b in (*_TRENDS, "change")]
+    sums = np.reshape(training.agg(*products).fillna(0.0).first(), (len(_TRENDS), -1))
+    weights = np.linalg.solve(sums[:, :-1] + _RIDGE * np.eye(len(_TRENDS)), sums[:, -1])
+    return dict(zip(_TRENDS, weights.tolist()))

@@ -12,7 +12,7 @@ from millrace.operators.reducing import Combine, running_reduce
 from millrace.operators.routing import ROUTE, route, select_routes
 from millrace.operators.timeline import Timeline
 from millrace.plans.sensors.readings import SENSOR, measured, read_measured
-from millrace.session import output_folder
+from millrace.scratch import output_folder
 from millrace.sinks.files import write_table
 from millrace.sinks.tables import UpsertTable
 from millrace.sources.logs import SENSOR_READINGS

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import present
 from millrace.operators.running import count_changelog
 from millrace.plans.sensors.readings import measured, read_measured
-from millrace.session import output_folder, scratch_folder
-from millrace.sinks.files import write_lines
+from millrace.scratch import output_folder
 from millrace.sinks.tables import AppendTable, SnapshotTable
 from millrace.sources.file_tables import EXACT_CSV, declare_csv_table, declare_raw_table
-from millrace.sources.logs import SENSOR_LINES, SENSOR_READINGS, read_log
+from millrace.sources.logs import SENSOR_READINGS
 from millrace.streaming.batches import MicroBatch
 from millrace.streaming.counting import number_rows
 from millrace.streaming.feeds import REPLAY, Feed
@@ -78,7 +77,7 @@ def csv_table_insert(
     return spark.table("sensor_files")
 
 
-def query_sensor_files(
+def csv_table_query(
     spark: SparkSession, input_dir: str, *, sql: str = "SELECT * FROM raw_sensor_files"
 ) -> DataFrame:
     """Answer SQL on `raw_sensor_files`: the valid lines in a folder of raw gauge files."""
@@ -86,11 +85,5 @@ def query_sensor_files(
     return spark.sql(sql)
 
 
-def csv_table_query(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Select all valid stored gauge messages, which are first unpacked into plain text files."""
-    files = write_lines(read_log(spark, input_dir, SENSOR_LINES), scratch_folder(spark, "text"))
-    return query_sensor_files(spark, files.path)
-
-
 def _identified(readings: DataFrame) -> DataFrame:
     return readings.where(present("sensor_id")).selectExpr("seq", "sensor_id AS id")

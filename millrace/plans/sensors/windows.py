@@ -74,7 +74,7 @@ def sensor_sliding_counts(
 def sensor_sessions(spark: SparkSession, input_dir: str, *, gap: int = 3) -> DataFrame:
     """Split each sensor's readings into bursts that more than `gap` seconds separate."""
     readings = read_stamped(spark, input_dir)
-    return sessions(readings, SENSOR, "ts", gap, F.count("*").alias("readings"))
+    return sessions(readings, SENSOR, "ts", gap, {"readings": F.lit(1)})
 
 
 def wall_clock_window_counts(

@@ -1,4 +1,4 @@
-"""Repeats of equal lines by the time they arrived. The stored arrival time makes runs repeatable."""
+"""Repeats of equal lines by the time they arrived. That time is stored, so runs repeat exactly."""
 
 from __future__ import annotations
 
@@ -59,7 +59,7 @@ def arrival_sliding_counts(
 def arrival_sessions(spark: SparkSession, input_dir: str, *, gap_ms: int = 3_000) -> DataFrame:
     """Group the repeats of a line into sessions that a longer silence than `gap_ms` ends."""
     lines = read_log(spark, input_dir, TEXT_LINES).where(present("line"))
-    found = sessions(lines, ["line"], "arrival_ms", gap_ms, F.count("*").alias("occurrences"))
+    found = sessions(lines, ["line"], "arrival_ms", gap_ms, {"occurrences": F.lit(1)})
     return found.withColumnsRenamed(
         {"session_start": "session_start_ms", "session_end": "session_end_ms"}
     )

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from millrace.functions.text import words
 from millrace.operators.routing import flat_map
-from millrace.session import output_folder, scratch_folder
-from millrace.sinks.files import write_lines, write_table
+from millrace.scratch import output_folder
+from millrace.sinks.files import write_table
 from millrace.sinks.tables import UpsertTable
 from millrace.sources.logs import TEXT_LINES, read_log
 from millrace.sources.text import read_lines
@@ -24,20 +24,12 @@ def count_words(lines: DataFrame) -> DataFrame:
     return found.groupBy("word").agg(F.count("*").alias("occurrences"))
 
 
-def word_count_files(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def word_count(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the words in a folder of plain text files, into the table `word_counts`."""
     counts = count_words(read_lines(spark, input_dir))
     return write_table(counts, output_folder(spark, output_dir) / "word_counts")
 
 
-def word_count(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Count the words of the stored text log, which is first unpacked into plain text files."""
-    files = write_lines(read_log(spark, input_dir, TEXT_LINES), scratch_folder(spark, "text"))
-    return word_count_files(spark, files.path, output_dir)
-
-
 def word_count_stream(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, feed: Feed = REPLAY
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from millrace.operators.joins import join_on_keys
 from millrace.operators.measures import count_so_far, first_after
 from millrace.operators.timeline import Timeline
 from millrace.plans.traffic.views import BUY, CART, FAVOURITE, VIEW
-from millrace.session import materialize, output_folder
+from millrace.scratch import materialize, output_folder
 from millrace.sinks.files import write_table
 from millrace.sources.logs import USER_BEHAVIOR, read_log
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.epochs import day_start, hour_start
 from millrace.plans.traffic.views import page_views
-from millrace.session import output_folder
+from millrace.scratch import output_folder
 from millrace.sinks.files import write_table
 from millrace.sources.logs import USER_BEHAVIOR, read_log
 

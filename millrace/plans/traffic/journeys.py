@@ -41,7 +41,7 @@ def visit_sessions_stream(
         job.output / "visits",
         "user_id bigint, session_start bigint, session_end bigint, "
         "actions bigint, views bigint, purchases bigint",
-        ["user_id", "session_start"],
+        ["session_end", "user_id"],
     )
     sums = {
         "actions": F.lit(1),
@@ -50,8 +50,8 @@ def visit_sessions_stream(
     }
 
     def merge_visits(batch: MicroBatch) -> None:
-        update_sessions(batch, visits, ["user_id"], ("ts", "seq"), gap, sums)
+        update_sessions(batch, visits, ["user_id"], "ts", gap, sums)
 
     actions = job.read(USER_BEHAVIOR).where(present("user_id", "ts"))
-    job.run(actions.select("seq", "user_id", "behavior", "ts"), merge_visits)
+    job.run(actions.select("user_id", "behavior", "ts"), merge_visits)
     return visits.read()

@@ -56,13 +56,15 @@ def hourly_traffic_upsert(
     )
 
     def revise_hours(batch: MicroBatch) -> None:
+        visit = ["window_start", "user_id"]
+        visits = batch.keep(batch.rows.groupBy(*visit).count())
         seen = AppendTable(batch.state / "visitors", batch.rows.schema)
-        known = batch.rows.where(present("user_id"))
-        seen.write(unseen_rows(known, seen.read(before=batch.id), known.columns), batch.id)
+        known = visits.where(present("user_id")).select(*visit)
+        seen.write(unseen_rows(known, seen.read(before=batch.id), visit), batch.id)
 
-        views = batch.rows.select("window_start", F.lit(1), F.lit(0))
+        views = visits.select("window_start", "count", F.lit(0))
         newcomers = seen.read_batch(batch.id).select("window_start", F.lit(0), F.lit(1))
-        so_far = traffic.lookup(views.select("window_start"), before=batch.id)
+        so_far = traffic.lookup(visits.select("window_start"), before=batch.id)
         sums = [F.sum(name).alias(name) for name in ("page_views", "visitors")]
         revised = so_far.union(views).union(newcomers).groupBy("window_start").agg(*sums)
         traffic.write(revised, batch.id)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.functions.epochs import HOUR, MINUTE
-from millrace.operators.ranking import sliding_top_n
-from millrace.operators.windows import Windows
+from millrace.operators.ranking import sliding_top_n, top_n_of_panes
+from millrace.operators.windows import Windows, pane_counts
 from millrace.plans.traffic.views import page_requests, page_views
+from millrace.scratch import materialize
 from millrace.sinks.tables import AppendTable, UpsertTable
 from millrace.sources.logs import ACCESS_LOG, USER_BEHAVIOR, read_log
 from millrace.streaming.batches import MicroBatch
@@ -55,7 +56,9 @@ def hot_pages(
 ) -> DataFrame:
     """List the most requested URLs of the last ten minutes in the raw log, every five seconds."""
     requests = page_requests(read_log(spark, input_dir, ACCESS_LOG))
-    return sliding_top_n(requests, ["url"], "ts", Windows(size, slide), "requests", n)
+    windows = Windows(size, slide)
+    panes = materialize(pane_counts(requests, ["url"], "ts", windows, "requests"))
+    return top_n_of_panes(panes, ["url"], "ts", windows, "requests", n)
 
 
 def hot_pages_stream(
@@ -77,6 +80,7 @@ def hot_pages_stream(
     )
 
     def publish(batch: MicroBatch) -> None:
+        batch.keep(batch.rows)
         closed = closed_top_n(batch, ["url"], ("ts", "seq"), windows, "requests", n, delay=delay)
         rankings.write(closed, batch.id)
 

@@ -1,15 +1,12 @@
-"""Spark sessions, their settings and the shared scratch folder."""
+"""Spark sessions and their settings."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-
-from millrace.locations import Location
+from pyspark.sql.types import StructType
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -48,29 +45,6 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
-def scratch_folder(spark: SparkSession, label: str) -> Location:
-    """A fresh path under `spark.checkpoint.dir`, which every executor can reach."""
-    return Location(spark, _scratch_root(spark)) / f"{label}-{uuid.uuid4().hex}"
-
-
-def output_folder(spark: SparkSession, output_dir: str | None) -> Location:
-    """Where a job writes: the caller's folder, or a scratch folder if there is none."""
-    return scratch_folder(spark, "output") if output_dir is None else Location(spark, output_dir)
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to the scratch folder and read them back, cutting their lineage durably."""
-    path = scratch_folder(rows.sparkSession, "table").path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def _scratch_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not context.master.startswith("local"):
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="millrace-"))
-    return context.getCheckpointDir()
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table. The limit tells Spark that it is empty, so that it drops joins with it."""
+    return spark.createDataFrame([], schema).limit(0)

@@ -6,16 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.locations import Location
+from millrace.session import default_settings
 
+# Keeping a few files open at once spares each task from sorting its rows by subfolder.
+_SPLIT_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 
-def write_table(rows: DataFrame, folder: Location, *, split_by: str | None = None) -> DataFrame:
+
+def write_table(
+    rows: DataFrame, folder: Location, *, split_by: str | None = None, **options: object
+) -> DataFrame:
     """Write rows as Parquet and return them as read back.
 
     With `split_by`, one pass fills a subfolder `<column>=<value>` per value of that column, each
     of which can be read alone.
     """
-    rows.write.parquet(folder.path, partitionBy=split_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path).select(*rows.columns)
+    spark = rows.sparkSession
+    with default_settings(spark, _SPLIT_SETTINGS if split_by else {}):
+        rows.write.options(**options).parquet(folder.path, partitionBy=split_by)
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    return stored.select(*rows.columns) if split_by else stored
 
 
 def write_lines(rows: DataFrame, folder: Location) -> Location:

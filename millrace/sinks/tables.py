@@ -16,6 +16,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from millrace.locations import Location
 from millrace.operators.joins import join_on_keys
+from millrace.session import no_rows
 
 _BATCH = "batch"
 _REMOVED = "_removed"
@@ -77,8 +78,7 @@ class AppendTable:
         spark = self.folder.spark
         schema = StructType([*self._stored_fields, StructField(_BATCH, LongType())])
         if not batch_ids:
-            # The limit tells Spark that there are no rows, so that it drops joins with them.
-            return spark.createDataFrame([], schema).limit(0)
+            return no_rows(spark, schema)
         paths = [self.batch_folder(batch_id).path for batch_id in batch_ids]
         return spark.read.load(paths, schema=schema, basePath=self.folder.path, **self._format)
 
@@ -122,12 +122,18 @@ class KeyedTable(AppendTable, ABC):
         self._write_changes(self._declared(rows), batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
-        return self._merge(self._load(self._current(before)))
+        batches = self._current(before)
+        return self._contents(self._load(batches), len(batches))
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The contents whose keys occur in `wanted`, which holds some of the key columns."""
-        changes = self._load(self._current(before))
-        return self._merge(join_on_keys(changes, wanted.distinct(), wanted.columns, "left_semi"))
+        batches = self._current(before)
+        found = join_on_keys(self._load(batches), wanted.distinct(), wanted.columns, "left_semi")
+        return self._contents(found, len(batches))
+
+    def _contents(self, changes: DataFrame, batches: int) -> DataFrame:
+        """The contents that rows from this many batches add up to."""
+        return self._merge(changes)
 
     @abstractmethod
     def _merge(self, changes: DataFrame) -> DataFrame:
@@ -146,7 +152,9 @@ class KeyedTable(AppendTable, ABC):
             self._commit(changes, batch_id)
         else:
             stored = changes.withColumn(_BATCH, F.lit(batch_id)).unionByName(self._load(current))
-            self._commit(self._merge(stored), batch_id, _COMPLETE_MARKER)
+            # In key order, filters on the first key can skip most of the stored pages.
+            contents = self._merge(stored).sortWithinPartitions(*self.keys)
+            self._commit(contents, batch_id, _COMPLETE_MARKER)
 
 
 class UpsertTable(KeyedTable):
@@ -164,9 +172,14 @@ class UpsertTable(KeyedTable):
     def _stored_fields(self) -> list[StructField]:
         return [*self.schema.fields, StructField(_REMOVED, BooleanType())]
 
+    def _contents(self, changes: DataFrame, batches: int) -> DataFrame:
+        return self._merge(changes) if batches > 1 else self._without_removals(changes)
+
     def _merge(self, changes: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(_BATCH)))
-        newest = changes.withColumn("_age", age).where(F.col("_age") == 1)
+        return self._without_removals(changes.withColumn("_age", age).where(F.col("_age") == 1))
+
+    def _without_removals(self, newest: DataFrame) -> DataFrame:
         return newest.where(F.isnull(_REMOVED)).select(*self.schema.names)
 
 

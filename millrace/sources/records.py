@@ -10,9 +10,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from millrace.functions.columns import evaluated_once, present
+from millrace.functions.columns import any_of, as_column, evaluated_once, present
 from millrace.functions.parsing import parse_decimal, parse_integer, parse_log_time
 from millrace.functions.text import leading_fields
 from millrace.sources.text import read_lines
@@ -22,7 +22,7 @@ OK = "ok"
 
 SENSOR_RECORD = "sensor_id string, ts bigint, vc double"
 
-_NUMBER_PARSERS = {LongType(): parse_integer, DoubleType(): parse_decimal}
+_PARSERS = {StringType(): as_column, LongType(): parse_integer, DoubleType(): parse_decimal}
 # Where the web server's log has each piece of a request, counted from 0.
 _REQUEST_PIECES = {"ip": 0, "user_id": 1, "time": 3, "method": 5, "url": 6}
 
@@ -45,24 +45,44 @@ def parse_records(
     applies of `too_few_fields`, `empty_field` (one of the `required`), `bad_number` and `ok`.
     """
     schema = StructType.fromDDL(record)
-    pieces = F.col("_pieces")
-    fields, numbers = {}, []
-    for index, field in enumerate(schema):
-        fields[field.name] = F.get(pieces, index)
-        if field.dataType in _NUMBER_PARSERS:
-            fields[field.name] = _NUMBER_PARSERS[field.dataType](fields[field.name])
-            numbers.append(field.name)
-        elif field.dataType != StringType():
-            raise TypeError(f"cannot parse {field.name} as {field.dataType.simpleString()}")
-
+    fields = {field.name: _typed(field, F.lit(index)) for index, field in enumerate(schema)}
     faults = {
-        "too_few_fields": F.get(pieces, len(schema) - 1).isNull(),
-        "empty_field": F.lit("").isin(*map(F.col, required)),
-        "bad_number": ~present(*numbers),
+        "too_few_fields": F.get("_pieces", len(schema) - 1).isNull(),
+        "empty_field": any_of(F.col(name) == "" for name in required),
+        "bad_number": _has_bad_number(schema),
     }
     return _parse(lines, leading_fields("line", separator, len(schema)), fields, faults)
 
 
+def parse_tagged_records(lines: DataFrame, tag: str, records: Mapping[str, str]) -> DataFrame:
+    """Read each comma-separated line as the record that its column `tag` names, in one pass.
+
+    Records share the columns whose names they share, and leave the others null. The status is the
+    first that applies of `unknown_<tag>`, `too_few_fields`, `bad_number` and `ok`.
+    """
+    schemas = [StructType.fromDDL(record) for record in records.values()]
+    kind = F.col("_kind")
+
+    def place(field: StructField) -> Column:
+        places = [s.names.index(field.name) if field in s.fields else None for s in schemas]
+        return F.get(F.lit(places), kind)
+
+    declared = dict.fromkeys(field for schema in schemas for field in schema)
+    fields = {field.name: _typed(field, place(field)) for field in declared}
+    if len(fields) < len(declared):
+        raise TypeError("fields of the same name must have the same type in all records")
+
+    widths = [len(schema) for schema in schemas]
+    faults = {
+        f"unknown_{tag}": kind.isNull(),
+        "too_few_fields": F.get("_pieces", F.get(F.lit(widths), kind) - 1).isNull(),
+        "bad_number": any_of((kind == n) & _has_bad_number(s) for n, s in enumerate(schemas)),
+    }
+    number = F.coalesce(*[F.when(F.col(tag) == name, n) for n, name in enumerate(records)])
+    numbered = lines.withColumn("_kind", evaluated_once(number))
+    return _parse(numbered, leading_fields("line", ",", max(widths)), fields, faults).drop("_kind")
+
+
 def parse_sensor_lines(lines: DataFrame) -> DataFrame:
     """Read gauge messages of the form `sensor_id,ts,vc`."""
     return parse_records(lines, SENSOR_RECORD, required=("sensor_id",))
@@ -102,6 +122,16 @@ def read_records(
     return parse_records(read_lines(spark, path, streaming=streaming), record)
 
 
+def _typed(field: StructField, place: Column) -> Column:
+    if field.dataType not in _PARSERS:
+        raise TypeError(f"cannot parse {field.name} as {field.dataType.simpleString()}")
+    return _PARSERS[field.dataType](F.get("_pieces", place))
+
+
+def _has_bad_number(schema: StructType) -> Column:
+    return ~present(*[field.name for field in schema if field.dataType != StringType()])
+
+
 def _parse(
     lines: DataFrame, pieces: Column, fields: Mapping[str, Column], faults: Mapping[str, Column]
 ) -> DataFrame:

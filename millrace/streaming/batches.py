@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import json
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.locations import Location
+from millrace.scratch import temporary_tables
 
 
 @dataclass(frozen=True)
@@ -37,18 +39,18 @@ class MicroBatch:
         self.id = batch_id
         self.state = state
         self.is_last = is_last
-        self._kept: list[DataFrame] = []
+        self._cleanup = ExitStack()
 
     def __enter__(self) -> MicroBatch:
+        self._cleanup.enter_context(temporary_tables())
         return self
 
     def __exit__(self, *error: object) -> None:
-        while self._kept:
-            self._kept.pop().unpersist()
+        self._cleanup.close()
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Cache rows that feed several outputs until the batch is done. Their lineage stays."""
-        self._kept.append(rows.persist())
+        self._cleanup.callback(rows.persist().unpersist)
         return rows
 
     def advance_clock(self, time: str) -> Clock:

@@ -35,17 +35,24 @@ def unseen_rows(rows: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFr
 
 def number_rows(batch: MicroBatch, keys: Sequence[str], order: str, name: str) -> DataFrame:
     """Number the batch's rows within each key, going on from the batches before."""
-    added = batch.rows.groupBy(*keys).agg(F.count("*").alias(name))
-    counts = CounterTable(batch.state / "row_counts", added.schema, keys)
-    counts.write(added, batch.id)
-    opening = counts.lookup(batch.rows.select(*keys), before=batch.id)
+    opening = _advance_counts(batch, keys, name)
     return running_count(batch.rows, keys, [order], name, opening=opening)
 
 
+def number_first_rows(
+    batch: MicroBatch, keys: Sequence[str], order: str, limit: int, name: str
+) -> DataFrame:
+    """The rows of `number_rows` up to number `limit`. A hot key's other rows are never shuffled."""
+    opening = _advance_counts(batch, keys, name)
+    ranked = join_on_keys(top_n(batch.rows, keys, [order], limit), opening, keys, "left")
+    numbered = ranked.withColumn(name, F.coalesce(name, F.lit(0)) + F.col("rank"))
+    return numbered.where(F.col(name) <= limit).drop("rank")
+
+
 def filled_count_windows(
     batch: MicroBatch, keys: Sequence[str], order: str, windows: Windows, *aggregates: Column
 ) -> DataFrame:
-    """The `count_windows` that this batch completes. The state is each key's last window of rows."""
+    """The `count_windows` that this batch completes. The state is each key's latest rows."""
     number = "row_number"
     schema = batch.rows.withColumn(number, F.lit(0).cast("bigint")).schema
     tails = UpsertTable(batch.state / "window_tails", schema, keys)
@@ -58,3 +65,11 @@ def filled_count_windows(
     tails.write(top_n(rows, keys, [F.desc(number)], windows.size), batch.id)
     filled = count_windows(rows, keys, number, windows, F.max("_is_new").alias("_new"), *aggregates)
     return filled.where("_new").drop("_new")
+
+
+def _advance_counts(batch: MicroBatch, keys: Sequence[str], name: str) -> DataFrame:
+    """Add the batch's rows to the stored counts of their keys, and return the counts before."""
+    added = batch.rows.groupBy(*keys).agg(F.count("*").alias(name))
+    counts = CounterTable(batch.state / "row_counts", added.schema, keys)
+    counts.write(added, batch.id)
+    return counts.lookup(counts.read_batch(batch.id).select(*keys), before=batch.id)

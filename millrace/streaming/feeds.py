@@ -8,12 +8,14 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from itertools import batched
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.locations import Location
+from millrace.sinks.files import write_table
 from millrace.sources.logs import Log, read_log
 
 StartQuery = Callable[..., StreamingQuery]
@@ -21,11 +23,14 @@ StartQuery = Callable[..., StreamingQuery]
 
 _DELIVERY = "delivery"
 # Small row groups let every core read a share of even a modest delivery.
-_STAGED_ROW_GROUP_BYTES = 4 << 20
+_STAGING_OPTIONS = {"parquet.block.size": 4 << 20}
 
 
 class Feed(ABC):
-    """A way to turn logs into streams and to drive a query over them."""
+    """A way to turn logs into streams and to run a query over them."""
+
+    can_grow: ClassVar[bool]
+    """Whether a later run may find input that an earlier one did not have."""
 
     @abstractmethod
     def open(
@@ -46,10 +51,16 @@ class Replay(Feed):
     `restart_every` it stops the query after that many and starts it again from its checkpoint.
     """
 
+    can_grow: ClassVar[bool] = False
+
     batches: int = 3
     stop_after: int | None = None
     restart_every: int | None = None
 
+    def __post_init__(self) -> None:
+        if self.batches < 1:
+            raise ValueError("a replay needs at least one batch")
+
     def open(
         self, input_dir: str, work: Location, logs: Sequence[Log], order: str
     ) -> list[DataFrame]:
@@ -92,9 +103,8 @@ class Replay(Feed):
         ends = positions.agg(F.percentile_approx(order, shares, 20 * self.batches)).first()[0]
         passed = [(F.col(order) > end).cast("int") for end in (ends or [])[:-1]]
         for name, table in tables.items():
-            writer = table.withColumn(_DELIVERY, sum(passed, F.lit(0))).write
-            writer = writer.option("parquet.block.size", _STAGED_ROW_GROUP_BYTES)
-            writer.parquet((folder / name).path, partitionBy=_DELIVERY)
+            numbered = table.withColumn(_DELIVERY, sum(passed, F.lit(0)))
+            write_table(numbered, folder / name, split_by=_DELIVERY, **_STAGING_OPTIONS)
 
 
 @dataclass(frozen=True)
@@ -106,6 +116,8 @@ class Live(Feed):
     names of logs to streams, such as topics, that are read instead of their folders.
     """
 
+    can_grow: ClassVar[bool] = True
+
     poll_every: str | None = None
     ends: bool = False
     files_per_batch: int | None = None

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.session import default_settings, output_folder, shuffle_width
+from millrace.scratch import output_folder
+from millrace.session import default_settings, no_rows, shuffle_width
 from millrace.sinks.tables import AppendTable
 from millrace.sources.logs import Log
 from millrace.streaming.batches import MicroBatch
@@ -16,12 +18,17 @@ from millrace.streaming.feeds import Feed
 
 BatchHandler = Callable[[MicroBatch], None]
 
-# Keep state on disk and save only its changes, unless the session has chosen otherwise.
-_STATE_SETTINGS = {
+# These apply unless the session has chosen otherwise.
+_STREAM_SETTINGS = {
+    # Keep state on disk, save only its changes, and do not read it back just to count it.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Rows are cached for one batch only, and a small batch should not become many small files.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
@@ -67,7 +74,9 @@ class StreamJob:
         """Hand each micro-batch to `handle`; with `last_batch`, also an empty one at the end."""
         closed, end = self._work / "closed", self._work / "end"
         if closed.exists():
-            raise StreamEndedError(f"the stream at {self.output.path} has ended; use a new folder")
+            if self._feed.can_grow:
+                raise StreamEndedError(f"the stream at {self.output.path} has ended")
+            return
 
         start = partial(self._start, stream, handle, output_mode)
         has_ended = (end / "marker").exists() or self._feed.consume(self._work, start)
@@ -77,8 +86,9 @@ class StreamJob:
         if self._watches_end:
             start(availableNow=True).awaitTermination()
         if last_batch:
-            nothing = self.spark.createDataFrame([], stream.schema).limit(0)
-            with MicroBatch(nothing, self._next_id(), self.output / "state", is_last=True) as batch:
+            nothing = no_rows(self.spark, stream.schema)
+            batch = MicroBatch(nothing, self._next_id(), self.output / "state", is_last=True)
+            with self._settings(), batch:
                 handle(batch)
         closed.write_text("")
 
@@ -106,11 +116,14 @@ class StreamJob:
             after_batch()
 
         writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
-        width = {"spark.sql.shuffle.partitions": str(shuffle_width(self.spark))}
-        with default_settings(self.spark, {**_STATE_SETTINGS, **width}):
+        with self._settings():
             checkpoint = (self._work / "checkpoint").path
             return writer.start(outputMode=output_mode, checkpointLocation=checkpoint)
 
+    def _settings(self) -> AbstractContextManager[None]:
+        width = {"spark.sql.shuffle.partitions": str(shuffle_width(self.spark))}
+        return default_settings(self.spark, {**_STREAM_SETTINGS, **width})
+
     def _next_id(self, stage: str = "commits") -> int:
         """One more than the last batch that Spark's checkpoint lists under `stage`."""
         listed = (self._work / "checkpoint" / stage).children()

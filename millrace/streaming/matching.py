@@ -20,7 +20,7 @@ def reconcile_batch(
 ) -> DataFrame:
     """The rows of `reconcile` that this batch pairs or replaces. The waiting ones are the state."""
     waiting = UpsertTable(batch.state / "waiting", batch.rows.schema, keys)
-    woken = waiting.lookup(batch.rows.select(*keys), before=batch.id)
+    woken = batch.keep(waiting.lookup(batch.rows.select(*keys), before=batch.id))
     feed = batch.rows.unionByName(woken)
     outcomes = batch.keep(reconcile(feed, keys, order, side, spread_like=batch.rows))
     still_waits = F.col("outcome") == WAITING

@@ -8,8 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.lateness import WATERMARK, with_watermark
-from millrace.operators.ranking import top_n_of_panes, top_n_of_spans, with_window_span
-from millrace.operators.windows import Windows, assign_windows, pane_counts
+from millrace.operators.ranking import top_n_of_panes, top_n_of_spans
+from millrace.operators.windows import (
+    BOUNDS,
+    Windows,
+    assign_windows,
+    pane_counts,
+    with_window_span,
+)
 from millrace.sinks.tables import CounterTable, SnapshotTable
 from millrace.streaming.batches import MicroBatch
 from millrace.streaming.counting import near_range_of
@@ -22,14 +28,16 @@ def revised_top_n(
 
     The state is a count per item and pane, not per window, and old panes cost only disk.
     """
-    added = batch.keep(pane_counts(batch.rows, items, time, windows, count))
-    panes = CounterTable(batch.state / "panes", added.schema, [time, *items])
-    panes.write(added, batch.id)
+    counted = pane_counts(batch.rows, items, time, windows, count)
+    panes = CounterTable(batch.state / "panes", counted.schema, [time, *items])
+    panes.write(counted, batch.id)
 
+    added = panes.read_batch(batch.id)
     changed = assign_windows(added.select(time).distinct(), time, windows)
+    changed = batch.keep(changed.select(*BOUNDS).distinct())
     covered = F.sequence("window_start", F.col("window_end") - 1, F.lit(windows.pane))
-    earlier = panes.lookup(changed.select(F.explode(covered).alias(time)), before=batch.id)
-    needed = added.unionByName(earlier.where(near_range_of(added, time, windows.size)))
+    needed = panes.lookup(changed.select(F.explode(covered).alias(time)))
+    needed = batch.keep(needed.where(near_range_of(added, time, windows.size)))
     ranked = top_n_of_panes(needed, items, time, windows, count, n)
     return ranked.join(changed, "window_end", "left_semi")
 

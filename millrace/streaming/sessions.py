@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from millrace.operators.sessions import as_spans, merge_spans
+from millrace.operators.sessions import merge_spans, short_spans
 from millrace.sinks.tables import UpsertTable
 from millrace.streaming.batches import MicroBatch
 
@@ -16,26 +16,19 @@ def update_sessions(
     batch: MicroBatch,
     table: UpsertTable,
     keys: Sequence[str],
-    order: tuple[str, str],
+    time: str,
     gap: int,
     sums: Mapping[str, Column],
 ) -> None:
-    """Merge the batch's rows into `table`, which is keyed by `keys` and `session_start`.
+    """Merge the batch's rows into `table`, which is keyed by `session_end` and `keys`.
 
-    `order` names the time and the arrival position. `sums` gives, for each of the table's other
-    columns, what one row adds to it. Only sessions that the batch can touch are rewritten.
+    `sums` gives, for each of the table's other columns, what one row adds to it. Only sessions
+    that the batch can touch are rewritten. However busy a key is, it reaches the merge with at
+    most one new and one stored row per `gap` of the time that the batch covers.
     """
-    time, arrival = order
-    spans = as_spans(batch.rows, time, gap).withColumns(dict(sums))
-    spans = spans.select(*table.schema.names, arrival)
+    spans = batch.keep(short_spans(batch.rows, keys, time, gap, sums))
     earliest, latest = spans.agg(F.min("session_start"), F.max("session_end")).first()
     in_reach = (F.col("session_start") <= latest) & (F.col("session_end") >= earliest)
-    touched = table.lookup(spans.select(*keys), before=batch.id).where(in_reach)
-    merged = merge_spans(
-        spans.unionByName(touched, allowMissingColumns=True),
-        keys,
-        *[F.sum(name).alias(name) for name in sums],
-        tie_break=arrival,
-        spread_like=spans,
-    )
+    touched = batch.keep(table.lookup(spans.select(*keys), before=batch.id).where(in_reach))
+    merged = merge_spans(spans.unionByName(touched), keys, list(sums))
     table.write(merged, batch.id, removed=touched)

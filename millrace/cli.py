@@ -18,6 +18,8 @@ from millrace.streaming.feeds import Feed, Live, Replay
 
 RESULT_TABLE = "result"
 
+_PLAIN_TYPES = (int, float, str, tuple)
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
@@ -66,7 +68,8 @@ def _plain_options(job: Job) -> dict[str, object]:
     return {
         name: parameter.default
         for name, parameter in inspect.signature(job).parameters.items()
-        if isinstance(parameter.default, int | float | str | tuple)
+        if parameter.kind is parameter.KEYWORD_ONLY
+        and (isinstance(parameter.default, _PLAIN_TYPES) or parameter.annotation == "str | None")
     }
 
 
@@ -76,7 +79,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
     elif isinstance(default, tuple):
         form = {"type": type(default[0]), "nargs": "+"}
     else:
-        form = {"type": type(default)}
+        form = {"type": str if default is None else type(default)}
     flag = "--" + name.replace("_", "-")
     command.add_argument(flag, default=default, help="default: %(default)s", **form)
 

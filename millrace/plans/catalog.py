@@ -36,6 +36,7 @@ _ALL_JOBS = (
     campaigns.downloads_by_channel,
     campaigns.ad_clicks_by_region,
     campaigns.hot_ads,
+    campaigns.hot_ads_by_province,
     click_cap.click_blacklist,
     click_cap.clean_click_counts,
     click_cap.click_blacklist_stream,
@@ -44,15 +45,19 @@ _ALL_JOBS = (
     receipts.reconcile_payments,
     receipts.unmatched_payments,
     receipts.timely_receipts,
+    receipts.timely_receipts_stream,
     receipts.receipt_match_stream,
     receipts.daily_settlement_report,
     timeouts.order_status,
     timeouts.paid_orders,
     timeouts.timed_out_orders,
+    timeouts.timed_out_orders_stream,
     timeouts.order_timeout_stream,
     alerts.high_water_alerts,
     alerts.sustained_rise_alerts,
     alerts.sustained_rise_resumable,
+    alerts.level_jump_alerts,
+    alerts.silent_sensor_alerts,
     alerts.delayed_reminders,
     alerts.first_reading_deadline,
     disorder.watermark_trace,

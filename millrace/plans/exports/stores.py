@@ -14,6 +14,7 @@ from millrace.operators.keyed import last_rows
 from millrace.plans.sensors.readings import measured, read_measured
 from millrace.scratch import output_folder
 from millrace.sinks.documents import DocumentIndex
+from millrace.sinks.jdbc import insert_missing_rows
 from millrace.sinks.tables import AppendTable, VersionedTable
 from millrace.sinks.topics import lines_as_messages, topic_folder
 from millrace.sinks.writers import RowWriter, write_rows
@@ -102,20 +103,25 @@ def sensor_database_load(
     output_dir: str | None = None,
     *,
     feed: Feed = REPLAY,
+    table: str = "sensor",
+    jdbc_url: str | None = None,
     writer: RowWriter | None = None,
 ) -> DataFrame:
-    """Insert a stream of readings into the table `sensor`, once each whatever restarts occur.
+    """Insert a stream of readings into a stored table, once each whatever restarts occur.
 
-    `writer` gets `seq, id, ts, vc`; with `seq` as the key, it can ignore a batch it sees again.
+    The table of the same name at `jdbc_url`, and `writer`, get `seq, id, ts, vc`. With `seq` as
+    the key, they can ignore a batch that they see again.
     """
     job = StreamJob(spark, input_dir, output_dir, feed)
-    table = AppendTable(job.output / "sensor", "id string, ts bigint, vc double")
+    stored = AppendTable(job.output / table, "id string, ts bigint, vc double")
 
     def insert(batch: MicroBatch) -> None:
+        if jdbc_url is not None:
+            insert_missing_rows(batch.rows, jdbc_url, table, "seq")
         if writer is not None:
             write_rows(batch.rows, writer)
-        table.write(batch.rows, batch.id)
+        stored.write(batch.rows, batch.id)
 
     readings = measured(job.read(SENSOR_READINGS))
     job.run(readings.select("seq", F.col("sensor_id").alias("id"), "ts", "vc"), insert)
-    return table.read()
+    return stored.read()

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import present
-from millrace.functions.epochs import day_start
+from millrace.functions.epochs import HOUR, day_start
 from millrace.operators.joins import flag_partners, interval_join, join_on_keys
 from millrace.operators.reconciliation import PAIRED, reconcile
 from millrace.operators.routing import tagged_union
@@ -17,6 +17,7 @@ from millrace.streaming.batches import MicroBatch
 from millrace.streaming.feeds import REPLAY, Feed
 from millrace.streaming.jobs import StreamJob
 from millrace.streaming.matching import new_interval_pairs, reconcile_batch
+from millrace.streaming.watermarks import watermarked_interval_join
 
 RECEIPT_TOLERANCE = 5
 
@@ -77,15 +78,29 @@ def timely_receipts(
     spark: SparkSession, input_dir: str, *, tolerance: int = RECEIPT_TOLERANCE
 ) -> DataFrame:
     """Pair each payment with every receipt of its transaction within `tolerance` either way."""
-    payments = read_log(spark, input_dir, ORDERS).where(_has_transaction())
-    receipts = read_log(spark, input_dir, RECEIPTS).where(_has_transaction())
-    return interval_join(
-        payments.selectExpr("tx_id", "seq AS order_seq", "order_id", "ts AS order_ts"),
-        receipts.selectExpr("tx_id", "seq AS receipt_seq", "pay_channel", "ts AS receipt_ts"),
-        ["tx_id"],
-        ("order_ts", "receipt_ts"),
-        (-tolerance, tolerance),
+    sides = _join_sides(read_log(spark, input_dir, ORDERS), read_log(spark, input_dir, RECEIPTS))
+    return interval_join(*sides, ["tx_id"], ("order_ts", "receipt_ts"), (-tolerance, tolerance))
+
+
+def timely_receipts_stream(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    feed: Feed = REPLAY,
+    tolerance: int = RECEIPT_TOLERANCE,
+    delay: int = HOUR,
+) -> DataFrame:
+    """Pair live payments and receipts within `tolerance`, remembering only the last `delay`.
+
+    A row that arrives more than `delay` behind the newest of its log may miss its partners.
+    """
+    job = StreamJob(spark, input_dir, output_dir, feed)
+    sides = _join_sides(*job.read_together(ORDERS, RECEIPTS, order="arrival_ms"))
+    pairs = watermarked_interval_join(
+        *sides, ["tx_id"], ("order_ts", "receipt_ts"), (-tolerance, tolerance), delay=delay
     )
+    return job.fill(AppendTable(job.output / "pairs", pairs.schema), pairs, "append")
 
 
 def receipt_match_stream(
@@ -163,6 +178,15 @@ def _has_transaction() -> Column:
     return F.col("tx_id") != ""
 
 
+def _join_sides(orders: DataFrame, receipts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    is_usable = _has_transaction() & present("ts")
+    payments, receipts = orders.where(is_usable), receipts.where(is_usable)
+    return (
+        payments.selectExpr("tx_id", "seq AS order_seq", "order_id", "ts AS order_ts"),
+        receipts.selectExpr("tx_id", "seq AS receipt_seq", "pay_channel", "ts AS receipt_ts"),
+    )
+
+
 def _reconcilable(feed: DataFrame) -> DataFrame:
     side_rank = (F.col("side") == "receipt").cast("int")
     return feed.where(_has_transaction()).withColumn("side_rank", side_rank).drop("ts")

@@ -12,19 +12,22 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import present
 from millrace.functions.epochs import MINUTE
-from millrace.operators.patterns import Step, match_attempts, match_sequence
+from millrace.operators.patterns import Step, match_attempts, match_sequence, match_timeouts
 from millrace.scratch import output_folder
 from millrace.sinks.files import write_table
-from millrace.sinks.tables import UpsertTable
+from millrace.sinks.tables import AppendTable, UpsertTable
 from millrace.sources.logs import ORDERS, read_log
 from millrace.streaming.batches import MicroBatch
 from millrace.streaming.feeds import REPLAY, Feed
 from millrace.streaming.jobs import StreamJob
+from millrace.streaming.matching import settled_matches
 from millrace.streaming.timers import fire_timers
 
 PAYMENT_TIMEOUT = 15 * MINUTE
 CREATE, PAY = "create", "pay"
 
+_EVENT = ("order_id", "seq", "event_type", "ts")
+
 
 def order_steps(orders: DataFrame) -> DataFrame:
     """The creates and pays with a known order and time."""
@@ -110,6 +113,40 @@ def timed_out_orders(
     return timed_out.select("order_id", "create_seq", "create_ts", "deadline_ts")
 
 
+def timed_out_orders_stream(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    feed: Feed = REPLAY,
+    timeout: int = PAYMENT_TIMEOUT,
+    delay: int = MINUTE,
+) -> DataFrame:
+    """Append each create that no pay follows in time, once and for good, so it can be cancelled.
+
+    An event that arrives after one stamped `delay` or more later is ignored. In exchange the state
+    holds only the last `timeout + delay` of events, and no entry is ever withdrawn.
+    """
+    job = StreamJob(spark, input_dir, output_dir, feed)
+    timeouts = AppendTable(
+        job.output / "timeouts",
+        "order_id bigint, create_seq bigint, create_ts bigint, deadline_ts bigint",
+    )
+
+    def unpaid(events: DataFrame) -> DataFrame:
+        missed = match_timeouts(events, ["order_id"], ["ts", "seq"], _create_then_pay(), timeout)
+        return _flatten(missed, F.col("deadline").alias("deadline_ts"))
+
+    def report(batch: MicroBatch) -> None:
+        settled = settled_matches(
+            batch, ("ts", "seq"), unpaid, F.col("create_ts"), within=timeout, delay=delay
+        )
+        timeouts.write(settled, batch.id)
+
+    job.run(order_steps(job.read(ORDERS)).select(*_EVENT), report, last_batch=True)
+    return timeouts.read()
+
+
 def order_timeout_stream(
     spark: SparkSession,
     input_dir: str,
@@ -140,16 +177,17 @@ def order_timeout_stream(
 
 
 def _read_events(spark: SparkSession, input_dir: str) -> DataFrame:
-    steps = order_steps(read_log(spark, input_dir, ORDERS))
-    return steps.select("order_id", "seq", "event_type", "ts")
+    return order_steps(read_log(spark, input_dir, ORDERS)).select(*_EVENT)
 
 
 def _create_then_pay() -> list[Step]:
     return [Step(step, F.col("event_type") == step) for step in (CREATE, PAY)]
 
 
-def _flatten(matches: DataFrame) -> DataFrame:
-    fields = [(step, field) for field in ("seq", "ts") for step in (CREATE, PAY)]
-    return matches.select(
-        "order_id", *[F.col(step)[field].alias(f"{step}_{field}") for step, field in fields]
-    )
+def _flatten(matches: DataFrame, *more: Column) -> DataFrame:
+    fields = [
+        F.col(step)[field].alias(f"{step}_{field}")
+        for field in ("seq", "ts")
+        for step in (CREATE, PAY)
+    ]
+    return matches.select("order_id", *fields, *more)

@@ -6,8 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import present
+from millrace.functions.epochs import HOUR
+from millrace.operators.measures import following, previous
 from millrace.operators.rises import sustained_rises
+from millrace.operators.sessions import sessions
+from millrace.operators.timeline import Timeline
 from millrace.plans.sensors.readings import SENSOR, measured, read_measured, read_stamped
+from millrace.scratch import materialize
 from millrace.sinks.tables import AppendTable
 from millrace.sources.logs import SENSOR_READINGS
 from millrace.streaming.batches import MicroBatch
@@ -76,6 +81,31 @@ def sustained_rise_resumable(
     return alerts.read()
 
 
+def level_jump_alerts(spark: SparkSession, input_dir: str, *, jump: float = 10.0) -> DataFrame:
+    """Alert when a level differs by more than `jump` from the one before: a surge or a fault."""
+    timeline = Timeline.of(read_measured(spark, input_dir), SENSOR, ["ts", "seq"])
+    compared = timeline.scan(previous_vc=previous("vc")).rows
+    return compared.where(F.abs(F.col("vc") - F.col("previous_vc")) > jump)
+
+
+def silent_sensor_alerts(spark: SparkSession, input_dir: str, *, silence: int = HOUR) -> DataFrame:
+    """Alert when a gauge sends nothing for more than `silence`, and tell when it came back.
+
+    `resumed_ts` is null if it is still silent. The log's latest time stands in for the present.
+    """
+    readings = read_stamped(spark, input_dir)
+    (now,) = readings.agg(F.max("ts")).first()
+    active = materialize(sessions(readings, SENSOR, "ts", silence, {}))
+    timeline = Timeline.of(active, SENSOR, ["session_start"])
+    silences = timeline.scan(resumed_ts=following("session_start")).rows
+    return silences.where(F.col("session_end") < F.lit(now)).select(
+        *SENSOR,
+        (F.col("session_end") - silence).alias("last_ts"),
+        F.col("session_end").alias("alert_ts"),
+        "resumed_ts",
+    )
+
+
 def delayed_reminders(
     spark: SparkSession,
     input_dir: str,

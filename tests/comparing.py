@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -30,6 +32,14 @@ def in_order(rows) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def final_plan(frame: DataFrame) -> str:
+    """Run the query and return the plan that Spark ended up with."""
+    frame.toArrow()
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
 def assert_matches_sql(result: DataFrame, sql: str, input_dir: str | Path) -> None:
     """The same columns, types and rows, allowing only for the order in which doubles are added."""
     expected = connect(input_dir).sql(sql).to_arrow_table()

@@ -3,14 +3,17 @@
 Batch `n` becomes the folder `batch=n`, which appears by one rename and never changes. Writing a
 batch again does nothing, and `read(before=n)` shows the table as batch `n` found it. A micro-batch
 that fails halfway through its tables can therefore simply run again.
+
+Each table describes itself in its folder, so that other programs can open it with `read_table`.
 """
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
@@ -21,6 +24,7 @@ from millrace.session import no_rows
 _BATCH = "batch"
 _REMOVED = "_removed"
 _COMPLETE_MARKER = "_COMPLETE"
+_DESCRIPTION = "_table.json"
 
 
 class AppendTable:
@@ -37,6 +41,7 @@ class AppendTable:
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self._format = {"format": file_format, **(options or {})}
+        self._arguments = {"file_format": file_format, "options": options}
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The batches written so far, ascending."""
@@ -88,8 +93,13 @@ class AppendTable:
             if marker:
                 (draft / marker).write_text("")
 
+        self.folder.commit(_DESCRIPTION, self._describe)
         self.folder.commit(f"{_BATCH}={batch_id}", fill)
 
+    def _describe(self, file: Location) -> None:
+        description = {"kind": type(self).__name__, "schema": self.schema.toDDL()}
+        file.write_text(json.dumps(description | self._arguments))
+
 
 class SnapshotTable(AppendTable):
     """A table whose every batch replaces its contents. It suits contents that stay small."""
@@ -112,10 +122,10 @@ class KeyedTable(AppendTable, ABC):
         keys: Sequence[str],
         *,
         compact_after: int = 16,
-        file_format: str = "parquet",
+        **storage,
     ):
-        super().__init__(folder, schema, file_format=file_format)
-        self.keys = list(keys)
+        super().__init__(folder, schema, **storage)
+        self.keys = self._arguments["keys"] = list(keys)
         self._compact_after = compact_after
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
@@ -187,10 +197,15 @@ class VersionedTable(KeyedTable):
     """A table that keeps each key's row of greatest `version`, whichever batch brought it."""
 
     def __init__(
-        self, folder: Location, schema: StructType | str, keys: Sequence[str], version: str
+        self,
+        folder: Location,
+        schema: StructType | str,
+        keys: Sequence[str],
+        version: str,
+        **storage,
     ):
-        super().__init__(folder, schema, keys)
-        self._version = version
+        super().__init__(folder, schema, keys, **storage)
+        self._version = self._arguments["version"] = version
 
     def _merge(self, changes: DataFrame) -> DataFrame:
         row = F.max_by(F.struct(*self.schema.names), self._version)
@@ -203,3 +218,18 @@ class CounterTable(KeyedTable):
     def _merge(self, changes: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.keys]
         return changes.groupBy(*self.keys).agg(*sums).select(*self.schema.names)
+
+
+_KINDS = (AppendTable, SnapshotTable, UpsertTable, VersionedTable, CounterTable)
+
+
+def open_table(folder: Location) -> AppendTable:
+    """The table that a job keeps in `folder`."""
+    description = json.loads((folder / _DESCRIPTION).read_text())
+    kind = {kind.__name__: kind for kind in _KINDS}[description.pop("kind")]
+    return kind(folder, **description)
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current contents of the table at `path`, also while its job is running."""
+    return open_table(Location(spark, path)).read()

@@ -40,14 +40,18 @@ def final_plan(frame: DataFrame) -> str:
     return printed.getvalue().partition("== Initial Plan ==")[0]
 
 
-def assert_matches_sql(result: DataFrame, sql: str, input_dir: str | Path) -> None:
-    """The same columns, types and rows, allowing only for the order in which doubles are added."""
+def assert_matches_sql(result: DataFrame, sql: str, input_dir: str | Path) -> int:
+    """Require the same columns, types and rows, and return how many rows there are.
+
+    Doubles may differ by what the order of additions explains.
+    """
     expected = connect(input_dir).sql(sql).to_arrow_table()
     actual = result.toArrow()
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert found == wanted or all(map(_is_close, found, wanted)), f"{found} is not {wanted}"
+    return actual.num_rows
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:

@@ -1,7 +1,7 @@
 """Small logs that are as awkward as their schemas allow. Every value is made up for the tests.
 
 They have hot keys, ties, nulls, repeated rows, times on either side of zero and of midnight,
-arrival times that run backwards, and deliberately corrupted lines, all stored in random order.
+clocks that were reset or run backwards, and deliberately corrupted lines, all in random order.
 """
 
 from __future__ import annotations
@@ -21,10 +21,11 @@ from millrace.sources.logs import Log
 ODD_IDS = ("", " sensor_1", "SENSOR_1", 'a,"b"', "#c", "\\N", "é\\", "\U0001f30a", "～", None)
 
 _ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string()}
+_CLOCK_RESET = 700_000_000
 _ODD_LEVELS = (-99.99, 0.0, 5.0, 30.0, 40.0, 60.0, 60.0, 1.5e7, 1e-4, math.nan, math.inf, None)
 _ODD_NUMBERS = ("", "+7", "-0", "007", " 7", "7 ", "1e3", "1.", ".5", "NaN", "1e999", "٣", "9" * 19)
 _ODD_TIMES = ("30/02/2024:10:00:00", "01/01/1970:24:00:00", "1/1/1970:00:00:01", "", "yesterday")
-_WORDS = ("a", "a", "a", "A", "b,", "", "c\td", "é", "é", "f g", "水")
+_WORDS = ("a", "a", "a", "A", "b,", "", "c\td", "e\u0301", "é", "f\u00a0g", "水")
 _FEED_SHAPES = {
     "behavior": "nnntn",
     "ad_click": "nnttn",
@@ -143,7 +144,7 @@ class _Draws:
         for _ in range(size):
             clock += self.pick(*steps)
             lag = self.pick(*[0] * 14, 1, 2, 3, 5, 7, 10, 60, 15 * max(steps), 30 * max(steps))
-            ts = self.pick(*[clock - lag] * 30, None)
+            ts = self.pick(*[clock - lag] * 60, None, None, clock - _CLOCK_RESET)
             values = content(ts, clock * 1000 + self.pick(0, 0, 0, 999, -4000))
             for _ in range(self.pick(*[1] * 19, 2)):
                 seq += self.pick(1, 2**33)

@@ -30,6 +30,11 @@ class Location:
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def scheme(self) -> str:
+        """The kind of file system, such as `file` or `hdfs`."""
+        return self._file_system.getUri().getScheme()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 

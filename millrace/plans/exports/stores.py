@@ -69,7 +69,7 @@ def key_value_upsert(
         quarantine.write(batch.rows.where(~is_ok()), batch.id)
         store.write(last_rows(updates, ["field"], "last_seq"), batch.id)
         if writer is not None:
-            write_rows(store.lookup(updates.select("field")), writer)
+            write_rows(store.lookup(updates.select("field"), before=batch.id + 1), writer)
 
     lines = job.read(KEY_VALUE_LINES)
     parsed = parse_records(lines, "field string, value string", " ", required=("field", "value"))

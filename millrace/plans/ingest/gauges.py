@@ -10,8 +10,8 @@ from millrace.sinks.tables import AppendTable
 from millrace.sources.logs import SENSOR_LINES
 from millrace.sources.records import SENSOR_RECORD, is_ok, parse_sensor_lines
 from millrace.streaming.batches import MicroBatch
-from millrace.streaming.counting import unseen_rows
 from millrace.streaming.feeds import REPLAY, Feed
+from millrace.streaming.history import unseen_rows
 from millrace.streaming.jobs import StreamJob
 
 _JUDGED_LINE = "seq bigint, line string, status string"

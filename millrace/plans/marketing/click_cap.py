@@ -24,7 +24,7 @@ from millrace.streaming.feeds import REPLAY, Feed
 from millrace.streaming.jobs import StreamJob
 
 DAILY_CAP = 100
-CAPPED_BY = ("user_id", "ad_id", "day_start")
+CAPPED_BY = ("day_start", "user_id", "ad_id")
 
 _COUNTED_OVER = Windows(HOUR, 5 * MINUTE)
 

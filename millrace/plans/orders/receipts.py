@@ -128,10 +128,10 @@ def receipt_match_stream(
     def match(batch: MicroBatch) -> None:
         pairs = new_interval_pairs(batch, is_order, ["tx_id"], "ts", (-tolerance, tolerance))
         seqs = pairs.selectExpr("tx_id", "left.seq AS order_seq", "right.seq AS receipt_seq")
-        matches.write(seqs.withColumn("outcome", F.lit("matched")), batch.id)
+        matches.write(batch.keep(seqs).withColumn("outcome", F.lit("matched")), batch.id)
 
         sides = "stack(2, 'order', order_seq, 'receipt', receipt_seq) AS (side, seq)"
-        matched = matches.read_batch(batch.id).selectExpr(sides).distinct()
+        matched = seqs.selectExpr(sides).distinct()
         alone = batch.rows.join(matched, ["side", "seq"], "left_anti")
         alone = alone.withColumns({**seq_by_side, "outcome": F.concat("side", F.lit("_only"))})
         lone_rows.write(alone, batch.id, removed=matched.withColumns(seq_by_side))

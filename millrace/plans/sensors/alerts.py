@@ -16,8 +16,8 @@ from millrace.scratch import materialize
 from millrace.sinks.tables import AppendTable
 from millrace.sources.logs import SENSOR_READINGS
 from millrace.streaming.batches import MicroBatch
-from millrace.streaming.counting import unseen_rows
 from millrace.streaming.feeds import REPLAY, Feed, Replay
+from millrace.streaming.history import unseen_rows
 from millrace.streaming.jobs import StreamJob
 from millrace.streaming.rises import fired_rises
 from millrace.streaming.timers import fire_timers

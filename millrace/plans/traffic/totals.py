@@ -13,8 +13,8 @@ from millrace.plans.traffic.views import page_views
 from millrace.sinks.tables import AppendTable, UpsertTable
 from millrace.sources.logs import USER_BEHAVIOR, read_log
 from millrace.streaming.batches import MicroBatch
-from millrace.streaming.counting import unseen_rows
 from millrace.streaming.feeds import REPLAY, Feed
+from millrace.streaming.history import unseen_rows
 from millrace.streaming.jobs import StreamJob
 
 _HOURS = Windows.tumbling(HOUR)
@@ -60,10 +60,11 @@ def hourly_traffic_upsert(
         visits = batch.keep(batch.rows.groupBy(*visit).count())
         seen = AppendTable(batch.state / "visitors", batch.rows.schema)
         known = visits.where(present("user_id")).select(*visit)
-        seen.write(unseen_rows(known, seen.read(before=batch.id), visit), batch.id)
+        unseen = batch.keep(unseen_rows(known, seen.read(before=batch.id), visit, period=HOUR))
+        seen.write(unseen, batch.id)
 
         views = visits.select("window_start", "count", F.lit(0))
-        newcomers = seen.read_batch(batch.id).select("window_start", F.lit(0), F.lit(1))
+        newcomers = unseen.select("window_start", F.lit(0), F.lit(1))
         so_far = traffic.lookup(visits.select("window_start"), before=batch.id)
         sums = [F.sum(name).alias(name) for name in ("page_views", "visitors")]
         revised = so_far.union(views).union(newcomers).groupBy("window_start").agg(*sums)

@@ -19,7 +19,7 @@ class DocumentIndex:
     def put(self, documents: DataFrame) -> None:
         """Store each `document` under its `doc_id`. Those already stored unchanged are skipped."""
         changed = documents.join(self.read(), ["doc_id", "document"], "left_anti")
-        self._table.write(changed, max(self._table.batch_ids(), default=-1) + 1)
+        self._table.write(changed, self._table.next_batch_id())
 
     def read(self) -> DataFrame:
         """The current document of every id."""

@@ -19,11 +19,11 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from millrace.locations import Location
 from millrace.operators.joins import join_on_keys
+from millrace.operators.keyed import last_rows
 from millrace.session import no_rows
 
 _BATCH = "batch"
 _REMOVED = "_removed"
-_COMPLETE_MARKER = "_COMPLETE"
 _DESCRIPTION = "_table.json"
 
 
@@ -43,13 +43,6 @@ class AppendTable:
         self._format = {"format": file_format, **(options or {})}
         self._arguments = {"file_format": file_format, "options": options}
 
-    def batch_ids(self, before: int | None = None) -> list[int]:
-        """The batches written so far, ascending."""
-        return [n for n in self.folder.numbers(_BATCH) if before is None or n < before]
-
-    def batch_folder(self, batch_id: int) -> Location:
-        return self.folder / f"{_BATCH}={batch_id}"
-
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store the declared columns of `rows` as this batch, unless it is already stored."""
         self._commit(self._declared(rows), batch_id)
@@ -58,19 +51,22 @@ class AppendTable:
         """The table's contents, now or as they were before the given batch."""
         return self._load(self._current(before)).drop(_BATCH)
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows stored for one batch."""
-        return self._load([batch_id]).drop(_BATCH)
+    def next_batch_id(self) -> int:
+        """One more than the last batch written."""
+        return max(self.folder.numbers(_BATCH), default=-1) + 1
 
     def superseded(self) -> list[Location]:
-        """Batch folders that neither readers nor a retry of the last batch need any more."""
-        batches = self.batch_ids()
-        needed = self._current(before=batches[-1]) if batches else []
-        return [self.batch_folder(n) for n in batches if needed and n < needed[0]]
+        """Batch folders that neither new readers nor a retry of the last batch need any more."""
+        batches = self.folder.numbers(_BATCH)
+        needed = set(self._current(before=batches[-1])) if batches else set()
+        return [self._batch_folder(n) for n in batches[:-1] if n not in needed]
+
+    def _batch_folder(self, batch_id: int) -> Location:
+        return self.folder / f"{_BATCH}={batch_id}"
 
     def _current(self, before: int | None) -> list[int]:
         """The batches that make up the table's contents."""
-        return self.batch_ids(before)
+        return [n for n in self.folder.numbers(_BATCH) if before is None or n < before]
 
     @property
     def _stored_fields(self) -> list[StructField]:
@@ -84,35 +80,50 @@ class AppendTable:
         schema = StructType([*self._stored_fields, StructField(_BATCH, LongType())])
         if not batch_ids:
             return no_rows(spark, schema)
-        paths = [self.batch_folder(batch_id).path for batch_id in batch_ids]
+        paths = [self._batch_folder(batch_id).path for batch_id in batch_ids]
         return spark.read.load(paths, schema=schema, basePath=self.folder.path, **self._format)
 
-    def _commit(self, rows: DataFrame, batch_id: int, marker: str | None = None) -> None:
+    def _commit(self, rows: DataFrame, batch_id: int) -> None:
+        def describe(file: Location) -> None:
+            description = {"kind": type(self).__name__, "schema": self.schema.toDDL()}
+            file.write_text(json.dumps(description | self._arguments))
+
         def fill(draft: Location) -> None:
             rows.write.save(draft.path, **self._format)
-            if marker:
-                (draft / marker).write_text("")
 
-        self.folder.commit(_DESCRIPTION, self._describe)
+        self.folder.commit(_DESCRIPTION, describe)
         self.folder.commit(f"{_BATCH}={batch_id}", fill)
 
-    def _describe(self, file: Location) -> None:
-        description = {"kind": type(self).__name__, "schema": self.schema.toDDL()}
-        file.write_text(json.dumps(description | self._arguments))
 
+class _ReplacingTable(AppendTable, ABC):
+    """A table in which a batch may stand for some of those before it."""
 
-class SnapshotTable(AppendTable):
-    """A table whose every batch replaces its contents. It suits contents that stay small."""
+    @abstractmethod
+    def _first_covered(self, batch_id: int) -> int:
+        """The earliest batch that this one stands for."""
 
     def _current(self, before: int | None) -> list[int]:
-        return self.batch_ids(before)[-1:]
+        batches, number = [], self.next_batch_id() if before is None else before
+        while (number := number - 1) >= 0:
+            if self._batch_folder(number).exists():
+                batches.append(number)
+                number = self._first_covered(number)
+        return batches
+
+
+class SnapshotTable(_ReplacingTable):
+    """A table whose every batch replaces its contents. It suits contents that stay small."""
 
+    def _first_covered(self, batch_id: int) -> int:
+        return 0
 
-class KeyedTable(AppendTable, ABC):
+
+class KeyedTable(_ReplacingTable, ABC):
     """A table whose batches hold changes by key, which are merged when it is read.
 
-    A write costs as much as its changes. After `compact_after` batches the next one stores the
-    merged contents, and reading starts from there.
+    With `merge_every` at 16, every 16th batch also takes in the 15 before it, every 256th the 255
+    before it, and so on. The folders to read and the times that a row is rewritten both grow only
+    with the logarithm of the number of batches.
     """
 
     def __init__(
@@ -121,15 +132,15 @@ class KeyedTable(AppendTable, ABC):
         schema: StructType | str,
         keys: Sequence[str],
         *,
-        compact_after: int = 16,
+        merge_every: int = 16,
         **storage,
     ):
+        if merge_every < 2:
+            raise ValueError("a merge takes at least two batches")
         super().__init__(folder, schema, **storage)
-        self.keys = self._arguments["keys"] = list(keys)
-        self._compact_after = compact_after
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        self._write_changes(self._declared(rows), batch_id)
+        self.keys = list(keys)
+        self._merge_every = merge_every
+        self._arguments |= {"keys": self.keys, "merge_every": merge_every}
 
     def read(self, before: int | None = None) -> DataFrame:
         batches = self._current(before)
@@ -141,30 +152,29 @@ class KeyedTable(AppendTable, ABC):
         found = join_on_keys(self._load(batches), wanted.distinct(), wanted.columns, "left_semi")
         return self._contents(found, len(batches))
 
-    def _contents(self, changes: DataFrame, batches: int) -> DataFrame:
-        """The contents that rows from this many batches add up to."""
-        return self._merge(changes)
-
     @abstractmethod
     def _merge(self, changes: DataFrame) -> DataFrame:
-        """The declared columns of the contents that these stored rows add up to."""
+        """The changes of several batches as those of one."""
 
-    def _current(self, before: int | None) -> list[int]:
-        batches = self.batch_ids(before)
-        for index in range(len(batches) - 1, 0, -1):
-            if (self.batch_folder(batches[index]) / _COMPLETE_MARKER).exists():
-                return batches[index:]
-        return batches
+    def _contents(self, changes: DataFrame, batches: int) -> DataFrame:
+        """What the changes of this many batches, from the very first on, add up to."""
+        return self._merge(changes)
 
-    def _write_changes(self, changes: DataFrame, batch_id: int) -> None:
-        current = self._current(before=batch_id)
-        if len(current) < self._compact_after:
-            self._commit(changes, batch_id)
-        else:
-            stored = changes.withColumn(_BATCH, F.lit(batch_id)).unionByName(self._load(current))
+    def _first_covered(self, batch_id: int) -> int:
+        covered = 1
+        while (batch_id + 1) % (covered * self._merge_every) == 0:
+            covered *= self._merge_every
+        return batch_id + 1 - covered
+
+    def _commit(self, rows: DataFrame, batch_id: int) -> None:
+        first = self._first_covered(batch_id)
+        if first < batch_id:
+            covered = [n for n in self._current(before=batch_id) if n >= first]
+            changes = rows.withColumn(_BATCH, F.lit(batch_id)).unionByName(self._load(covered))
+            merged = self._merge(changes) if first else self._contents(changes, len(covered) + 1)
             # In key order, filters on the first key can skip most of the stored pages.
-            contents = self._merge(stored).sortWithinPartitions(*self.keys)
-            self._commit(contents, batch_id, _COMPLETE_MARKER)
+            rows = merged.sortWithinPartitions(*self.keys)
+        super()._commit(rows, batch_id)
 
 
 class UpsertTable(KeyedTable):
@@ -176,20 +186,18 @@ class UpsertTable(KeyedTable):
         if removed is not None:
             removals = removed.select(*self.keys, F.lit(True).alias(_REMOVED))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._write_changes(changes, batch_id)
+        self._commit(changes, batch_id)
 
     @property
     def _stored_fields(self) -> list[StructField]:
         return [*self.schema.fields, StructField(_REMOVED, BooleanType())]
 
-    def _contents(self, changes: DataFrame, batches: int) -> DataFrame:
-        return self._merge(changes) if batches > 1 else self._without_removals(changes)
-
     def _merge(self, changes: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(_BATCH)))
-        return self._without_removals(changes.withColumn("_age", age).where(F.col("_age") == 1))
+        return changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", _BATCH)
 
-    def _without_removals(self, newest: DataFrame) -> DataFrame:
+    def _contents(self, changes: DataFrame, batches: int) -> DataFrame:
+        newest = self._merge(changes) if batches > 1 else changes
         return newest.where(F.isnull(_REMOVED)).select(*self.schema.names)
 
 
@@ -208,8 +216,7 @@ class VersionedTable(KeyedTable):
         self._version = self._arguments["version"] = version
 
     def _merge(self, changes: DataFrame) -> DataFrame:
-        row = F.max_by(F.struct(*self.schema.names), self._version)
-        return changes.groupBy(*self.keys).agg(row.alias("_row")).select("_row.*")
+        return last_rows(changes.drop(_BATCH), self.keys, self._version)
 
 
 class CounterTable(KeyedTable):
@@ -223,8 +230,9 @@ class CounterTable(KeyedTable):
 _KINDS = (AppendTable, SnapshotTable, UpsertTable, VersionedTable, CounterTable)
 
 
-def open_table(folder: Location) -> AppendTable:
-    """The table that a job keeps in `folder`."""
+def open_table(spark: SparkSession, path: str) -> AppendTable:
+    """The table that a job keeps at `path`."""
+    folder = Location(spark, path)
     description = json.loads((folder / _DESCRIPTION).read_text())
     kind = {kind.__name__: kind for kind in _KINDS}[description.pop("kind")]
     return kind(folder, **description)
@@ -232,4 +240,4 @@ def open_table(folder: Location) -> AppendTable:
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The current contents of the table at `path`, also while its job is running."""
-    return open_table(Location(spark, path)).read()
+    return open_table(spark, path).read()

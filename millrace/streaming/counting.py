@@ -1,4 +1,4 @@
-"""Counting and de-duplicating rows across micro-batches."""
+"""Counting rows across micro-batches."""
 
 from __future__ import annotations
 
@@ -13,39 +13,27 @@ from millrace.operators.running import running_count
 from millrace.operators.windows import Windows, count_windows
 from millrace.sinks.tables import CounterTable, UpsertTable
 from millrace.streaming.batches import MicroBatch
-
-
-def near_range_of(rows: DataFrame, column: str, margin: int = 0) -> Column:
-    """True where `column` is within `margin` of the range it has in `rows`.
-
-    As a filter on a stored table, it lets Parquet skip the history that a batch cannot touch.
-    """
-    lowest, highest = rows.agg(F.min(column) - margin, F.max(column) + margin).first()
-    return F.col(column).between(F.lit(lowest), F.lit(highest))
-
-
-def unseen_rows(rows: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct rows whose keys are not in `seen`.
-
-    The first key should never be null and should grow with time: only its range is looked up.
-    """
-    recent = seen.where(near_range_of(rows, keys[0])).select(*keys)
-    return join_on_keys(rows.distinct(), recent, keys, "left_anti")
+from millrace.streaming.history import near_values_of
 
 
 def number_rows(batch: MicroBatch, keys: Sequence[str], order: str, name: str) -> DataFrame:
     """Number the batch's rows within each key, going on from the batches before."""
-    opening = _advance_counts(batch, keys, name)
+    opening = _advance_counts(batch, batch.rows, keys, name)
     return running_count(batch.rows, keys, [order], name, opening=opening)
 
 
 def number_first_rows(
     batch: MicroBatch, keys: Sequence[str], order: str, limit: int, name: str
 ) -> DataFrame:
-    """The rows of `number_rows` up to number `limit`. A hot key's other rows are never shuffled."""
-    opening = _advance_counts(batch, keys, name)
-    ranked = join_on_keys(top_n(batch.rows, keys, [order], limit), opening, keys, "left")
-    numbered = ranked.withColumn(name, F.coalesce(name, F.lit(0)) + F.col("rank"))
+    """The rows of `number_rows` up to number `limit`. A hot key's other rows are never shuffled.
+
+    The first key names a period, such as a day; the counts of other periods are not read.
+    """
+    firsts = batch.keep(top_n(batch.rows, keys, [order], limit))
+    opening = _advance_counts(batch, firsts, keys, name)
+    opening = opening.where(near_values_of(firsts, keys[0], period=1))
+    number = F.coalesce(name, F.lit(0)) + F.col("rank")
+    numbered = join_on_keys(firsts, opening, keys, "left").withColumn(name, number)
     return numbered.where(F.col(name) <= limit).drop("rank")
 
 
@@ -67,9 +55,11 @@ def filled_count_windows(
     return filled.where("_new").drop("_new")
 
 
-def _advance_counts(batch: MicroBatch, keys: Sequence[str], name: str) -> DataFrame:
-    """Add the batch's rows to the stored counts of their keys, and return the counts before."""
-    added = batch.rows.groupBy(*keys).agg(F.count("*").alias(name))
+def _advance_counts(
+    batch: MicroBatch, rows: DataFrame, keys: Sequence[str], name: str
+) -> DataFrame:
+    """Add `rows` to the stored counts of their keys, and return the counts from before."""
+    added = rows.groupBy(*keys).agg(F.count("*").alias(name))
     counts = CounterTable(batch.state / "row_counts", added.schema, keys)
     counts.write(added, batch.id)
-    return counts.lookup(counts.read_batch(batch.id).select(*keys), before=batch.id)
+    return counts.lookup(rows.select(*keys), before=batch.id)

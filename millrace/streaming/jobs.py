@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from millrace.operators.slicing import MIN_SLICE_ROWS_SETTING
 from millrace.scratch import output_folder
 from millrace.session import default_settings, no_rows, shuffle_width
 from millrace.sinks.tables import AppendTable
@@ -18,17 +19,24 @@ from millrace.streaming.feeds import Feed
 
 BatchHandler = Callable[[MicroBatch], None]
 
+_CLASSES = "org.apache.spark.sql.execution.streaming"
 # These apply unless the session has chosen otherwise.
 _STREAM_SETTINGS = {
     # Keep state on disk, save only its changes, and do not read it back just to count it.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    "spark.sql.streaming.stateStore.providerClass": f"{_CLASSES}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Rows are cached for one batch only, and a small batch should not become many small files.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Cutting a key adds stages to every batch; one task sorts this many rows in less time.
+    MIN_SLICE_ROWS_SETTING: "100000",
+}
+# On a plain disk, the default way to rename a checkpoint file starts several processes.
+_PLAIN_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
@@ -122,7 +130,8 @@ class StreamJob:
 
     def _settings(self) -> AbstractContextManager[None]:
         width = {"spark.sql.shuffle.partitions": str(shuffle_width(self.spark))}
-        return default_settings(self.spark, {**_STREAM_SETTINGS, **width})
+        disk = _PLAIN_DISK_SETTINGS if self.output.scheme == "file" else {}
+        return default_settings(self.spark, _STREAM_SETTINGS | disk | width)
 
     def _next_id(self, stage: str = "commits") -> int:
         """One more than the last batch that Spark's checkpoint lists under `stage`."""

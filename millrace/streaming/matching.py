@@ -12,7 +12,10 @@ from millrace.operators.lateness import WATERMARK, with_watermark
 from millrace.operators.reconciliation import WAITING, reconcile
 from millrace.sinks.tables import AppendTable, SnapshotTable, UpsertTable
 from millrace.streaming.batches import MicroBatch
-from millrace.streaming.counting import near_range_of
+from millrace.streaming.history import near_values_of
+
+# Stored rows are picked by periods of this many times the join's reach.
+_PERIOD_MARGINS = 100
 
 
 def reconcile_batch(
@@ -37,8 +40,9 @@ def new_interval_pairs(
     """
     history = AppendTable(batch.state / "join_rows", batch.rows.schema)
     history.write(batch.rows, batch.id)
-    reach = near_range_of(batch.rows, time, max(map(abs, between)))
-    earlier = history.read(before=batch.id).where(reach)
+    margin = max(map(abs, between))
+    nearby = near_values_of(batch.rows, time, margin=margin, period=_PERIOD_MARGINS * (margin + 1))
+    earlier = history.read(before=batch.id).where(nearby)
 
     def pairs(lefts: DataFrame, rights: DataFrame) -> DataFrame:
         left, right = (

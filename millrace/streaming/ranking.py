@@ -18,7 +18,7 @@ from millrace.operators.windows import (
 )
 from millrace.sinks.tables import CounterTable, SnapshotTable
 from millrace.streaming.batches import MicroBatch
-from millrace.streaming.counting import near_range_of
+from millrace.streaming.history import near_values_of
 
 
 def revised_top_n(
@@ -28,16 +28,16 @@ def revised_top_n(
 
     The state is a count per item and pane, not per window, and old panes cost only disk.
     """
-    counted = pane_counts(batch.rows, items, time, windows, count)
-    panes = CounterTable(batch.state / "panes", counted.schema, [time, *items])
-    panes.write(counted, batch.id)
+    added = batch.keep(pane_counts(batch.rows, items, time, windows, count))
+    panes = CounterTable(batch.state / "panes", added.schema, [time, *items])
+    panes.write(added, batch.id)
 
-    added = panes.read_batch(batch.id)
     changed = assign_windows(added.select(time).distinct(), time, windows)
     changed = batch.keep(changed.select(*BOUNDS).distinct())
     covered = F.sequence("window_start", F.col("window_end") - 1, F.lit(windows.pane))
-    needed = panes.lookup(changed.select(F.explode(covered).alias(time)))
-    needed = batch.keep(needed.where(near_range_of(added, time, windows.size)))
+    earlier = panes.lookup(changed.select(F.explode(covered).alias(time)), before=batch.id)
+    nearby = near_values_of(added, time, margin=windows.size, period=windows.size)
+    needed = added.unionByName(batch.keep(earlier.where(nearby)))
     ranked = top_n_of_panes(needed, items, time, windows, count, n)
     return ranked.join(changed, "window_end", "left_semi")
 

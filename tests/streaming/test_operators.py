@@ -12,6 +12,7 @@ from millrace.operators.running import running_count
 from millrace.operators.windows import Windows, count_windows
 from millrace.streaming.batches import MicroBatch
 from millrace.streaming.counting import filled_count_windows
+from millrace.streaming.history import near_values_of
 from millrace.streaming.matching import settled_matches
 from tests.comparing import in_order, rows_of
 from tests.operators.events import ORDER, as_frame, random_events
@@ -65,3 +66,16 @@ def test_any_bounded_pattern_runs_on_a_stream(spark, tmp_path, match):
     settle = partial(settled_matches, order=ORDER, start_time=F.col("start"), within=6, delay=7)
     found = results_of(spark, tmp_path, partial(settle, match=match))
     assert found and found == rows_of(match(as_frame(spark, accepted)))
+
+
+def test_a_straggler_does_not_bring_in_the_history_between(spark):
+    history = spark.range(100_000).toDF("ts")
+
+    def nearby(condition):
+        rows = history.where(near_values_of(history.where(condition), "ts", margin=1, period=3))
+        return {row.ts for row in rows.collect()}
+
+    assert nearby("ts IN (7, 90000, 90001)") == {6, 7, 8, 89_999, 90_000, 90_001, 90_002}
+    assert nearby("false") == set()
+    for step in (5, 1000):
+        assert nearby(f"ts % {step} = 1") >= {ts for ts in range(100_000) if ts % step <= 2}

@@ -1,5 +1,7 @@
 import json
+import random
 import uuid
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -19,7 +21,7 @@ from millrace.sinks.tables import (
     read_table,
 )
 from millrace.sinks.writers import HashWriter, IndexWriter, write_rows
-from tests.comparing import rows_of
+from tests.comparing import in_order, rows_of
 
 COLUMNS = "key string, n bigint"
 
@@ -54,25 +56,29 @@ def test_a_snapshot_shows_only_its_last_batch(spark, folder, frame):
     assert [old.path for old in table.superseded()] == [f"{folder.path}/batch=0"]
 
 
-@pytest.mark.parametrize("compact_after", [1, 2, 16])
-def test_upserts_and_removals_survive_compaction(spark, folder, frame, compact_after):
-    table = UpsertTable(folder, COLUMNS, ["key"], compact_after=compact_after)
-    table.write(frame(("a", 1), ("a", 2), ("b", 1), (None, 1)), 0, removed=frame(("z", 0)))
-    table.write(frame(("a", 3)), 1, removed=frame(("a", 0), ("b", 0)))
-    table.write(frame((None, 4)), 2)
-    table.write(frame(("b", 5)), 3)
-    assert rows_of(table.read(before=1)) == [(None, 1), ("a", 1), ("a", 2), ("b", 1)]
-    assert rows_of(table.read(before=3)) == [(None, 4), ("a", 3)]
-    assert rows_of(read_table(spark, folder.path)) == [(None, 4), ("a", 3), ("b", 5)]
-    assert rows_of(table.lookup(frame((None, 0), (None, 0)).select("key"))) == [(None, 4)]
-
-
-@pytest.mark.parametrize("compact_after", [2, 16])
-def test_counters_add_up(spark, folder, frame, compact_after):
-    table = CounterTable(folder, COLUMNS, ["key"], compact_after=compact_after)
-    for batch in (0, 1, 2, 2, 3):
+@pytest.mark.parametrize("merge_every", [2, 3, 16])
+def test_upserts_and_removals_survive_merges(spark, folder, frame, merge_every):
+    table = UpsertTable(folder, COLUMNS, ["key"], merge_every=merge_every)
+    draw, keys, contents = random.Random(1), [None, *"abcde"], []
+    for batch in (0, 1, 2, 4, 5, 6, 7, 8, 9):
+        rows = [(key, batch + extra) for key in draw.sample(keys, 2) for extra in (0, 100)]
+        removed = [(key, 0) for key in draw.sample(keys, 2)]
+        table.write(frame(*rows), batch, removed=frame(*removed))
+        assert rows_of(table.read(before=batch)) == contents
+        contents = in_order(rows + [row for row in contents if row[0] not in dict(rows + removed)])
+    assert rows_of(read_table(spark, folder.path)) == contents
+    wanted = frame((None, 0), (None, 0), ("a", 0)).select("key")
+    assert rows_of(table.lookup(wanted)) == [row for row in contents if row[0] in (None, "a")]
+
+
+def test_counters_add_up_from_few_folders(spark, folder, frame):
+    table = CounterTable(folder, COLUMNS, ["key"], merge_every=2)
+    for batch in (0, 1, 2, 3, 3, 4, 5, 6):
         table.write(frame(("a", 1), (None, batch)), batch)
-    assert rows_of(read_table(spark, folder.path)) == [(None, 6), ("a", 4)]
+    contents = read_table(spark, folder.path)
+    assert rows_of(contents) == [(None, 21), ("a", 7)]
+    assert {Path(file).parent.name[-1] for file in contents.inputFiles()} == set("356")
+    assert [old.path[-1] for old in table.superseded()] == list("0124")
 
 
 def test_the_greatest_version_wins_whenever_it_came(spark, folder, frame):

@@ -11,14 +11,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import present
 from millrace.functions.epochs import period_number
-from millrace.operators.measures import count_so_far, max_before, min_after, sum_so_far
+from millrace.operators.measures import count_so_far, max_before, min_onwards, sum_so_far
 from millrace.operators.timeline import Timeline
+from millrace.operators.windows import Windows, assign_windows
 from millrace.scratch import materialize
 
 WATERMARK = "watermark"
 
+# Summaries of a few numbers per window or period are so narrow that one task sorts many.
+_SUMMARY_SLICE_ROWS = 250_000
+
 
 def with_watermark(
     rows: DataFrame, time: str, order: str, delay: int = 0, *, latest_before: int | None = None
@@ -37,8 +40,8 @@ def with_periodic_watermark(
 ) -> DataFrame:
     """Add a `watermark` that is published only at the end of each `period` of `arrival` time."""
     rows = rows.withColumn("_period", period_number(arrival, period))
-    periods = materialize(rows.groupBy("_period").agg(F.max(time).alias(time)))
-    published = with_watermark(periods, time, "_period", delay).drop(time)
+    periods = rows.groupBy("_period").agg((F.max(time) - delay).alias(WATERMARK))
+    published = _summary_timeline(periods, "_period").scan(watermark=max_before(WATERMARK)).rows
     return rows.join(materialize(published), "_period", "left").drop("_period")
 
 
@@ -47,34 +50,38 @@ def window_is_closed(lateness: int = 0) -> Column:
     return F.coalesce(F.col(WATERMARK) >= F.col("window_end") + lateness, F.lit(False))
 
 
-def flag_late_rows(windowed: DataFrame, time: str, order: str, **waits: int) -> DataFrame:
-    """Add a flag per wait: whether an earlier row was stamped that long after this `window_end`.
+def flag_late_rows(
+    rows: DataFrame, order: tuple[str, str], windows: Windows, **waits: int
+) -> DataFrame:
+    """Assign windows, with a flag per wait: whether an earlier row lay that long past their end.
 
-    That is `window_is_closed` without ordering or shuffling the rows. Only the first arrival of
-    each time can close a window, so these few say which `order` closes each window.
+    `order` names the time and the arrival position. This is `window_is_closed` without ordering or
+    shuffling the rows: an aggregate finds the arrival that closes each window, and the rows only
+    look that up.
     """
-    firsts = materialize(windowed.groupBy(time, "window_end").agg(F.min(order).alias(order)))
-    # Having no order, a deadline sorts just ahead of the arrivals that are stamped with it.
-    deadlines = (
-        firsts.select("window_end", F.explode(F.lit(list(waits.values()))).alias("_wait"))
-        .distinct()
-        .withColumn(time, F.col("window_end") + F.col("_wait"))
-    )
-    mixed = deadlines.unionByName(firsts.drop("window_end"), allowMissingColumns=True)
-    timeline = Timeline.of(mixed, [], [time, order], spread_like=firsts)
-    closed = timeline.scan(_closer=min_after(order)).rows.where(present("_wait"))
-    closers = closed.groupBy("window_end").agg(
-        *[F.min(F.when(F.col("_wait") == waits[n], F.col("_closer"))).alias(n) for n in waits]
+    time, arrival = order
+    windowed = assign_windows(rows, time, windows)
+    # An arrival marks its own window, and for each wait the last window that it would close.
+    marks = {name: windows.last_start(F.col(time) - (waits[name] + windows.size)) for name in waits}
+    marked = (
+        windowed.groupBy(time, F.col("window_start").alias("_own"))
+        .agg(F.min(arrival).alias(arrival))
+        .withColumns(marks)
+        .unpivot(arrival, ["_own", *waits], "_mark", "window_start")
+        .groupBy("window_start")
+        .agg(*[F.min(F.when(F.col("_mark") == name, F.col(arrival))).alias(name) for name in waits])
     )
-    flags = {name: (F.col(order) > F.col(name)).eqNullSafe(True) for name in waits}
-    return windowed.join(materialize(closers), "window_end", "left").withColumns(flags)
+    timeline = _summary_timeline(marked, "window_start")
+    closers = materialize(timeline.scan(**{name: min_onwards(name) for name in waits}).rows)
+    flags = {name: (F.col(arrival) > F.col(name)).eqNullSafe(True) for name in waits}
+    return windowed.join(closers, "window_start", "left").withColumns(flags)
 
 
 def window_firings(
-    windowed: DataFrame,
+    rows: DataFrame,
     keys: Sequence[str],
-    time: str,
-    order: str,
+    order: tuple[str, str],
+    windows: Windows,
     name: str,
     *,
     delay: int,
@@ -82,26 +89,30 @@ def window_firings(
 ) -> DataFrame:
     """List the firings of windows that close `delay` late and then accept rows for `lateness`.
 
-    A window fires once for all its rows that were on time, with a null `order`, and again for each
-    late row, with that row's `order`. `firing_no` counts from 1 and `name` counts the window's
+    A window fires once for all its rows that were on time, with a null arrival position, and again
+    for each late row, with that row's. `firing_no` counts from 1 and `name` counts the window's
     rows so far.
     """
-    window = [*keys, "window_start"]
-    flagged = flag_late_rows(windowed, time, order, _late=delay, _dropped=delay + lateness)
-    trigger = F.when(F.col("_late"), F.col(order)).alias(order)
+    window, arrival = [*keys, "window_start"], order[1]
+    flagged = flag_late_rows(rows, order, windows, _late=delay, _dropped=delay + lateness)
+    trigger = F.when(F.col("_late"), F.col(arrival)).alias(arrival)
     firings = flagged.where(~F.col("_dropped")).groupBy(*window, trigger).count()
-    timeline = Timeline.of(firings, window, [order], spread_like=flagged.where("_late"))
+    timeline = Timeline.of(firings, window, [arrival], spread_like=flagged.where("_late"))
     numbered = timeline.scan(**{"firing_no": count_so_far(), name: sum_so_far("count")})
-    return numbered.rows.select(*window, "firing_no", order, name)
+    return numbered.rows.select(*window, "firing_no", arrival, name)
 
 
 def delay_losses(
-    windowed: DataFrame, keys: Sequence[str], time: str, order: str, delays: Sequence[int]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: tuple[str, str],
+    windows: Windows,
+    delays: Sequence[int],
 ) -> DataFrame:
-    """For each `delay`: all `rows`, those `dropped` and the `windows_affected`, in one pass."""
+    """For each `delay`: all `rows`, those `dropped` and the `windows_affected`, found together."""
     lost = [f"_lost_{index}" for index in range(len(delays))]
     per_window = (
-        flag_late_rows(windowed, time, order, **dict(zip(lost, delays)))
+        flag_late_rows(rows, order, windows, **dict(zip(lost, delays)))
         .groupBy(*keys, "window_start")
         .agg(F.count("*").alias("rows"), *[F.count_if(name).alias(name) for name in lost])
     )
@@ -115,3 +126,7 @@ def delay_losses(
         for delay, name in zip(delays, lost)
     ]
     return per_window.agg(F.array(*outcomes).alias("_outcomes")).select(F.inline("_outcomes"))
+
+
+def _summary_timeline(summaries: DataFrame, period: str) -> Timeline:
+    return Timeline.of(materialize(summaries), [], [period], min_slice_rows=_SUMMARY_SLICE_ROWS)

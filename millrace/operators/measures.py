@@ -113,9 +113,9 @@ def max_before(value: Column | str) -> Measure:
     return Measure(as_column(value), _MAX, Reach.UNTIL_ROW)
 
 
-def min_after(value: Column | str) -> Measure:
-    """The least value strictly after this row."""
-    return Measure(as_column(value), _MIN, Reach.UNTIL_ROW, backwards=True)
+def min_onwards(value: Column | str) -> Measure:
+    """The least value from this row on."""
+    return Measure(as_column(value), _MIN, backwards=True)
 
 
 def first_after(value: Column | str) -> Measure:

@@ -20,9 +20,10 @@ from millrace.functions.columns import evaluated_once
 from millrace.session import shuffle_width
 
 SLICE = "_slice"
+# A key is not cut into slices smaller than this. The session setting overrides it.
+MIN_SLICE_ROWS = 25_000
 MIN_SLICE_ROWS_SETTING = "spark.millrace.minSliceRows"
 
-_MIN_SLICE_ROWS = 25_000
 _SLICES_PER_TASK = 12
 _MAX_SLICES = 16_384
 _SAMPLES_PER_SLICE = 20
@@ -38,7 +39,13 @@ class Cuts:
     positions: tuple[tuple[int, ...], ...] = ()
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts:
+    def find(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        min_slice_rows: int = MIN_SLICE_ROWS,
+    ) -> Cuts:
         """Cut every key that holds more than a fraction of one task's share of the rows.
 
         The sample's size and the number of cuts depend on the shuffle width, not on the data.
@@ -48,7 +55,7 @@ class Cuts:
         spark = rows.sparkSession
         total = rows.count()
         slices = min(_SLICES_PER_TASK * shuffle_width(spark), _MAX_SLICES)
-        least_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
+        least_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(min_slice_rows)))
         slice_rows = max(least_rows, total // slices)
         if total <= slice_rows:
             return whole

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.joins import join_on_keys
 from millrace.operators.measures import Measure, Reach
-from millrace.operators.slicing import SLICE, Cuts
+from millrace.operators.slicing import MIN_SLICE_ROWS, SLICE, Cuts
 
 
 @dataclass(frozen=True)
@@ -35,6 +35,7 @@ class Timeline:
         order: Sequence[str],
         *,
         spread_like: DataFrame | None = None,
+        min_slice_rows: int = MIN_SLICE_ROWS,
     ) -> Timeline:
         """Order rows within each key; with no keys they form one sequence.
 
@@ -42,7 +43,7 @@ class Timeline:
         keys form a group. Hot keys are found by counting and sampling `rows`; when those are
         costly to compute, pass as `spread_like` cheaper rows with similar keys and order.
         """
-        cuts = Cuts.find(rows if spread_like is None else spread_like, keys, order)
+        cuts = Cuts.find(rows if spread_like is None else spread_like, keys, order, min_slice_rows)
         return cls(cuts.assign(rows) if cuts else rows, cuts)
 
     @property

@@ -14,7 +14,7 @@ from millrace.operators.measures import first_after, first_so_far, previous
 from millrace.operators.patterns import Step, match_sequence
 from millrace.operators.timeline import Timeline
 from millrace.sinks.tables import AppendTable
-from millrace.sources.logs import LOGINS, read_log
+from millrace.sources.logs import BY_TIME, LOGINS, read_log
 from millrace.streaming.batches import MicroBatch
 from millrace.streaming.feeds import REPLAY, Feed
 from millrace.streaming.jobs import StreamJob
@@ -38,7 +38,7 @@ def login_attempts(logins: DataFrame) -> DataFrame:
 def adjacent_failures(attempts: DataFrame, within: int = QUICK_SECONDS) -> DataFrame:
     """Pairs of a user's failures with no attempt between them, less than `within` apart."""
     steps = [Step("first", is_failure()), Step("second", is_failure(), adjacent=True)]
-    pairs = match_sequence(attempts.drop("ip"), ["user_id"], ["ts", "seq"], steps, within)
+    pairs = match_sequence(attempts.drop("ip"), ["user_id"], BY_TIME, steps, within)
     return pairs.select(
         "user_id",
         F.col("first.seq").alias("first_seq"),
@@ -98,7 +98,7 @@ def login_failure_stream(
 
     def alert(batch: MicroBatch) -> None:
         pairs = settled_matches(
-            batch, ("ts", "seq"), match, F.col("first_ts"), within=within, delay=delay
+            batch, BY_TIME, match, F.col("first_ts"), within=within, delay=delay
         )
         alerts.write(pairs, batch.id)
 
@@ -114,7 +114,7 @@ def failures_then_success(
     run_end = F.when(~is_failure(), F.struct("seq", "ts", "ip", "event_type"))
     ends_in_success = F.col("ending.event_type") == "success"
     return (
-        Timeline.of(attempts, ["user_id"], ["ts", "seq"])
+        Timeline.of(attempts, ["user_id"], BY_TIME)
         .scan(ending=first_after(run_end))
         .rows.where(is_failure() & ends_in_success & (F.col("ending.ts") - F.col("ts") < within))
         .groupBy("ending.seq", "user_id", "ending.ts", "ending.ip")

@@ -16,7 +16,7 @@ from millrace.operators.patterns import Step, match_attempts, match_sequence, ma
 from millrace.scratch import output_folder
 from millrace.sinks.files import write_table
 from millrace.sinks.tables import AppendTable, UpsertTable
-from millrace.sources.logs import ORDERS, read_log
+from millrace.sources.logs import BY_TIME, ORDERS, read_log
 from millrace.streaming.batches import MicroBatch
 from millrace.streaming.feeds import REPLAY, Feed
 from millrace.streaming.jobs import StreamJob
@@ -85,7 +85,7 @@ def paid_orders(
 ) -> DataFrame:
     """List the creates that a pay follows in time, with how long it took."""
     events = _read_events(spark, input_dir)
-    matches = match_sequence(events, ["order_id"], ["ts", "seq"], _create_then_pay(), timeout)
+    matches = match_sequence(events, ["order_id"], BY_TIME, _create_then_pay(), timeout)
     return _flatten(matches).withColumn("seconds_to_pay", F.col("pay_ts") - F.col("create_ts"))
 
 
@@ -101,7 +101,7 @@ def timed_out_orders(
     One pass writes them to `creates/outcome=timed_out` and the others to `outcome=completed`.
     """
     events = _read_events(spark, input_dir)
-    attempts = match_attempts(events, ["order_id"], ["ts", "seq"], _create_then_pay(), timeout)
+    attempts = match_attempts(events, ["order_id"], BY_TIME, _create_then_pay(), timeout)
     judged = _flatten(attempts).withColumns(
         {
             "deadline_ts": F.col("create_ts") + timeout,
@@ -134,12 +134,12 @@ def timed_out_orders_stream(
     )
 
     def unpaid(events: DataFrame) -> DataFrame:
-        missed = match_timeouts(events, ["order_id"], ["ts", "seq"], _create_then_pay(), timeout)
+        missed = match_timeouts(events, ["order_id"], BY_TIME, _create_then_pay(), timeout)
         return _flatten(missed, F.col("deadline").alias("deadline_ts"))
 
     def report(batch: MicroBatch) -> None:
         settled = settled_matches(
-            batch, ("ts", "seq"), unpaid, F.col("create_ts"), within=timeout, delay=delay
+            batch, BY_TIME, unpaid, F.col("create_ts"), within=timeout, delay=delay
         )
         timeouts.write(settled, batch.id)
 

@@ -14,7 +14,7 @@ from millrace.operators.timeline import Timeline
 from millrace.plans.sensors.readings import SENSOR, measured, read_measured, read_stamped
 from millrace.scratch import materialize
 from millrace.sinks.tables import AppendTable
-from millrace.sources.logs import SENSOR_READINGS
+from millrace.sources.logs import BY_TIME, SENSOR_READINGS
 from millrace.streaming.batches import MicroBatch
 from millrace.streaming.feeds import REPLAY, Feed, Replay
 from millrace.streaming.history import unseen_rows
@@ -54,7 +54,7 @@ def sustained_rise_alerts(
 ) -> DataFrame:
     """Alert when a level does not fall for `duration` of event time. Silence counts as rising."""
     readings = read_measured(spark, input_dir)
-    return _as_alerts(sustained_rises(readings, SENSOR, ["ts", "seq"], "ts", "vc", duration))
+    return _as_alerts(sustained_rises(readings, SENSOR, BY_TIME, "ts", "vc", duration))
 
 
 def sustained_rise_resumable(
@@ -83,7 +83,7 @@ def sustained_rise_resumable(
 
 def level_jump_alerts(spark: SparkSession, input_dir: str, *, jump: float = 10.0) -> DataFrame:
     """Alert when a level differs by more than `jump` from the one before: a surge or a fault."""
-    timeline = Timeline.of(read_measured(spark, input_dir), SENSOR, ["ts", "seq"])
+    timeline = Timeline.of(read_measured(spark, input_dir), SENSOR, BY_TIME)
     compared = timeline.scan(previous_vc=previous("vc")).rows
     return compared.where(F.abs(F.col("vc") - F.col("previous_vc")) > jump)
 
@@ -138,7 +138,7 @@ def first_reading_deadline(spark: SparkSession, input_dir: str, *, delay: int =
     return (
         read_stamped(spark, input_dir)
         .groupBy(*SENSOR)
-        .agg(F.min("seq").alias("first_seq"), (F.min_by("ts", "seq") + delay).alias("deadline_ts"))
+        .agg(F.min("seq").alias("first_seq"), (F.min_byBY_TIME + delay).alias("deadline_ts"))
     )
 
 

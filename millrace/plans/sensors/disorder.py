@@ -27,7 +27,7 @@ from millrace.operators.windows import Windows, assign_windows
 from millrace.plans.sensors.readings import SENSOR, read_stamped, stamped
 from millrace.scratch import output_folder
 from millrace.sinks.tables import AppendTable, CounterTable, UpsertTable
-from millrace.sources.logs import SENSOR_READINGS, read_log
+from millrace.sources.logs import BY_TIME, SENSOR_READINGS, read_log
 from millrace.streaming.batches import MicroBatch
 from millrace.streaming.feeds import REPLAY, Feed
 from millrace.streaming.jobs import StreamJob
@@ -69,7 +69,8 @@ def watermark_delay_tradeoff(
     delays: Sequence[int] = (0, 1, 3, 10, 60),
 ) -> DataFrame:
     """Show how many readings and windows each candidate delay would lose, to help choose one."""
-    losses = delay_losses(_read_windowed(spark, input_dir, size), SENSOR, "ts", "seq", delays)
+    readings = read_stamped(spark, input_dir)
+    losses = delay_losses(readings, SENSOR, BY_TIME, Windows.tumbling(size), delays)
     return losses.withColumnsRenamed({"delay": "delay_seconds", "rows": "readings"})
 
 
@@ -90,8 +91,9 @@ def out_of_order_window_counts(
     spark: SparkSession, input_dir: str, *, size: int = SIZE, delay: int = DELAY
 ) -> DataFrame:
     """Replay the counts that a stream would publish if it dropped readings of closed windows."""
-    readings = flag_late_rows(_read_windowed(spark, input_dir, size), "ts", "seq", too_late=delay)
-    return _count_per_window(readings.where(~F.col("too_late")))
+    readings = read_stamped(spark, input_dir)
+    arrivals = flag_late_rows(readings, BY_TIME, Windows.tumbling(size), too_late=delay)
+    return _count_per_window(arrivals.where(~F.col("too_late")))
 
 
 def periodic_watermark_counts(
@@ -117,9 +119,9 @@ def late_window_firings(
     lateness: int = LATENESS,
 ) -> DataFrame:
     """List each window's firings: one when it closes, and one for every late reading it accepts."""
-    readings = _read_windowed(spark, input_dir, size)
+    readings, windows = read_stamped(spark, input_dir), Windows.tumbling(size)
     firings = window_firings(
-        readings, SENSOR, "ts", "seq", "readings", delay=delay, lateness=lateness
+        readings, SENSOR, BY_TIME, windows, "readings", delay=delay, lateness=lateness
     )
     return firings.withColumnRenamed("seq", "trigger_seq")
 
@@ -198,8 +200,9 @@ def late_backfill_merge(
     counts = UpsertTable(output / "counts", f"{_COUNTS}, published bigint", _SENSOR_WINDOW)
     readings, published = F.col("readings"), F.col("published")
 
-    windowed = _read_windowed(spark, input_dir, size)
-    arrivals = flag_late_rows(windowed, "ts", "seq", too_late=delay + lateness)
+    arrivals = flag_late_rows(
+        read_stamped(spark, input_dir), BY_TIME, Windows.tumbling(size), too_late=delay + lateness
+    )
     too_late = F.col("too_late")
     tally = [F.count_if(~too_late).alias("readings"), F.count_if(too_late).alias("diverted")]
     tallies.write(arrivals.groupBy(*_SENSOR_WINDOW).agg(*tally), _PUBLISH_BATCH)
@@ -221,9 +224,5 @@ def backfill_counts(counts: UpsertTable, diverted: DataFrame, batch_id: int) ->
     counts.write(merged.withColumn("readings", F.col("readings") + F.col("diverted")), batch_id)
 
 
-def _read_windowed(spark: SparkSession, input_dir: str, size: int) -> DataFrame:
-    return assign_windows(read_stamped(spark, input_dir), "ts", Windows.tumbling(size))
-
-
 def _count_per_window(windowed: DataFrame) -> DataFrame:
     return windowed.groupBy(*_SENSOR_WINDOW).agg(F.count("*").alias("readings"))

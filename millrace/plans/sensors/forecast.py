@@ -15,8 +15,8 @@ from millrace.operators.timeline import Timeline
 from millrace.plans.sensors.readings import SENSOR, read_measured
 from millrace.scratch import materialize, output_folder
 from millrace.sinks.files import write_table
+from millrace.sources.logs import BY_TIME
 
-_ORDER = ("ts", "seq")
 # Each trend line runs through two earlier readings, given by how many readings ago they were.
 _TRENDS = {f"trend_{near}_{far}": (near, far) for near, far in [(1, 2), (1, 4), (2, 5), (3, 7)]}
 _HISTORY = max(far for _, far in _TRENDS.values())
@@ -34,7 +34,7 @@ def sensor_level_forecast(
     """
     output = output_folder(spark, output_dir)
     readings = read_measured(spark, input_dir)
-    is_training = is_training_row(readings, _ORDER)
+    is_training = is_training_row(readings, BY_TIME)
     examples = materialize(_examples(readings, jump))
 
     weights = _fit(examples.where(is_training & (F.abs("change") <= jump)))
@@ -64,11 +64,11 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
 
 def _examples(readings: DataFrame, jump: float) -> DataFrame:
     """Every reading that has an earlier one, with the change that each trend line expects."""
-    timeline = Timeline.of(readings, SENSOR, _ORDER)
+    timeline = Timeline.of(readings, SENSOR, BY_TIME)
     recent = timeline.trailing("recent", F.struct("ts", "vc"), _HISTORY + 1).rows
     baseline = _ago(1)["vc"]
     return recent.where(F.size("recent") > 1).select(
-        *_ORDER,
+        *BY_TIME,
         "sensor_id",
         F.col("vc").alias("actual"),
         baseline.alias("baseline"),

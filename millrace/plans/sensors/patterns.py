@@ -13,19 +13,18 @@ from millrace.operators.patterns import (
     match_until,
 )
 from millrace.plans.sensors.readings import read_measured
+from millrace.sources.logs import BY_TIME
 
 # Two gauges that stand in the same river.
 FIRST_GAUGE, SECOND_GAUGE = "sensor_1", "sensor_2"
 
-_ORDER = ("ts", "seq")
-
 
 def pattern_single_event(
     spark: SparkSession, input_dir: str, *, sensor: str = FIRST_GAUGE
 ) -> DataFrame:
     """Match a pattern of one step, `begin`: every reading of one sensor."""
     step = Step("begin", _is_from(sensor))
-    matches = match_sequence(read_measured(spark, input_dir), [], _ORDER, [step])
+    matches = match_sequence(read_measured(spark, input_dir), [], BY_TIME, [step])
     return matches.select("begin.seq", F.lit(step.name).alias("step"), "begin.ts", "begin.vc")
 
 
@@ -34,7 +33,7 @@ def pattern_next(
 ) -> DataFrame:
     """Find readings of one sensor whose very next reading, from any sensor, is at `level`."""
     steps = [Step("first", _is_from(sensor)), Step("second", F.col("vc") == level, adjacent=True)]
-    matches = match_sequence(read_measured(spark, input_dir), [], _ORDER, steps)
+    matches = match_sequence(read_measured(spark, input_dir), [], BY_TIME, steps)
     return matches.select(*_pair_columns(), F.col("second.sensor_id").alias("second_sensor_id"))
 
 
@@ -43,7 +42,7 @@ def pattern_followed_by(
 ) -> DataFrame:
     """Pair each reading of one sensor with the first later reading of another."""
     steps = _one_then_other(sensor, other)
-    matches = match_sequence(read_measured(spark, input_dir).drop("vc"), [], _ORDER, steps)
+    matches = match_sequence(read_measured(spark, input_dir).drop("vc"), [], BY_TIME, steps)
     return matches.select(*_pair_columns())
 
 
@@ -57,7 +56,7 @@ def pattern_followed_by_any(
 ) -> DataFrame:
     """Pair each reading of one sensor with every reading of another that follows in time."""
     readings = read_measured(spark, input_dir).drop("vc")
-    matches = match_followed_by_any(readings, [], _ORDER, *_one_then_other(sensor, other), within)
+    matches = match_followed_by_any(readings, [], BY_TIME, *_one_then_other(sensor, other), within)
     return matches.select(*_pair_columns())
 
 
@@ -66,7 +65,7 @@ def pattern_within(
 ) -> DataFrame:
     """Find readings of one sensor that the same sensor follows up in less than `within`."""
     readings = read_measured(spark, input_dir).drop("vc")
-    matches = match_sequence(readings, [], _ORDER, _one_then_other(sensor, sensor), within)
+    matches = match_sequence(readings, [], BY_TIME, _one_then_other(sensor, sensor), within)
     return matches.select(*_pair_columns())
 
 
@@ -79,7 +78,7 @@ def pattern_times(
 ) -> DataFrame:
     """Find every run of two or three successive readings of one sensor, with their levels."""
     step = Step("run", _is_from(sensor))
-    return match_times(read_measured(spark, input_dir), [], _ORDER, step, times).select(
+    return match_times(read_measured(spark, input_dir), [], BY_TIME, step, times).select(
         F.element_at("run", 1)["seq"].alias("first_seq"),
         F.size("run").alias("readings"),
         F.element_at("run", -1)["seq"].alias("last_seq"),
@@ -92,7 +91,7 @@ def pattern_until(
 ) -> DataFrame:
     """Find every run of one sensor's readings that no sensor's high level interrupts."""
     readings = read_measured(spark, input_dir)
-    runs = match_until(readings, [], _ORDER, _is_from(sensor), F.col("vc") > stop_above)
+    runs = match_until(readings, [], BY_TIME, _is_from(sensor), F.col("vc") > stop_above)
     return runs.selectExpr("first.seq AS first_seq", "last.seq AS last_seq", "events AS readings")
 
 

@@ -20,7 +20,7 @@ from millrace.operators.window_rules import (
 from millrace.operators.windows import Windows, count_windows, window_counts
 from millrace.plans.sensors.readings import SENSOR, measured, read_measured, read_stamped
 from millrace.sinks.tables import AppendTable, UpsertTable
-from millrace.sources.logs import SENSOR_READINGS, read_log
+from millrace.sources.logs import BY_TIME, SENSOR_READINGS, read_log
 from millrace.streaming.batches import MicroBatch
 from millrace.streaming.counting import filled_count_windows
 from millrace.streaming.feeds import REPLAY, Feed
@@ -153,7 +153,7 @@ def whole_window_contents(
 ) -> DataFrame:
     """Hand the caller's `rule` each sensor's window with all its readings in time order."""
     readings = read_measured(spark, input_dir)
-    return apply_to_windows(readings, SENSOR, "ts", Windows.tumbling(size), ["ts", "seq"], rule)
+    return apply_to_windows(readings, SENSOR, "ts", Windows.tumbling(size), BY_TIME, rule)
 
 
 def _group_summary() -> list[Column]:

@@ -16,9 +16,8 @@ from millrace.operators.timeline import Timeline
 from millrace.plans.traffic.views import BUY, CART, FAVOURITE, VIEW
 from millrace.scratch import materialize, output_folder
 from millrace.sinks.files import write_table
-from millrace.sources.logs import USER_BEHAVIOR, read_log
+from millrace.sources.logs import BY_TIME, USER_BEHAVIOR, read_log
 
-_ORDER = ("ts", "seq")
 # How often the user has done each of these with the item, up to the cart itself.
 _HISTORY = {"views": VIEW, "favourites": FAVOURITE, "carts": CART, "purchases": BUY}
 _FEATURES = (*_HISTORY, "category_odds")
@@ -38,7 +37,7 @@ def cart_conversion_model(
     output = output_folder(spark, output_dir)
     actions = read_log(spark, input_dir, USER_BEHAVIOR).where(present("user_id", "item_id", "ts"))
     carts = materialize(_labelled_carts(actions, within))
-    is_training = is_training_row(carts, _ORDER)
+    is_training = is_training_row(carts, BY_TIME)
     examples = _with_category_odds(carts, is_training)
 
     score = _fit(examples.where(is_training))
@@ -73,10 +72,10 @@ def _labelled_carts(actions: DataFrame, within: int) -> DataFrame:
     behavior = F.col("behavior")
     history = {name: count_so_far(behavior == kind) for name, kind in _HISTORY.items()}
     next_purchase = first_after(F.when(behavior == BUY, F.col("ts")))
-    timeline = Timeline.of(actions, ["user_id", "item_id"], _ORDER)
+    timeline = Timeline.of(actions, ["user_id", "item_id"], BY_TIME)
     carts = timeline.scan(bought_at=next_purchase, **history).rows.where(behavior == CART)
     return carts.select(
-        *_ORDER,
+        *BY_TIME,
         "category_id",
         (F.col("bought_at") - F.col("ts") < within).eqNullSafe(True).alias("bought"),
         *[F.log1p(name).alias(name) for name in _HISTORY],

@@ -10,7 +10,7 @@ from millrace.functions.epochs import HOUR, MINUTE
 from millrace.operators.patterns import Step, match_attempts
 from millrace.plans.traffic.views import BUY, CART, VIEW
 from millrace.sinks.tables import UpsertTable
-from millrace.sources.logs import USER_BEHAVIOR, read_log
+from millrace.sources.logs import BY_TIME, USER_BEHAVIOR, read_log
 from millrace.streaming.batches import MicroBatch
 from millrace.streaming.feeds import REPLAY, Feed
 from millrace.streaming.jobs import StreamJob
@@ -21,7 +21,7 @@ def view_cart_buy_funnel(spark: SparkSession, input_dir: str, *, within: int = H
     """Count per category the views, and those that lead to a cart and then a purchase in time."""
     actions = read_log(spark, input_dir, USER_BEHAVIOR).where(present("user_id", "item_id", "ts"))
     steps = [Step(behavior, F.col("behavior") == behavior) for behavior in (VIEW, CART, BUY)]
-    attempts = match_attempts(actions, ["user_id", "item_id"], ["ts", "seq"], steps, within)
+    attempts = match_attempts(actions, ["user_id", "item_id"], BY_TIME, steps, within)
     return attempts.groupBy(F.col(VIEW)["category_id"].alias("category_id")).agg(
         F.count("*").alias("views"), F.count(CART).alias("carted"), F.count(BUY).alias("bought")
     )

@@ -10,7 +10,7 @@ from millrace.operators.windows import Windows, pane_counts
 from millrace.plans.traffic.views import page_requests, page_views
 from millrace.scratch import materialize
 from millrace.sinks.tables import AppendTable, UpsertTable
-from millrace.sources.logs import ACCESS_LOG, USER_BEHAVIOR, read_log
+from millrace.sources.logs import ACCESS_LOG, BY_TIME, USER_BEHAVIOR, read_log
 from millrace.streaming.batches import MicroBatch
 from millrace.streaming.feeds import REPLAY, Feed
 from millrace.streaming.jobs import StreamJob
@@ -81,7 +81,7 @@ def hot_pages_stream(
 
     def publish(batch: MicroBatch) -> None:
         batch.keep(batch.rows)
-        closed = closed_top_n(batch, ["url"], ("ts", "seq"), windows, "requests", n, delay=delay)
+        closed = closed_top_n(batch, ["url"], BY_TIME, windows, "requests", n, delay=delay)
         rankings.write(closed, batch.id)
 
     job.run(page_requests(job.read(ACCESS_LOG)), publish, last_batch=True)

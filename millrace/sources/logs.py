@@ -12,6 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# The order of events: by their own time, and within one second as they arrived.
+BY_TIME = ("ts", "seq")
+
 # Stored types that fit a declared type without loss.
 _NARROWER_TYPES = {"bigint": {"tinyint", "smallint", "int"}, "double": {"float"}}
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import math
 from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -49,8 +49,16 @@ def assert_matches_sql(result: DataFrame, sql: str, input_dir: str | Path) -> in
     actual = result.toArrow()
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
-    for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        assert found == wanted or all(map(_is_close, found, wanted)), f"{found} is not {wanted}"
+    actual, expected = _sorted(actual), _sorted(expected)
+    for name in expected.column_names:
+        found, wanted = actual[name].cast(expected[name].type), expected[name]
+        if pa.types.is_floating(wanted.type):
+            assert found.is_null() == wanted.is_null(), name
+            np.testing.assert_allclose(found, wanted, rtol=1e-9, atol=1e-7, err_msg=name)
+        elif found != wanted:
+            row = next(row for row in range(len(wanted)) if found[row] != wanted[row])
+            differing = [table.slice(row, 1).to_pylist() for table in (actual, expected)]
+            raise AssertionError("found {} instead of {}".format(*differing))
     return actual.num_rows
 
 
@@ -61,15 +69,8 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, describe(field.type)) for field in table.schema]
 
 
-def _sorted_rows(table: pa.Table):
+def _sorted(table: pa.Table) -> pa.Table:
     """Sorted by the exact columns first, so that rounding cannot change the order."""
     flat = [field for field in table.schema if not pa.types.is_list(field.type)]
     flat.sort(key=lambda field: pa.types.is_floating(field.type))
-    ordered = table.sort_by([(field.name, "ascending") for field in flat])
-    return zip(*(column.to_pylist() for column in ordered.columns))
-
-
-def _is_close(found: object, wanted: object) -> bool:
-    if isinstance(found, float) and isinstance(wanted, float):
-        return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-7)
-    return found == wanted
+    return table.sort_by([(field.name, "ascending") for field in flat])

@@ -7,9 +7,9 @@ from millrace.operators.lateness import (
     with_periodic_watermark,
     with_watermark,
 )
-from millrace.operators.windows import Windows, assign_windows
+from millrace.operators.windows import Windows
 from tests.comparing import rows_of
-from tests.operators.events import Event, as_frame, random_events, window_starts
+from tests.operators.events import ORDER, Event, as_frame, random_events, window_starts
 
 EVENTS = random_events(10)
 
@@ -35,21 +35,20 @@ def test_a_periodic_watermark_knows_only_earlier_periods(spark, whole_and_sliced
 @pytest.mark.parametrize("windows", [Windows(5, 5), Windows(7, 3)], ids=str)
 def test_late_flags_equal_a_loop(spark, whole_and_sliced, windows):
     waits = {"at_once": 0, "soon": 2, "also_soon": 2, "later": 30}
-    windowed = assign_windows(as_frame(spark, EVENTS), "ts", windows)
     expected = []
     for index, event in enumerate(EVENTS):
         for start in window_starts(event.ts, windows):
             past = [other.ts - start - windows.size for other in EVENTS[:index]]
             flags = [any(seconds >= wait for seconds in past) for wait in waits.values()]
             expected.append((event.seq, start, *flags))
-    flagged = flag_late_rows(windowed, "ts", "seq", **waits)
+    flagged = flag_late_rows(as_frame(spark, EVENTS), ORDER, windows, **waits)
     assert rows_of(flagged, "seq", "window_start", *waits) == expected
 
 
 def test_a_window_fires_again_for_a_late_row_and_drops_a_later_one(spark):
     events = [Event(seq, "a", ts, None, 0) for seq, ts in enumerate([1, 8, 2, 10, 3])]
-    windowed = assign_windows(as_frame(spark, events), "ts", Windows.tumbling(5))
-    firings = window_firings(windowed, ["key"], "ts", "seq", "n", delay=3, lateness=2)
+    rows = as_frame(spark, events)
+    firings = window_firings(rows, ["key"], ORDER, Windows.tumbling(5), "n", delay=3, lateness=2)
     assert rows_of(firings, "window_start", "firing_no", "seq", "n") == [
         (0, 1, None, 1),
         (0, 2, 2, 2),

@@ -23,7 +23,7 @@ def test_measures_equal_a_loop(spark, whole_and_sliced, keys):
         "first": measures.first_so_far(rare),
         "last": measures.last_so_far(rare),
         "max_before": measures.max_before("seq"),
-        "min_after": measures.min_after("seq"),
+        "min_onwards": measures.min_onwards("seq"),
         "first_after": measures.first_after(rare),
         "previous": measures.previous("seq"),
         "following": measures.following("seq"),
@@ -42,7 +42,7 @@ def test_measures_equal_a_loop(spark, whole_and_sliced, keys):
                     next((other.seq for other in so_far if other.value > 7), None),
                     next((other.seq for other in reversed(so_far) if other.value > 7), None),
                     max((other.seq for other in before), default=None),
-                    min((other.seq for other in after), default=None),
+                    min(other.seq for other in line[index:]),
                     next((other.seq for other in after if other.value > 7), None),
                     before[-1].seq if before else None,
                     after[0].seq if after else None,

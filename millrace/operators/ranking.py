@@ -2,21 +2,14 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import present
-from millrace.functions.epochs import floor_to
-from millrace.operators.windows import Windows, sum_spans, with_window_span
-from millrace.scratch import materialize
+from millrace.operators.windows import SPAN, Windows, cut_spans, sum_spans, with_window_span
 
-# Up to this many counts per item and window, ranking them all is faster than ruling any out.
-_FEW_COUNTS = 3_000_000
-_HOME, _BLOCK, _BAR = "_home", "_block", "_bar"
-_SIDES = (-1, 0, 1)
+_PIECES_PER_CUT = 12
 
 
 def top_n(
@@ -25,109 +18,52 @@ def top_n(
     """The first `n` rows of each group, numbered from 1 in `rank`.
 
     Spark keeps only `n` rows per group in every task before the shuffle, so groups may be huge.
+    It does so for `n` up to `spark.sql.optimizer.windowGroupLimitThreshold`, 1000 by default.
     """
     rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= n)
 
 
-def top_n_per_window(counts: DataFrame, items: Sequence[str], count: str, n: int) -> DataFrame:
-    """Rank the counts of each `window_end`, greatest first; ties go to the lesser item."""
-    ranked = top_n(counts, ["window_end"], [F.desc(count), *items], n)
-    return ranked.select("window_end", "rank", *items, count)
-
-
 def sliding_top_n(
-    rows: DataFrame, items: Sequence[str], time: str, windows: Windows, count: str, n: int
+    rows: DataFrame,
+    items: Sequence[str],
+    time: str,
+    windows: Windows,
+    count: str,
+    n: int,
+    *,
+    per: Sequence[str] = (),
 ) -> DataFrame:
-    """The `n` non-null items with the most rows in each window, with their rank and `count`.
+    """The `n` items with the most rows for each `window_end`, with their `rank` and `count`.
 
-    `rows` is read twice. If that is costly, store its `pane_counts` and use `top_n_of_panes`.
+    Ties go to the lesser item. With `per`, each value of those columns has its own ranking.
     """
-    return top_n_of_panes(rows.withColumn(count, F.lit(1)), items, time, windows, count, n)
-
-
-def top_n_of_panes(
-    panes: DataFrame, items: Sequence[str], time: str, windows: Windows, count: str, n: int
-) -> DataFrame:
-    """`sliding_top_n` from counts per item and pane, which may be spread over several rows."""
-    return top_n_of_spans(with_window_span(panes, time, windows), items, windows, count, n)
+    spans = with_window_span(rows, time, windows).withColumn(count, F.lit(1))
+    return top_n_of_spans(spans, items, windows, count, n, per=per)
 
 
 def top_n_of_spans(
-    spans: DataFrame, items: Sequence[str], windows: Windows, count: str, n: int
+    spans: DataFrame,
+    items: Sequence[str],
+    windows: Windows,
+    count: str,
+    n: int,
+    *,
+    per: Sequence[str] = (),
 ) -> DataFrame:
-    """Rank items whose rows add `count` to every window from `first_start` to `last_start`."""
-    spans = spans.where(present(*items) & (F.col("first_start") <= F.col("last_start")))
-    if spans.offset(_FEW_COUNTS // windows.overlap).isEmpty():
-        counts = sum_spans(spans, items, windows, count)
-    else:
-        counts = leading_counts(spans, items, windows, count, n)
-    return top_n_per_window(counts, items, count, n)
-
-
-def leading_counts(
-    spans: DataFrame, items: Sequence[str], windows: Windows, count: str, n: int
-) -> DataFrame:
-    """Counts per window that are exact for its `n` leaders, and too low or missing for the rest.
-
-    The long tail is never counted per window. A coarse first pass proves that most items cannot
-    lead, by the uniform threshold of Cao and Wang, "Efficient top-k query calculation in
-    distributed networks" (2004). A second pass counts all the others, however many they are.
-    """
-    blocks = _Blocks(windows)
-    spans = spans.withColumn(_HOME, blocks.home("last_start"))
-    throughout = F.when(F.col("first_start") <= F.col(_HOME), F.col(count))
-    sums = [F.sum(throughout).alias("_throughout"), F.sum(count).alias("_total")]
-    homes = materialize(spans.groupBy(_HOME, *items).agg(*sums))
-
-    # Stored tables have a known size. Where Spark finds these two small enough to broadcast, it
-    # filters rows as it reads them; where not, it aggregates rows before it shuffles them.
-    bars = materialize(_bars(homes, n))
-    contenders = materialize(_contenders(homes, bars, items, blocks))
-    span = [_HOME, *items, "first_start", "last_start"]
-    summed = spans.groupBy(*span).agg(F.sum(count).alias(count))
-    counts = sum_spans(summed.join(contenders, [_HOME, *items], "left_semi"), items, windows, count)
-    counts = counts.withColumn(_BLOCK, floor_to("window_start", blocks.length))
-    return _reaching_bar(counts, F.col(count), bars).drop(_BLOCK, _BAR)
-
-
-class _Blocks:
-    """Consecutive windows taken in blocks, each named by the start of its first window.
+    """`sliding_top_n` of rows that add `count` to every window of their span.
 
-    A row's *home* is the last block that ends within its span. Blocks are half as long as a span,
-    so the row counts only in windows of its home and of the block on either side.
+    Among items whose totals stay the same over the same span, only the first `n` can rank in any
+    of its windows. Spans are therefore cut into ever shorter pieces, down to single windows, and
+    thinned out after each cut. The result is exact, yet the long tail is never listed per window.
     """
-
-    def __init__(self, windows: Windows):
-        self._slide = windows.slide
-        self.length = math.ceil(windows.overlap / 2) * windows.slide
-
-    def home(self, last_start: str) -> Column:
-        return floor_to(F.col(last_start) + self._slide, self.length) - self.length
-
-    def around(self, block: str) -> Column:
-        """One row for the block and one for each of its neighbours."""
-        return F.explode(F.array(*[F.col(block) + side * self.length for side in _SIDES]))
-
-
-def _bars(homes: DataFrame, n: int) -> DataFrame:
-    """For each block that has one, a count above 1 that `n` items reach in all of its windows."""
-    repeated = homes.where(F.col("_throughout") > 1)
-    nth = top_n(repeated, [_HOME], [F.desc("_throughout")], n).where(F.col("rank") == n)
-    return nth.select(F.col(_HOME).alias(_BLOCK), F.col("_throughout").alias(_BAR))
-
-
-def _contenders(
-    homes: DataFrame, bars: DataFrame, items: Sequence[str], blocks: _Blocks
-) -> DataFrame:
-    """The items that may reach a block's bar, with each of the homes that the block draws on.
-
-    There are three such homes, so an item that reaches the bar has a third of it in one of them.
-    """
-    near = homes.withColumn(_BLOCK, blocks.around(_HOME))
-    contending = _reaching_bar(near, F.col("_total") * len(_SIDES), bars)
-    return contending.select(blocks.around(_BLOCK).alias(_HOME), *items).distinct()
-
-
-def _reaching_bar(rows: DataFrame, amount: Column, bars: DataFrame) -> DataFrame:
-    return rows.join(bars, _BLOCK, "left").where(F.isnull(_BAR) | (amount >= F.col(_BAR)))
+    lengths = [1]
+    while lengths[-1] * _PIECES_PER_CUT <= windows.overlap:
+        lengths.append(lengths[-1] * _PIECES_PER_CUT)
+
+    leaders = sum_spans(spans, [*per, *items], windows, count)
+    for length in reversed(lengths):
+        pieces = cut_spans(leaders, windows, length)
+        leaders = top_n(pieces, [*per, *SPAN], [F.desc(count), *items], n)
+    window_end = (F.col("first_start") + windows.size).alias("window_end")
+    return leaders.select(window_end, *per, "rank", *items, count)

@@ -18,10 +18,11 @@ from millrace.functions.epochs import floor_to, period_number
 from millrace.session import shuffle_width
 
 BOUNDS = ("window_start", "window_end")
+SPAN = ("first_start", "last_start")
 
 # Up to this many windows per row, copying rows costs less than a second shuffle.
 _MAX_DIRECT_OVERLAP = 5
-_STRETCH_WINDOW_LENGTHS = 16
+_BLOCK_WINDOW_LENGTHS = 16
 
 
 @dataclass(frozen=True)
@@ -87,50 +88,59 @@ def pane_counts(
 
 
 def with_window_span(rows: DataFrame, time: str, windows: Windows) -> DataFrame:
-    """Add `first_start` and `last_start`: where the first and last window of each row start."""
+    """Add each row's *span*: the `first_start` and `last_start` of the windows that hold it."""
     span = {"first_start": windows.first_start(time), "last_start": windows.last_start(time)}
     return rows.where(F.isnotnull(time)).withColumns(span)
 
 
+def cut_spans(spans: DataFrame, windows: Windows, length: int) -> DataFrame:
+    """Cut spans into pieces that each lie in one `_block` of `length` consecutive windows."""
+    blocks = Windows.tumbling(length * windows.slide)
+    first, last, block = F.col("first_start"), F.col("last_start"), F.col("_block")
+    inside = {
+        "first_start": F.greatest(first, block),
+        "last_start": F.least(last, block + (blocks.size - windows.slide)),
+    }
+    touched = F.explode(blocks.starts_between(blocks.last_start(first), last))
+    return spans.where(first <= last).withColumn("_block", touched).withColumns(inside)
+
+
 def sum_spans(spans: DataFrame, keys: Sequence[str], windows: Windows, name: str) -> DataFrame:
-    """Add up positive counts, each of which holds from `first_start` to `last_start`, per window.
+    """Turn spans with positive counts into spans that do not overlap, with each key's total.
 
-    A key's total changes only where a span begins or ends. It is therefore a running sum over
-    those edges, and nothing is repeated per window until after the last shuffle. Time is summed in
-    stretches of a few window lengths, so a group's size depends on neither traffic nor history.
+    A total changes only where a span begins or ends, so it is a running sum over those edges and
+    nothing is repeated per window. Time is summed in blocks of a few window lengths, so the size
+    of a group depends on neither traffic nor history.
     """
-    stretches = Windows.tumbling(_STRETCH_WINDOW_LENGTHS * windows.overlap * windows.slide)
-    first, last, stretch = F.col("first_start"), F.col("last_start"), F.col("_stretch")
-    touched = stretches.starts_between(stretches.last_start(first), stretches.last_start(last))
-    begins = F.greatest(first, stretch).alias("_begins")
-    ends = F.least(last + windows.slide, stretch + stretches.size).alias("_ends")
     # A fixed width keeps Spark from merging small partitions that are about to grow manyfold.
     pieces = (
-        spans.where(first <= last)
-        .withColumn("_stretch", F.explode(touched))
-        .groupBy(*keys, stretch, begins, ends)
+        cut_spans(spans, windows, _BLOCK_WINDOW_LENGTHS * windows.overlap)
+        .groupBy(*keys, "_block", *SPAN)
         .agg(F.sum(name).alias("_count"))
-        .repartition(shuffle_width(spans.sparkSession), *keys, stretch)
+        .repartition(shuffle_width(spans.sparkSession), *keys, "_block")
     )
-    edges = F.expr("stack(2, _begins, _count, _ends, -_count) AS (_edge, _change)")
-    in_order = Window.partitionBy(*keys, stretch).orderBy("_edge")
-    total = F.sum("_change").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    steps = pieces.select(*keys, stretch, edges).withColumns(
-        {name: total, "_next_edge": F.lead("_edge").over(in_order)}
+    count, end = F.col("_count"), F.col("last_start") + windows.slide
+    edges = F.stack(F.lit(2), "first_start", count, end, -count).alias("first_start", "_change")
+    in_order = Window.partitionBy(*keys, "_block").orderBy("first_start")
+    steps = pieces.select(*keys, "_block", edges).select(
+        *keys,
+        "first_start",
+        (F.lead("first_start").over(in_order) - windows.slide).alias("last_start"),
+        F.sum("_change").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias(name),
     )
-    starts = windows.starts_between(F.col("_edge"), F.col("_next_edge") - windows.slide)
-    filled = _with_bounds(steps.where(F.col(name) > 0), F.explode(starts), windows)
-    return filled.select(*keys, *BOUNDS, name)
+    return steps.where((F.col(name) > 0) & (F.col("first_start") <= F.col("last_start")))
 
 
 def window_counts(
     rows: DataFrame, keys: Sequence[str], time: str, windows: Windows, name: str
 ) -> DataFrame:
-    """Count rows per key and window."""
+    """Count rows per key and window. Where many windows overlap, their copies are not shuffled."""
     if rows.isStreaming or windows.overlap <= _MAX_DIRECT_OVERLAP:
         return window_aggregate(rows, keys, time, windows, F.count("*").alias(name))
     spans = with_window_span(rows, time, windows).withColumn(name, F.lit(1))
-    return sum_spans(spans, keys, windows, name)
+    starts = F.explode(windows.starts_between(*map(F.col, SPAN)))
+    counts = _with_bounds(sum_spans(spans, keys, windows, name), starts, windows)
+    return counts.select(*keys, *BOUNDS, name)
 
 
 def window_distinct(

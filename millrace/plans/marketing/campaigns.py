@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import present
 from millrace.functions.epochs import HOUR, MINUTE
-from millrace.operators.ranking import sliding_top_n, top_n
+from millrace.operators.ranking import sliding_top_n
 from millrace.operators.running import running_count
-from millrace.operators.windows import Windows, window_counts
+from millrace.operators.windows import Windows
 from millrace.sinks.tables import UpsertTable
 from millrace.sources.logs import AD_CLICKS, APP_EVENTS, read_log
 from millrace.streaming.feeds import REPLAY, Feed
@@ -47,8 +47,6 @@ def hot_ads_by_province(
     spark: SparkSession, input_dir: str, *, n: int = 3, size: int = HOUR, slide: int = 5 * MINUTE
 ) -> DataFrame:
     """List each province's own most clicked ads, which large provinces hide in the overall list."""
-    pair = ["province", "ad_id"]
-    clicks = read_log(spark, input_dir, AD_CLICKS).where(present(*pair))
-    counts = window_counts(clicks, pair, "ts", Windows(size, slide), "click_count")
-    ranked = top_n(counts, ["window_end", "province"], [F.desc("click_count"), "ad_id"], n)
-    return ranked.select("window_end", "province", "rank", "ad_id", "click_count")
+    clicks = read_log(spark, input_dir, AD_CLICKS).where(present("province", "ad_id"))
+    windows = Windows(size, slide)
+    return sliding_top_n(clicks, ["ad_id"], "ts", windows, "click_count", n, per=["province"])

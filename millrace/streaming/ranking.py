@@ -8,14 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.lateness import WATERMARK, with_watermark
-from millrace.operators.ranking import top_n_of_panes, top_n_of_spans
-from millrace.operators.windows import (
-    BOUNDS,
-    Windows,
-    assign_windows,
-    pane_counts,
-    with_window_span,
-)
+from millrace.operators.ranking import top_n_of_spans
+from millrace.operators.windows import Windows, assign_windows, pane_counts, with_window_span
 from millrace.sinks.tables import CounterTable, SnapshotTable
 from millrace.streaming.batches import MicroBatch
 from millrace.streaming.history import near_values_of
@@ -33,12 +27,9 @@ def revised_top_n(
     panes.write(added, batch.id)
 
     changed = assign_windows(added.select(time).distinct(), time, windows)
-    changed = batch.keep(changed.select(*BOUNDS).distinct())
-    covered = F.sequence("window_start", F.col("window_end") - 1, F.lit(windows.pane))
-    earlier = panes.lookup(changed.select(F.explode(covered).alias(time)), before=batch.id)
     nearby = near_values_of(added, time, margin=windows.size, period=windows.size)
-    needed = added.unionByName(batch.keep(earlier.where(nearby)))
-    ranked = top_n_of_panes(needed, items, time, windows, count, n)
+    needed = added.unionByName(panes.read(before=batch.id).where(nearby))
+    ranked = top_n_of_spans(with_window_span(needed, time, windows), items, windows, count, n)
     return ranked.join(changed, "window_end", "left_semi")
 
 

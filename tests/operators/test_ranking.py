@@ -2,10 +2,9 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
-from millrace.operators.ranking import leading_counts, sliding_top_n, top_n_per_window
-from millrace.operators.windows import Windows, with_window_span
+from millrace.operators.ranking import sliding_top_n, top_n_of_spans
+from millrace.operators.windows import Windows
 from tests.comparing import rows_of
 from tests.operators.events import window_starts
 
@@ -26,25 +25,25 @@ def ranked(spans, windows, n):
 
 def by_rank(entry):
     item, count = entry
-    return -count, item
+    return -count, item is not None, item
 
 
 @pytest.mark.parametrize("windows", [Windows(60, 5), Windows(7, 7), Windows(3, 8)], ids=str)
 def test_ties_go_to_the_lesser_item(spark, windows):
     draw = random.Random(1)
-    rows = [(draw.randint(1, 6), draw.randint(-200, 200)) for _ in range(150)]
+    rows = [(draw.choice([None, *range(5)]), draw.randint(-200, 200)) for _ in range(150)]
     spans = [(item, s, s, 1) for item, time in rows for s in window_starts(time, windows)]
-    frame = spark.createDataFrame([*rows, (None, 3), (3, None)], "item bigint, ts bigint")
+    frame = spark.createDataFrame([*rows, (3, None)], "item bigint, ts bigint")
     found = sliding_top_n(frame, ["item"], "ts", windows, "n", 3)
     assert rows_of(found) == ranked(spans, windows, 3)
 
 
 @pytest.mark.parametrize(
     ("windows", "n"),
-    [(Windows(60, 5), 3), (Windows(35, 5), 1), (Windows(50, 7), 2), (Windows(20, 20), 3)],
+    [(Windows(60, 5), 3), (Windows(35, 5), 1), (Windows(250, 7), 2), (Windows(150, 1), 3)],
     ids=str,
 )
-def test_ruling_items_out_never_changes_the_ranking(spark, windows, n):
+def test_thinning_spans_out_never_changes_the_ranking(spark, windows, n):
     draw = random.Random(2)
     spans = []
     for _ in range(2500):
@@ -53,14 +52,5 @@ def test_ruling_items_out_never_changes_the_ranking(spark, windows, n):
         starts = window_starts(time, windows)
         first = draw.choice([starts[0], starts[0], draw.choice(starts)])
         spans.append((item, first, starts[-1], draw.choice([1, 1, 1, 9])))
-    counts = leading_counts(spark.createDataFrame(spans, SPANS), ["item"], windows, "n", n)
-    assert rows_of(top_n_per_window(counts, ["item"], "n", n)) == ranked(spans, windows, n)
-
-
-def test_the_long_tail_is_not_counted_per_window(spark):
-    windows = Windows(60, 5)
-    rows = spark.range(60_000).selectExpr("if(id % 2 = 0, id % 3, id) AS item", "id div 20 AS ts")
-    spans = with_window_span(rows, "ts", windows).withColumn("n", F.lit(1))
-    counts = leading_counts(spans, ["item"], windows, "n", 3)
-    inner = counts.where(F.col("window_start").between(0, 2900))
-    assert rows_of(inner.select("item").distinct()) == [(0,), (1,), (2,)]
+    found = top_n_of_spans(spark.createDataFrame(spans, SPANS), ["item"], windows, "n", n)
+    assert rows_of(found) == ranked(spans, windows, n)

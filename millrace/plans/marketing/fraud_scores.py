@@ -16,14 +16,17 @@ from millrace.plans.marketing.click_cap import DAILY_CAP, attributed_clicks
 from millrace.scratch import materialize
 from millrace.sources.logs import AD_CLICKS, read_log
 
-HABITS = ("clicks", "peak_daily_ad_clicks", "peak_minute_clicks", "active_hours")
+# These measure repetition and haste. The mere number of clicks would accuse every keen shopper.
+HABITS = ("clicks_per_ad_day", "peak_daily_ad_clicks", "peak_hour_clicks", "peak_minute_clicks")
 
 
 def clicking_habits(clicks: DataFrame) -> DataFrame:
-    """One row per user, with a count for each of the `HABITS`."""
-    periods = {"minute": floor_to("ts", MINUTE), "hour": floor_to("ts", HOUR)}
-    groupings = [("user_id", "ad_id", "day_start"), ("user_id", "minute"), ("user_id", "hour")]
-    per_ad, per_minute = (F.when(F.isnotnull(key), F.col("count")) for key in ("ad_id", "minute"))
+    """One row per user, with their `clicks` and a whole number for each of the `HABITS`."""
+    periods = {"hour": floor_to("ts", HOUR), "minute": floor_to("ts", MINUTE)}
+    groupings = [("user_id", "ad_id", "day_start"), ("user_id", "hour"), ("user_id", "minute")]
+    per_ad, per_hour, per_minute = (
+        F.when(F.isnotnull(key), F.col("count")) for key in ("ad_id", *periods)
+    )
     return (
         clicks.withColumns(periods)
         .groupingSets(groupings, "user_id", "ad_id", "day_start", *periods)
@@ -31,9 +34,10 @@ def clicking_habits(clicks: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(
             F.sum(per_ad).alias("clicks"),
+            F.floor(F.avg(per_ad)).alias("clicks_per_ad_day"),
             F.max(per_ad).alias("peak_daily_ad_clicks"),
+            F.max(per_hour).alias("peak_hour_clicks"),
             F.max(per_minute).alias("peak_minute_clicks"),
-            F.count("hour").alias("active_hours"),
         )
     )
 
@@ -52,12 +56,12 @@ def learn_surprises(habits: DataFrame) -> DataFrame:
 
 
 def click_fraud_scores(
-    spark: SparkSession, input_dir: str, *, threshold: float = 6.0, cap: int = DAILY_CAP
+    spark: SparkSession, input_dir: str, *, threshold: float = 8.0, cap: int = DAILY_CAP
 ) -> DataFrame:
     """Score every user, naming the habit that stands out most.
 
-    `suspicious` marks scores from `threshold` up; those that are also `under_cap` are the ones
-    that the daily cap lets through.
+    `suspicious` marks scores from `threshold` up; a user in the top hundredth of every habit
+    scores 8. Those who are also `under_cap` are the ones that the daily cap lets through.
     """
     habits = materialize(clicking_habits(attributed_clicks(read_log(spark, input_dir, AD_CLICKS))))
     learnt = materialize(learn_surprises(habits))
@@ -70,8 +74,7 @@ def click_fraud_scores(
     score = F.round(sum(map(F.col, surprises.values())), 6)
     ranked = [F.struct(F.col(s).alias("by"), F.lit(h).alias("habit")) for h, s in surprises.items()]
     return scored.select(
-        "user_id",
-        *HABITS,
+        *habits.columns,
         score.alias("score"),
         F.greatest(*ranked)["habit"].alias("main_habit"),
         (score >= threshold).alias("suspicious"),

@@ -124,17 +124,21 @@ def receipt_match_stream(
         "order_seq": F.when(is_order, F.col("seq")),
         "receipt_seq": F.when(~is_order, F.col("seq")),
     }
+    as_match = {
+        "order_seq": F.col("left.seq"),
+        "receipt_seq": F.col("right.seq"),
+        "outcome": F.lit("matched"),
+    }
 
     def match(batch: MicroBatch) -> None:
         pairs = new_interval_pairs(batch, is_order, ["tx_id"], "ts", (-tolerance, tolerance))
-        seqs = pairs.selectExpr("tx_id", "left.seq AS order_seq", "right.seq AS receipt_seq")
-        matches.write(batch.keep(seqs).withColumn("outcome", F.lit("matched")), batch.id)
+        matches.write(batch.keep(pairs).withColumns(as_match), batch.id)
 
-        sides = "stack(2, 'order', order_seq, 'receipt', receipt_seq) AS (side, seq)"
-        matched = seqs.selectExpr(sides).distinct()
+        matched = pairs.select(F.inline(F.array("left", "right"))).drop("tx_id", "ts").distinct()
         alone = batch.rows.join(matched, ["side", "seq"], "left_anti")
         alone = alone.withColumns({**seq_by_side, "outcome": F.concat("side", F.lit("_only"))})
-        lone_rows.write(alone, batch.id, removed=matched.withColumns(seq_by_side))
+        no_longer_alone = matched.where(~F.col("is_new")).withColumns(seq_by_side)
+        lone_rows.write(alone, batch.id, removed=no_longer_alone)
 
     rows = payment_feed(*job.read_together(ORDERS, RECEIPTS, order="arrival_ms"))
     timed = rows.where(_has_transaction() & present("ts"))

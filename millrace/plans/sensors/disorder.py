@@ -37,6 +37,7 @@ SIZE, DELAY, LATENESS = 5, 3, 2
 
 _SENSOR_WINDOW = ["sensor_id", "window_start"]
 _COUNTS = "sensor_id string, window_start bigint, readings bigint"
+_DIVERTED = "seq bigint, sensor_id string, ts bigint, window_start bigint"
 _PUBLISH_BATCH, _BACKFILL_BATCH = 0, 1
 _LAG_QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
 
@@ -165,10 +166,7 @@ def late_reading_diversion(
     """Count a stream into `counts`, and return the readings that came too late for that."""
     job = StreamJob(spark, input_dir, output_dir, feed)
     counts = CounterTable(job.output / "counts", _COUNTS, _SENSOR_WINDOW)
-    diverted = AppendTable(
-        job.output / "diverted",
-        "seq bigint, sensor_id string, ts bigint, window_start bigint, watermark_ts bigint",
-    )
+    diverted = AppendTable(job.output / "diverted", f"{_DIVERTED}, watermark_ts bigint")
 
     def divert(batch: MicroBatch) -> None:
         clock = batch.advance_clock("ts")
@@ -193,23 +191,22 @@ def late_backfill_merge(
 ) -> DataFrame:
     """Publish the counts of accepted readings, then merge the diverted readings into that table.
 
-    Returns each window's count before and after. Running it again changes nothing.
+    It writes the tables `counts` and `diverted`, and returns each window's count before and after
+    the merge. Running it again changes nothing.
     """
     output = output_folder(spark, output_dir)
-    tallies = AppendTable(output / "tallies", f"{_COUNTS}, diverted bigint")
     counts = UpsertTable(output / "counts", f"{_COUNTS}, published bigint", _SENSOR_WINDOW)
+    diverted = AppendTable(output / "diverted", _DIVERTED)
     readings, published = F.col("readings"), F.col("published")
 
     arrivals = flag_late_rows(
         read_stamped(spark, input_dir), BY_TIME, Windows.tumbling(size), too_late=delay + lateness
     )
-    too_late = F.col("too_late")
-    tally = [F.count_if(~too_late).alias("readings"), F.count_if(too_late).alias("diverted")]
-    tallies.write(arrivals.groupBy(*_SENSOR_WINDOW).agg(*tally), _PUBLISH_BATCH)
-    accepted = tallies.read().where(readings > 0)
+    accepted = _count_per_window(arrivals.where(~F.col("too_late")))
     counts.write(accepted.withColumn("published", readings), _PUBLISH_BATCH)
+    diverted.write(arrivals.where("too_late"), _PUBLISH_BATCH)
 
-    backfill_counts(counts, tallies.read().where(F.col("diverted") > 0), _BACKFILL_BATCH)
+    backfill_counts(counts, diverted.read(), _BACKFILL_BATCH)
     action = F.when(published == 0, "inserted").when(published == readings, "unchanged")
     return counts.read().select(
         *_SENSOR_WINDOW, published, readings, action.otherwise("updated").alias("action")
@@ -217,11 +214,11 @@ def late_backfill_merge(
 
 
 def backfill_counts(counts: UpsertTable, diverted: DataFrame, batch_id: int) -> None:
-    """Add each window's `diverted` readings to its `readings`, rewriting only those windows."""
-    additions = diverted.select(*_SENSOR_WINDOW, "diverted")
-    stored = counts.lookup(additions.select(*_SENSOR_WINDOW), before=batch_id)
+    """Add the diverted readings to the counts of their windows, rewriting only those windows."""
+    additions = diverted.groupBy(*_SENSOR_WINDOW).count()
+    stored = counts.lookup(diverted.select(*_SENSOR_WINDOW), before=batch_id)
     merged = additions.join(stored, _SENSOR_WINDOW, "left").fillna(0, ["readings", "published"])
-    counts.write(merged.withColumn("readings", F.col("readings") + F.col("diverted")), batch_id)
+    counts.write(merged.withColumn("readings", F.col("readings") + F.col("count")), batch_id)
 
 
 def _count_per_window(windowed: DataFrame) -> DataFrame:

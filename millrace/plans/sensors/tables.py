@@ -56,14 +56,19 @@ def sensor_count_changelog(
 def sensor_count_snapshot(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, feed: Feed = REPLAY
 ) -> DataFrame:
-    """Keep the view `sensor_counts` saved as a comma-separated table that each batch replaces."""
+    """Keep each sensor's count of readings in a comma-separated table that every batch replaces.
+
+    SQL sees the live counts as the stream `sensor_counts`, and the files as `saved_sensor_counts`.
+    """
     job = StreamJob(spark, input_dir, output_dir, feed)
     counts = _identified(job.read(SENSOR_READINGS)).groupBy("id").agg(F.count("*").alias("ct"))
     counts.createOrReplaceTempView("sensor_counts")
     saved = SnapshotTable(
         job.output / "counts", "id string, ct bigint", file_format="csv", options=EXACT_CSV
     )
-    return job.fill(saved, spark.sql("SELECT id, ct FROM sensor_counts"), "complete")
+    contents = job.fill(saved, spark.sql("SELECT id, ct FROM sensor_counts"), "complete")
+    contents.createOrReplaceTempView("saved_sensor_counts")
+    return contents
 
 
 def csv_table_insert(

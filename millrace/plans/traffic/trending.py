@@ -13,7 +13,7 @@ from millrace.sources.logs import ACCESS_LOG, BY_TIME, USER_BEHAVIOR, read_log
 from millrace.streaming.batches import MicroBatch
 from millrace.streaming.feeds import REPLAY, Feed
 from millrace.streaming.jobs import StreamJob
-from millrace.streaming.ranking import closed_top_n, revised_top_n
+from millrace.streaming.ranking import closed_top_n, update_top_n
 
 
 def hot_items(
@@ -43,8 +43,7 @@ def hot_items_stream(
     )
 
     def revise(batch: MicroBatch) -> None:
-        ranking = revised_top_n(batch, ["item_id"], "ts", Windows(size, slide), "views", n)
-        leaderboard.write(ranking, batch.id)
+        update_top_n(batch, leaderboard, ["item_id"], "ts", Windows(size, slide), "views", n)
 
     job.run(page_views(job.read(USER_BEHAVIOR), "item_id", "ts").select("item_id", "ts"), revise)
     return leaderboard.read()

@@ -14,7 +14,7 @@ from millrace.functions.epochs import floor_to
 from millrace.operators.joins import join_on_keys
 
 _MAX_PERIODS = 10_000
-_MAX_RANGES = 16
+_MAX_RANGES = 6
 
 
 def near_values_of(

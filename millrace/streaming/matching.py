@@ -36,13 +36,15 @@ def new_interval_pairs(
 ) -> DataFrame:
     """The pairs of an `interval_join` that this batch completes, as structs `left` and `right`.
 
-    All rows stay on disk, so none is ever too late; a batch reads those near its own times.
+    Each tells in `is_new` whether it came with this batch. All rows stay on disk, so none is ever
+    too late; a batch reads those near its own times.
     """
     history = AppendTable(batch.state / "join_rows", batch.rows.schema)
     history.write(batch.rows, batch.id)
     margin = max(map(abs, between))
     nearby = near_values_of(batch.rows, time, margin=margin, period=_PERIOD_MARGINS * (margin + 1))
-    earlier = history.read(before=batch.id).where(nearby)
+    earlier = history.read(before=batch.id).where(nearby).withColumn("is_new", F.lit(False))
+    fresh = batch.rows.withColumn("is_new", F.lit(True))
 
     def pairs(lefts: DataFrame, rights: DataFrame) -> DataFrame:
         left, right = (
@@ -52,7 +54,7 @@ def new_interval_pairs(
         joined = interval_join(left, right, keys, ("_left_time", "_right_time"), between)
         return joined.select(*keys, "left", "right")
 
-    return pairs(batch.rows, batch.rows.unionByName(earlier)).union(pairs(earlier, batch.rows))
+    return pairs(fresh, fresh.unionByName(earlier)).union(pairs(earlier, fresh))
 
 
 def settled_matches(

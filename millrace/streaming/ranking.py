@@ -8,29 +8,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.lateness import WATERMARK, with_watermark
-from millrace.operators.ranking import top_n_of_spans
+from millrace.operators.ranking import top_n, top_n_of_spans
 from millrace.operators.windows import Windows, assign_windows, pane_counts, with_window_span
-from millrace.sinks.tables import CounterTable, SnapshotTable
+from millrace.sinks.tables import CounterTable, SnapshotTable, UpsertTable
 from millrace.streaming.batches import MicroBatch
 from millrace.streaming.history import near_values_of
 
 
-def revised_top_n(
-    batch: MicroBatch, items: Sequence[str], time: str, windows: Windows, count: str, n: int
-) -> DataFrame:
-    """The new ranking of every window that this batch adds to, however old the window.
+def update_top_n(
+    batch: MicroBatch,
+    table: UpsertTable,
+    items: Sequence[str],
+    time: str,
+    windows: Windows,
+    count: str,
+    n: int,
+) -> None:
+    """Revise `table`, keyed by `window_end`, for every window this batch adds to, however old.
 
-    The state is a count per item and pane, not per window, and old panes cost only disk.
+    Counts only grow, so a window's new leaders are among its old ones and this batch's items, and
+    only the latter are counted again. The state is a count per item and pane, not per window.
     """
     added = batch.keep(pane_counts(batch.rows, items, time, windows, count))
     panes = CounterTable(batch.state / "panes", added.schema, [time, *items])
     panes.write(added, batch.id)
 
-    changed = assign_windows(added.select(time).distinct(), time, windows)
     nearby = near_values_of(added, time, margin=windows.size, period=windows.size)
-    needed = added.unionByName(panes.read(before=batch.id).where(nearby))
-    ranked = top_n_of_spans(with_window_span(needed, time, windows), items, windows, count, n)
-    return ranked.join(changed, "window_end", "left_semi")
+    earlier = panes.lookup(added.select(*items), before=batch.id).where(nearby)
+    spans = with_window_span(added.unionByName(earlier), time, windows)
+    challengers = top_n_of_spans(spans, items, windows, count, n)
+
+    changed = assign_windows(added.select(time).distinct(), time, windows).select("window_end")
+    contenders = (
+        challengers.join(changed, "window_end", "left_semi")
+        .unionByName(table.lookup(changed, before=batch.id))
+        .groupBy("window_end", *items)
+        .agg(F.max(count).alias(count))
+    )
+    table.write(top_n(contenders, ["window_end"], [F.desc(count), *items], n), batch.id)
 
 
 def closed_top_n(

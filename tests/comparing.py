@@ -1,7 +1,8 @@
-"""Comparing a job's result with what its SQL specification gives."""
+"""Building small DataFrames, and comparing results with plain rows or with SQL."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
@@ -9,7 +10,9 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def connect(input_dir: str | Path) -> duckdb.DuckDBPyConnection:
@@ -21,6 +24,13 @@ def connect(input_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def frame_of(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """The rows as a DataFrame that lives in the JVM, so that no scan of it starts Python tasks."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema))
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as sorted tuples."""
     chosen = frame.select(*columns) if columns else frame

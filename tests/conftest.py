@@ -15,14 +15,26 @@ from tests.odd_logs import odd_rows, write_logs
 
 # Small enough that a few hundred rows are cut into many slices and Arrow batches.
 SMALL_SLICES = {MIN_SLICE_ROWS_SETTING: "5", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+# The tests run thousands of tiny queries, whose time goes to set-up and bookkeeping.
+TINY_QUERY_SETTINGS = {
+    "spark.broadcast.compress": "false",
+    "spark.buffer.pageSize": "1m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.memory": "4g",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+}
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     work = tmp_path_factory.mktemp("spark")
     settings = {
+        **TINY_QUERY_SETTINGS,
         "spark.checkpoint.dir": str(work / "scratch"),
-        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
         # No result may depend on the zone, so the tests run in an unusual one.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -63,6 +75,13 @@ def whole_and_sliced(request: pytest.FixtureRequest, configure) -> None:
     configure(SMALL_SLICES if request.param == "sliced" else {})
 
 
+@pytest.fixture
+def jdbc_url(spark: SparkSession, tmp_path: Path) -> str:
+    """An empty database inside the session's own JVM."""
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return f"jdbc:derby:memory:{tmp_path.name};create=true"
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample logs at the scales sf0.001, sf0.01 and sf0.1."""

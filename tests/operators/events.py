@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators.windows import Windows
+from tests.comparing import frame_of
 
 ORDER = ("ts", "seq")
 SCHEMA = "seq bigint, key string, ts bigint, kind string, value bigint"
@@ -38,7 +39,7 @@ def random_events(seed: int, size: int = 200) -> list[Event]:
 
 def as_frame(spark: SparkSession, events: Sequence[Event]) -> DataFrame:
     """The events in an order that has nothing to do with theirs."""
-    return spark.createDataFrame(random.Random(0).sample(events, len(events)), SCHEMA)
+    return frame_of(spark, random.Random(0).sample(events, len(events)), SCHEMA)
 
 
 def timelines(

@@ -1,3 +1,5 @@
+import shlex
+
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
@@ -47,3 +49,9 @@ def test_a_mapper_is_opened_per_partition_and_closed_even_if_it_fails(spark, tmp
     with pytest.raises(PythonException, match="cannot tag"):
         map_records(spark.range(100, numPartitions=1), Tagger(), schema).collect()
     assert sorted(path.name for path in tmp_path.iterdir()) == ["1", "3", "99"]
+
+
+def test_the_rule_of_a_flat_map_can_be_python(spark):
+    rule = F.pandas_udf(lambda lines: lines.map(shlex.split), "array<string>")
+    rows = spark.createDataFrame([("say 'two words'",)], "line string")
+    assert rows_of(flat_map(rows, "line", rule, "place", "piece")) == [(1, "say"), (2, "two words")]

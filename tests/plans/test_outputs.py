@@ -19,7 +19,7 @@ from millrace.sinks.writers import StatementWriter
 from millrace.sources import logs
 from millrace.sources.records import MalformedLineError
 from millrace.streaming.feeds import Replay
-from tests.comparing import assert_matches_sql, in_order, rows_of
+from tests.comparing import assert_matches_sql, frame_of, in_order, rows_of
 from tests.odd_logs import write_logs
 
 SQL = specifications()
@@ -207,3 +207,23 @@ def test_a_callers_writer_gets_every_reading(spark, odd_dir, tmp_path):
         writer = StatementWriter(connect, "INSERT OR IGNORE INTO sensor VALUES (?, ?, ?, ?)")
         loaded = JOBS["sensor_database_load"](spark, odd_dir, writer=writer)
         assert in_order(database.execute("SELECT id, ts, vc FROM sensor")) == rows_of(loaded)
+
+
+def test_two_loads_leave_each_reading_once_in_a_database(spark, odd_dir, jdbc_url):
+    columns = "seq bigint, id string, ts bigint, vc double"
+    frame_of(spark, [], columns).write.jdbc(jdbc_url, "sensor")
+    for _ in range(2):
+        JOBS["sensor_database_load"](spark, odd_dir, jdbc_url=jdbc_url)
+    loaded = spark.read.jdbc(jdbc_url, "sensor").drop("seq")
+    assert_matches_sql(loaded, SQL["sensor_database_load"], odd_dir)
+
+
+def test_a_store_gets_the_last_value_of_each_field(spark, odd_dir, tmp_path, out, stored):
+    connect = partial(sqlite3.connect, tmp_path / "fields.db", timeout=60)
+    with closing(connect()) as database:
+        database.execute("CREATE TABLE fields (field PRIMARY KEY, value, last_seq)")
+        writer = StatementWriter(connect, "REPLACE INTO fields VALUES (?, ?, ?)")
+        fields = JOBS["key_value_upsert"](spark, odd_dir, out, writer=writer)
+        assert in_order(database.execute("SELECT * FROM fields")) == rows_of(fields)
+    rejected = "SELECT * FROM kv_lines WHERE regexp_matches(line, '^[^ ]+ [^ ]') IS NOT true"
+    assert assert_matches_sql(stored("quarantine").drop("status"), rejected, odd_dir) > 0

@@ -10,6 +10,7 @@ from millrace.locations import Location
 from millrace.plans.catalog import JOBS
 from millrace.plans.specifications import specifications
 from tests.comparing import assert_matches_sql
+from tests.odd_logs import odd_rows, write_logs
 
 SQL = specifications()
 STREAMS = [name for name in SQL if "feed" in inspect.signature(JOBS[name]).parameters]
@@ -48,3 +49,17 @@ def test_stream_job_resumes_on_odd_logs(spark, odd_dir, sliced, tmp_path, name):
     with failure_in_second_batch():
         JOBS[name](spark, odd_dir, str(tmp_path))
     assert assert_matches_sql(JOBS[name](spark, odd_dir, str(tmp_path)), SQL[name], odd_dir) > 0
+
+
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory):
+    return write_logs(tmp_path_factory.mktemp("empty"), dict.fromkeys(odd_rows(seed=1), []))
+
+
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - {"word_count", "csv_table_query"}))
+def test_job_on_empty_logs(spark, empty_dir, name):
+    result = JOBS[name](spark, empty_dir)
+    if name in SQL:
+        assert_matches_sql(result, SQL[name], empty_dir)
+    else:
+        assert result.isEmpty()

@@ -11,6 +11,7 @@ from millrace.functions.epochs import floor_to, period_number
 from millrace.functions.formatting import shortest_decimal
 from millrace.functions.parsing import parse_decimal, parse_integer, parse_log_time
 from millrace.functions.text import words
+from tests.comparing import frame_of
 
 # Each example is a Spark job, so there are few, of many values each.
 few_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
@@ -21,7 +22,7 @@ def many(values):
 
 
 def applied(spark, function, values, kind="string"):
-    rows = spark.createDataFrame([(value,) for value in values], f"value {kind}")
+    rows = frame_of(spark, [(value,) for value in values], f"value {kind}")
     return [result for (result,) in rows.select(function(F.col("value"))).collect()]
 
 

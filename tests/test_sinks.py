@@ -21,7 +21,7 @@ from millrace.sinks.tables import (
     read_table,
 )
 from millrace.sinks.writers import HashWriter, IndexWriter, write_rows
-from tests.comparing import in_order, rows_of
+from tests.comparing import frame_of, in_order, rows_of
 
 COLUMNS = "key string, n bigint"
 
@@ -33,7 +33,7 @@ def folder(spark, tmp_path):
 
 @pytest.fixture
 def frame(spark):
-    return lambda *rows: spark.createDataFrame(list(rows), COLUMNS)
+    return lambda *rows: frame_of(spark, rows, COLUMNS)
 
 
 def test_a_batch_is_stored_once_and_whole_or_not_at_all(spark, folder, frame):
@@ -113,13 +113,11 @@ def test_only_the_scratch_tables_of_a_block_are_deleted(spark, frame):
     assert rows_of(earlier) == rows_of(output) == [("a", 1)]
 
 
-def test_a_repeated_jdbc_insert_adds_nothing(spark, tmp_path, frame):
-    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    url = "jdbc:derby:memory:sinks;create=true"
-    frame().write.jdbc(url, "counts")
+def test_a_repeated_jdbc_insert_adds_nothing(spark, jdbc_url, frame):
+    frame().write.jdbc(jdbc_url, "counts")
     for rows in ([("a", 1), ("a", 2)], [("a", 2), ("", 3)], []):
-        insert_missing_rows(frame(*rows), url, "counts", "n", connections=2)
-    assert rows_of(spark.read.jdbc(url, "counts")) == [("", 3), ("a", 1), ("a", 2)]
+        insert_missing_rows(frame(*rows), jdbc_url, "counts", "n", connections=2)
+    assert rows_of(spark.read.jdbc(jdbc_url, "counts")) == [("", 3), ("a", 1), ("a", 2)]
 
 
 @pytest.fixture

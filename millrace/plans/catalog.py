@@ -73,6 +73,7 @@ _ALL_JOBS = (
     levels.sensor_level_routing,
     levels.below_alarm_readings,
     levels.sensor_running_max,
+    levels.sensor_running_max_stream,
     levels.sensor_running_sum,
     levels.sensor_state_profile,
     patterns.pattern_single_event,

@@ -7,18 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.keyed import recent_rows
-from millrace.operators.measures import first_so_far, max_so_far
+from millrace.operators.measures import Measure, first_so_far, max_so_far
 from millrace.operators.reducing import Combine, running_reduce
 from millrace.operators.routing import ROUTE, route, select_routes
 from millrace.operators.timeline import Timeline
 from millrace.plans.sensors.readings import SENSOR, measured, read_measured
 from millrace.scratch import output_folder
 from millrace.sinks.files import write_table
-from millrace.sinks.tables import UpsertTable
+from millrace.sinks.tables import AppendTable, UpsertTable
 from millrace.sources.logs import SENSOR_READINGS
 from millrace.streaming.batches import MicroBatch
 from millrace.streaming.feeds import REPLAY, Feed
 from millrace.streaming.jobs import StreamJob
+from millrace.streaming.scans import scan_batch
 
 # The least level, in centimetres, of each band above normal.
 _BAND_FLOORS = {"alarm": 40, "warn": 30}
@@ -48,8 +49,23 @@ def below_alarm_readings(spark: SparkSession, input_dir: str) -> DataFrame:
 def sensor_running_max(spark: SparkSession, input_dir: str) -> DataFrame:
     """Report after every reading its sensor's highest level so far, and when it first reported."""
     timeline = Timeline.of(read_measured(spark, input_dir), SENSOR, ["seq"])
-    peaks = timeline.scan(first_ts=first_so_far("ts"), max_vc=max_so_far("vc"))
-    return peaks.rows.drop("ts", "vc")
+    return timeline.scan(**_peak_measures()).rows.drop("ts", "vc")
+
+
+def sensor_running_max_stream(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, feed: Feed = REPLAY
+) -> DataFrame:
+    """Append to `peaks`, for every reading of a stream, its sensor's highest level so far."""
+    job = StreamJob(spark, input_dir, output_dir, feed)
+    peaks = AppendTable(
+        job.output / "peaks", "seq bigint, sensor_id string, first_ts bigint, max_vc double"
+    )
+
+    def report(batch: MicroBatch) -> None:
+        peaks.write(scan_batch(batch, SENSOR, "seq", **_peak_measures()), batch.id)
+
+    job.run(measured(job.read(SENSOR_READINGS)).drop("arrival_ms"), report)
+    return peaks.read()
 
 
 def sensor_running_sum(
@@ -95,6 +111,10 @@ def sensor_state_profile(
     )
 
 
+def _peak_measures() -> dict[str, Measure]:
+    return {"first_ts": first_so_far("ts"), "max_vc": max_so_far("vc")}
+
+
 def _merge_profiles(stored: DataFrame, readings: DataFrame, recent: int) -> DataFrame:
     ones = [(F.col(ROUTE) == band).cast("int").alias(name) for band, name in _BAND_COUNTS.items()]
     counts = (

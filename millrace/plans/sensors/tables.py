@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import present
+from millrace.operators.measures import count_so_far
 from millrace.operators.running import count_changelog
 from millrace.plans.sensors.readings import measured, read_measured
 from millrace.scratch import output_folder
@@ -13,9 +14,9 @@ from millrace.sinks.tables import AppendTable, SnapshotTable
 from millrace.sources.file_tables import EXACT_CSV, declare_csv_table, declare_raw_table
 from millrace.sources.logs import SENSOR_READINGS
 from millrace.streaming.batches import MicroBatch
-from millrace.streaming.counting import number_rows
 from millrace.streaming.feeds import REPLAY, Feed
 from millrace.streaming.jobs import StreamJob
+from millrace.streaming.scans import scan_batch
 
 _SENSOR_FILE_COLUMNS = "id string, timestamp bigint, vc double"
 
@@ -47,7 +48,8 @@ def sensor_count_changelog(
     )
 
     def log_changes(batch: MicroBatch) -> None:
-        changes.write(count_changelog(number_rows(batch, ["id"], "seq", "ct"), "ct"), batch.id)
+        counted = scan_batch(batch, ["id"], "seq", ct=count_so_far())
+        changes.write(count_changelog(counted, "ct"), batch.id)
 
     job.run(_identified(job.read(SENSOR_READINGS)), log_changes)
     return changes.read()

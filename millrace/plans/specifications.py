@@ -9,7 +9,7 @@ from __future__ import annotations
 from pathlib import Path
 
 # Stream jobs whose final result is that of a batch job.
-_SAME_RESULT = {"hot_items_stream": "hot_items"}
+_SAME_RESULT = {"hot_items_stream": "hot_items", "sensor_running_max_stream": "sensor_running_max"}
 
 
 def specifications() -> dict[str, str]:

@@ -16,21 +16,20 @@ from millrace.streaming.batches import MicroBatch
 from millrace.streaming.history import near_values_of
 
 
-def number_rows(batch: MicroBatch, keys: Sequence[str], order: str, name: str) -> DataFrame:
-    """Number the batch's rows within each key, going on from the batches before."""
-    opening = _advance_counts(batch, batch.rows, keys, name)
-    return running_count(batch.rows, keys, [order], name, opening=opening)
-
-
 def number_first_rows(
     batch: MicroBatch, keys: Sequence[str], order: str, limit: int, name: str
 ) -> DataFrame:
-    """The rows of `number_rows` up to number `limit`. A hot key's other rows are never shuffled.
+    """The batch's rows that are among the first `limit` of their key in the stream, numbered.
 
-    The first key names a period, such as a day; the counts of other periods are not read.
+    A hot key's other rows are never shuffled. The first key names a period, such as a day, and
+    the stored counts of other periods are not read.
     """
     firsts = batch.keep(top_n(batch.rows, keys, [order], limit))
-    opening = _advance_counts(batch, firsts, keys, name)
+    added = firsts.groupBy(*keys).agg(F.count("*").alias(name))
+    counts = CounterTable(batch.state / "row_counts", added.schema, keys)
+    counts.write(added, batch.id)
+
+    opening = counts.lookup(firsts.select(*keys), before=batch.id)
     opening = opening.where(near_values_of(firsts, keys[0], period=1))
     number = F.coalesce(name, F.lit(0)) + F.col("rank")
     numbered = join_on_keys(firsts, opening, keys, "left").withColumn(name, number)
@@ -53,13 +52,3 @@ def filled_count_windows(
     tails.write(top_n(rows, keys, [F.desc(number)], windows.size), batch.id)
     filled = count_windows(rows, keys, number, windows, F.max("_is_new").alias("_new"), *aggregates)
     return filled.where("_new").drop("_new")
-
-
-def _advance_counts(
-    batch: MicroBatch, rows: DataFrame, keys: Sequence[str], name: str
-) -> DataFrame:
-    """Add `rows` to the stored counts of their keys, and return the counts from before."""
-    added = rows.groupBy(*keys).agg(F.count("*").alias(name))
-    counts = CounterTable(batch.state / "row_counts", added.schema, keys)
-    counts.write(added, batch.id)
-    return counts.lookup(rows.select(*keys), before=batch.id)

@@ -7,13 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.locations import Location
+from millrace.operators import measures
 from millrace.operators.patterns import Step, match_followed_by_any, match_times, match_until
 from millrace.operators.running import running_count
+from millrace.operators.timeline import Timeline
 from millrace.operators.windows import Windows, count_windows
 from millrace.streaming.batches import MicroBatch
 from millrace.streaming.counting import filled_count_windows
 from millrace.streaming.history import near_values_of
 from millrace.streaming.matching import settled_matches
+from millrace.streaming.scans import scan_batch
 from tests.comparing import in_order, rows_of
 from tests.operators.events import ORDER, as_frame, random_events
 
@@ -31,6 +34,27 @@ def results_of(spark, folder, operator):
     return in_order(results)
 
 
+@pytest.mark.parametrize("keys", [[], ["key"]])
+def test_running_measures(spark, tmp_path, sliced, keys):
+    rare = F.when(F.col("value") > 7, F.col("seq"))
+    wanted = {
+        "count": measures.count_so_far(),
+        "sum": measures.sum_so_far("value"),
+        "first": measures.first_so_far(rare),
+        "last": measures.last_so_far(rare),
+        "latest_before": measures.max_before("ts"),
+        "previous": measures.previous("seq"),
+    }
+    found = results_of(spark, tmp_path, lambda batch: scan_batch(batch, keys, "seq", **wanted))
+    assert found == rows_of(Timeline.of(as_frame(spark, EVENTS), keys, ["seq"]).scan(**wanted).rows)
+
+
+def test_a_stream_cannot_look_ahead(spark, tmp_path):
+    look_ahead = partial(scan_batch, keys=[], order="seq", later=measures.following("seq"))
+    with pytest.raises(ValueError, match="not arrived"):
+        results_of(spark, tmp_path, look_ahead)
+
+
 def test_sliding_count_windows(spark, tmp_path):
     windows, total = Windows(3, 2), F.sum("value")
     numbered = running_count(as_frame(spark, EVENTS), ["key"], ["seq"], "n")

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from millrace.locations import Location
@@ -33,6 +34,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         except ValueError as error:
             parser.error(str(error))
 
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("millrace").setLevel(logging.INFO)
     spark = build_session(f"millrace {arguments.job}")
     with temporary_tables():
         if _takes(job, "output_dir"):

@@ -98,11 +98,16 @@ def match_followed_by_any(
 
     Without `within` the result grows with the square of a key's events.
     """
+    event = _as_struct(events, keys)
     if within is not None:
-        return _pair_within(events, keys, order, first, second, within)
+        steps = (first, second)
+        sides = [events.where(s.condition).select(*keys, event.alias(s.name)) for s in steps]
+        start, end = ([F.col(step.name)[name] for name in order] for step in steps)
+        pairs = _join_within(*sides, keys, (start[0], end[0]), within)
+        return pairs.where(F.struct(*start) < F.struct(*end)).select(*keys, first.name, second.name)
+
     relevant = events.where(first.condition | second.condition)
     counted = Timeline.of(relevant, keys, order).scan(_number=count_so_far(first.condition)).rows
-    event = _as_struct(events, keys)
     earlier = F.col("_number") - F.when(first.condition, 1).otherwise(0)
     starts = counted.where(first.condition).select(*keys, "_number", event.alias(first.name))
     ends = counted.where(second.condition).select(
@@ -162,12 +167,14 @@ def match_until(
     )
     event = _as_struct(events, keys)
     stretch = [*keys, "_stopped_at"]
-    starts = members.select(*stretch, number, event.alias("first"))
     earliest = (F.col("_stopped_at") + 1).alias("_from")
+    starts = members.select(*stretch, number, event.alias("first"))
     ends = members.select(*stretch, earliest, number.alias("_to"), event.alias("last"))
-    runs = _join_ranges(starts, ends, stretch)
-    if within is not None:
-        runs = runs.where(F.col("last")[order[0]] - F.col("first")[order[0]] < within)
+    if within is None:
+        runs = _join_ranges(starts, ends, stretch)
+    else:
+        times = (F.col("first")[order[0]], F.col("last")[order[0]])
+        runs = _join_within(starts, ends, stretch, times, within).where(number <= F.col("_to"))
     return runs.select(*keys, "first", "last", (F.col("_to") - number + 1).alias("events"))
 
 
@@ -192,25 +199,21 @@ def _link_steps(timeline: Timeline, event: Column, steps: Sequence[Step]) -> Dat
     return timeline.rows
 
 
-def _pair_within(
-    events: DataFrame,
+def _join_within(
+    starts: DataFrame,
+    ends: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str],
-    first: Step,
-    second: Step,
+    times: tuple[Column, Column],
     within: int,
 ) -> DataFrame:
+    """Pair each start with the ends of its key that lie at its time or less than `within` later."""
     # Inside a struct, null keys equal each other.
-    key = F.struct(*keys).alias("_key")
-    event, time = _as_struct(events, keys), F.col(order[0])
-    times = ("_first_time", "_second_time")
+    key, names = F.struct(*keys), ("_start_time", "_end_time")
     starts, ends = (
-        events.where(step.condition).select(key, time.alias(name), event.alias(step.name))
-        for step, name in zip((first, second), times)
+        side.withColumns({"_key": key, name: time}).drop(*keys)
+        for side, name, time in zip((starts, ends), names, times)
     )
-    start, end = (F.struct(*[F.col(step.name)[name] for name in order]) for step in (first, second))
-    pairs = interval_join(starts, ends, ["_key"], times, (0, within - 1)).where(start < end)
-    return pairs.select("_key.*", first.name, second.name)
+    return interval_join(starts, ends, ["_key"], names, (0, within - 1)).select("_key.*", "*")
 
 
 def _join_ranges(starts: DataFrame, ends: DataFrame, keys: Sequence[str]) -> DataFrame:

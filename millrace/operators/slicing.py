@@ -7,6 +7,7 @@ results, and as they enter the plan as literals, a retried task cuts its rows th
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -29,6 +30,8 @@ _MAX_SLICES = 16_384
 _SAMPLES_PER_SLICE = 20
 _POSITION = "_position"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Cuts:
@@ -65,6 +68,7 @@ class Cuts:
         drawn = sample.selectExpr(whole._key_hash, *map(_quoted, order)).dropna().collect()
         by_key = groupby(sorted(map(tuple, drawn)), itemgetter(0))
         positions = [cut for _, of_key in by_key for cut in list(of_key)[step::step]]
+        _log.info("cut %d rows by %s at %d places", total, list(keys), len(positions))
         return cls(whole.keys, whole.order, tuple(positions))
 
     def __bool__(self) -> bool:

@@ -27,27 +27,23 @@ def sensor_topic_ingest(
 ) -> DataFrame:
     """Store each gauge message once, in `readings` if it is valid and else in `quarantine`.
 
-    A redelivered message is recognised by its `seq` in those two tables, however much later it
-    comes. `parser` replaces the built-in parser: it is opened and closed in each task, and maps
-    `seq, line` to `seq, line, status, sensor_id, ts, vc`, with status `ok` for valid messages.
+    A redelivered message is recognised by its `seq`, however much later it comes. `parser`
+    replaces the built-in parser: it is opened and closed in each task, and maps `seq, line` to
+    `seq, line, status, sensor_id, ts, vc`, with status `ok` for valid messages.
     """
     job = StreamJob(spark, input_dir, output_dir, feed)
     readings = AppendTable(job.output / "readings", f"seq bigint, {SENSOR_RECORD}")
     quarantine = AppendTable(job.output / "quarantine", _JUDGED_LINE)
 
-    def stored(before: int | None = None) -> DataFrame:
-        invalid = quarantine.read(before).select("seq", F.lit(False).alias("valid"))
-        valid = readings.read(before).withColumn("valid", F.lit(True))
-        return invalid.unionByName(valid, allowMissingColumns=True)
-
     def ingest(batch: MicroBatch) -> None:
-        messages = unseen_rows(batch.rows, stored(before=batch.id), ["seq"])
-        parsed = batch.keep(_parse(messages, parser))
+        parsed = batch.keep(_parse(unseen_rows(batch, batch.rows, ["seq"]), parser))
         readings.write(parsed.where(is_ok()), batch.id)
         quarantine.write(parsed.where(~is_ok()), batch.id)
 
     job.run(job.read(SENSOR_LINES), ingest)
-    return stored()
+    invalid = quarantine.read().select("seq", F.lit(False).alias("valid"))
+    valid = readings.read().withColumn("valid", F.lit(True))
+    return invalid.unionByName(valid, allowMissingColumns=True)
 
 
 def _parse(messages: DataFrame, parser: RecordMapper | None) -> DataFrame:

@@ -6,10 +6,9 @@ WITH accepted AS (
     QUALIFY latest IS NULL OR latest < ts + 60
 )
 SELECT order_id, seq AS create_seq, ts AS create_ts, ts + 900 AS deadline_ts
-FROM accepted AS created
-WHERE event_type = 'create' AND NOT EXISTS (
-    SELECT 1
-    FROM accepted AS paid
-    WHERE paid.order_id = created.order_id AND paid.event_type = 'pay'
-      AND (paid.ts, paid.seq) > (created.ts, created.seq) AND paid.ts < created.ts + 900
+FROM accepted
+WINDOW later AS (
+    PARTITION BY order_id ORDER BY ts, seq ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING
 )
+QUALIFY event_type = 'create'
+    AND coalesce(min(ts) FILTER (event_type = 'pay') OVER later >= deadline_ts, true)

@@ -125,7 +125,7 @@ def delayed_reminders(
     def remind(batch: MicroBatch) -> None:
         clock = batch.advance_clock("arrival_ms")
         asked = batch.rows.select("sensor_id", (F.col("arrival_ms") + delay_ms).alias("due_ms"))
-        requests = unseen_rows(asked, fired.read(before=batch.id), reminder)
+        requests = unseen_rows(batch, asked, reminder)
         fired.write(fire_timers(batch, requests, reminder, "due_ms", clock), batch.id)
 
     readings = job.read(SENSOR_READINGS).where(present("sensor_id"))

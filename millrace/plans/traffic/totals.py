@@ -10,7 +10,7 @@ from millrace.functions.epochs import HOUR, hour_start
 from millrace.operators.running import running_count, running_distinct
 from millrace.operators.windows import Windows, window_counts, window_distinct
 from millrace.plans.traffic.views import page_views
-from millrace.sinks.tables import AppendTable, UpsertTable
+from millrace.sinks.tables import UpsertTable
 from millrace.sources.logs import USER_BEHAVIOR, read_log
 from millrace.streaming.batches import MicroBatch
 from millrace.streaming.feeds import REPLAY, Feed
@@ -58,10 +58,8 @@ def hourly_traffic_upsert(
     def revise_hours(batch: MicroBatch) -> None:
         visit = ["window_start", "user_id"]
         visits = batch.keep(batch.rows.groupBy(*visit).count())
-        seen = AppendTable(batch.state / "visitors", batch.rows.schema)
         known = visits.where(present("user_id")).select(*visit)
-        unseen = batch.keep(unseen_rows(known, seen.read(before=batch.id), visit, period=HOUR))
-        seen.write(unseen, batch.id)
+        unseen = unseen_rows(batch, known, visit, period=HOUR)
 
         views = visits.select("window_start", "count", F.lit(0))
         newcomers = unseen.select("window_start", F.lit(0), F.lit(1))

@@ -227,7 +227,14 @@ class CounterTable(KeyedTable):
         return changes.groupBy(*self.keys).agg(*sums).select(*self.schema.names)
 
 
-_KINDS = (AppendTable, SnapshotTable, UpsertTable, VersionedTable, CounterTable)
+class HistoryTable(KeyedTable):
+    """A table that holds the rows of all its batches, in few folders however many there were."""
+
+    def _merge(self, changes: DataFrame) -> DataFrame:
+        return changes.drop(_BATCH)
+
+
+_KINDS = (AppendTable, SnapshotTable, UpsertTable, VersionedTable, CounterTable, HistoryTable)
 
 
 def open_table(spark: SparkSession, path: str) -> AppendTable:

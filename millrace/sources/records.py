@@ -33,7 +33,7 @@ class MalformedLineError(ValueError):
 
 def is_ok() -> Column:
     """True on the rows that a parser accepted."""
-    return F.col(STATUS) == OK
+    return F.col(STATUS).eqNullSafe(OK)
 
 
 def parse_records(

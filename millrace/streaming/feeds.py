@@ -10,6 +10,7 @@ from functools import reduce
 from itertools import batched
 from typing import ClassVar
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -144,8 +145,12 @@ class Live(Feed):
     def _stream(self, folder: Location, log: Log) -> DataFrame:
         if log.name in self.sources:
             return log.conform(self.sources[log.name])
-        if any(not name.startswith(("_", ".")) for name in folder.children()):
+        try:
             log.conform(folder.spark.read.parquet(folder.path))
+        except AnalysisException as error:
+            # A folder that is still empty has no schema to check yet.
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
         limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
         return folder.spark.readStream.schema(log.columns).options(**limit).parquet(folder.path)
 

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import any_of
 from millrace.functions.epochs import floor_to
 from millrace.operators.joins import join_on_keys
+from millrace.sinks.tables import HistoryTable
+from millrace.streaming.batches import MicroBatch
 
 _MAX_PERIODS = 10_000
 _MAX_RANGES = 6
@@ -44,11 +46,14 @@ def near_values_of(
 
 
 def unseen_rows(
-    rows: DataFrame, seen: DataFrame, keys: Sequence[str], *, period: int | None = None
+    batch: MicroBatch, rows: DataFrame, keys: Sequence[str], *, period: int | None = None
 ) -> DataFrame:
-    """The distinct rows whose keys are not in `seen`.
+    """The distinct `rows` whose keys no earlier batch had, however long ago that was.
 
-    The first key is never null and should grow with time: `seen` is read only near its values.
+    The first key is never null and should grow with time: history is read only near its values.
     """
-    recent = seen.where(near_values_of(rows, keys[0], period=period)).select(*keys)
-    return join_on_keys(rows.distinct(), recent, keys, "left_anti")
+    seen = HistoryTable(batch.state / "seen", rows.select(*keys).schema, keys)
+    nearby = seen.read(before=batch.id).where(near_values_of(rows, keys[0], period=period))
+    unseen = batch.keep(join_on_keys(rows.distinct(), nearby, keys, "left_anti"))
+    seen.write(unseen, batch.id)
+    return unseen

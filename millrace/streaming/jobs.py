@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import time
 from collections.abc import Callable
 from contextlib import AbstractContextManager
 from functools import partial
@@ -19,6 +21,8 @@ from millrace.streaming.feeds import Feed
 
 BatchHandler = Callable[[MicroBatch], None]
 
+_log = logging.getLogger(__name__)
+
 _CLASSES = "org.apache.spark.sql.execution.streaming"
 # These apply unless the session has chosen otherwise.
 _STREAM_SETTINGS = {
@@ -116,11 +120,13 @@ class StreamJob:
         interrupted_id = self._next_id("offsets") - 1
 
         def on_batch(rows: DataFrame, batch_id: int) -> None:
+            began = time.monotonic()
             with MicroBatch(rows, batch_id, self.output / "state") as batch:
                 if batch_id == interrupted_id:
                     # Tables skip a batch they already hold, but Spark's state needs it computed.
                     batch.keep(rows).count()
                 handle(batch)
+            _log.info("batch %d took %.1f s", batch_id, time.monotonic() - began)
             after_batch()
 
         writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from millrace.operators.joins import interval_join
 from millrace.operators.lateness import WATERMARK, with_watermark
 from millrace.operators.reconciliation import WAITING, reconcile
-from millrace.sinks.tables import AppendTable, SnapshotTable, UpsertTable
+from millrace.sinks.tables import HistoryTable, SnapshotTable, UpsertTable
 from millrace.streaming.batches import MicroBatch
 from millrace.streaming.history import near_values_of
 
@@ -39,7 +39,7 @@ def new_interval_pairs(
     Each tells in `is_new` whether it came with this batch. All rows stay on disk, so none is ever
     too late; a batch reads those near its own times.
     """
-    history = AppendTable(batch.state / "join_rows", batch.rows.schema)
+    history = HistoryTable(batch.state / "join_rows", batch.rows.schema, [time])
     history.write(batch.rows, batch.id)
     margin = max(map(abs, between))
     nearby = near_values_of(batch.rows, time, margin=margin, period=_PERIOD_MARGINS * (margin + 1))

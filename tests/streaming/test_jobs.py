@@ -32,6 +32,25 @@ def test_a_replay_delivers_every_row_once_and_in_order(spark, odd_dir, tmp_path)
     assert sum(batches, []) == rows_of(spark.read.parquet(TEXT_LINES.path(odd_dir)), "seq")
 
 
+def test_a_last_batch_that_failed_runs_again_under_the_same_id(spark, odd_dir, tmp_path):
+    calls = []
+
+    def handle(batch):
+        calls.append((batch.id, batch.is_last))
+        if len(calls) == 3:
+            raise OSError("lost the cluster")
+
+    def run():
+        job = StreamJob(spark, odd_dir, str(tmp_path), Replay(batches=2))
+        job.run(job.read(TEXT_LINES), handle, last_batch=True)
+
+    with pytest.raises(OSError, match="lost the cluster"):
+        run()
+    run()
+    run()
+    assert calls == [(0, False), (1, False), (2, True), (2, True)]
+
+
 def test_a_live_job_takes_only_the_new_files(spark, tmp_path):
     def totals():
         feed = Live(files_per_batch=1)
@@ -66,6 +85,8 @@ def test_ending_a_live_feed_fires_what_is_pending_and_is_final(spark, tmp_path):
     def reminders(feed):
         return rows_of(delayed_reminders(spark, str(tmp_path), str(tmp_path / "out"), feed=feed))
 
+    Path(SENSOR_READINGS.path(str(tmp_path))).mkdir()
+    assert reminders(Live()) == []
     produce(tmp_path, SENSOR_READINGS, 1, [(1, "a", 0, 0.0, 100)])
     assert reminders(Live()) == []
     assert reminders(Live(ends=True)) == [("a", 5100)]

@@ -14,10 +14,10 @@ from millrace.operators.timeline import Timeline
 from millrace.operators.windows import Windows, count_windows
 from millrace.streaming.batches import MicroBatch
 from millrace.streaming.counting import filled_count_windows
-from millrace.streaming.history import near_values_of
+from millrace.streaming.history import near_values_of, unseen_rows
 from millrace.streaming.matching import settled_matches
 from millrace.streaming.scans import scan_batch
-from tests.comparing import in_order, rows_of
+from tests.comparing import frame_of, in_order, rows_of
 from tests.operators.events import ORDER, as_frame, random_events
 
 EVENTS = random_events(12, size=120)
@@ -103,3 +103,13 @@ def test_a_straggler_does_not_bring_in_the_history_between(spark):
     assert nearby("false") == set()
     for step in (5, 1000):
         assert nearby(f"ts % {step} = 1") >= {ts for ts in range(100_000) if ts % step <= 2}
+
+
+def test_a_key_is_remembered_across_merges_of_the_history(spark, tmp_path):
+    arrivals = {0: [1, 2, 2], 7: [2, 3], 15: [1, 4], 16: [1, 3, 4, 5]}
+    unseen = []
+    for number, keys in arrivals.items():
+        rows = frame_of(spark, [(key,) for key in keys], "key bigint")
+        with MicroBatch(rows, number, Location(spark, tmp_path)) as batch:
+            unseen += rows_of(unseen_rows(batch, rows, ["key"]))
+    assert unseen == [(1,), (2,), (3,), (4,), (5,)]

@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from millrace.operators.joins import join_on_keys
 from millrace.operators.measures import Measure, Reach
 from millrace.operators.slicing import MIN_SLICE_ROWS, SLICE, Cuts
+from millrace.session import shuffle_width
+
+_TASK = "_task"
 
 
 @dataclass(frozen=True)
@@ -49,12 +52,12 @@ class Timeline:
     @property
     def rows(self) -> DataFrame:
         """The rows with every column added so far."""
-        return self.sliced.drop(SLICE)
+        return self.sliced.drop(SLICE, _TASK)
 
     @property
     def slice_keys(self) -> list[str]:
         """The columns of `sliced` that name a slice."""
-        return [*self.cuts.keys, SLICE] if self.cuts else list(self.cuts.keys)
+        return [*self.cuts.keys, *[name for name in (SLICE, _TASK) if name in self.sliced.columns]]
 
     def slice_window(self, backwards: bool = False) -> WindowSpec:
         """The rows of each slice in order."""
@@ -66,7 +69,8 @@ class Timeline:
 
     def scan(self, **measures: Measure) -> Timeline:
         """Add one column per measure."""
-        scanned = self.with_columns(**{name: self._local(m) for name, m in measures.items()})
+        dealt = self._dealt_out()
+        scanned = dealt.with_columns(**{name: dealt._local(m) for name, m in measures.items()})
         if not self.cuts:
             return scanned
 
@@ -88,10 +92,11 @@ class Timeline:
 
     def trailing(self, name: str, value: Column, size: int) -> Timeline:
         """Add an array of the never-null `value` on the last `size` rows up to this one."""
-        window = self.slice_window()
+        dealt = self._dealt_out()
+        window = dealt.slice_window()
         lagged = F.array(*[F.lag(value, ago).over(window) for ago in reversed(range(size))])
         known = F.least(F.row_number().over(window), F.lit(size))
-        scanned = self.with_columns(**{name: F.slice(lagged, -known, known)})
+        scanned = dealt.with_columns(**{name: F.slice(lagged, -known, known)})
         if not self.cuts:
             return scanned
 
@@ -110,6 +115,15 @@ class Timeline:
         merged = F.when(is_short, topped_up).otherwise(F.col(name))
         return scanned._complete(summaries, {name: carried}, {name: merged})
 
+    def _dealt_out(self) -> Timeline:
+        """Send a key's slices to the tasks in turn. Hashing so few would overload some tasks."""
+        if not self.cuts or _TASK in self.sliced.columns:
+            return self
+        width = shuffle_width(self.sliced.sparkSession)
+        turn = F.hash(*self.cuts.keys, F.lit(0)).cast("bigint") + F.col(SLICE)
+        addressed = self.sliced.withColumn(_TASK, F.pmod(turn, width).cast("int"))
+        return replace(self, sliced=addressed.repartitionById(width, _TASK))
+
     def _local(self, measure: Measure) -> Column:
         if measure.backwards and measure.reach is Reach.NEIGHBOUR:
             # Looking one row ahead needs no second sort.
@@ -122,10 +136,11 @@ class Timeline:
     def _complete(
         self, summaries: DataFrame, carried: dict[str, Column], merged: dict[str, Column]
     ) -> Timeline:
+        of_slice = [*self.cuts.keys, SLICE]
         carries = summaries.select(
-            *self.slice_keys, *[column.alias(_carried(name)) for name, column in carried.items()]
+            *of_slice, *[column.alias(_carried(name)) for name, column in carried.items()]
         )
-        joined = join_on_keys(self.sliced, F.broadcast(carries), self.slice_keys, "left")
+        joined = join_on_keys(self.sliced, F.broadcast(carries), of_slice, "left")
         return replace(self, sliced=joined.withColumns(merged).drop(*map(_carried, carried)))
 
 

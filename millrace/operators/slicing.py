@@ -71,6 +71,11 @@ class Cuts:
         _log.info("cut %d rows by %s at %d places", total, list(keys), len(positions))
         return cls(whole.keys, whole.order, tuple(positions))
 
+    @classmethod
+    def before(cls, order: str, values: Sequence[int]) -> Cuts:
+        """Cut a single sequence just ahead of each of these ascending values."""
+        return cls((), (order,), tuple((0, value) for value in values))
+
     def __bool__(self) -> bool:
         return bool(self.positions)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from collections import deque
 from collections.abc import Callable, Mapping, Sequence
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.locations import Location
+from millrace.operators.slicing import SLICE, Cuts
 from millrace.sinks.files import write_table
 from millrace.sources.logs import Log, read_log
 
@@ -48,8 +50,9 @@ class Feed(ABC):
 class Replay(Feed):
     """Delivers complete stored logs in order, in about `batches` parts of similar size.
 
-    With `stop_after` it returns after that many parts, and the next run goes on from there. With
-    `restart_every` it stops the query after that many and starts it again from its checkpoint.
+    Logs so large that a part would exceed `batch_rows` get more parts. With `stop_after` it
+    returns after that many parts, and the next run goes on from there. With `restart_every` it
+    stops the query after that many and starts it again from its checkpoint.
     """
 
     can_grow: ClassVar[bool] = False
@@ -57,6 +60,7 @@ class Replay(Feed):
     batches: int = 3
     stop_after: int | None = None
     restart_every: int | None = None
+    batch_rows: int = 2_000_000_000
 
     def __post_init__(self) -> None:
         if self.batches < 1:
@@ -75,7 +79,7 @@ class Replay(Feed):
         staged = work / "staged"
         numbers = {n for log in staged.children() for n in (staged / log).numbers(_DELIVERY)}
         due = sorted(numbers)[: self.stop_after]
-        for run in list(batched(due, self.restart_every or self.batches)) or [()]:
+        for run in batched(due, self.restart_every) if due and self.restart_every else [due]:
             self._run(work, start, deque(run))
         return len(due) == len(numbers)
 
@@ -100,11 +104,12 @@ class Replay(Feed):
     def _stage(self, tables: Mapping[str, DataFrame], order: str, folder: Location) -> None:
         """Copy the logs into one folder per part, all cut at the same quantiles of `order`."""
         positions = reduce(DataFrame.union, [table.select(order) for table in tables.values()])
-        shares = [part / self.batches for part in range(1, self.batches + 1)]
-        ends = positions.agg(F.percentile_approx(order, shares, 20 * self.batches)).first()[0]
-        passed = [(F.col(order) > end).cast("int") for end in (ends or [])[:-1]]
+        parts = max(self.batches, math.ceil(positions.count() / self.batch_rows))
+        shares = [part / parts for part in range(1, parts + 1)]
+        ends = positions.agg(F.percentile_approx(order, shares, 20 * parts)).first()[0] or []
+        cuts = Cuts.before(order, [end + 1 for end in ends[:-1]])
         for name, table in tables.items():
-            numbered = table.withColumn(_DELIVERY, sum(passed, F.lit(0)))
+            numbered = cuts.assign(table).withColumnRenamed(SLICE, _DELIVERY)
             write_table(numbered, folder / name, split_by=_DELIVERY, **_STAGING_OPTIONS)
 
 

@@ -73,11 +73,17 @@ def test_a_key_with_a_third_of_the_rows_is_cut_even_within_one_second(spark):
     assert {key for key, slices in Counter(row.key for row in sizes).items() if slices > 1} == {-1}
 
 
+def test_the_slices_of_one_sequence_load_all_tasks_evenly(spark):
+    counted = Timeline.of(spark.range(1_000_000), [], ["id"]).scan(n=measures.count_so_far()).rows
+    loads = counted.where("n > 0").groupBy(F.spark_partition_id()).count().collect()
+    assert len(loads) == 4 and max(row["count"] for row in loads) < 320_000
+
+
 @pytest.mark.parametrize("cuts", [1, 2, 7, 8, 1000])
 def test_a_slice_is_the_number_of_cuts_passed(spark, cuts):
     places = [3 * number - 20 for number in range(cuts)]
     rows = spark.range(-25, 3 * cuts).toDF("seq")
-    assigned = Cuts((), ("seq",), tuple((0, place) for place in places)).assign(rows)
+    assigned = Cuts.before("seq", places).assign(rows)
     assert all(bisect_right(places, row.seq) == row[SLICE] for row in assigned.collect())
 
 

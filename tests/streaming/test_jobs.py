@@ -32,6 +32,13 @@ def test_a_replay_delivers_every_row_once_and_in_order(spark, odd_dir, tmp_path)
     assert sum(batches, []) == rows_of(spark.read.parquet(TEXT_LINES.path(odd_dir)), "seq")
 
 
+def test_a_large_log_is_replayed_in_more_parts(spark, odd_dir):
+    sizes = []
+    job = StreamJob(spark, odd_dir, None, Replay(batches=1, batch_rows=90))
+    job.run(job.read(TEXT_LINES), lambda batch: sizes.append(batch.rows.count()))
+    assert len(sizes) == 4 and max(sizes) <= 90
+
+
 def test_a_last_batch_that_failed_runs_again_under_the_same_id(spark, odd_dir, tmp_path):
     calls = []
 

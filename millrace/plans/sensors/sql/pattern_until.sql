@@ -1,7 +1,7 @@
 -- Every run of readings of sensor_1 with no level above 30 between them.
 WITH members AS (
-    SELECT seq, count(*) FILTER (vc > 30) OVER so_far AS stops,
-           count(*) FILTER (sensor_id = 'sensor_1') OVER so_far AS place
+    SELECT seq, sum((vc > 30)::INTEGER) OVER so_far AS stops,
+           sum((sensor_id = 'sensor_1')::INTEGER) OVER so_far::BIGINT AS place
     FROM sensor_readings
     WHERE sensor_id IS NOT NULL AND ts IS NOT NULL AND isfinite(vc)
     WINDOW so_far AS (ORDER BY ts, seq)

@@ -1,42 +1,47 @@
 """Connected components of a graph whose nodes are whole numbers.
 
-The graph is contracted as in Bögeholz, Brand and Todor, "In-database connected component
-analysis" (2020): every node merges into the neighbour that draws the lowest lot. Each pass removes
-a constant share of the nodes in expectation, so long chains take logarithmically many passes, and
-no pass has more edges than the one before.
+The graph is contracted by lot, after Bögeholz, Brand and Todor, "In-database connected component
+analysis" (2020). Each pass removes a constant share of the nodes in expectation, so long chains
+take logarithmically many passes, and no pass has more edges than the one before. A node looks two
+steps far, which folds a star of any size in one pass.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.scratch import materialize
 
-# A graph of this many edges takes 8 MB, so one task finishes it faster than further passes.
-_SMALL_GRAPH_EDGES = 500_000
-
 
-def connected_components(
-    edges: DataFrame, source: str, target: str, *, small_graph_edges: int = _SMALL_GRAPH_EDGES
-) -> DataFrame:
+def connected_components(edges: DataFrame, source: str, target: str) -> DataFrame:
     """Label each `node` that has an edge to another with a `component`, one of its nodes."""
     graph = _simplify(edges.select(F.col(source).alias("a"), F.col(target).alias("b")))
     merges = []
-    while graph.count() > small_graph_edges:
+    while not graph.isEmpty():
         merges.append(_draw_merges(graph, seed=len(merges)))
-        graph = _simplify(_relabel(_relabel(graph, "a", merges[-1]), "b", merges[-1]))
+        graph = _simplify(relabel(relabel(graph, "a", merges[-1]), "b", merges[-1]))
 
-    labels = graph.coalesce(1).mapInArrow(_label_small_graph, "node bigint, component bigint")
+    labels = merges.pop() if merges else graph.toDF("node", "component")
     for merge in reversed(merges):
-        labels = _relabel(merge, "component", materialize(labels))
+        labels = materialize(relabel(merge, "component", labels))
     return labels
 
 
+def least_node_components(edges: DataFrame, source: str, target: str) -> DataFrame:
+    """Like `connected_components`, with each component named after its least node."""
+    labels = connected_components(edges, source, target)
+    least = labels.groupBy("component").agg(F.min("node")).toDF("node", "component")
+    return relabel(labels, "component", least)
+
+
+def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    """Replace each `node` in `column` by its `component`; nodes without one stay."""
+    lookup = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
+    relabelled = rows.join(lookup, column, "left").withColumn(column, F.coalesce("_label", column))
+    return relabelled.select(*rows.columns)
+
+
 def _simplify(graph: DataFrame) -> DataFrame:
     """Store the graph without loops and with each edge once."""
     a, b = F.col("a").cast("bigint"), F.col("b").cast("bigint")
@@ -45,30 +50,14 @@ def _simplify(graph: DataFrame) -> DataFrame:
 
 
 def _draw_merges(graph: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one among itself and its neighbours that has the lowest lot."""
-    ends = F.explode(F.array("a", "b"))
-    lowest = F.min_by("neighbour", F.xxhash64("neighbour", F.lit(seed)))
-    choices = graph.withColumn("node", ends).withColumn("neighbour", ends)
-    return materialize(choices.groupBy("node").agg(lowest.alias("component")))
-
-
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in `column` by their labels; nodes without one stay."""
-    lookup = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    relabelled = rows.join(lookup, column, "left").withColumn(column, F.coalesce("_label", column))
-    return relabelled.select(*rows.columns)
+    """Step to the neighbour with the lowest lot, and on from there if that finds a lower one."""
 
+    def lot(node: str):
+        return F.struct(F.xxhash64(node, F.lit(seed)).alias("lot"), F.col(node).alias("node"))
 
-def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if not parts:
-        return
-    nodes, ends = np.unique(np.concatenate(parts, axis=1), return_inverse=True)
-    ends = ends.reshape(2, -1)
-    roots = np.arange(len(nodes))
-    while (ends[0] != ends[1]).any():
-        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(roots, higher := roots[roots]):
-            roots = higher
-        ends = roots[ends]
-    yield pa.record_batch({"node": nodes, "component": nodes[roots]})
+    both_ways = graph.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"))
+    steps = both_ways.groupBy("node").agg(
+        F.min_by("neighbour", F.xxhash64("neighbour", F.lit(seed))).alias("component")
+    )
+    onward = steps.withColumn("component", F.least(lot("node"), lot("component"))["node"])
+    return materialize(relabel(steps, "component", onward))

@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.operators.components import connected_components
+from millrace.operators.components import connected_components, least_node_components
 from millrace.operators.joins import flag_partners, interval_join, join_on_keys
 from millrace.operators.reconciliation import PAIRED, REPLACED, WAITING, reconcile
 from tests.comparing import final_plan, in_order, rows_of
@@ -63,14 +63,22 @@ def test_reconcile_equals_one_waiting_place_per_key(spark, whole_and_sliced, alt
     assert rows_of(found, "seq", "outcome", "partner.seq") == in_order(expected)
 
 
-@pytest.mark.parametrize("small_graph_edges", [0, 40, 10_000])
-def test_components_of_a_long_chain_a_star_and_pairs(spark, small_graph_edges):
+def test_components_of_a_long_chain_a_star_and_pairs(spark):
     chain = random.Random(4).sample(range(-100, 100), 200)
     groups = [chain, list(range(200, 260)), [300, 301], [400, 401]]
     edges = [*zip(chain, chain[1:]), *[(node, 259) for node in range(200, 260)]]
     edges += [(300, 301), (301, 300), (401, 400), (500, 500), (600, None)]
     graph = spark.createDataFrame(edges, "one bigint, other bigint")
-    labels = connected_components(graph, "one", "other", small_graph_edges=small_graph_edges)
+    labels = connected_components(graph, "one", "other")
     found = labels.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
     assert sorted(nodes for _, nodes in found) == sorted(map(sorted, groups))
     assert all(component in nodes for component, nodes in found)
+
+
+@pytest.mark.parametrize(
+    ("edges", "expected"),
+    [([], []), ([(9, 4), (4, 7), (2, 3)], [(2, 2), (3, 2), (4, 4), (7, 4), (9, 4)])],
+)
+def test_components_named_after_their_least_node(spark, edges, expected):
+    graph = spark.createDataFrame(edges, "one bigint, other bigint")
+    assert rows_of(least_node_components(graph, "one", "other")) == expected

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,5 +66,10 @@ def _scratch_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="millrace-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder().name
+
+
+@cache
+def _single_machine_folder() -> tempfile.TemporaryDirectory:
+    """Stands in for the shared folder when all runs on one machine. It goes with the process."""
+    return tempfile.TemporaryDirectory(prefix="millrace-", ignore_cleanup_errors=True)

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.operators.keyed_rules import KeyedRule, apply_rule
 from millrace.operators.slicing import SLICE
 from millrace.operators.timeline import Timeline
 
-Combine = Callable[[np.ndarray, np.ndarray], np.ndarray]
+Combine = Callable[[Any, Any], Any]
 
 _OPENS = "_opens_group"
 _SEED = "_is_seed"
@@ -26,13 +28,37 @@ def running_reduce(
     value: str,
     combine: Combine,
     name: str,
+    *,
+    associative: bool = False,
 ) -> DataFrame:
     """Add the result of folding the key's non-null values so far with `combine(so_far, next)`.
 
-    `combine` works element by element on two NumPy arrays, like `numpy.add`. It must be
-    associative but need not be commutative: a hot key is folded in slices, each of which starts
-    from the folded totals of those before it.
+    Any rule gives what a plain loop would. Declaring it `associative` is much faster, and spreads
+    every hot key over many tasks. It is then also given results in the place of values, as whole
+    NumPy arrays like `numpy.add`; it need not be commutative.
     """
+    if associative:
+        return _reduce_in_slices(rows, keys, order, value, combine, name)
+
+    def step(state: tuple | None, row: tuple) -> tuple[tuple, list[tuple]]:
+        so_far = row[-1] if state is None else combine(state[0], row[-1])
+        return (so_far,), [(*row[:-1], so_far)]
+
+    valued = rows.select(*rows.drop(name).columns, F.col(value).alias(name))
+    schema = valued.schema.toNullable()
+    rule = KeyedRule(step, schema[-1:].toDDL(), schema.toDDL())
+    return apply_rule(valued, keys, order, rule)
+
+
+def _reduce_in_slices(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    combine: Combine,
+    name: str,
+) -> DataFrame:
+    """Each slice of a hot key starts from the folded totals of the slices before it."""
     timeline = Timeline.of(rows.withColumn(name, F.col(value)), keys, order)
     fold = partial(_fold_groups, column=name, combine=combine)
     slices, sliced = timeline.slice_keys, timeline.sliced

@@ -56,18 +56,30 @@ def test_running_distinct_ignores_nulls(spark, whole_and_sliced, keys):
 @pytest.mark.parametrize("keys", [[], ["key"]])
 @pytest.mark.parametrize("combine", [np.add, np.minimum])
 def test_running_reduce(spark, whole_and_sliced, keys, combine):
-    reduced = running_reduce(as_frame(spark, EVENTS), keys, ORDER, "value", combine, "result")
+    rows = as_frame(spark, EVENTS)
+    reduced = running_reduce(rows, keys, ORDER, "value", combine, "result", associative=True)
     expected = folded(timelines(EVENTS, keys), lambda event: event.value, combine)
     assert rows_of(reduced, "seq", "result") == expected
 
 
 def test_running_reduce_keeps_the_order_of_its_operands(spark, whole_and_sliced):
     rows = as_frame(spark, EVENTS).withColumn("text", F.col("value").cast("string"))
-    joined = running_reduce(rows, ["key"], ["seq"], "text", np.add, "result")
+    joined = running_reduce(rows, ["key"], ["seq"], "text", np.add, "result", associative=True)
     expected = folded(BY_ARRIVAL, lambda event: str(event.value), str.__add__)
     assert rows_of(joined, "seq", "result") == expected
 
 
+@pytest.mark.parametrize(
+    "combine",
+    [lambda a, b: (a + b) / 2, lambda a, b: a - b, lambda a, b: a + 1e17 * (b % 3 - 1) + b],
+    ids=["mean", "difference", "cancelling sum"],
+)
+def test_any_rule_is_folded_from_the_left(spark, whole_and_sliced, combine):
+    rows = as_frame(spark, EVENTS).withColumn("value", F.col("value").cast("double"))
+    reduced = running_reduce(rows, ["key"], ["seq"], "value", combine, "result")
+    assert rows_of(reduced, "seq", "result") == folded(BY_ARRIVAL, lambda e: e.value, combine)
+
+
 def test_changelog_retracts_every_count_but_the_first(spark):
     counted = spark.createDataFrame([(10, 1), (20, 2)], "seq bigint, n bigint")
     changes = rows_of(count_changelog(counted, "n"), "seq", "is_add", "n")

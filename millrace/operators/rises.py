@@ -2,8 +2,8 @@
 
 A reading at or above the one before sets a deadline, unless one is set. A lower reading cancels
 it. A reading stamped after the deadline fires it first. Which readings set deadlines depends on
-the deadlines before them, which no window function expresses, so a short loop follows them
-through each sorted slice.
+the deadlines before them, which no window function expresses. So each reading is pointed at the
+one that would fire its deadline, and those pointers are followed by doubling, in arrays.
 
 A fall makes everything before it irrelevant. Each slice of a hot key therefore settles whatever
 comes after its first fall, and defers only the readings before it that advance the clock: at most
@@ -90,8 +90,12 @@ def _is_true(condition: Column) -> Column:
 def _follow_deadlines(
     rows: DataFrame, keys: Sequence[str], *, order: Sequence[str], time: str, duration: int
 ) -> DataFrame:
-    opens = F.lag(F.lit(False), default=True).over(Window.partitionBy(*keys).orderBy(*order))
-    ordered = rows.withColumn("_opens", opens).sortWithinPartitions(*keys, *order)
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    falls, fell = F.col(FALLS), F.lag(FALLS).over(in_order)
+    # Neither a second fall in a row nor a second rise at no later a time changes anything.
+    is_idle = (falls == fell) & (falls | (F.col(time) <= F.lag(time).over(in_order)))
+    marked = rows.withColumns({"_opens": fell.isNull(), "_idle": _is_true(is_idle)})
+    ordered = marked.where(~F.col("_idle")).drop("_idle").sortWithinPartitions(*keys, *order)
     followed = ordered.mapInArrow(partial(_follow, time=time, duration=duration), ordered.schema)
     return followed.drop("_opens")
 
@@ -105,22 +109,45 @@ def _follow(
         if held is not None:
             batch = pa.concat_batches([held, batch])
         outcomes, opens, falls, times = (
-            batch[name].to_numpy(zero_copy_only=False).tolist()
+            batch[name].to_numpy(zero_copy_only=False, writable=True)
             for name in (_OUTCOME, "_opens", FALLS, time)
         )
-        holder = None
-        for row, now in enumerate(times):
-            if holder is not None and (opens[row] or now > times[holder] + duration):
-                outcomes[holder] = _PENDING if opens[row] else _FIRED
-                holder = None
-            if falls[row]:
-                holder = None
-            elif holder is None and outcomes[row] != _DEFERRED:
-                holder = row
-        held = None if holder is None else batch.slice(holder, 1)
+        # A run lasts up to and including the next fall, or to the end of its group.
+        begins = np.concatenate([[True], opens[1:] | falls[:-1]])
+        run = np.cumsum(begins) - 1
+        last_of_run = np.flatnonzero(np.append(begins[1:], True))[run]
+        firing = _first_later_than(times, times + duration, run)
+        fires = firing <= last_of_run
+
+        rows = np.arange(len(times))
+        first_holders = np.flatnonzero(begins & (outcomes != _DEFERRED))
+        holds = _reached(first_holders, np.where(fires, firing, rows)) & ~falls
+        waits = holds & ~fires & ~falls[last_of_run]
+        goes_on = last_of_run == rows[-1]
+        outcomes[holds & fires] = _FIRED
+        outcomes[waits & ~goes_on] = _PENDING
+        held = batch.filter(waits & goes_on)
         yield _with_outcomes(batch, outcomes)
     if held is not None:
-        yield _with_outcomes(held, [_PENDING])
+        yield _with_outcomes(held, [_PENDING] * len(held))
+
+
+def _first_later_than(times: np.ndarray, deadlines: np.ndarray, run: np.ndarray) -> np.ndarray:
+    """For each row, the first of its run that is stamped after its deadline, or the next run's."""
+    distinct, ranks = np.unique(times, return_inverse=True)
+    base = run * len(distinct)
+    clock = np.maximum.accumulate(base + ranks)
+    return np.searchsorted(clock, base + np.searchsorted(distinct, deadlines, "right"))
+
+
+def _reached(starts: np.ndarray, pointers: np.ndarray) -> np.ndarray:
+    """Which rows the pointers lead to from the starts. A chain ends by pointing at itself."""
+    reached = np.zeros(len(pointers), bool)
+    reached[starts] = True
+    while not reached[targets := pointers[reached]].all():
+        reached[targets] = True
+        pointers = pointers[pointers]
+    return reached
 
 
 def _with_outcomes(batch: pa.RecordBatch, outcomes: Sequence[int]) -> pa.RecordBatch:

@@ -51,24 +51,27 @@ class Cuts:
     ) -> Cuts:
         """Cut every key that holds more than a fraction of one task's share of the rows.
 
-        The sample's size and the number of cuts depend on the shuffle width, not on the data.
+        The rows are read once, for a thin sample. What is collected of that, and the number of
+        cuts, depend on the shuffle width and not on the data.
         """
         _require_whole_numbers(rows, order)
         whole = cls(tuple(keys), tuple(order))
         spark = rows.sparkSession
-        total = rows.count()
-        slices = min(_SLICES_PER_TASK * shuffle_width(spark), _MAX_SLICES)
         least_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(min_slice_rows)))
-        slice_rows = max(least_rows, total // slices)
-        if total <= slice_rows:
-            return whole
-
-        step = min(_SAMPLES_PER_SLICE, slice_rows)
-        sample = rows.select(*keys, *order).sample(step / slice_rows, seed=0)
-        drawn = sample.selectExpr(whole._key_hash, *map(_quoted, order)).dropna().collect()
+        step = min(_SAMPLES_PER_SLICE, least_rows)
+        wanted = step * min(_SLICES_PER_TASK * shuffle_width(spark), _MAX_SLICES)
+
+        sample = rows.select(*keys, *order).sample(step / least_rows, seed=0)
+        sample = sample.selectExpr(whole._key_hash, *map(_quoted, order)).dropna().persist()
+        try:
+            if (size := sample.count()) <= step:
+                return whole
+            drawn = sample.sample(min(wanted / size, 1.0), seed=1).collect()
+        finally:
+            sample.unpersist()
         by_key = groupby(sorted(map(tuple, drawn)), itemgetter(0))
         positions = [cut for _, of_key in by_key for cut in list(of_key)[step::step]]
-        _log.info("cut %d rows by %s at %d places", total, list(keys), len(positions))
+        _log.info("cut the rows by %s at %d places", list(keys), len(positions))
         return cls(whole.keys, whole.order, tuple(positions))
 
     @classmethod

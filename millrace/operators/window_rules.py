@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.columns import as_column, present
 from millrace.functions.epochs import floor_to
 from millrace.operators.windows import BOUNDS, Windows, window_aggregate
 
@@ -56,17 +59,15 @@ def fold_windows(
 ) -> DataFrame:
     """Run `aggregate` over the non-null values of each key and window.
 
-    Values are added per pane and input partition, so no list outgrows one partition, however hot
-    the window. Only the resulting states are copied into overlapping windows and merged.
+    Values are added where they are read, per pane and Arrow batch, so no list outgrows one batch
+    however hot the window. Only the resulting states are shuffled and merged.
     """
     pane = floor_to(time, windows.pane).alias("_pane")
-    added = F.aggregate(F.collect_list(value), aggregate.start(), aggregate.add)
+    values = rows.select(*keys, pane, as_column(value).alias("_value")).where(present("_value"))
+    listed = values.withColumn("_value", F.array("_value")).schema
+    added = F.aggregate("_value", aggregate.start(), aggregate.add)
+    partial_states = values.mapInArrow(_list_last_column, listed).withColumn("_state", added)
     merged = F.aggregate(F.collect_list("_state"), aggregate.start(), aggregate.merge)
-    partial_states = (
-        rows.withColumn("_part", F.spark_partition_id())
-        .groupBy(*keys, pane, "_part")
-        .agg(added.alias("_state"))
-    )
     states = window_aggregate(partial_states, keys, "_pane", windows, merged.alias("_state"))
     return _with_results(states, keys, aggregate.result(F.col("_state")))
 
@@ -90,6 +91,18 @@ def apply_to_windows(
     return _with_results(gathered, keys, rule(view))
 
 
+def _list_last_column(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Group each batch by its other columns. Spark itself groups nothing without a shuffle."""
+    for batch in batches:
+        *keys, name = batch.schema.names
+        numbered = pa.table([*batch.columns[:-1], np.arange(len(batch))], [*keys, name])
+        groups = numbered.group_by(keys, use_threads=False).aggregate([(name, "list")])
+        for part in groups.to_batches():
+            rows = part[f"{name}_list"]
+            lists = pa.ListArray.from_arrays(rows.offsets, batch[name].take(rows.values))
+            yield part.select(keys).append_column(name, lists)
+
+
 def _with_results(
     windows: DataFrame, keys: Sequence[str], results: Mapping[str, Column]
 ) -> DataFrame:

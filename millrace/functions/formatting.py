@@ -13,10 +13,15 @@ def shortest_decimal(number: Column) -> Column:
     """The shortest text that reads back as the same finite double: `12.0`, `7.25`, `1.5E7`.
 
     A plain cast has this form, but before Java 19 it pads some very large and very small numbers
-    (2E23 becomes `1.9999999999999998E23`). Those are tried again with fewer digits.
+    (2E23 becomes `1.9999999999999998E23`). Those are tried again with fewer digits, rounded and
+    also cut off, as Java rounds digits that it has rounded before.
     """
     plain = number.cast("string")
-    attempts = [F.format_string(f"%.{digits - 1}E", number) for digits in _DIGIT_COUNTS]
+    all_digits = F.format_string("%.18E", number)
+    attempts = []
+    for digits in _DIGIT_COUNTS:
+        attempts.append(F.format_string(f"%.{digits - 1}E", number))
+        attempts.append(F.regexp_replace(all_digits, rf"(\.[0-9]{{{digits - 1}}})[0-9]*", "$1"))
     shortest = F.coalesce(*[F.when(text.try_cast("double") == number, text) for text in attempts])
     tidy = F.regexp_replace(shortest, r"(\.[0-9]+?)0*E\+?(-?)0*", "$1E$2")
     return F.when(plain.contains("E"), tidy).otherwise(plain)

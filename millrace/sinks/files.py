@@ -10,6 +10,8 @@ from millrace.session import default_settings
 
 # Keeping a few files open at once spares each task from sorting its rows by subfolder.
 _SPLIT_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+_BYTE_ORDER_MARK = "\ufeff"
+_IDS_PER_PARTITION = 1 << 33
 
 
 def write_table(
@@ -28,6 +30,11 @@ def write_table(
 
 
 def write_lines(rows: DataFrame, folder: Location) -> Location:
-    """Write each non-null `line` unchanged as a line of a text file."""
-    rows.select("line").where(F.isnotnull("line")).write.text(folder.path)
+    """Write each non-null `line` as a line of a text file, so that it reads back unchanged."""
+    # Readers drop one byte order mark from the start of a file, so a line there gets a second.
+    line = F.col("line")
+    opens_file = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
+    mark = F.when(opens_file & line.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK).otherwise("")
+    marked = rows.where(line.isNotNull()).select(F.concat(mark, line))
+    marked.write.option("maxRecordsPerFile", 0).text(folder.path)
     return folder

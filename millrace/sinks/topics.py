@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from millrace.locations import Location
 from millrace.sinks.tables import AppendTable
 
 
-def lines_as_messages(lines: DataFrame) -> DataFrame:
-    """One message without a key per non-null `line`, whose `value` is the line in UTF-8."""
-    return lines.where(F.isnotnull("line")).select(
+def lines_as_messages(lines: DataFrame, *, keep_null: bool = False) -> DataFrame:
+    """One message without a key per `line`, whose `value` is the line in UTF-8."""
+    return lines.where(F.isnotnull("line") | keep_null).select(
         F.lit(None).cast("binary").alias("key"), F.col("line").cast("binary").alias("value")
     )
 
@@ -21,7 +22,14 @@ def topic_folder(root: Location, topic: str) -> AppendTable:
     return AppendTable(root / topic, "key binary, value binary")
 
 
-def write_kafka(lines: DataFrame, servers: str, topic: str, **options: str) -> None:
-    """Publish lines to Kafka, at least once each. Needs Spark's Kafka connector."""
+def write_kafka(
+    messages: DataFrame, servers: str, topic: str, *, connector: str = "kafka", **options: str
+) -> StreamingQuery | None:
+    """Publish messages to Kafka, at least once each. Needs Spark's Kafka connector.
+
+    A stream is started, and its query returned; pass it a `checkpointLocation`.
+    """
     settings = {"kafka.bootstrap.servers": servers, "topic": topic, **options}
-    lines_as_messages(lines).write.save(format="kafka", **settings)
+    if messages.isStreaming:
+        return messages.writeStream.start(format=connector, **settings)
+    return messages.write.save(format=connector, **settings)

@@ -21,6 +21,8 @@ EXACT_CSV = {
     "lineSep": "\n",
     "multiLine": "true",
     "nullValue": _NULL_MARKER,
+    # A bare U+FEFF at the start of a file would be taken for a byte order mark.
+    "quoteAll": "true",
 }
 
 

@@ -2,10 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from millrace.scratch import materialize
 
 
 def read_lines(spark: SparkSession, path: str, *, streaming: bool = False) -> DataFrame:
     """One row per `line` of the files at `path`; as a stream, also of files that appear later."""
     reader = spark.readStream if streaming else spark.read
     return reader.text(path).withColumnRenamed("value", "line")
+
+
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every `line` of all files below `path`, with its `file` and that file's time as `arrival_ms`.
+
+    `seq` numbers the lines by file name and place, the same however Spark splits the files. Each
+    split is counted where it is read, and only one row per split is put in order.
+    """
+    about = F.col("_metadata")
+    split = ["file", "_split"]
+    lines = materialize(
+        spark.read.text(path, recursiveFileLookup=True).select(
+            about["file_path"].alias("file"),
+            about["file_block_start"].alias("_split"),
+            F.monotonically_increasing_id().alias("seq"),
+            F.unix_millis(about["file_modification_time"]).alias("arrival_ms"),
+            F.col("value").alias("line"),
+        )
+    )
+    count = F.count("*")
+    before = F.sum(count).over(Window.orderBy(*split)) - count
+    shifts = materialize(lines.groupBy(*split).agg((before - F.min("seq")).alias("_shift")))
+    numbered = lines.join(shifts, split).withColumn("seq", F.col("seq") + F.col("_shift"))
+    return numbered.drop("_split", "_shift")

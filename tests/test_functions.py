@@ -57,6 +57,7 @@ def test_decimals_are_as_short_as_can_be_read_back(spark, numbers):
 
 def test_decimals_switch_to_exponents_at_the_edges(spark):
     forms = {12.0: "12.0", 0.001: "0.001", -0.0001: "-1.0E-4", 1.5e7: "1.5E7", 2e23: "2.0E23"}
+    forms[7.467828134595476e18] = "7.467828134595476E18"
     assert applied(spark, shortest_decimal, forms, "double") == list(forms.values())
 
 

@@ -4,13 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.locations import Location
-from millrace.sinks.topics import lines_as_messages
+from millrace.sinks.files import write_lines
+from millrace.sinks.topics import lines_as_messages, write_kafka
 from millrace.sources.file_tables import declare_csv_table
 from millrace.sources.logs import LOGINS, SchemaMismatchError, read_log
 from millrace.sources.records import parse_records, parse_tagged_records, read_records
 from millrace.sources.synthetic import synthetic_events, synthetic_stream
+from millrace.sources.text import read_lines, read_numbered_lines
 from millrace.sources.topics import messages_as_lines
-from tests.comparing import in_order, rows_of
+from tests.comparing import frame_of, in_order, rows_of
 from tests.odd_logs import ODD_IDS
 
 CHOICES = {"user_id": range(100, 120, 2), "channel": ["a", "b"]}
@@ -55,6 +57,34 @@ def test_every_value_survives_a_comma_separated_table(spark, tmp_path):
     assert rows_of(spark.table("round_trip")) == in_order(rows)
 
 
+def test_a_byte_order_mark_survives_at_the_start_of_a_file(spark, tmp_path):
+    rows = frame_of(spark, [("\ufeffmark",)] * 2, "line string").coalesce(1)
+    declare_csv_table("marked", "line string", Location(spark, tmp_path / "table"))
+    rows.write.insertInto("marked")
+    assert rows_of(spark.table("marked")) == rows_of(rows)
+    files = write_lines(rows, Location(spark, tmp_path / "text"))
+    assert rows_of(read_lines(spark, files.path)) == rows_of(rows)
+
+
+@pytest.mark.parametrize("split_bytes", ["128m", "200"])
+def test_lines_are_numbered_by_file_and_place(spark, tmp_path, configure, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    for name, numbers in {"b.txt": range(7, 300), "a.txt": range(7), "c.txt": [300]}.items():
+        (tmp_path / name).write_text("".join(f"{number}\n" for number in numbers))
+    lines = read_numbered_lines(spark, str(tmp_path))
+    assert rows_of(lines, "seq", "line") == [(number, str(number)) for number in range(301)]
+
+
+def test_a_stream_of_messages_is_handed_to_the_connector(spark, tmp_path):
+    (tmp_path / "lines.txt").write_text("one\n")
+    messages = lines_as_messages(read_lines(spark, str(tmp_path / "*.txt"), streaming=True))
+    places = {"path": str(tmp_path / "sent"), "checkpointLocation": str(tmp_path / "progress")}
+    query = write_kafka(messages, "broker.invalid:9092", "lines", connector="parquet", **places)
+    query.processAllAvailable()
+    query.stop()
+    assert rows_of(spark.read.parquet(places["path"])) == [(None, b"one")]
+
+
 def test_lines_survive_as_messages_with_a_stable_seq(spark):
     lines = spark.createDataFrame([(" é\t",), ("",), (None,)], "line string")
     delivered = lines_as_messages(lines).withColumns(

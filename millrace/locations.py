@@ -88,3 +88,46 @@ class Location:
         fill(draft)
         draft.move_to(target)
         return True
+
+
+class WorkFolder(Location):
+    """A job's private folder, which knows the entries that this run has committed below it.
+
+    Only those can be retired. Whatever was there before, an earlier run's entries included, stays.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, committed: set[str] | None = None):
+        super().__init__(spark, path)
+        self._committed = set() if committed is None else committed
+
+    def __truediv__(self, name: str) -> WorkFolder:
+        return WorkFolder(self.spark, f"{self.path}/{name}", self._committed)
+
+    def commit(self, name: str, fill: Callable[[Location], None]) -> bool:
+        is_new = super().commit(name, fill)
+        if is_new:
+            self._committed.add((self / name).path)
+        return is_new
+
+    def publish(self, name: str, fill: Callable[[Location], None], target: Location) -> None:
+        """Commit an entry and move it to `target`, for readers that know nothing of versions.
+
+        What stood there is moved in here and retired, so for an instant `target` is missing.
+        """
+        is_own = self.commit(name, fill)
+        outdated = self / f"outdated-{uuid.uuid4().hex}"
+        if target.exists():
+            target.move_to(outdated)
+        if target.path in self._committed:
+            self._committed.add(outdated.path)
+        self._committed -= {target.path, (self / name).path}
+        (self / name).move_to(target)
+        if is_own:
+            self._committed.add(target.path)
+        outdated.retire()
+
+    def retire(self) -> None:
+        """Delete this entry if this run has committed it."""
+        if self.path in self._committed:
+            self._file_system.delete(self._hadoop_path, True)
+            self._committed.remove(self.path)

@@ -24,7 +24,12 @@ _SUMMARY_SLICE_ROWS = 250_000
 
 
 def with_watermark(
-    rows: DataFrame, time: str, order: str, delay: int = 0, *, latest_before: int | None = None
+    rows: DataFrame,
+    time: Column | str,
+    order: str,
+    delay: int = 0,
+    *,
+    latest_before: int | None = None,
 ) -> DataFrame:
     """Add the `watermark` each row met: the greatest time among all earlier rows, less `delay`.
 
@@ -97,9 +102,22 @@ def window_firings(
     flagged = flag_late_rows(rows, order, windows, _late=delay, _dropped=delay + lateness)
     trigger = F.when(F.col("_late"), F.col(arrival)).alias(arrival)
     firings = flagged.where(~F.col("_dropped")).groupBy(*window, trigger).count()
-    timeline = Timeline.of(firings, window, [arrival], spread_like=flagged.where("_late"))
-    numbered = timeline.scan(**{"firing_no": count_so_far(), name: sum_so_far("count")})
-    return numbered.rows.select(*window, "firing_no", arrival, name)
+    numbered = number_firings(firings, window, arrival, name, late_rows=flagged.where("_late"))
+    return numbered.select(*window, "firing_no", arrival, name)
+
+
+def number_firings(
+    firings: DataFrame,
+    window: Sequence[str],
+    arrival: str,
+    name: str,
+    *,
+    late_rows: DataFrame | None = None,
+) -> DataFrame:
+    """Add `firing_no`, and in `name` the sum of `count` over the window's firings so far."""
+    late_rows = firings.where(F.isnotnull(arrival)) if late_rows is None else late_rows
+    timeline = Timeline.of(firings, window, [arrival], spread_like=late_rows)
+    return timeline.scan(**{"firing_no": count_so_far(), name: sum_so_far("count")}).rows
 
 
 def delay_losses(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.formatting import shortest_decimal
 from millrace.operators.keyed import last_rows
-from millrace.plans.sensors.readings import measured, read_measured
+from millrace.plans.sensors.readings import measured_levels, read_measured
 from millrace.scratch import output_folder
 from millrace.sinks.documents import DocumentIndex
 from millrace.sinks.jdbc import insert_missing_rows
@@ -122,6 +122,6 @@ def sensor_database_load(
             write_rows(batch.rows, writer)
         stored.write(batch.rows, batch.id)
 
-    readings = measured(job.read(SENSOR_READINGS))
+    readings = job.read(SENSOR_READINGS, measured_levels)
     job.run(readings.select("seq", F.col("sensor_id").alias("id"), "ts", "vc"), insert)
     return stored.read()

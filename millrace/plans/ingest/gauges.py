@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.operators.routing import ROUTE, select_routes, tagged_union
 from millrace.operators.user_code import RecordMapper, map_records
+from millrace.plans.sensors.levels import BANDS, route_by_level
 from millrace.sinks.tables import AppendTable
+from millrace.sinks.topics import lines_as_messages, topic_folder, write_kafka
 from millrace.sources.logs import SENSOR_LINES
 from millrace.sources.records import SENSOR_RECORD, is_ok, parse_sensor_lines
+from millrace.sources.topics import read_kafka
 from millrace.streaming.batches import MicroBatch
-from millrace.streaming.feeds import REPLAY, Feed
+from millrace.streaming.feeds import REPLAY, Feed, Live
 from millrace.streaming.history import unseen_rows
 from millrace.streaming.jobs import StreamJob
 
 _JUDGED_LINE = "seq bigint, line string, status string"
+_REJECTED = "rejected"
+_RELAY_ROUTES = (*BANDS, _REJECTED)
 
 
 def sensor_topic_ingest(
@@ -46,6 +55,48 @@ def sensor_topic_ingest(
     return invalid.unionByName(valid, allowMissingColumns=True)
 
 
+def sensor_topic_relay(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    feed: Feed = REPLAY,
+    source: str = SENSOR_LINES.name,
+    topics: Sequence[str] = _RELAY_ROUTES,
+    servers: str | None = None,
+) -> DataFrame:
+    """Publish each gauge message once, unchanged, to the alarm, warn, normal or rejected topic.
+
+    `topics` names those four, which are folders of the output, and `source` is a log of the input.
+    With `servers` they are topics of that Kafka broker too, and the source is read from there,
+    which needs a live feed. The folders stay exact; after a failure, a broker may get the messages
+    of one batch again. Returns all that was published.
+    """
+    log = replace(SENSOR_LINES, name=source)
+    if servers is not None:
+        if not isinstance(feed, Live):
+            raise ValueError("a broker can only be read live")
+        if source not in feed.sources:
+            feed = replace(feed, sources={source: read_kafka(spark, servers, source)})
+    job = StreamJob(spark, input_dir, output_dir, feed)
+    folders = {topic: topic_folder(job.output, topic) for topic in topics}
+    routes = dict(zip(folders, _RELAY_ROUTES, strict=True))
+
+    def relay(batch: MicroBatch) -> None:
+        parsed = route_by_level(parse_sensor_lines(unseen_rows(batch, batch.rows, ["seq"])))
+        route = F.when(is_ok(), F.col(ROUTE)).otherwise(_REJECTED).alias(ROUTE)
+        routed = batch.keep(parsed.select("line", route))
+        for topic, folder in folders.items():
+            messages = lines_as_messages(select_routes(routed, routes[topic]), keep_null=True)
+            if servers is not None and folder.next_batch_id() <= batch.id:
+                write_kafka(messages, servers, topic)
+            folder.write(messages, batch.id)
+
+    job.run(job.read(log), relay)
+    published = tagged_union({topic: folder.read() for topic, folder in folders.items()}, "topic")
+    return published.select("topic", F.col("value").cast("string"))
+
+
 def _parse(messages: DataFrame, parser: RecordMapper | None) -> DataFrame:
     if parser is None:
         return parse_sensor_lines(messages)

@@ -18,6 +18,7 @@ from millrace.sources.records import (
     require_ok,
 )
 
+QUARANTINE = "quarantine"
 # The fields of a line in each feed, in order.
 FEED_RECORDS = {
     "behavior": "user_id bigint, item_id bigint, category_id bigint, behavior string, ts bigint",
@@ -33,6 +34,19 @@ _REPORTED_FIELDS = (
 )
 
 
+def parse_feeds(lines: DataFrame) -> DataFrame:
+    """Parse each `line` as its `feed` says, and name its `table`: the feed or the quarantine.
+
+    The lines are read and parsed once; each table can then copy only its own rows and columns.
+    """
+    routed = {
+        "table": F.when(is_ok(), F.col("feed")).otherwise(QUARANTINE),
+        "line": F.when(~is_ok(), F.col("line")),
+    }
+    parsed = parse_tagged_records(lines, "feed", FEED_RECORDS)
+    return materialize(parsed.withColumns(routed), split_by="table")
+
+
 def shop_feed_ingest(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
@@ -42,18 +56,12 @@ def shop_feed_ingest(
     before anything is written. Returns every line's status and fields.
     """
     output = output_folder(spark, output_dir)
-    parsed = parse_tagged_records(read_log(spark, input_dir, FEED_LINES), "feed", FEED_RECORDS)
-    routed = {
-        "table": F.when(is_ok(), F.col("feed")).otherwise("quarantine"),
-        "line": F.when(~is_ok(), F.col("line")),
-    }
-    # The lines are read and parsed once; each table then copies only its own rows and columns.
-    parsed = materialize(parsed.withColumns(routed), split_by="table")
+    parsed = parse_feeds(read_log(spark, input_dir, FEED_LINES))
     if strict:
-        require_ok(parsed.where(F.col("table") == "quarantine"))
+        require_ok(parsed.where(F.col("table") == QUARANTINE))
 
     tables = {feed: StructType.fromDDL(record).names for feed, record in FEED_RECORDS.items()}
-    for table, columns in {**tables, "quarantine": ["feed", STATUS, "line"]}.items():
+    for table, columns in {**tables, QUARANTINE: ["feed", STATUS, "line"]}.items():
         write_table(parsed.where(F.col("table") == table).select("seq", *columns), output / table)
     return parsed.select("seq", "feed", STATUS, *_REPORTED_FIELDS)
 
@@ -69,6 +77,6 @@ def access_log_ingest(
     parsed = parse_access_log(read_log(spark, input_dir, ACCESS_LOG))
     requests = write_table(parsed.where(is_ok()).drop("line", STATUS), output / "requests")
     rejected = parsed.where(~is_ok()).select("seq", STATUS, "line")
-    quarantine = write_table(rejected, output / "quarantine")
+    quarantine = write_table(rejected, output / QUARANTINE)
     accepted = requests.withColumn(STATUS, F.lit(OK))
     return quarantine.drop("line").unionByName(accepted, allowMissingColumns=True)

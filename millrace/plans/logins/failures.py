@@ -102,7 +102,8 @@ def login_failure_stream(
         )
         alerts.write(pairs, batch.id)
 
-    job.run(login_attempts(job.read(LOGINS)).drop("ip"), alert, last_batch=True)
+    attempts = job.read(LOGINS, lambda logins: login_attempts(logins).drop("ip"))
+    job.run(attempts, alert, last_batch=True, ordered_by=["seq"])
     return alerts.read()
 
 

@@ -22,7 +22,7 @@ def downloads_by_channel(
     """Keep the number of app downloads per channel current, publishing those that change."""
     job = StreamJob(spark, input_dir, output_dir, feed)
     totals = UpsertTable(job.output / "downloads", "channel string, downloads bigint", ["channel"])
-    downloads = job.read(APP_EVENTS).where(F.col("behavior") == "DOWNLOAD")
+    downloads = job.read(APP_EVENTS, lambda events: events.where(F.col("behavior") == "DOWNLOAD"))
     counts = downloads.groupBy("channel").agg(F.count("*").alias("downloads"))
     return job.fill(totals, counts, "update")
 

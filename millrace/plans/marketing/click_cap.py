@@ -100,7 +100,7 @@ def click_blacklist_stream(
         alerts.write(offending.withColumnsRenamed({"seq": "alert_seq", "ts": "alert_ts"}), batch.id)
         counts.write(count_recent_clicks(clean), batch.id)
 
-    job.run(attributed_clicks(job.read(AD_CLICKS)), judge)
+    job.run(job.read(AD_CLICKS, attributed_clicks), judge, ordered_by=["seq"])
     return alerts.read()
 
 

@@ -16,7 +16,7 @@ from millrace.sources.logs import ORDERS, RECEIPTS, read_log
 from millrace.streaming.batches import MicroBatch
 from millrace.streaming.feeds import REPLAY, Feed
 from millrace.streaming.jobs import StreamJob
-from millrace.streaming.matching import new_interval_pairs, reconcile_batch
+from millrace.streaming.matching import earlier_rows_near, new_interval_pairs, reconcile_batch
 from millrace.streaming.watermarks import watermarked_interval_join
 
 RECEIPT_TOLERANCE = 5
@@ -61,8 +61,8 @@ def reconcile_payments(
         )
         pairs.write(paired, batch.id)
 
-    streams = job.read_together(ORDERS, RECEIPTS, order="arrival_ms")
-    job.run(_reconcilable(payment_feed(*streams)), pair_up)
+    streams = job.read_together(ORDERS, RECEIPTS, order="arrival_ms", prepare=_transactions)
+    job.run(_reconcilable(payment_feed(*streams)), pair_up, ordered_by=["arrival_ms"])
     return pairs.read()
 
 
@@ -96,7 +96,7 @@ def timely_receipts_stream(
     A row that arrives more than `delay` behind the newest of its log may miss its partners.
     """
     job = StreamJob(spark, input_dir, output_dir, feed)
-    sides = _join_sides(*job.read_together(ORDERS, RECEIPTS, order="arrival_ms"))
+    sides = _join_sides(*job.read_together(ORDERS, RECEIPTS, order="arrival_ms", prepare=_timed))
     pairs = watermarked_interval_join(
         *sides, ["tx_id"], ("order_ts", "receipt_ts"), (-tolerance, tolerance), delay=delay
     )
@@ -129,20 +129,24 @@ def receipt_match_stream(
         "receipt_seq": F.col("right.seq"),
         "outcome": F.lit("matched"),
     }
+    between = (-tolerance, tolerance)
+
+    def flag_matched(rows: DataFrame, others: DataFrame) -> DataFrame:
+        facing = F.when(is_order, "receipt").otherwise("order").alias("side")
+        partners = others.select("tx_id", facing, F.col("ts").alias("partner_ts"))
+        times = ("ts", "partner_ts")
+        flagged = flag_partners(rows, partners, ["tx_id", "side"], times, between, "is_matched")
+        return flagged.withColumns({**seq_by_side, "outcome": F.concat("side", F.lit("_only"))})
 
     def match(batch: MicroBatch) -> None:
-        pairs = new_interval_pairs(batch, is_order, ["tx_id"], "ts", (-tolerance, tolerance))
-        matches.write(batch.keep(pairs).withColumns(as_match), batch.id)
-
-        matched = pairs.select(F.inline(F.array("left", "right"))).drop("tx_id", "ts").distinct()
-        alone = batch.rows.join(matched, ["side", "seq"], "left_anti")
-        alone = alone.withColumns({**seq_by_side, "outcome": F.concat("side", F.lit("_only"))})
-        no_longer_alone = matched.where(~F.col("is_new")).withColumns(seq_by_side)
-        lone_rows.write(alone, batch.id, removed=no_longer_alone)
-
-    rows = payment_feed(*job.read_together(ORDERS, RECEIPTS, order="arrival_ms"))
-    timed = rows.where(_has_transaction() & present("ts"))
-    job.run(timed.select("side", "seq", "tx_id", "ts"), match)
+        fresh, earlier = batch.rows, earlier_rows_near(batch, "ts", tolerance)
+        pairs = new_interval_pairs(fresh, earlier, is_order, ["tx_id"], "ts", between)
+        matches.write(pairs.withColumns(as_match), batch.id)
+        alone = flag_matched(fresh, fresh.unionByName(earlier)).where(~F.col("is_matched"))
+        lone_rows.write(alone, batch.id, removed=flag_matched(earlier, fresh).where("is_matched"))
+
+    rows = payment_feed(*job.read_together(ORDERS, RECEIPTS, order="arrival_ms", prepare=_timed))
+    job.run(rows.select("side", "seq", "tx_id", "ts"), match)
     return matches.read().union(lone_rows.read())
 
 
@@ -182,9 +186,16 @@ def _has_transaction() -> Column:
     return F.col("tx_id") != ""
 
 
+def _transactions(rows: DataFrame) -> DataFrame:
+    return rows.where(_has_transaction())
+
+
+def _timed(rows: DataFrame) -> DataFrame:
+    return _transactions(rows).where(present("ts"))
+
+
 def _join_sides(orders: DataFrame, receipts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    is_usable = _has_transaction() & present("ts")
-    payments, receipts = orders.where(is_usable), receipts.where(is_usable)
+    payments, receipts = _timed(orders), _timed(receipts)
     return (
         payments.selectExpr("tx_id", "seq AS order_seq", "order_id", "ts AS order_ts"),
         receipts.selectExpr("tx_id", "seq AS receipt_seq", "pay_channel", "ts AS receipt_ts"),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import present
-from millrace.functions.epochs import MINUTE
+from millrace.functions.epochs import HOUR, MINUTE, period_number
 from millrace.operators.patterns import Step, match_attempts, match_sequence, match_timeouts
 from millrace.scratch import output_folder
 from millrace.sinks.files import write_table
@@ -120,14 +120,17 @@ def timed_out_orders_stream(
     *,
     feed: Feed = REPLAY,
     timeout: int = PAYMENT_TIMEOUT,
-    delay: int = MINUTE,
+    delay: int = 4 * HOUR,
 ) -> DataFrame:
     """Append each create that no pay follows in time, once and for good, so it can be cancelled.
 
-    An event that arrives after one stamped `delay` or more later is ignored. In exchange the state
-    holds only the last `timeout + delay` of events, and no entry is ever withdrawn.
+    No entry is ever withdrawn, so each waits `delay` for stragglers. Choose that beyond the log's
+    lateness, which reaches almost four hours in the shop's. An event that comes later still is not
+    applied but appended to `late_events`; look there before cancelling. The clock is the latest
+    stamp, but never runs ahead of the collector's. The state is the last `timeout + delay`.
     """
     job = StreamJob(spark, input_dir, output_dir, feed)
+    late_events = AppendTable(job.output / "late_events", ORDERS.columns)
     timeouts = AppendTable(
         job.output / "timeouts",
         "order_id bigint, create_seq bigint, create_ts bigint, deadline_ts bigint",
@@ -139,11 +142,18 @@ def timed_out_orders_stream(
 
     def report(batch: MicroBatch) -> None:
         settled = settled_matches(
-            batch, BY_TIME, unpaid, F.col("create_ts"), within=timeout, delay=delay
+            batch,
+            BY_TIME,
+            lambda events: unpaid(events.select(*_EVENT)),
+            F.col("create_ts"),
+            within=timeout,
+            delay=delay,
+            latest_possible=period_number("arrival_ms", 1000),
+            late=late_events,
         )
         timeouts.write(settled, batch.id)
 
-    job.run(order_steps(job.read(ORDERS)).select(*_EVENT), report, last_batch=True)
+    job.run(job.read(ORDERS, order_steps), report, last_batch=True, ordered_by=["seq"])
     return timeouts.read()
 
 
@@ -170,7 +180,7 @@ def order_timeout_stream(
         due = fire_timers(batch, order_notices(changed, timeout), ["order_id"], "notice_ts", clock)
         notices.write(due, batch.id, removed=changed)
 
-    steps = order_steps(job.read(ORDERS))
+    steps = job.read(ORDERS, order_steps)
     orders = classify_orders(steps, timeout, F.max("ts").alias("latest_ts"))
     job.run(orders, notify, output_mode="update", last_batch=True)
     return notices.read()

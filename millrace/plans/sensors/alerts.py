@@ -5,16 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import present
-from millrace.functions.epochs import HOUR
+from millrace.functions.epochs import HOUR, MINUTE
 from millrace.operators.measures import following, previous
 from millrace.operators.rises import sustained_rises
 from millrace.operators.sessions import sessions
 from millrace.operators.timeline import Timeline
-from millrace.plans.sensors.readings import SENSOR, measured, read_measured, read_stamped
+from millrace.plans.sensors.readings import (
+    SENSOR,
+    identified,
+    measured_levels,
+    read_measured,
+    read_stamped,
+)
 from millrace.scratch import materialize
 from millrace.sinks.tables import AppendTable
-from millrace.sources.logs import BY_TIME, SENSOR_READINGS
+from millrace.sources.logs import BY_TIME, SENSOR_READINGS, read_log
 from millrace.streaming.batches import MicroBatch
 from millrace.streaming.feeds import REPLAY, Feed, Replay
 from millrace.streaming.history import unseen_rows
@@ -45,7 +50,8 @@ def high_water_alerts(
         readings.write(batch.rows, batch.id)
         alerts.write(batch.rows.where("alerted"), batch.id)
 
-    job.run(measured(job.read(SENSOR_READINGS)).withColumn("alerted", F.col("vc") > above), fan_out)
+    levels = job.read(SENSOR_READINGS, measured_levels)
+    job.run(levels.withColumn("alerted", F.col("vc") > above), fan_out)
     return readings.read()
 
 
@@ -77,7 +83,7 @@ def sustained_rise_resumable(
     def alert(batch: MicroBatch) -> None:
         alerts.write(_as_alerts(fired_rises(batch, SENSOR, "seq", "ts", "vc", duration)), batch.id)
 
-    job.run(measured(job.read(SENSOR_READINGS)).drop("arrival_ms"), alert, last_batch=True)
+    job.run(job.read(SENSOR_READINGS, measured_levels), alert, last_batch=True, ordered_by=["seq"])
     return alerts.read()
 
 
@@ -88,21 +94,24 @@ def level_jump_alerts(spark: SparkSession, input_dir: str, *, jump: float = 10.0
     return compared.where(F.abs(F.col("vc") - F.col("previous_vc")) > jump)
 
 
-def silent_sensor_alerts(spark: SparkSession, input_dir: str, *, silence: int = HOUR) -> DataFrame:
-    """Alert when a gauge sends nothing for more than `silence`, and tell when it came back.
+def silent_sensor_alerts(
+    spark: SparkSession, input_dir: str, *, silence_ms: int = 1000 * HOUR
+) -> DataFrame:
+    """Alert when a gauge sends nothing for more than `silence_ms`, and tell when it came back.
 
-    `resumed_ts` is null if it is still silent. The log's latest time stands in for the present.
+    All times are the collector's, since a gauge's own clock may be wrong. `resumed_ms` is null if
+    the gauge is still silent. The log's latest arrival stands in for the present.
     """
-    readings = read_stamped(spark, input_dir)
-    (now,) = readings.agg(F.max("ts")).first()
-    active = materialize(sessions(readings, SENSOR, "ts", silence, {}))
+    readings = identified(read_log(spark, input_dir, SENSOR_READINGS), "arrival_ms")
+    active = materialize(sessions(readings, SENSOR, "arrival_ms", silence_ms, {}))
+    (now,) = active.agg(F.max("session_end") - silence_ms).first()
     timeline = Timeline.of(active, SENSOR, ["session_start"])
-    silences = timeline.scan(resumed_ts=following("session_start")).rows
+    silences = timeline.scan(resumed_ms=following("session_start")).rows
     return silences.where(F.col("session_end") < F.lit(now)).select(
         *SENSOR,
-        (F.col("session_end") - silence).alias("last_ts"),
-        F.col("session_end").alias("alert_ts"),
-        "resumed_ts",
+        (F.col("session_end") - silence_ms).alias("last_ms"),
+        F.col("session_end").alias("alert_ms"),
+        "resumed_ms",
     )
 
 
@@ -125,11 +134,11 @@ def delayed_reminders(
     def remind(batch: MicroBatch) -> None:
         clock = batch.advance_clock("arrival_ms")
         asked = batch.rows.select("sensor_id", (F.col("arrival_ms") + delay_ms).alias("due_ms"))
-        requests = unseen_rows(batch, asked, reminder)
+        requests = unseen_rows(batch, asked, reminder, period=1000 * MINUTE)
         fired.write(fire_timers(batch, requests, reminder, "due_ms", clock), batch.id)
 
-    readings = job.read(SENSOR_READINGS).where(present("sensor_id"))
-    job.run(readings.select("sensor_id", "arrival_ms"), remind, last_batch=True)
+    readings = job.read(SENSOR_READINGS, lambda rows: identified(rows, "arrival_ms"))
+    job.run(readings, remind, last_batch=True)
     return fired.read()
 
 

@@ -30,6 +30,7 @@ from millrace.sinks.tables import AppendTable, CounterTable, UpsertTable
 from millrace.sources.logs import BY_TIME, SENSOR_READINGS, read_log
 from millrace.streaming.batches import MicroBatch
 from millrace.streaming.feeds import REPLAY, Feed
+from millrace.streaming.firings import due_firings
 from millrace.streaming.jobs import StreamJob
 from millrace.streaming.watermarks import closing_window_aggregate
 
@@ -127,6 +128,35 @@ def late_window_firings(
     return firings.withColumnRenamed("seq", "trigger_seq")
 
 
+def late_window_firings_stream(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    feed: Feed = REPLAY,
+    size: int = SIZE,
+    delay: int = DELAY,
+    lateness: int = LATENESS,
+) -> DataFrame:
+    """Append each window's count to `firings` when it closes, and again for every late reading."""
+    job = StreamJob(spark, input_dir, output_dir, feed)
+    windows = Windows.tumbling(size)
+    firings = AppendTable(
+        job.output / "firings",
+        "sensor_id string, window_start bigint, firing_no bigint, trigger_seq bigint, "
+        "readings bigint",
+    )
+
+    def fire(batch: MicroBatch) -> None:
+        due = due_firings(
+            batch, SENSOR, BY_TIME, windows, "readings", delay=delay, lateness=lateness
+        )
+        firings.write(due.withColumnRenamed("seq", "trigger_seq"), batch.id)
+
+    job.run(job.read(SENSOR_READINGS, stamped), fire, last_batch=True, ordered_by=["seq"])
+    return firings.read()
+
+
 def out_of_order_counts_stream(
     spark: SparkSession,
     input_dir: str,
@@ -142,7 +172,7 @@ def out_of_order_counts_stream(
     """
     job = StreamJob(spark, input_dir, output_dir, feed)
     counts = closing_window_aggregate(
-        stamped(job.read(SENSOR_READINGS)),
+        job.read(SENSOR_READINGS, stamped),
         SENSOR,
         "ts",
         Windows.tumbling(size),
@@ -176,7 +206,7 @@ def late_reading_diversion(
         late = arrivals.where(too_late).withColumnRenamed(WATERMARK, "watermark_ts")
         diverted.write(late, batch.id)
 
-    job.run(stamped(job.read(SENSOR_READINGS)), divert)
+    job.run(job.read(SENSOR_READINGS, stamped), divert, ordered_by=["seq"])
     return diverted.read()
 
 

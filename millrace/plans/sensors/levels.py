@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +9,9 @@ from millrace.operators.keyed import recent_rows
 from millrace.operators.measures import Measure, first_so_far, max_so_far
 from millrace.operators.reducing import Combine, running_reduce
 from millrace.operators.routing import ROUTE, route, select_routes
+from millrace.operators.running import running_sum
 from millrace.operators.timeline import Timeline
-from millrace.plans.sensors.readings import SENSOR, measured, read_measured
+from millrace.plans.sensors.readings import SENSOR, measured_levels, read_measured
 from millrace.scratch import output_folder
 from millrace.sinks.files import write_table
 from millrace.sinks.tables import AppendTable, UpsertTable
@@ -23,7 +23,8 @@ from millrace.streaming.scans import scan_batch
 
 # The least level, in centimetres, of each band above normal.
 _BAND_FLOORS = {"alarm": 40, "warn": 30}
-_BAND_COUNTS = {band: f"{band}_count" for band in (*_BAND_FLOORS, "normal")}
+BANDS = (*_BAND_FLOORS, "normal")
+_BAND_COUNTS = {band: f"{band}_count" for band in BANDS}
 
 
 def route_by_level(readings: DataFrame) -> DataFrame:
@@ -64,16 +65,27 @@ def sensor_running_max_stream(
     def report(batch: MicroBatch) -> None:
         peaks.write(scan_batch(batch, SENSOR, "seq", **_peak_measures()), batch.id)
 
-    job.run(measured(job.read(SENSOR_READINGS)).drop("arrival_ms"), report)
+    job.run(job.read(SENSOR_READINGS, measured_levels), report, ordered_by=["seq"])
     return peaks.read()
 
 
 def sensor_running_sum(
-    spark: SparkSession, input_dir: str, *, combine: Combine = np.add
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    combine: Combine | None = None,
+    associative: bool = False,
 ) -> DataFrame:
-    """Fold each sensor's levels with the associative rule `combine`, reporting every step."""
+    """Add up each sensor's levels in arrival order, reporting the total after every reading.
+
+    `combine(so_far, level)` replaces addition; see `running_reduce`, also for `associative`.
+    """
     levels = read_measured(spark, input_dir).drop("ts")
-    return running_reduce(levels, SENSOR, ["seq"], "vc", combine, "total_vc").drop("vc")
+    if combine is None:
+        return running_sum(levels, SENSOR, ["seq"], "vc", "total_vc").drop("vc")
+    return running_reduce(
+        levels, SENSOR, ["seq"], "vc", combine, "total_vc", associative=associative
+    ).drop("vc")
 
 
 def sensor_state_profile(
@@ -100,7 +112,8 @@ def sensor_state_profile(
         stored = profiles.lookup(batch.rows.select(*SENSOR), before=batch.id)
         profiles.write(_merge_profiles(stored, batch.rows, recent), batch.id)
 
-    job.run(measured(job.read(SENSOR_READINGS)).select(*SENSOR, "seq", "vc"), update_profiles)
+    levels = job.read(SENSOR_READINGS, lambda readings: measured_levels(readings).drop("ts"))
+    job.run(levels, update_profiles)
     latest = F.element_at("recent", -1)
     return profiles.read().select(
         *SENSOR,

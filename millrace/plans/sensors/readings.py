@@ -10,6 +10,11 @@ from millrace.sources.logs import SENSOR_READINGS, read_log
 SENSOR = ("sensor_id",)
 
 
+def identified(readings: DataFrame, *more: str) -> DataFrame:
+    """The readings that have a sensor, as `seq`, `sensor_id` and `more`."""
+    return readings.where(present("sensor_id")).select("seq", "sensor_id", *more)
+
+
 def stamped(readings: DataFrame, *more: str) -> DataFrame:
     """The readings that have a sensor and a time, as `seq`, `sensor_id`, `ts` and `more`."""
     return readings.where(present("sensor_id", "ts")).select("seq", "sensor_id", "ts", *more)
@@ -20,11 +25,16 @@ def measured(readings: DataFrame) -> DataFrame:
     return readings.where(present("sensor_id", "ts") & is_finite("vc"))
 
 
+def measured_levels(readings: DataFrame) -> DataFrame:
+    """The `measured` readings as `seq`, `sensor_id`, `ts` and `vc`."""
+    return measured(readings).drop("arrival_ms")
+
+
 def read_stamped(spark: SparkSession, input_dir: str, *more: str) -> DataFrame:
     """The `stamped` rows of the stored log."""
     return stamped(read_log(spark, input_dir, SENSOR_READINGS), *more)
 
 
 def read_measured(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The `measured` rows of the stored log, as `seq`, `sensor_id`, `ts` and `vc`."""
-    return measured(read_log(spark, input_dir, SENSOR_READINGS)).drop("arrival_ms")
+    """The `measured_levels` of the stored log."""
+    return measured_levels(read_log(spark, input_dir, SENSOR_READINGS))

@@ -1,6 +1,6 @@
--- Readings after which their sensor is silent for more than an hour.
-SELECT sensor_id, ts AS last_ts, ts + 3600 AS alert_ts,
-       lead(ts) OVER (PARTITION BY sensor_id ORDER BY ts) AS resumed_ts
+-- Readings after which nothing arrives from their sensor for more than an hour.
+SELECT sensor_id, arrival_ms AS last_ms, arrival_ms + 3600000 AS alert_ms,
+       lead(arrival_ms) OVER (PARTITION BY sensor_id ORDER BY arrival_ms) AS resumed_ms
 FROM sensor_readings
-WHERE sensor_id IS NOT NULL AND ts IS NOT NULL
-QUALIFY coalesce(resumed_ts, max(ts) OVER ()) > alert_ts
+WHERE sensor_id IS NOT NULL
+QUALIFY coalesce(resumed_ms, max(arrival_ms) OVER ()) > alert_ms

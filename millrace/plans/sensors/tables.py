@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import present
 from millrace.operators.measures import count_so_far
 from millrace.operators.running import count_changelog
-from millrace.plans.sensors.readings import measured, read_measured
+from millrace.plans.sensors.readings import identified, measured_levels, read_measured
 from millrace.scratch import output_folder
-from millrace.sinks.tables import AppendTable, SnapshotTable
+from millrace.sinks.tables import AppendTable
 from millrace.sources.file_tables import EXACT_CSV, declare_csv_table, declare_raw_table
 from millrace.sources.logs import SENSOR_READINGS
 from millrace.streaming.batches import MicroBatch
@@ -31,7 +30,7 @@ def sensor_table_select(
 ) -> DataFrame:
     """Expose the stream as the table `sensor_stream` and append one sensor's rows as they come."""
     job = StreamJob(spark, input_dir, output_dir, feed)
-    readings = measured(job.read(SENSOR_READINGS))
+    readings = job.read(SENSOR_READINGS, measured_levels)
     readings.selectExpr("sensor_id AS id", "ts", "vc").createOrReplaceTempView("sensor_stream")
     chosen = spark.table("sensor_stream").where(F.col("id") == sensor)
     selected = AppendTable(job.output / "selected", "id string, vc double, ts bigint")
@@ -51,7 +50,7 @@ def sensor_count_changelog(
         counted = scan_batch(batch, ["id"], "seq", ct=count_so_far())
         changes.write(count_changelog(counted, "ct"), batch.id)
 
-    job.run(_identified(job.read(SENSOR_READINGS)), log_changes)
+    job.run(job.read(SENSOR_READINGS, _identified), log_changes, ordered_by=["seq"])
     return changes.read()
 
 
@@ -60,17 +59,23 @@ def sensor_count_snapshot(
 ) -> DataFrame:
     """Keep each sensor's count of readings in a comma-separated table that every batch replaces.
 
-    SQL sees the live counts as the stream `sensor_counts`, and the files as `saved_sensor_counts`.
+    The folder `counts` holds the current files and no others. SQL sees the live counts as the
+    stream `sensor_counts`, and the files, from the start, as `saved_sensor_counts`.
     """
     job = StreamJob(spark, input_dir, output_dir, feed)
-    counts = _identified(job.read(SENSOR_READINGS)).groupBy("id").agg(F.count("*").alias("ct"))
+    counts = job.read(SENSOR_READINGS, _identified).groupBy("id").agg(F.count("*").alias("ct"))
     counts.createOrReplaceTempView("sensor_counts")
-    saved = SnapshotTable(
-        job.output / "counts", "id string, ct bigint", file_format="csv", options=EXACT_CSV
-    )
-    contents = job.fill(saved, spark.sql("SELECT id, ct FROM sensor_counts"), "complete")
-    contents.createOrReplaceTempView("saved_sensor_counts")
-    return contents
+    saved = job.output / "counts"
+    declare_csv_table("saved_sensor_counts", "id string, ct bigint", saved)
+
+    def replace_counts(batch: MicroBatch) -> None:
+        writer = batch.rows.write.options(**EXACT_CSV)
+        versions = batch.state / "counts"
+        versions.publish(f"batch={batch.id}", lambda draft: writer.csv(draft.path), saved)
+        spark.catalog.refreshTable("saved_sensor_counts")
+
+    job.run(spark.sql("SELECT id, ct FROM sensor_counts"), replace_counts, output_mode="complete")
+    return spark.table("saved_sensor_counts")
 
 
 def csv_table_insert(
@@ -93,4 +98,4 @@ def csv_table_query(
 
 
 def _identified(readings: DataFrame) -> DataFrame:
-    return readings.where(present("sensor_id")).selectExpr("seq", "sensor_id AS id")
+    return identified(readings).withColumnRenamed("sensor_id", "id")

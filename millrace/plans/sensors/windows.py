@@ -7,7 +7,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import present
 from millrace.operators.running import running_count
 from millrace.operators.sessions import sessions
 from millrace.operators.window_rules import (
@@ -18,7 +17,14 @@ from millrace.operators.window_rules import (
     fold_windows,
 )
 from millrace.operators.windows import Windows, count_windows, window_counts
-from millrace.plans.sensors.readings import SENSOR, measured, read_measured, read_stamped
+from millrace.plans.sensors.readings import (
+    SENSOR,
+    identified,
+    measured,
+    measured_levels,
+    read_measured,
+    read_stamped,
+)
 from millrace.sinks.tables import AppendTable, UpsertTable
 from millrace.sources.logs import BY_TIME, SENSOR_READINGS, read_log
 from millrace.streaming.batches import MicroBatch
@@ -95,7 +101,7 @@ def wall_clock_window_counts(
         "sensor_id string, window_start bigint, window_end bigint, readings bigint",
         ["window_start", "sensor_id"],
     )
-    readings = job.read(SENSOR_READINGS).where(present("sensor_id"))
+    readings = job.read(SENSOR_READINGS, identified)
     count = F.count("*").alias("readings")
     windowed = wall_clock_aggregate(readings, SENSOR, Windows.tumbling(size), count)
     return job.fill(counts, windowed, "update")
@@ -120,7 +126,8 @@ def tumbling_count_windows(
         full = filled_count_windows(batch, SENSOR, "seq", Windows.tumbling(size), *_group_summary())
         groups.write(full, batch.id)
 
-    job.run(measured(job.read(SENSOR_READINGS)).select(*SENSOR, "seq", "vc"), emit_full_groups)
+    levels = job.read(SENSOR_READINGS, lambda readings: measured_levels(readings).drop("ts"))
+    job.run(levels, emit_full_groups, ordered_by=["seq"])
     return groups.read()
 
 

@@ -49,9 +49,12 @@ def visit_sessions_stream(
         "purchases": F.col("behavior").eqNullSafe(BUY).cast("int"),
     }
 
+    def known_actions(actions: DataFrame) -> DataFrame:
+        return actions.where(present("user_id", "ts")).select("seq", "user_id", "behavior", "ts")
+
     def merge_visits(batch: MicroBatch) -> None:
         update_sessions(batch, visits, ["user_id"], "ts", gap, sums)
 
-    actions = job.read(USER_BEHAVIOR).where(present("user_id", "ts"))
-    job.run(actions.select("user_id", "behavior", "ts"), merge_visits)
+    actions = job.read(USER_BEHAVIOR, known_actions)
+    job.run(actions, merge_visits)
     return visits.read()

@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import present
 from millrace.functions.epochs import HOUR, hour_start
+from millrace.operators.measures import sum_so_far
+from millrace.operators.routing import tagged_union
 from millrace.operators.running import running_count, running_distinct
 from millrace.operators.windows import Windows, window_counts, window_distinct
 from millrace.plans.traffic.views import page_views
-from millrace.sinks.tables import UpsertTable
-from millrace.sources.logs import USER_BEHAVIOR, read_log
+from millrace.sinks.tables import AppendTable, UpsertTable
+from millrace.sources.logs import AD_CLICKS, BY_TIME, USER_BEHAVIOR, read_log
 from millrace.streaming.batches import MicroBatch
 from millrace.streaming.feeds import REPLAY, Feed
-from millrace.streaming.history import unseen_rows
+from millrace.streaming.history import flag_first_arrivals, unseen_rows
 from millrace.streaming.jobs import StreamJob
+from millrace.streaming.scans import scan_batch
 
 _HOURS = Windows.tumbling(HOUR)
 
@@ -68,6 +71,38 @@ def hourly_traffic_upsert(
         revised = so_far.union(views).union(newcomers).groupBy("window_start").agg(*sums)
         traffic.write(revised, batch.id)
 
-    stream = page_views(job.read(USER_BEHAVIOR), "ts")
+    stream = job.read(USER_BEHAVIOR, lambda log: page_views(log, "ts").select(*BY_TIME, "user_id"))
     job.run(stream.select(hour_start("ts").alias("window_start"), "user_id"), revise_hours)
     return traffic.read()
+
+
+def live_shop_totals(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, feed: Feed = REPLAY
+) -> DataFrame:
+    """Append to `totals` the running `page_views`, `visitors` and `ad_clicks` after every event.
+
+    Visitors are counted exactly, and clicks per province, city and ad.
+    """
+    job = StreamJob(spark, input_dir, output_dir, feed)
+    totals = AppendTable(
+        job.output / "totals",
+        "measure string, seq bigint, province string, city string, ad_id bigint, total bigint",
+    )
+    counter = ["measure", "province", "city", "ad_id"]
+    is_view = F.col("measure") == "page_views"
+
+    def report(batch: MicroBatch) -> None:
+        known = batch.with_rows(batch.rows.where(is_view & present("user_id")))
+        visits = flag_first_arrivals(known, ["user_id"], "seq", "counts")
+        visits = batch.keep(visits.withColumn("measure", F.lit("visitors")))
+        events = batch.with_rows(batch.rows.withColumn("counts", F.lit(True)).unionByName(visits))
+        counted = scan_batch(events, counter, "seq", total=sum_so_far(F.col("counts").cast("int")))
+        totals.write(counted, batch.id)
+
+    feeds = {
+        "page_views": job.read(USER_BEHAVIOR, lambda log: page_views(log).select("seq", "user_id")),
+        "ad_clicks": job.read(AD_CLICKS, lambda log: log.drop("ts")),
+    }
+    positions = [F.when(F.col("measure") == measure, F.col("seq")) for measure in feeds]
+    job.run(tagged_union(feeds, "measure"), report, ordered_by=positions)
+    return totals.read()

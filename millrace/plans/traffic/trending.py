@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.functions.epochs import HOUR, MINUTE
 from millrace.operators.ranking import sliding_top_n
 from millrace.operators.windows import Windows
-from millrace.plans.traffic.views import page_requests, page_views
+from millrace.plans.traffic.views import page_requests, page_views, views_with
 from millrace.sinks.tables import AppendTable, UpsertTable
 from millrace.sources.logs import ACCESS_LOG, BY_TIME, USER_BEHAVIOR, read_log
 from millrace.streaming.batches import MicroBatch
@@ -45,7 +45,7 @@ def hot_items_stream(
     def revise(batch: MicroBatch) -> None:
         update_top_n(batch, leaderboard, ["item_id"], "ts", Windows(size, slide), "views", n)
 
-    job.run(page_views(job.read(USER_BEHAVIOR), "item_id", "ts").select("item_id", "ts"), revise)
+    job.run(job.read(USER_BEHAVIOR, views_with("item_id", "ts")), revise)
     return leaderboard.read()
 
 
@@ -80,5 +80,5 @@ def hot_pages_stream(
         closed = closed_top_n(batch, ["url"], BY_TIME, windows, "requests", n, delay=delay)
         rankings.write(closed, batch.id)
 
-    job.run(page_requests(job.read(ACCESS_LOG)), publish, last_batch=True)
+    job.run(job.read(ACCESS_LOG, page_requests), publish, last_batch=True, ordered_by=["seq"])
     return rankings.read()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,11 @@ def page_views(behavior: DataFrame, *needed: str) -> DataFrame:
     return behavior.where((F.col("behavior") == VIEW) & present(*needed))
 
 
+def views_with(*needed: str) -> Callable[[DataFrame], DataFrame]:
+    """Reduces the shoppers' log to the `seq` and the `needed` columns of its `page_views`."""
+    return lambda behavior: page_views(behavior, *needed).select("seq", *needed)
+
+
 def page_requests(access_log: DataFrame) -> DataFrame:
     """The valid lines of the web log as `seq`, `url` and `ts` in epoch seconds."""
     requests = parse_access_log(access_log).where(is_ok())

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from millrace.locations import Location
+from millrace.locations import Location, WorkFolder
 from millrace.operators.joins import join_on_keys
 from millrace.operators.keyed import last_rows
 from millrace.session import no_rows
@@ -96,7 +96,10 @@ class AppendTable:
 
 
 class _ReplacingTable(AppendTable, ABC):
-    """A table in which a batch may stand for some of those before it."""
+    """A table in which a batch may stand for some of those before it.
+
+    In a job's `WorkFolder`, where nobody else reads, it retires the batches that are superseded.
+    """
 
     @abstractmethod
     def _first_covered(self, batch_id: int) -> int:
@@ -110,6 +113,12 @@ class _ReplacingTable(AppendTable, ABC):
                 number = self._first_covered(number)
         return batches
 
+    def _commit(self, rows: DataFrame, batch_id: int) -> None:
+        super()._commit(rows, batch_id)
+        if isinstance(self.folder, WorkFolder):
+            for batch in self.superseded():
+                batch.retire()
+
 
 class SnapshotTable(_ReplacingTable):
     """A table whose every batch replaces its contents. It suits contents that stay small."""

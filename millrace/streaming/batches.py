@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from contextlib import ExitStack
+from copy import copy
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.locations import Location
+from millrace.locations import WorkFolder
 from millrace.scratch import temporary_tables
 
 
+class OutOfOrderError(ValueError):
+    """A job that depends on the order of its rows got a batch that goes back."""
+
+
 @dataclass(frozen=True)
 class Clock:
     """The greatest time that a stream had seen before and after a batch; None before any row."""
@@ -34,7 +40,7 @@ class MicroBatch:
     A job that asks for it gets one more batch when its input ends: it is empty and `is_last`.
     """
 
-    def __init__(self, rows: DataFrame, batch_id: int, state: Location, *, is_last: bool = False):
+    def __init__(self, rows: DataFrame, batch_id: int, state: WorkFolder, *, is_last: bool = False):
         self.rows = rows
         self.id = batch_id
         self.state = state
@@ -53,12 +59,39 @@ class MicroBatch:
         self._cleanup.callback(rows.persist().unpersist)
         return rows
 
-    def advance_clock(self, time: str) -> Clock:
+    def with_rows(self, rows: DataFrame) -> MicroBatch:
+        """The same batch with rows derived from its own, for an operator to work on."""
+        derived = copy(self)
+        derived.rows = rows
+        return derived
+
+    def advance_clock(self, time: Column | str) -> Clock:
         """Move the stream's stored clock up to the greatest `time` in this batch."""
-        folder = self.state / "clock"
-        before = json.loads((folder / str(self.id - 1)).read_text()) if self.id else None
+        before = self._recall("clock")
         if self.is_last:
             return Clock(before, before, has_ended=True)
         after = self.rows.agg(F.greatest(F.max(time), F.lit(before))).first()[0]
-        folder.commit(str(self.id), lambda draft: draft.write_text(json.dumps(after)))
+        self._note("clock", after)
         return Clock(before, after, has_ended=False)
+
+    def require_order(self, positions: Sequence[Column | str]) -> None:
+        """Fail if, by any of the `positions`, a row belongs before one of an earlier batch."""
+        reached = self._recall("positions") or [None] * len(positions)
+        spans = [
+            F.struct(F.min(position), F.greatest(F.max(position), F.lit(before)))
+            for position, before in zip(positions, reached)
+        ]
+        firsts, lasts = zip(*self.rows.agg(*spans).first())
+        for first, before in zip(firsts, reached):
+            if None not in (first, before) and first < before:
+                raise OutOfOrderError(f"batch {self.id} goes back from {before} to {first}")
+        self._note("positions", lasts)
+
+    def _recall(self, name: str) -> object:
+        """What the batch before has noted under this name."""
+        return json.loads((self.state / name / str(self.id - 1)).read_text()) if self.id else None
+
+    def _note(self, name: str, value: object) -> None:
+        notes = self.state / name
+        notes.commit(str(self.id), lambda draft: draft.write_text(json.dumps(value)))
+        (notes / str(self.id - 2)).retire()

@@ -7,12 +7,12 @@ from abc import ABC, abstractmethod
 from collections import deque
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 from itertools import batched
 from typing import ClassVar
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,20 +24,31 @@ from millrace.sources.logs import Log, read_log
 StartQuery = Callable[..., StreamingQuery]
 """Starts the job's query, given trigger arguments and optionally an `after_batch` callback."""
 
+Prepare = Callable[[DataFrame], DataFrame]
+"""Filters and projects a log row by row, keeping its order column. A replay copies only that."""
+
 _DELIVERY = "delivery"
 # Small row groups let every core read a share of even a modest delivery.
 _STAGING_OPTIONS = {"parquet.block.size": 4 << 20}
 
 
+def unchanged(rows: DataFrame) -> DataFrame:
+    """The preparation of a job that needs all of a log."""
+    return rows
+
+
 class Feed(ABC):
     """A way to turn logs into streams and to run a query over them."""
 
     can_grow: ClassVar[bool]
     """Whether a later run may find input that an earlier one did not have."""
 
+    keeps_order: ClassVar[bool]
+    """Whether the feed itself sees to it that no batch goes back behind an earlier one."""
+
     @abstractmethod
     def open(
-        self, input_dir: str, work: Location, logs: Sequence[Log], order: str
+        self, input_dir: str, work: Location, logs: Sequence[Log], order: str, prepare: Prepare
     ) -> list[DataFrame]:
         """One stream per log. The job expects rows in ascending `order` from batch to batch."""
 
@@ -56,6 +67,7 @@ class Replay(Feed):
     """
 
     can_grow: ClassVar[bool] = False
+    keeps_order: ClassVar[bool] = True
 
     batches: int = 3
     stop_after: int | None = None
@@ -67,17 +79,18 @@ class Replay(Feed):
             raise ValueError("a replay needs at least one batch")
 
     def open(
-        self, input_dir: str, work: Location, logs: Sequence[Log], order: str
+        self, input_dir: str, work: Location, logs: Sequence[Log], order: str, prepare: Prepare
     ) -> list[DataFrame]:
         tables = {log.name: read_log(work.spark, input_dir, log) for log in logs}
-        work.commit("staged", lambda draft: self._stage(tables, order, draft))
+        (work / "staged").commit("+".join(tables), partial(self._stage, tables, order, prepare))
         reader = work.spark.readStream.option("recursiveFileLookup", True)
-        inboxes = [(work / "inbox" / log.name).create_folder().path for log in logs]
-        return [reader.schema(log.columns).parquet(path) for log, path in zip(logs, inboxes)]
+        return [
+            reader.schema(prepare(rows).schema).parquet((work / "inbox" / log).create_folder().path)
+            for log, rows in tables.items()
+        ]
 
     def consume(self, work: Location, start: StartQuery) -> bool:
-        staged = work / "staged"
-        numbers = {n for log in staged.children() for n in (staged / log).numbers(_DELIVERY)}
+        numbers = {n for parts in _staged_logs(work).values() for n in parts.numbers(_DELIVERY)}
         due = sorted(numbers)[: self.stop_after]
         for run in batched(due, self.restart_every) if due and self.restart_every else [due]:
             self._run(work, start, deque(run))
@@ -90,8 +103,8 @@ class Replay(Feed):
         def deliver() -> None:
             if due:
                 number = due.popleft()
-                for log in (work / "staged").children():
-                    if (part := work / "staged" / log / f"{_DELIVERY}={number}").exists():
+                for log, parts in _staged_logs(work).items():
+                    if (part := parts / f"{_DELIVERY}={number}").exists():
                         part.move_to(work / "inbox" / log / f"{_DELIVERY}-{number}")
 
         deliver()
@@ -101,15 +114,22 @@ class Replay(Feed):
         finally:
             query.stop()
 
-    def _stage(self, tables: Mapping[str, DataFrame], order: str, folder: Location) -> None:
-        """Copy the logs into one folder per part, all cut at the same quantiles of `order`."""
+    def _stage(
+        self, tables: Mapping[str, DataFrame], order: str, prepare: Prepare, folder: Location
+    ) -> None:
+        """Copy the prepared logs into one folder per part, all cut at the same quantiles."""
         positions = reduce(DataFrame.union, [table.select(order) for table in tables.values()])
-        parts = max(self.batches, math.ceil(positions.count() / self.batch_rows))
-        shares = [part / parts for part in range(1, parts + 1)]
-        ends = positions.agg(F.percentile_approx(order, shares, 20 * parts)).first()[0] or []
+
+        def part_ends(parts: int) -> Column:
+            shares = [part / parts for part in range(1, parts + 1)]
+            return F.coalesce(F.percentile_approx(order, shares, 20 * parts), F.array())
+
+        count, ends = positions.agg(F.count("*"), part_ends(self.batches)).first()
+        if count > self.batches * self.batch_rows:
+            (ends,) = positions.agg(part_ends(math.ceil(count / self.batch_rows))).first()
         cuts = Cuts.before(order, [end + 1 for end in ends[:-1]])
         for name, table in tables.items():
-            numbered = cuts.assign(table).withColumnRenamed(SLICE, _DELIVERY)
+            numbered = cuts.assign(prepare(table)).withColumnRenamed(SLICE, _DELIVERY)
             write_table(numbered, folder / name, split_by=_DELIVERY, **_STAGING_OPTIONS)
 
 
@@ -123,6 +143,7 @@ class Live(Feed):
     """
 
     can_grow: ClassVar[bool] = True
+    keeps_order: ClassVar[bool] = False
 
     poll_every: str | None = None
     ends: bool = False
@@ -134,9 +155,10 @@ class Live(Feed):
             raise ValueError("a feed that waits for more input cannot also end")
 
     def open(
-        self, input_dir: str, work: Location, logs: Sequence[Log], order: str
+        self, input_dir: str, work: Location, logs: Sequence[Log], order: str, prepare: Prepare
     ) -> list[DataFrame]:
-        return [self._stream(Location(work.spark, log.path(input_dir)), log) for log in logs]
+        streams = [self._stream(Location(work.spark, log.path(input_dir)), log) for log in logs]
+        return [prepare(stream) for stream in streams]
 
     def consume(self, work: Location, start: StartQuery) -> bool:
         trigger = {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
@@ -160,4 +182,11 @@ class Live(Feed):
         return folder.spark.readStream.schema(log.columns).options(**limit).parquet(folder.path)
 
 
+def _staged_logs(work: Location) -> dict[str, Location]:
+    """The folder of each log's parts. Logs that are read together are staged under one name."""
+    staged = work / "staged"
+    groups = [name for name in staged.children() if not name.startswith("_")]
+    return {log: staged / group / log for group in groups for log in group.split("+")}
+
+
 REPLAY = Replay()

@@ -6,43 +6,53 @@ from collections.abc import Sequence
 from heapq import nlargest
 from itertools import batched, chain, pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import any_of
-from millrace.functions.epochs import floor_to
 from millrace.operators.joins import join_on_keys
 from millrace.sinks.tables import HistoryTable
 from millrace.streaming.batches import MicroBatch
 
 _MAX_PERIODS = 10_000
+_EVEN_PERIODS = 5_000
 _MAX_RANGES = 6
 
 
 def near_values_of(
     rows: DataFrame, column: str, *, margin: int = 0, period: int | None = None
 ) -> Column:
-    """A few ranges of `column` that hold everything within `margin` of its values in `rows`.
+    """Whether `column` lies in `value_ranges`. On a stored table it lets Parquet skip the rest."""
+    ranges = value_ranges(rows, column, margin=margin, period=period)
+    return any_of(F.col(column).between(low, high) for low, high in ranges)
 
-    As a filter on a stored table, they let Parquet skip the rest. Values are looked at per
-    `period`, so that one row with a reset clock does not bring in all the years in between.
-    Without a period, or with too many of them, there is a single range.
+
+def value_ranges(
+    rows: DataFrame, column: str, *, margin: int = 0, period: int | None = None
+) -> list[tuple[int, ...]]:
+    """A few closed ranges that hold everything within `margin` of the column's values in `rows`.
+
+    Values are looked at per `period`, so that one row with a reset clock does not bring in all the
+    years in between. Without a period, or with too many, their whole range is divided evenly.
     """
     known = rows.where(F.isnotnull(column))
     reach = [(F.min(column) - margin).alias("low"), (F.max(column) + margin).alias("high")]
-    spans = []
-    if period is not None:
-        periods = known.groupBy(floor_to(column, period)).agg(*reach)
-        spans = periods.orderBy("low").limit(_MAX_PERIODS).collect()
+
+    def spans_per(length: int) -> list[Row]:
+        periods = known.groupBy(F.call_function("div", F.col(column), F.lit(length))).agg(*reach)
+        return periods.orderBy("low").limit(_MAX_PERIODS).collect()
+
+    spans = [] if period is None else spans_per(period)
     if period is None or len(spans) == _MAX_PERIODS:
-        spans = known.agg(*reach).dropna().collect()
+        low, high = known.agg(*reach).first()
+        spans = [] if low is None else spans_per((high - low) // _EVEN_PERIODS + 1)
     if not spans:
-        return F.lit(False)
+        return []
 
     gaps = [(one.high, following.low) for one, following in pairwise(spans)]
     widest = sorted(nlargest(_MAX_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
     edges = chain([spans[0].low], *widest, [spans[-1].high])
-    return any_of(F.col(column).between(low, high) for low, high in batched(edges, 2))
+    return list(batched(edges, 2))
 
 
 def unseen_rows(
@@ -57,3 +67,14 @@ def unseen_rows(
     unseen = batch.keep(join_on_keys(rows.distinct(), nearby, keys, "left_anti"))
     seen.write(unseen, batch.id)
     return unseen
+
+
+def flag_first_arrivals(batch: MicroBatch, keys: Sequence[str], order: str, name: str) -> DataFrame:
+    """Add whether a row is the stream's first with its keys. Their sum is a running distinct count.
+
+    The rows look that up by their unique `order`, so a hot key is neither sorted nor joined on.
+    """
+    firsts = batch.keep(batch.rows.groupBy(*keys).agg(F.min(order).alias(order)))
+    new = join_on_keys(firsts, unseen_rows(batch, firsts.select(*keys), keys), keys, "left_semi")
+    flags = new.select(order, F.lit(True).alias(name))
+    return batch.rows.join(flags, order, "left").fillna(False, [name])

@@ -4,20 +4,21 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from millrace.locations import WorkFolder
 from millrace.operators.slicing import MIN_SLICE_ROWS_SETTING
 from millrace.scratch import output_folder
 from millrace.session import default_settings, no_rows, shuffle_width
 from millrace.sinks.tables import AppendTable
 from millrace.sources.logs import Log
 from millrace.streaming.batches import MicroBatch
-from millrace.streaming.feeds import Feed
+from millrace.streaming.feeds import Feed, Prepare, unchanged
 
 BatchHandler = Callable[[MicroBatch], None]
 
@@ -57,18 +58,21 @@ class StreamJob:
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None, feed: Feed):
         self.spark = spark
         self.output = output_folder(spark, output_dir)
+        self.state = WorkFolder(spark, (self.output / "state").path)
         self._input_dir = input_dir
         self._feed = feed
         self._work = self.output / "progress"
         self._watches_end = False
 
-    def read(self, log: Log, *, order: str = "seq") -> DataFrame:
-        """A log as a stream, checked against its declared schema."""
-        return self.read_together(log, order=order)[0]
+    def read(self, log: Log, prepare: Prepare = unchanged, *, order: str = "seq") -> DataFrame:
+        """A log as a stream, checked against its declared schema and then passed to `prepare`."""
+        return self.read_together(log, order=order, prepare=prepare)[0]
 
-    def read_together(self, *logs: Log, order: str) -> list[DataFrame]:
+    def read_together(
+        self, *logs: Log, order: str, prepare: Prepare = unchanged
+    ) -> list[DataFrame]:
         """Several logs as streams that advance together along their common column `order`."""
-        return self._feed.open(self._input_dir, self._work, logs, order)
+        return self._feed.open(self._input_dir, self._work, logs, order, prepare)
 
     def end_of_input(self) -> DataFrame:
         """A stream that stays empty until the input has ended and then delivers one row."""
@@ -82,15 +86,25 @@ class StreamJob:
         *,
         output_mode: str = "append",
         last_batch: bool = False,
+        ordered_by: Sequence[Column | str] = (),
     ) -> None:
-        """Hand each micro-batch to `handle`; with `last_batch`, also an empty one at the end."""
+        """Hand each micro-batch to `handle`; with `last_batch`, also an empty one at the end.
+
+        A job whose result depends on the order of its rows names that in `ordered_by`. It then
+        stops at a live batch that goes back, instead of going on with wrong results.
+        """
         closed, end = self._work / "closed", self._work / "end"
         if closed.exists():
             if self._feed.can_grow:
                 raise StreamEndedError(f"the stream at {self.output.path} has ended")
             return
 
-        start = partial(self._start, stream, handle, output_mode)
+        def handle_in_order(batch: MicroBatch) -> None:
+            if ordered_by and not self._feed.keeps_order:
+                batch.require_order(ordered_by)
+            handle(batch)
+
+        start = partial(self._start, stream, handle_in_order, output_mode)
         has_ended = (end / "marker").exists() or self._feed.consume(self._work, start)
         if not has_ended or not (last_batch or self._watches_end):
             return
@@ -99,7 +113,7 @@ class StreamJob:
             start(availableNow=True).awaitTermination()
         if last_batch:
             nothing = no_rows(self.spark, stream.schema)
-            batch = MicroBatch(nothing, self._next_id(), self.output / "state", is_last=True)
+            batch = MicroBatch(nothing, self._next_id(), self.state, is_last=True)
             with self._settings(), batch:
                 handle(batch)
         closed.write_text("")
@@ -121,7 +135,7 @@ class StreamJob:
 
         def on_batch(rows: DataFrame, batch_id: int) -> None:
             began = time.monotonic()
-            with MicroBatch(rows, batch_id, self.output / "state") as batch:
+            with MicroBatch(rows, batch_id, self.state) as batch:
                 if batch_id == interrupted_id:
                     # Tables skip a batch they already hold, but Spark's state needs it computed.
                     batch.keep(rows).count()

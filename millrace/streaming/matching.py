@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from millrace.operators.joins import interval_join
 from millrace.operators.lateness import WATERMARK, with_watermark
 from millrace.operators.reconciliation import WAITING, reconcile
-from millrace.sinks.tables import HistoryTable, SnapshotTable, UpsertTable
+from millrace.sinks.tables import AppendTable, HistoryTable, SnapshotTable, UpsertTable
 from millrace.streaming.batches import MicroBatch
 from millrace.streaming.history import near_values_of
 
@@ -31,20 +31,26 @@ def reconcile_batch(
     return outcomes.where(~still_waits)
 
 
-def new_interval_pairs(
-    batch: MicroBatch, is_left: Column, keys: Sequence[str], time: str, between: tuple[int, int]
-) -> DataFrame:
-    """The pairs of an `interval_join` that this batch completes, as structs `left` and `right`.
+def earlier_rows_near(batch: MicroBatch, time: str, margin: int) -> DataFrame:
+    """Rows of earlier batches, among them all within `margin` of a time in this one.
 
-    Each tells in `is_new` whether it came with this batch. All rows stay on disk, so none is ever
-    too late; a batch reads those near its own times.
+    All rows stay on disk, so none is ever too late; a batch reads those near its own times.
     """
     history = HistoryTable(batch.state / "join_rows", batch.rows.schema, [time])
     history.write(batch.rows, batch.id)
-    margin = max(map(abs, between))
     nearby = near_values_of(batch.rows, time, margin=margin, period=_PERIOD_MARGINS * (margin + 1))
-    earlier = history.read(before=batch.id).where(nearby).withColumn("is_new", F.lit(False))
-    fresh = batch.rows.withColumn("is_new", F.lit(True))
+    return history.read(before=batch.id).where(nearby)
+
+
+def new_interval_pairs(
+    fresh: DataFrame,
+    earlier: DataFrame,
+    is_left: Column,
+    keys: Sequence[str],
+    time: str,
+    between: tuple[int, int],
+) -> DataFrame:
+    """The pairs of an `interval_join` that hold a `fresh` row, as structs `left` and `right`."""
 
     def pairs(lefts: DataFrame, rights: DataFrame) -> DataFrame:
         left, right = (
@@ -65,18 +71,27 @@ def settled_matches(
     *,
     within: int,
     delay: int,
+    latest_possible: Column | None = None,
+    late: AppendTable | None = None,
 ) -> DataFrame:
     """Run any pattern bounded by `within` on a stream, giving each result once and for good.
 
-    `order` names the time and the arrival position. An event is discarded if an earlier arrival
-    is stamped `delay` or more after it. `match` finds results in a table of events, and
-    `start_time` is the time of a result's first event. A result is settled once no accepted event
-    can fall within its reach, so the state is only the events of the last `within + delay`.
+    `order` names the time and the arrival position. An event is left out, and written to `late`,
+    if an earlier arrival is stamped `delay` or more after it. No event moves the clock beyond its
+    `latest_possible` time, so that one wrong stamp cannot make all later events late.
+
+    `match` finds results in a table of events, and `start_time` is the time of a result's first
+    event. A result is settled once no accepted event can fall within its reach, so the state is
+    only the events of the last `within + delay`.
     """
     time, arrival = order
-    clock = batch.advance_clock(time)
-    met = with_watermark(batch.rows, time, arrival, delay, latest_before=clock.before)
-    accepted = met.where(F.isnull(WATERMARK) | (F.col(time) > F.col(WATERMARK))).drop(WATERMARK)
+    believed = F.col(time) if latest_possible is None else F.least(time, latest_possible)
+    clock = batch.advance_clock(believed)
+    met = with_watermark(batch.rows, believed, arrival, delay, latest_before=clock.before)
+    in_time = F.isnull(WATERMARK) | (F.col(time) > F.col(WATERMARK))
+    if late is not None:
+        late.write(batch.keep(met).where(~in_time), batch.id)
+    accepted = met.where(in_time).drop(WATERMARK)
 
     held = SnapshotTable(batch.state / "held_events", batch.rows.schema)
     events = batch.keep(accepted.unionByName(held.read(before=batch.id)))

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.columns import any_of
+from millrace.functions.epochs import period_number
+from millrace.operators.joins import join_on_keys
 from millrace.operators.sessions import merge_spans, short_spans
 from millrace.sinks.tables import UpsertTable
 from millrace.streaming.batches import MicroBatch
+from millrace.streaming.history import value_ranges
 
 
 def update_sessions(
@@ -23,12 +27,26 @@ def update_sessions(
     """Merge the batch's rows into `table`, which is keyed by `session_end` and `keys`.
 
     `sums` gives, for each of the table's other columns, what one row adds to it. Only sessions
-    that the batch can touch are rewritten. However busy a key is, it reaches the merge with at
+    that the batch touches are rewritten. However busy a key is, it reaches the merge with at
     most one new and one stored row per `gap` of the time that the batch covers.
     """
     spans = batch.keep(short_spans(batch.rows, keys, time, gap, sums))
-    earliest, latest = spans.agg(F.min("session_start"), F.max("session_end")).first()
-    in_reach = (F.col("session_start") <= latest) & (F.col("session_end") >= earliest)
-    touched = batch.keep(table.lookup(spans.select(*keys), before=batch.id).where(in_reach))
+    touched = batch.keep(_touched_sessions(batch, table, spans, keys, max(gap, 1)))
     merged = merge_spans(spans.unionByName(touched), keys, list(sums))
     table.write(merged, batch.id, removed=touched)
+
+
+def _touched_sessions(
+    batch: MicroBatch, table: UpsertTable, spans: DataFrame, keys: Sequence[str], period: int
+) -> DataFrame:
+    """The stored sessions that overlap or touch one of the spans, each under two periods long."""
+    start, end = F.col("session_start"), F.col("session_end")
+    ranges = value_ranges(spans, "session_start", margin=2 * period, period=period)
+    in_reach = any_of((start <= high) & (end >= low) for low, high in ranges)
+    stored = table.lookup(spans.select(*keys), before=batch.id).where(in_reach)
+
+    periods = F.explode(F.sequence(period_number(start, period), period_number(end, period)))
+    reaches = spans.select(*keys, periods.alias("_period"), start.alias("_from"), end.alias("_to"))
+    met = join_on_keys(stored.withColumn("_period", periods), reaches, [*keys, "_period"], "inner")
+    overlaps = (start <= F.col("_to")) & (end >= F.col("_from"))
+    return met.where(overlaps).select(*stored.columns).distinct()

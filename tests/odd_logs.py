@@ -22,6 +22,7 @@ ODD_IDS = ("", " sensor_1", "SENSOR_1", 'a,"b"', "#c", "\\N", "é\\", "\U0001f30
 
 _ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string()}
 _CLOCK_RESET = 700_000_000
+_LONG_SILENCE_MS = 7_200_000
 _ODD_LEVELS = (-99.99, 0.0, 5.0, 30.0, 40.0, 60.0, 60.0, 1.5e7, 1e-4, math.nan, math.inf, None)
 _ODD_NUMBERS = ("", "+7", "-0", "007", " 7", "7 ", "1e3", "1.", ".5", "NaN", "1e999", "٣", "9" * 19)
 _ODD_TIMES = ("30/02/2024:10:00:00", "01/01/1970:24:00:00", "1/1/1970:00:00:01", "", "yesterday")
@@ -82,7 +83,8 @@ def odd_rows(seed: int) -> dict[Log, list[tuple]]:
 
     def reading(ts, arrival):
         sensor = pick("sensor_1", "sensor_1", "sensor_1", "sensor_2", "sensor_3", pick(*ODD_IDS))
-        return sensor, ts, pick(*[(ts or 0) % 70 / 2] * 6, pick(*_ODD_LEVELS)), arrival
+        level = pick(*[(ts or 0) % 70 / 2] * 6, pick(*_ODD_LEVELS))
+        return sensor, ts, level, arrival if ts is not None else arrival - _LONG_SILENCE_MS
 
     def feed_line(*_):
         feed = pick(*_FEED_SHAPES)

@@ -6,14 +6,16 @@ from pyspark.errors import StreamingQueryException
 
 from millrace.locations import Location
 from millrace.plans.sensors.alerts import delayed_reminders
+from millrace.plans.sensors.levels import sensor_running_max_stream
 from millrace.plans.text.words import word_count_stream
 from millrace.scratch import materialize
 from millrace.sources.logs import SENSOR_READINGS, TEXT_LINES, SchemaMismatchError
 from millrace.sources.text import read_lines
 from millrace.streaming.feeds import Live, Replay
 from millrace.streaming.jobs import StreamEndedError, StreamJob
+from millrace.streaming.timers import fire_timers
 from tests.comparing import rows_of
-from tests.odd_logs import write_log_file
+from tests.odd_logs import write_log_file, write_logs
 
 
 def produce(folder, log, number, rows):
@@ -72,6 +74,54 @@ def test_a_live_job_takes_only_the_new_files(spark, tmp_path):
     assert rows_of(changed, "word", "occurrences") == [("c", 2)]
 
 
+def test_a_job_that_depends_on_order_stops_at_a_batch_that_goes_back(spark, tmp_path):
+    def peaks():
+        return sensor_running_max_stream(spark, str(tmp_path), str(tmp_path / "out"), feed=Live())
+
+    produce(tmp_path, SENSOR_READINGS, 1, [(5, "a", 0, 1.0, 0)])
+    assert rows_of(peaks(), "max_vc") == [(1.0,)]
+    produce(tmp_path, SENSOR_READINGS, 2, [(4, "a", 0, 2.0, 0), (6, "a", 0, 3.0, 0)])
+    with pytest.raises(StreamingQueryException, match="goes back from 5 to 4"):
+        peaks()
+
+
+def test_logs_read_apart_are_cut_apart_and_staged_as_prepared(spark, tmp_path):
+    lines = [(seq, "ab"[seq % 2], 0) for seq in range(8)]
+    readings = [(seq, "a", 0, 0.0, 0) for seq in (100, 101)]
+    folder = write_logs(tmp_path, {TEXT_LINES: lines, SENSOR_READINGS: readings})
+    job, batches = StreamJob(spark, folder, str(tmp_path / "out"), Replay(batches=2)), []
+    chosen = job.read(TEXT_LINES, lambda rows: rows.where("line = 'a'").select("seq"))
+    both = chosen.union(job.read(SENSOR_READINGS).select("seq"))
+    job.run(both, lambda batch: batches.append([seq for (seq,) in rows_of(batch.rows)]))
+    assert batches == [[0, 2, 100], [4, 6, 101]]
+    staged = spark.read.parquet(str(tmp_path / "out/progress/inbox/text_lines/*"))
+    assert rows_of(staged) == [(0,), (2,), (4,), (6,)]
+
+
+def test_private_state_stays_bounded_over_many_batches_and_a_failure(spark, tmp_path):
+    folder = write_logs(tmp_path, {TEXT_LINES: [(seq, "", seq) for seq in range(20)]})
+    fired, failures = {}, [12]
+
+    def handle(batch):
+        requests = batch.rows.selectExpr("seq", "seq + 3 AS due")
+        due = fire_timers(batch, requests, ["seq"], "due", batch.advance_clock("seq"))
+        fired[batch.id] = rows_of(due, "seq")
+        if batch.id in failures:
+            raise OSError(f"lost the cluster in batch {failures.pop()}")
+
+    def run():
+        job = StreamJob(spark, folder, str(tmp_path / "out"), Replay(batches=20))
+        job.run(job.read(TEXT_LINES), handle, last_batch=True)
+
+    with pytest.raises(StreamingQueryException, match="lost the cluster"):
+        run()
+    run()
+    assert len(fired) == 21 and sum(fired.values(), []) == [(seq,) for seq in range(20)]
+    # Each run keeps its last two batches, and never touches those of the run before.
+    assert Location(spark, tmp_path / "out/state/timers").numbers("batch") == [11, 12, 19, 20]
+    assert len(list((tmp_path / "out/state/clock").iterdir())) == 4
+
+
 def test_a_polling_job_waits_for_more(spark, tmp_path):
     seen = []
 

@@ -6,7 +6,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.locations import Location
+from millrace.locations import WorkFolder
 from millrace.operators import measures
 from millrace.operators.patterns import Step, match_followed_by_any, match_times, match_until
 from millrace.operators.running import running_count
@@ -28,7 +28,7 @@ def results_of(spark, folder, operator):
     batches = [EVENTS[start:end] for start, end in pairwise(BOUNDARIES)]
     results = []
     for number, events in enumerate([*batches, []]):
-        rows, state = as_frame(spark, events), Location(spark, folder)
+        rows, state = as_frame(spark, events), WorkFolder(spark, folder)
         with MicroBatch(rows, number, state, is_last=number == len(batches)) as batch:
             results += rows_of(operator(batch))
     return in_order(results)
@@ -110,6 +110,6 @@ def test_a_key_is_remembered_across_merges_of_the_history(spark, tmp_path):
     unseen = []
     for number, keys in arrivals.items():
         rows = frame_of(spark, [(key,) for key in keys], "key bigint")
-        with MicroBatch(rows, number, Location(spark, tmp_path)) as batch:
+        with MicroBatch(rows, number, WorkFolder(spark, tmp_path)) as batch:
             unseen += rows_of(unseen_rows(batch, rows, ["key"]))
     assert unseen == [(1,), (2,), (3,), (4,), (5,)]

@@ -7,11 +7,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from millrace.plans.exports import shards, stores
-from millrace.plans.ingest import gauges, shop
+from millrace.plans.ingest import gauges, landing, shop
 from millrace.plans.logins import failures, investigations
-from millrace.plans.marketing import campaigns, click_cap, fraud_scores
+from millrace.plans.marketing import attribution, campaigns, click_cap, fraud_scores
 from millrace.plans.orders import receipts, timeouts
-from millrace.plans.sensors import alerts, disorder, forecast, levels, patterns, tables, windows
+from millrace.plans.sensors import (
+    alerts,
+    disorder,
+    forecast,
+    levels,
+    patterns,
+    smoothing,
+    tables,
+    windows,
+)
 from millrace.plans.text import repeats, words
 from millrace.plans.traffic import conversion, estimates, journeys, totals, trending
 
@@ -25,8 +34,11 @@ _ALL_JOBS = (
     stores.sensor_document_export,
     stores.sensor_database_load,
     gauges.sensor_topic_ingest,
+    gauges.sensor_topic_relay,
     shop.shop_feed_ingest,
     shop.access_log_ingest,
+    landing.landing_files_report,
+    landing.hourly_shop_report,
     failures.repeated_login_failures,
     failures.consecutive_login_failures,
     failures.login_failure_stream,
@@ -41,6 +53,8 @@ _ALL_JOBS = (
     click_cap.clean_click_counts,
     click_cap.click_blacklist_stream,
     fraud_scores.click_fraud_scores,
+    attribution.ad_purchase_attribution,
+    attribution.channel_conversion_report,
     receipts.payment_feed_merge,
     receipts.reconcile_payments,
     receipts.unmatched_payments,
@@ -66,6 +80,7 @@ _ALL_JOBS = (
     disorder.out_of_order_window_counts,
     disorder.periodic_watermark_counts,
     disorder.late_window_firings,
+    disorder.late_window_firings_stream,
     disorder.out_of_order_counts_stream,
     disorder.late_reading_diversion,
     disorder.late_backfill_merge,
@@ -76,6 +91,8 @@ _ALL_JOBS = (
     levels.sensor_running_max_stream,
     levels.sensor_running_sum,
     levels.sensor_state_profile,
+    smoothing.smoothed_level_alarms,
+    smoothing.smoothed_level_history,
     patterns.pattern_single_event,
     patterns.pattern_next,
     patterns.pattern_followed_by,
@@ -112,6 +129,7 @@ _ALL_JOBS = (
     totals.hourly_page_views,
     totals.hourly_unique_visitors,
     totals.hourly_traffic_upsert,
+    totals.live_shop_totals,
     trending.hot_items,
     trending.hot_items_stream,
     trending.hot_pages,

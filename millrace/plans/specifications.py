@@ -9,7 +9,12 @@ from __future__ import annotations
 from pathlib import Path
 
 # Stream jobs whose final result is that of a batch job.
-_SAME_RESULT = {"hot_items_stream": "hot_items", "sensor_running_max_stream": "sensor_running_max"}
+_SAME_RESULT = {
+    "hot_items_stream": "hot_items",
+    "late_window_firings_stream": "late_window_firings",
+    "sensor_running_max_stream": "sensor_running_max",
+    "smoothed_level_alarms": "smoothed_level_history",
+}
 
 
 def specifications() -> dict[str, str]:

@@ -227,3 +227,12 @@ def test_a_store_gets_the_last_value_of_each_field(spark, odd_dir, tmp_path, out
         assert in_order(database.execute("SELECT * FROM fields")) == rows_of(fields)
     rejected = "SELECT * FROM kv_lines WHERE regexp_matches(line, '^[^ ]+ [^ ]') IS NOT true"
     assert assert_matches_sql(stored("quarantine").drop("status"), rejected, odd_dir) > 0
+
+
+def test_rings_follow_a_long_chain_and_a_busy_address(spark, tmp_path):
+    uses = [(user, f"link {user + step}") for user in range(500) for step in (0, 1)]
+    uses += [(user, "gateway") for user in range(1000, 3000)]
+    failures = [(seq, user, ip, "fail", 0) for seq, (user, ip) in enumerate(uses)]
+    rings = JOBS["login_failure_rings"](spark, write_logs(tmp_path, {logs.LOGINS: failures}))
+    sizes = rings.groupBy("ring_id", "ring_users", "ring_addresses").count()
+    assert rows_of(sizes) == [(0, 500, 501, 500), (1000, 2000, 1, 2000)]

@@ -19,6 +19,7 @@ from tests.comparing import final_plan
         ("sensor_sliding_counts", 1),
         ("out_of_order_window_counts", 1),
         ("paid_orders", 1),
+        ("sensor_running_sum", 1),
         ("unmatched_payments", 1),
         ("sliding_count_windows", 1),
         ("view_cart_buy_funnel", 2),
@@ -46,3 +47,14 @@ def test_a_global_order_is_never_sorted_in_one_task(spark, odd_dir, sliced, name
     windows = re.findall(r"windowspecdefinition\((.*?), spec", plan)
     over_rows = [window for window in windows if "seq#" in window]
     assert over_rows and all(window.startswith("_slice#") for window in over_rows)
+
+
+def test_the_running_sum_splits_hot_keys_without_python(spark, odd_dir, sliced):
+    plan = final_plan(JOBS["sensor_running_sum"](spark, odd_dir))
+    assert "_slice#" in plan and not re.search("Python|Pandas|Arrow", plan)
+
+
+def test_a_callers_aggregate_shuffles_only_states(spark, odd_dir):
+    plan = final_plan(JOBS["custom_window_aggregate"](spark, odd_dir))
+    after_shuffle, before_shuffle = plan.split("ShuffleQueryStage")
+    assert "_value#" in before_shuffle and "_value#" not in after_shuffle

@@ -14,6 +14,7 @@ from tests.odd_logs import odd_rows, write_logs
 
 SQL = specifications()
 STREAMS = [name for name in SQL if "feed" in inspect.signature(JOBS[name]).parameters]
+READ_TEXT_FILES = {"word_count", "csv_table_query", "landing_files_report"}
 
 
 @contextmanager
@@ -56,7 +57,7 @@ def empty_dir(tmp_path_factory):
     return write_logs(tmp_path_factory.mktemp("empty"), dict.fromkeys(odd_rows(seed=1), []))
 
 
-@pytest.mark.parametrize("name", sorted(JOBS.keys() - {"word_count", "csv_table_query"}))
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - READ_TEXT_FILES))
 def test_job_on_empty_logs(spark, empty_dir, name):
     result = JOBS[name](spark, empty_dir)
     if name in SQL:

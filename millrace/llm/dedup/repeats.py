@@ -209,10 +209,10 @@ def _cut(data: Column, spans: Column, whole_characters: bool) -> Column:
         return F.substring(data, start + 1, end - start).cast("string")
 
     def described(gaps: Column) -> Column:
-        removed = F.transform(
-            F.slice(gaps, 2, F.size(gaps)),
-            lambda gap, i: F.struct(F.get(gaps, i)["end"].alias("start"), gap["start"].alias("end")),
-        )
+        def run_before(gap: Column, previous: Column) -> Column:
+            return F.struct(F.get(gaps, previous)["end"].alias("start"), gap["start"].alias("end"))
+
+        removed = F.transform(F.slice(gaps, 2, F.size(gaps)), run_before)
         kept = F.array_join(F.transform(gaps, text_of), "").cast("binary")
         return F.struct(removed.alias("removed"), kept.alias("kept"))
 

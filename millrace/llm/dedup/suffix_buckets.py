@@ -101,7 +101,8 @@ def _compare_windows(
 
     rows, columns = np.divmod(places, suffixes.rows.shape[1])
     from_anchor = columns - suffixes.anchor_column
-    doc_ids, starts = suffixes.origins["doc_id"][rows], suffixes.origins["anchor"][rows] + from_anchor
+    origins = suffixes.origins[rows]
+    doc_ids, starts = origins["doc_id"], origins["anchor"] + from_anchor
     later = (doc_ids != doc_ids[first]) | (starts != starts[first])
     yield _sure_spans(doc_ids[later], starts[later], starts[later] + window)
 

@@ -16,7 +16,7 @@ import numpy as np
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 
-from millrace.llm.common.arrays import compress_records, expand_records, ragged_range, slices_of
+from millrace.llm.common.arrays import compress_records, expand_records, slices_of
 from millrace.llm.dedup.string_sorting import WORD
 
 # How many leading bytes decide on an anchor.

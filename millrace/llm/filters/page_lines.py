@@ -86,7 +86,7 @@ class Line:
 def page_lines(html: str) -> list[Line]:
     """The lines that hold readable text, in page order. Broken markup is read as far as it goes."""
     reader = _LineReader()
-    reader.feed(_OVERLONG_REFERENCE.sub("�", html))
+    reader.feed(_OVERLONG_REFERENCE.sub("\ufffd", html))
     reader.close()
     return reader.lines
 
@@ -177,8 +177,10 @@ def _is_frame(tag: str, attrs: dict[str, str | None], outer: Element) -> bool:
     """Whether an element says that it is no part of the article. An article's own head is one."""
     if tag in ("html", "body") or not (attrs or tag in _FRAME):
         return False
-    # A heading's id repeats its text, and the classes inside code name its syntax.
-    naming = () if outer.block.tag == "pre" else ("class", "role", "id")[: 2 if tag in _PROSE else 3]
+    # The classes inside code name its syntax, and a heading's id repeats its text.
+    if outer.block.tag == "pre":
+        return False
+    naming = ("class", "role") if tag in _PROSE else ("class", "role", "id")
     names = _DESCRIPTION.sub("", " ".join(attrs.get(name) or "" for name in naming))
     words = {word.lower().rstrip("0123456789") for word in _NAME_WORD.findall(names)}
     marks = words & _FRAME_WORDS | {tag} & _FRAME

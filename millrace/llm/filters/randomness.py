@@ -50,9 +50,11 @@ def randomness(token: Column) -> Column:
     def battery(alphabet: Column) -> Column:
         values = F.transform(F.split(token, ""), lambda symbol: F.position(symbol, alphabet) - 1.0)
         size = F.length(alphabet)
-        return _class_frequency_test(token, alphabet) + let(
-            values, lambda v: _symbol_frequency_test(v, size) + _runs_test(v, size) + _serial_test(v)
-        )
+
+        def of_values(v: Column) -> Column:
+            return _symbol_frequency_test(v, size) + _runs_test(v, size) + _serial_test(v)
+
+        return _class_frequency_test(token, alphabet) + let(values, of_values)
 
     def fisher(x: Column) -> Column:
         """The tail of chi-squared with eight degrees of freedom, two per test, beyond `2x`."""
@@ -85,7 +87,7 @@ def _symbol_frequency_test(values: Column, size: Column) -> Column:
 
 
 def _class_frequency_test(token: Column, alphabet: Column) -> Column:
-    """Chi-squared over digits, capitals, small letters and signs, which short tokens can fail too."""
+    """Chi-squared over digits, capitals, small letters and signs, which short tokens can fail."""
 
     def share(text: Column, members: Column) -> Column:
         others = F.call_function("translate", text, members, F.lit(""))
@@ -102,7 +104,7 @@ def _class_frequency_test(token: Column, alphabet: Column) -> Column:
 
 
 def _runs_test(values: Column, size: Column) -> Column:
-    """The runs in the lower and the upper half of the alphabet. Each step ends one by a coin toss."""
+    """The runs within one half of the alphabet. Each step ends one by a coin toss."""
     steps = F.size(values) - 1
     ends = F.filter(values, lambda v, i: (v < size / 2) != (F.get(values, i + 1) < size / 2))
     return _log_two_sided_tail((2 * F.size(ends) - steps) / F.sqrt(steps))

@@ -60,7 +60,7 @@ def redact_secrets(
     placeholder: str = "[REDACTED]",
     rate: float = FALSE_CLEARANCE_RATE,
 ) -> DataFrame:
-    """Put `placeholder` in the place of every run of secrets. All rows stay, and null stays null."""
+    """Replace every run of secrets by `placeholder`. All rows stay, and null stays null."""
     whole = F.col(text)
 
     def redacted(spans: Column) -> Column:

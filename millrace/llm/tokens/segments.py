@@ -1,4 +1,4 @@
-"""Encoding text that falls into segments, such as words, whose ids depend on nothing around them."""
+"""Encoding text by segments, such as words, whose ids depend on nothing around them."""
 
 from __future__ import annotations
 

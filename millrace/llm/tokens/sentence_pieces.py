@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from millrace.functions.columns import evaluated_once
-from millrace.llm.common.arrays import cut_bytes, flat_bytes, python_values, slices_by_size, slices_of
+from millrace.llm.common.arrays import (
+    cut_bytes,
+    flat_bytes,
+    python_values,
+    slices_by_size,
+    slices_of,
+)
 from millrace.llm.tokens.segments import ID_TYPE, SLICE_BYTES, SegmentEncoder
 from millrace.llm.tokens.viterbi import StreamingViterbi
 

@@ -76,7 +76,8 @@ def link_near_vectors(
     """
     usable = usable_vectors(table, key, vector).groupBy("id").agg(F.min("vector").alias("vector"))
     usable = store(usable)
-    distinct = store(usable.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
+    first_copy = F.min("id").alias("id"), F.count("*").alias("copies")
+    distinct = store(usable.groupBy("vector").agg(*first_copy))
     found, recall = _audited_search(distinct, threshold, settings)
 
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
@@ -129,8 +130,8 @@ def _links_by_brute_force(distinct: DataFrame, audited: Points, threshold: float
         links = np.zeros(len(audited), np.int64)
         for batch in batches:
             points = Points.of(batch)
-            linked = (audited.all_cosines(points) >= threshold) & (audited.ids[:, None] != points.ids)
-            links += linked @ batch["copies"].to_numpy()
+            is_near = audited.all_cosines(points) >= threshold
+            links += (is_near & (audited.ids[:, None] != points.ids)) @ batch["copies"].to_numpy()
         yield pa.record_batch({"id": audited.ids[links > 0], "links": links[links > 0]})
 
     counts = distinct.mapInArrow(count_links, "id bigint, links bigint")
@@ -146,8 +147,8 @@ def _shard_members(distinct: DataFrame, clusters: Clusters, settings: GraphSetti
             bounds = np.arange(len(batch) + 1) * nearest.shape[1]
             yield batch.append_column("shards", pa.ListArray.from_arrays(bounds, nearest.ravel()))
 
-    placed = store(distinct.mapInArrow(choose_shards, f"{distinct.schema.toDDL()}, shards array<bigint>"))
-    members = placed.withColumn("shard", F.explode("shards"))
+    placed = distinct.mapInArrow(choose_shards, f"{distinct.schema.toDDL()}, shards array<bigint>")
+    members = store(placed).withColumn("shard", F.explode("shards"))
     blocks = F.ceil(F.count("*") / settings.block_rows).cast("int").alias("blocks")
     sized = members.join(members.groupBy("shard").agg(blocks), "shard")
     return sized.withColumn("block", hash_part(F.col("blocks"), "id"))

@@ -19,9 +19,9 @@ ODD_TEXTS = [
     "a",
     "12345 !!! ...",
     "  two  spaces   and a tab\t. ",
-    "﻿zero\x00byte \x00\x00",
-    "Straße İstanbul ΟΔΟΣ é é ́x no break wide\x1cparted",
-    "日本語のテキスト 😀👩‍👩‍👧 \U0001d11e",
+    "\ufeffzero\x00byte \x00\x00",
+    "Straße İstanbul ΟΔΟΣ e\u0301 é \u0301x no\u00a0break\u2003wide\x1cparted",
+    "日本語のテキスト 😀👩\u200d👩\u200d👧 \U0001d11e",
     "it's we'LL <|endoftext|> x<|startoftext|>y <s> <0x41>",
     "a" * 300 + " " * 50 + "ab" * 200,
 ]

@@ -12,11 +12,12 @@ from tests.llm.corpora import ODD_TEXTS, assert_extras_survive, by_key, document
 
 # The syllables of languages made up for the test.
 SYLLABLES = {"aa": "ba de ki lo th ou", "bb": "sch ün ge ber ei en", "cc": "ка ло ми ст ен"}
-LABELLED = [(lang, prose(seed, 80, parts)) for lang, parts in SYLLABLES.items() for seed in range(9)]
+LABELLED = [(lang, prose(n, 80, parts)) for lang, parts in SYLLABLES.items() for n in range(9)]
 
 
 def learned(spark, rows, **options):
-    return learn_languages(frame_of(spark, rows, "lang string, text string").repartition(3), **options)
+    labelled = frame_of(spark, rows, "lang string, text string")
+    return learn_languages(labelled.repartition(3), **options)
 
 
 def ranked_grams(text, size):
@@ -32,8 +33,8 @@ def by_plain_loops(text, profile_size, text_grams):
     distances = []
     for lang in SYLLABLES:
         profile = ranked_grams(" ".join(t for label, t in LABELLED if label == lang), profile_size)
-        places = [abs(profile.index(g) - i) if g in profile else profile_size for i, g in enumerate(grams)]
-        distances.append((sum(places), lang))
+        shifts = [abs(profile.index(gram) - i) for i, gram in enumerate(grams) if gram in profile]
+        distances.append((sum(shifts) + profile_size * (len(grams) - len(shifts)), lang))
     distance, lang = min(distances)
     return lang, pytest.approx(1 - distance / (profile_size * len(grams)))
 
@@ -41,7 +42,8 @@ def by_plain_loops(text, profile_size, text_grams):
 @pytest.mark.parametrize("slice_size", [1 << 20, 37])
 def test_predictions_equal_plain_loops(spark, monkeypatch, slice_size):
     monkeypatch.setattr("millrace.llm.filters.languages._SLICE", slice_size)
-    profiles = learned(spark, [*LABELLED, (None, "zzz"), ("dd", None), ("ee", "42")], profile_size=80)
+    teach_nothing = [(None, "zzz"), ("dd", None), ("ee", "42")]
+    profiles = learned(spark, LABELLED + teach_nothing, profile_size=80)
     texts = [*ODD_TEXTS, *[prose(99, n, parts) for parts in SYLLABLES.values() for n in (2, 500)]]
     found = identify_languages(documents(spark, texts), profiles, text_grams=50)
     expected = {key: by_plain_loops(text, 80, 50) for key, text in enumerate(texts)}
@@ -51,7 +53,8 @@ def test_predictions_equal_plain_loops(spark, monkeypatch, slice_size):
 
 def test_the_whole_of_a_very_long_text_counts(spark):
     text = prose(1, 5, SYLLABLES["aa"]) + " 1" * 2_000_000 + prose(2, 300_000, SYLLABLES["bb"])
-    assert identify_languages(documents(spark, [text]), learned(spark, LABELLED)).first().lang_pred == "bb"
+    found = identify_languages(documents(spark, [text]), learned(spark, LABELLED))
+    assert found.first().lang_pred == "bb"
 
 
 def test_only_texts_like_a_known_language_are_kept(spark):

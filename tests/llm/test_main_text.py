@@ -21,14 +21,14 @@ MENU = "<ul>" + "<li><a href='/x'>Some section</a></li>" * 8 + "</ul>"
 LAYOUTS = {
     "semantic": f"<header>Site</header><nav>{MENU}</nav><main><article>{BODY}</article>"
     f"<section id='comments'><article>{NOISE}</article></section></main><footer>{NOISE}</footer>",
-    "named": f"<div class='cookieNotice'>{NOISE}</div><div class='page has-sidebar'><div>{BODY}</div>"
-    f"<div id='sidebar2'><p>{NOISE}</p></div><div class='comment-list'><p>{NOISE}</p></div></div>",
+    "named": f"<div class='cookieNotice'>{NOISE}</div><div class='page has-sidebar'>"
+    f"<div>{BODY}</div><div id='sidebar2'><p>{NOISE}</div><div class='comment-list'><p>{NOISE}",
     "unnamed": f"<div>{MENU}</div><div><b>Buy</b> <i>now</i></div><div>{BODY}</div>"
     f"<div>{MENU}</div><div><span>All rights</span> <span>reserved</span></div>",
     "table": f"<table><tr><td>{MENU}Log in<td>{BODY}<tr><td>Imprint</table>",
     "interrupted": f"<div>{NOISE}</div><article><div class='ad'>{NOISE}</div>{BODY}{MENU}"
     f"<aside>{NOISE}</aside><form><p>{NOISE}</form><p hidden>{NOISE}</article>",
-    "split": f"<div><h1>Title</h1><p>{ONE}<p>Short.</div><div>{MENU}</div><div><p>{TWO}<p>End</div>",
+    "split": f"<div><h1>Title</h1><p>{ONE}<p>Short.</div><div>{MENU}</div><div><p>{TWO}<p>End",
 }
 BROKEN = ["<p>", "</p>", "<div", ">", "<![x", "<!--", "&#", "9" * 5000, "<td>", "<li hidden>", "a "]
 BROKEN += ["<svg>", "</svg>", "<a href>", "<main>", "</main>", "<br/>", "<article>", "</div>", "<?"]

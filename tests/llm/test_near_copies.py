@@ -34,8 +34,8 @@ def by_brute_force(texts):
         for one in keys:
             for other in keys:
                 overlap[one, other] += min(counts[one][shingle], counts[other][shingle]) * rarity
-    links = [(a, b) for (a, b), w in overlap.items() if w >= 0.8 * (overlap[a, a] + overlap[b, b] - w)]
-    return least_connected(texts, links)
+    union = {(a, b): overlap[a, a] + overlap[b, b] - common for (a, b), common in overlap.items()}
+    return least_connected(texts, [pair for pair in union if overlap[pair] >= 0.8 * union[pair]])
 
 
 def edited(text, *places):
@@ -56,7 +56,8 @@ def test_samples_agree_as_often_as_the_weights_do(size):
     common = common_weight(one, other)
     similarity = common / (one["weight"].sum() + other["weight"].sum() - common)
     sampler = WeightedSampler(bands=1000, band_size=2)
-    assert np.mean(sampler.samples(one) == sampler.samples(other)) == pytest.approx(similarity, abs=0.04)
+    agreement = np.mean(sampler.samples(one) == sampler.samples(other))
+    assert agreement == pytest.approx(similarity, abs=0.04)
 
 
 @pytest.mark.parametrize("block_bytes", [8 << 20, 20_000])
@@ -79,7 +80,7 @@ def test_a_common_passage_counts_less_than_rare_words(spark):
 
 def test_one_document_of_each_group_stays(spark):
     text = prose(1, 200)
-    rows = [(9, text), (4, edited(text, 50)), (4, edited(text, 50)), (None, text), (1, None), (2, None)]
+    rows = [(9, text), *[(4, edited(text, 50))] * 2, (None, text), (1, None), (2, None)]
     docs = keyed_documents(spark, rows)
     left = drop_near_copies(docs)
     assert rows_of(left, "doc_id") == [(None,), (1,), (2,), (4,), (4,)]

@@ -47,7 +47,10 @@ def padding_of(pieces, window):
 
 
 @settings(deadline=None)
-@given(st.lists(st.integers(0, 3) | st.integers(0, 10**10), min_size=1, max_size=24), st.integers(1, 4))
+@given(
+    counts=st.lists(st.integers(0, 3) | st.integers(0, 10**10), min_size=1, max_size=24),
+    depth=st.integers(1, 4),
+)
 def test_a_plan_holds_every_item_once(counts, depth):
     placed = [0] * len(counts)
     for pattern in plan_windows(np.array([0, *counts]), depth):
@@ -74,7 +77,9 @@ def test_least_squares_finds_what_greed_misses():
     assert sum(pattern.repeats for pattern in plan_windows(histogram, depth=1)) > 1100
 
 
-@pytest.mark.parametrize(("name", "by_word"), [(WORD_VOCABULARY, True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    ("name", "by_word"), [(WORD_VOCABULARY, True), ("byte_bpe_50k.json", False)]
+)
 def test_token_bytes_equal_the_tokenizers(spark, name, by_word):
     texts = [*ODD_TEXTS, prose(1, 5000)]
     ids = token_bytes(F.col("text"), tokenizer_file(name), by_word=by_word)
@@ -93,7 +98,8 @@ def test_sequences_hold_every_document(spark):
     assert {len(ids) for ids in sequences.values()} == {400}
     rebuilt = defaultdict(bytes)
     for piece in sorted(pieces, key=lambda piece: piece.start):
-        rebuilt[piece.doc_id] += sequences[piece.sequence_id][4 * piece.offset :][: 4 * piece.length]
+        rest = sequences[piece.sequence_id][4 * piece.offset :]
+        rebuilt[piece.doc_id] += rest[: 4 * piece.length]
     assert rebuilt == {key: as_bytes([*ids, 2]) for key, ids in enumerate(library_ids(texts))}
 
 

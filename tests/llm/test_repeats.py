@@ -55,14 +55,16 @@ def tangled_texts(window):
 @settings(deadline=None)
 @given(st.lists(st.sampled_from([0, 0, 0, 0, 1, 255]), min_size=19, max_size=200))
 def test_multikey_quicksort_is_a_stable_sort(values):
-    data, starts = bytes(values), range(len(values) - 18)
-    order, is_new = multikey_quicksort(np.array(values, np.uint8), np.array(starts), word_offsets(0, 19))
+    data, starts = bytes(values), np.arange(len(values) - 18)
+    order, is_new = multikey_quicksort(np.array(values, np.uint8), starts, word_offsets(0, 19))
     assert order.tolist() == sorted(starts, key=lambda start: data[start : start + 19])
     strings = [data[start : start + 19] for start in order]
     assert is_new.tolist() == [one != other for one, other in zip(strings, [None, *strings])]
 
 
-@pytest.mark.parametrize(("window", "bucket_suffixes"), [(100, 10**5), (100, 16), (24, 40), (37, 7)])
+@pytest.mark.parametrize(
+    ("window", "bucket_suffixes"), [(100, 10**5), (100, 16), (24, 40), (37, 7)]
+)
 def test_the_result_is_exact_however_the_suffixes_are_parted(spark, window, bucket_suffixes):
     texts = tangled_texts(window)
     found = cut_repeats(documents(spark, texts), window=window, bucket_suffixes=bucket_suffixes)

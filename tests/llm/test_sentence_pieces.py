@@ -64,12 +64,13 @@ def test_ids_that_no_text_gave_are_decoded_too(spark, model_path, library):
     hello = library.encode("hello")
     arrays = [[1, *hello, 2], [*hello, -1, None, 10**6], [library.PieceToId("<0xFF>")], []]
     rows = frame_of(spark, enumerate(arrays), "doc_id bigint, ids array<int>")
-    expected = ["hello", "hello" + library.decode([0]) * 3, "�", ""]
+    expected = ["hello", "hello" + library.decode([0]) * 3, "\ufffd", ""]
     assert by_key(decode_pieces(rows, model_path), "text") == dict(enumerate(expected))
 
 
 def test_no_rows(spark, model_path):
-    assert decode_pieces(encode_pieces(documents(spark, []), model_path), model_path).collect() == []
+    encoded = encode_pieces(documents(spark, []), model_path)
+    assert decode_pieces(encoded, model_path).collect() == []
 
 
 def test_the_stored_documents(spark, data_dir, library):

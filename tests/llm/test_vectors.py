@@ -68,7 +68,9 @@ def test_near_copies_share_a_cluster_among_thousands():
     assert (own[:, :, None] == theirs[:, None]).any(axis=(1, 2)).mean() > 0.98
 
 
-@pytest.mark.parametrize("settings", [GraphSettings(), GraphSettings(cluster_rows=100, block_rows=250)])
+@pytest.mark.parametrize(
+    "settings", [GraphSettings(), GraphSettings(cluster_rows=100, block_rows=250)]
+)
 def test_links_equal_those_of_all_pairs(spark, settings):
     vectors = planted_vectors()
     found = link_near_vectors(embeddings(spark, enumerate(vectors)), settings=settings)
@@ -127,8 +129,10 @@ def test_all_candidates_are_returned_if_there_are_too_few(spark):
 
 def test_the_stored_embeddings(spark, data_dir):
     folder = str(data_dir / "sf0.1")
-    vectors = [row.embedding for row in read_table(spark, folder, "embeddings").sort("vec_id").collect()]
+    stored = by_key(read_table(spark, folder, "embeddings"), "embedding", key="vec_id")
+    vectors = [stored[key] for key in range(len(stored))]
     queries = list(range(0, len(vectors), 50))
     assert recall_of(embedding_neighbours(spark, folder), vectors, queries, 5) > 0.97
     found = embedding_near_copies(spark, folder)
-    assert by_key(found, "n_links", "component_id", "kept", key="vec_id") == links_by_brute_force(vectors)
+    expected = links_by_brute_force(vectors)
+    assert by_key(found, "n_links", "component_id", "kept", key="vec_id") == expected

@@ -60,5 +60,5 @@ def smoothed_level_alarms(
 def smoothed_level_history(
     spark: SparkSession, input_dir: str, *, rule: KeyedRule = SMOOTHED_ALARM
 ) -> DataFrame:
-    """Give the rows of `smoothed_level_alarms` for a stored log, to try a rule before it is live."""
+    """Give the rows of `smoothed_level_alarms` for a stored log, for instance to try a rule."""
     return apply_rule(read_measured(spark, input_dir), SENSOR, ["seq"], rule)

@@ -36,7 +36,9 @@ def by_loop(lines, step):
     return in_order(outputs)
 
 
-@pytest.mark.parametrize(("name", "keys"), [("balance", ["key"]), ("balance", []), ("previous", [])])
+@pytest.mark.parametrize(
+    ("name", "keys"), [("balance", ["key"]), ("balance", []), ("previous", [])]
+)
 def test_a_rule_equals_a_loop(spark, whole_and_sliced, name, keys):
     found = apply_rule(as_frame(spark, EVENTS), keys, ORDER, RULES[name])
     assert rows_of(found) == by_loop(timelines(EVENTS, keys), RULES[name].step)

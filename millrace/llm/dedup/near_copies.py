@@ -64,9 +64,11 @@ def near_copy_classes(
 ) -> DataFrame:
     """One row per document: `doc_id`, `class_id`, the least key in its class, and `kept`.
 
-    Words are lower-cased and parted by white space. A shingle weighs its count in the document
-    times `1 + ln((1 + documents) / (1 + documents that hold it))`. The default bands propose a
-    pair at 0.8 with a probability of 0.9996. `block_bytes` is the text that one task holds.
+    Words are lower-cased and parted by white space. A shingle weighs `1 + ln(count)` times the
+    root of `1 + ln((1 + documents) / (1 + documents that hold it))`. Both factors are damped, or
+    one repeated line would outweigh a text, and one changed word a text that is often copied. The
+    default bands propose a pair at 0.8 with a probability of 0.9996. `block_bytes` is the text that
+    one task holds.
 
     A text of fewer than `shingle_words` words is one shingle, so all empty texts form one class. A
     row with a null text or key is like no other and is kept. Rows that share an integer `key` are
@@ -110,10 +112,10 @@ def _sketch_block(
     band_size: int,
 ) -> pa.Table:
     """Sketch the documents that share enough of their weight to be like another."""
-    rarity = 1 + np.log((1 + documents) / (1 + holders))
+    rarity = np.sqrt(1 + np.log((1 + documents) / (1 + holders)))
     members = np.empty(len(shingles.shingle), MEMBER)
     members["hash"] = shingles.distinct[shingles.shingle]
-    members["weight"] = shingles.count * rarity[shingles.shingle]
+    members["weight"] = (1 + np.log(shingles.count)) * rarity[shingles.shingle]
     is_shared = (holders > 1)[shingles.shingle]
     totals = np.bincount(shingles.text, members["weight"])
     shared = np.bincount(shingles.text, members["weight"] * is_shared)

@@ -30,10 +30,11 @@ def by_brute_force(texts):
                 holders[shingle].append(key)
     overlap = Counter()
     for shingle, keys in holders.items():
-        rarity = 1 + math.log((1 + len(counts)) / (1 + len(keys)))
+        rarity = math.sqrt(1 + math.log((1 + len(counts)) / (1 + len(keys))))
+        weights = {key: (1 + math.log(counts[key][shingle])) * rarity for key in keys}
         for one in keys:
             for other in keys:
-                overlap[one, other] += min(counts[one][shingle], counts[other][shingle]) * rarity
+                overlap[one, other] += min(weights[one], weights[other])
     union = {(a, b): overlap[a, a] + overlap[b, b] - common for (a, b), common in overlap.items()}
     return least_connected(texts, [pair for pair in union if overlap[pair] >= 0.8 * union[pair]])
 
@@ -78,6 +79,12 @@ def test_a_common_passage_counts_less_than_rare_words(spark):
     assert drop_near_copies(documents(spark, texts)).count() == len(texts)
 
 
+def test_a_repeated_line_neither_hides_a_copy_nor_makes_one(spark):
+    refrain = " la di da di dum" * 300
+    texts = [prose(1, 200), prose(1, 200) + refrain, prose(2, 200) + refrain]
+    assert by_key(near_copy_classes(documents(spark, texts)), "class_id") == {0: 0, 1: 0, 2: 2}
+
+
 def test_one_document_of_each_group_stays(spark):
     text = prose(1, 200)
     rows = [(9, text), *[(4, edited(text, 50))] * 2, (None, text), (1, None), (2, None)]

@@ -29,6 +29,7 @@ from millrace.llm.vectors.clusters import Clusters
 from millrace.llm.vectors.pruned_graph import ProximityGraph, build_edges
 from millrace.llm.vectors.tables import Points, usable_vectors
 from millrace.operators.components import least_node_components, relabel
+from millrace.operators.joins import join_on_keys
 
 _log = logging.getLogger(__name__)
 
@@ -150,7 +151,7 @@ def _shard_members(distinct: DataFrame, clusters: Clusters, settings: GraphSetti
     placed = distinct.mapInArrow(choose_shards, f"{distinct.schema.toDDL()}, shards array<bigint>")
     members = store(placed).withColumn("shard", F.explode("shards"))
     blocks = F.ceil(F.count("*") / settings.block_rows).cast("int").alias("blocks")
-    sized = members.join(members.groupBy("shard").agg(blocks), "shard")
+    sized = join_on_keys(members, members.groupBy("shard").agg(blocks), ["shard"], "inner")
     return sized.withColumn("block", hash_part(F.col("blocks"), "id"))
 
 

@@ -8,9 +8,10 @@ steps far, which folds a star of any size in one pass.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.operators.joins import join_on_keys
 from millrace.scratch import materialize
 
 
@@ -38,8 +39,8 @@ def least_node_components(edges: DataFrame, source: str, target: str) -> DataFra
 def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace each `node` in `column` by its `component`; nodes without one stay."""
     lookup = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    relabelled = rows.join(lookup, column, "left").withColumn(column, F.coalesce("_label", column))
-    return relabelled.select(*rows.columns)
+    labelled = join_on_keys(rows, lookup, [column], "left")
+    return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
 def _simplify(graph: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def _simplify(graph: DataFrame) -> DataFrame:
 def _draw_merges(graph: DataFrame, seed: int) -> DataFrame:
     """Step to the neighbour with the lowest lot, and on from there if that finds a lower one."""
 
-    def lot(node: str):
+    def lot(node: str) -> Column:
         return F.struct(F.xxhash64(node, F.lit(seed)).alias("lot"), F.col(node).alias("node"))
 
     both_ways = graph.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"))

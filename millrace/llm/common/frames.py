@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextvars import copy_context
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.scratch import materialize
+from millrace.scratch import materialize, temporary_tables
 from millrace.session import default_settings, shuffle_width
 
 # Once a step's result is stored nothing reads its shuffle files again, so they need not wait for
@@ -24,6 +25,13 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def store_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what `compute` returns, and delete the tables that it stored on the way."""
+    outside = copy_context()
+    with temporary_tables():
+        return outside.run(store, compute())
+
+
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that clashes with none of the caller's."""
     taken = {name.lower() for name in rows.columns}

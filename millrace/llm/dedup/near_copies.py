@@ -79,17 +79,12 @@ def near_copy_classes(
     )
     least = threshold - _ROUNDING
     sketch = partial(_sketch_block, least=least, bands=bands, band_size=band_size)
-    sketches = store(
-        map_with_rarity(
-            texts.where(present("doc_id", "text")),
-            sketch,
-            _SKETCH_COLUMNS,
-            size=shingle_words,
-            block_bytes=block_bytes,
-        )
+    known = texts.where(present("doc_id", "text"))
+    sketches = map_with_rarity(
+        known, sketch, _SKETCH_COLUMNS, size=shingle_words, block_bytes=block_bytes
     )
-    own_class = texts.select("doc_id", F.col("doc_id").alias("class_id"))
-    classes = relabel(own_class, "class_id", _link_sketches(sketches, least))
+    labels = store_result(lambda: _link_sketches(store(sketches), least))
+    classes = relabel(texts.select("doc_id", F.col("doc_id").alias("class_id")), "class_id", labels)
     return classes.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
 
 

@@ -138,3 +138,17 @@ def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Extract the article of every page."""
     pages = extract_main_text(read_table(spark, input_dir, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+REPORTS = (
+    page_texts,
+    document_languages,
+    document_near_copies,
+    repeated_passages,
+    secret_findings,
+    sentence_piece_ids,
+    packed_sequences,
+    document_shards,
+    embedding_near_copies,
+    embedding_neighbours,
+)

@@ -25,7 +25,7 @@ from xxhash import xxh3_128_digest
 
 from millrace.functions.columns import present
 from millrace.llm.common.arrays import offsets_of, python_values
-from millrace.llm.common.frames import store, unused_name
+from millrace.llm.common.frames import store, store_result, unused_name
 from millrace.llm.dedup.shingles import Shingled, map_with_rarity
 from millrace.llm.dedup.weighted_sampling import MEMBER, WeightedSampler, common_weight
 from millrace.operators.components import least_node_components, relabel

@@ -21,10 +21,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import evaluated_once
-from millrace.llm.common.arrays import flat_bytes, python_values, scramble, slices_by_size
+from millrace.llm.common.arrays import (
+    flat_bytes,
+    python_values,
+    scramble,
+    slices_by_size,
+    slices_of,
+)
 from millrace.llm.common.expressions import let, uncovered
 from millrace.llm.common.frames import hash_part, store, unused_name
-from millrace.llm.dedup.suffix_buckets import FINDINGS, repeats_in_bucket
+from millrace.llm.dedup.string_sorting import WORD
+from millrace.llm.dedup.suffix_buckets import FINDINGS, common_length, repeats_in_bucket
 from millrace.llm.dedup.suffixes import (
     LEAD,
     MAX_WINDOW,
@@ -42,6 +49,7 @@ _SAMPLES_PER_BUCKET = 32
 _MAX_RANGES = 1 << 15
 _SEGMENT_BYTES = 1 << 20
 _SLICE_BYTES = 8 << 20
+_ROWS_AT_ONCE = 1 << 13
 
 
 def cut_repeats(
@@ -111,15 +119,35 @@ class _Ranges:
     fanned: int
 
     def bucket_of(self, suffixes: Suffixes) -> np.ndarray:
-        first, second = np.ascontiguousarray(suffixes.heads[:, :LEAD]).view(np.uint64).T
-        fan = (scramble(scramble(first) + second) % np.uint64(self.fanned)).astype(np.int64)
-        return np.searchsorted(self.splitters, suffixes.sort_keys(), "right") * self.fanned + fan
-
-    def borders(self, bucket: int, window: int) -> np.ndarray:
+        ranges = np.searchsorted(self.splitters, suffixes.sort_keys(), "right")
+        if self.fanned == 1:
+            return ranges
+        parts = slices_of(len(suffixes), _ROWS_AT_ONCE)
+        lots = np.concatenate([self._fan_lots(suffixes[some], ranges[some]) for some in parts])
+        return ranges * self.fanned + (scramble(lots) % np.uint64(self.fanned)).astype(np.int64)
+
+    def borders(self, bucket: int) -> np.ndarray:
         """The heads of the splitters on either side of a bucket."""
         number = bucket // self.fanned
-        keys = self.splitters[max(number - 1, 0) : number + 1]
-        return keys.view(np.uint8).reshape(-1, keys.itemsize)[:, :window]
+        return self._heads[max(number - 1, 0) : number + 1]
+
+    @property
+    def _heads(self) -> np.ndarray:
+        return self.splitters.view(np.uint8).reshape(-1, self.splitters.itemsize)[:, :-WORD]
+
+    def _fan_lots(self, suffixes: Suffixes, ranges: np.ndarray) -> np.ndarray:
+        """A hash of the most bytes that keep together all windows not compared across borders.
+
+        Those reach at least one byte beyond what their suffix shares with a splitter. A suffix
+        that has none can go anywhere.
+        """
+        heads = suffixes.heads
+        sides = [self._heads.take(ranges + side, axis=0, mode="clip") for side in (-1, 0)]
+        shared = np.maximum(*[common_length(heads, side) for side in sides])
+        columns = np.arange(suffixes.window)
+        deciding = heads * (columns < np.maximum(shared + 1, LEAD)[:, None])
+        hashes = deciding @ scramble(columns.astype(np.uint64) + 1)
+        return np.where(shared >= suffixes.origins["after"], suffixes.lots(), hashes)
 
 
 def _segments(docs: DataFrame, key: str, data: Column, window: int) -> DataFrame:
@@ -181,7 +209,7 @@ def _repeated_spans(segments: DataFrame, window: int, bucket_suffixes: int) -> D
     def sort_bucket(bucket: tuple[pa.Scalar], parcels: pa.Table) -> pa.Table:
         texts, origins = python_values(parcels["texts"]), python_values(parcels["origins"])
         suffixes = Suffixes.expanded(window, texts, origins)
-        borders = ranges.borders(bucket[0].as_py(), window)
+        borders = ranges.borders(bucket[0].as_py())
         return pa.Table.from_batches(repeats_in_bucket(suffixes, borders))
 
     parcels = segments.mapInArrow(deal_suffixes, "bucket bigint, texts binary, origins binary")

@@ -37,11 +37,11 @@ def repeats_in_bucket(suffixes: Suffixes, splitters: np.ndarray) -> Iterator[pa.
     for some in slices_of(len(distinct), _ROWS_AT_ONCE):
         rows = distinct[max(some.start - 1, 0) : some.stop]
         own = heads[rows]
-        common = _common_length(own[:-1], own[1:])
+        common = common_length(own[:-1], own[1:])
         for side in (rows[:-1], rows[1:]):
             shared[side] = np.maximum(shared[side], common)
         for splitter in splitters:
-            at_border[rows] = np.maximum(at_border[rows], _common_length(own, splitter))
+            at_border[rows] = np.maximum(at_border[rows], common_length(own, splitter))
 
     for places in _candidate_windows(suffixes, np.maximum(shared, at_border)):
         yield from _compare_windows(suffixes, places, at_border)
@@ -64,7 +64,8 @@ def _sort_and_part_copies(suffixes: Suffixes) -> tuple[np.ndarray, np.ndarray]:
     return order[is_new], suffixes.origins[np.sort(order[~is_new & changes("doc_id", "anchor")])]
 
 
-def _common_length(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+def common_length(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """How many leading bytes each row shares with its counterpart."""
     differs = rows != others
     return np.where(differs.any(axis=1), differs.argmax(axis=1), rows.shape[1])
 

@@ -57,7 +57,10 @@ def extract_main_text(
 def main_text(html: str, smoothing: float = 1.0, region_share: float = 0.25) -> str:
     """The article of one page."""
     lines = page_lines(html)
-    regions = _candidate_regions(lines)
+    if not any(regions := _candidate_regions(lines)):
+        # Some pages wrap everything in a form, or in an element named after their sidebar.
+        lines = page_lines(html, main_tag="article")
+        regions = _candidate_regions(lines)
     lengths = np.array([_own_length(line) if at else 0 for line, at in zip(lines, regions)])
     if not lengths.any():
         return ""

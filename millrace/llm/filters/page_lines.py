@@ -83,17 +83,21 @@ class Line:
     block: Element
 
 
-def page_lines(html: str) -> list[Line]:
-    """The lines that hold readable text, in page order. Broken markup is read as far as it goes."""
-    reader = _LineReader()
+def page_lines(html: str, main_tag: str = "main") -> list[Line]:
+    """The lines that hold readable text, in page order. Broken markup is read as far as it goes.
+
+    An element named `main_tag` is no part of the page's frame, whatever surrounds it.
+    """
+    reader = _LineReader(main_tag)
     reader.feed(_OVERLONG_REFERENCE.sub("\ufffd", html))
     reader.close()
     return reader.lines
 
 
 class _LineReader(HTMLParser):
-    def __init__(self):
+    def __init__(self, main_tag: str):
         super().__init__()
+        self._main_tag = main_tag
         page = Element("", first_line=0)
         page.block = page.container = page
         self.lines: list[Line] = []
@@ -138,7 +142,7 @@ class _LineReader(HTMLParser):
     def _element(self, tag: str, attrs: dict[str, str | None]) -> Element:
         outer = self._open[-1]
         hidden = "hidden" in attrs or _NOT_DISPLAYED.search(attrs.get("style") or "")
-        is_main = tag == "main" or attrs.get("role") == "main"
+        is_main = tag == self._main_tag or attrs.get("role") == "main"
         element = Element(
             tag,
             first_line=len(self.lines),

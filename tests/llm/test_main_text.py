@@ -28,6 +28,7 @@ LAYOUTS = {
     "table": f"<table><tr><td>{MENU}Log in<td>{BODY}<tr><td>Imprint</table>",
     "interrupted": f"<div>{NOISE}</div><article><div class='ad'>{NOISE}</div>{BODY}{MENU}"
     f"<aside>{NOISE}</aside><form><p>{NOISE}</form><p hidden>{NOISE}</article>",
+    "wrapped": f"<form><div class='text-sidebar-wrap'><article>{BODY}</article><p>{NOISE}</form>",
     "split": f"<div><h1>Title</h1><p>{ONE}<p>Short.</div><div>{MENU}</div><div><p>{TWO}<p>End",
 }
 BROKEN = ["<p>", "</p>", "<div", ">", "<![x", "<!--", "&#", "9" * 5000, "<td>", "<li hidden>", "a "]

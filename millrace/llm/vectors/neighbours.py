@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.common.arrays import offsets_of, slices_of
@@ -245,7 +245,7 @@ def _search_tiles(
     def parts(sizes: np.ndarray) -> Column:
         return F.get(F.lit(np.maximum(-(-sizes // tile_rows), 1).astype(np.int32)), "cell")
 
-    def tiled(rows: DataFrame, own: str, other: str):
+    def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
         """Deal the rows into their own parts of a cell, and repeat them for the other side's."""
         every = F.explode(F.sequence(F.lit(0), counts[other] - 1))
         dealt = rows.withColumn(own, hash_part(counts[own], "id")).withColumn(other, every)

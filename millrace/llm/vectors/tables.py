@@ -57,7 +57,9 @@ class Points:
         """At most `limit` of the table's `rows` vectors, chosen by a hash of their ids."""
         lot = F.xxhash64("id", F.lit(seed))
         thinned = vectors.where(hash_part(max(rows // (2 * limit + 32), 1), lot) == 0)
-        return Points.of(thinned.orderBy(lot).limit(limit).toArrow())
+        chosen = thinned.orderBy(lot).limit(limit).toArrow()
+        # Thinning can leave nothing of many rows that share a few ids.
+        return Points.of(chosen if len(chosen) else vectors.orderBy(lot).limit(1).toArrow())
 
     def __len__(self) -> int:
         return len(self.ids)

@@ -121,6 +121,12 @@ def test_ties_go_to_the_smaller_key_and_odd_rows_take_no_part(spark):
     assert rows_of(found, "query_id", "rank", "vec_id") == expected
 
 
+def test_a_query_that_is_repeated_many_times_is_answered_once(spark):
+    table = embeddings(spark, [(1, [1.0, 0.0]), (2, [0.0, 1.0])])
+    queries = embeddings(spark, [(7, [1.0, 0.1])] * 20_000)
+    assert rows_of(nearest_neighbours(build_index(table), queries, 1), "vec_id") == [(1,)]
+
+
 def test_all_candidates_are_returned_if_there_are_too_few(spark):
     table = embeddings(spark, enumerate([[1.0, 0.0], [-2.0, 0.0], [0.0, 3.0]]))
     found = nearest_neighbours(build_index(table), table.where("vec_id = 0"), 5)

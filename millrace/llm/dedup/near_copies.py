@@ -29,6 +29,7 @@ from millrace.llm.common.frames import store, store_result, unused_name
 from millrace.llm.dedup.shingles import Shingled, map_with_rarity
 from millrace.llm.dedup.weighted_sampling import MEMBER, WeightedSampler, common_weight
 from millrace.operators.components import least_node_components, relabel
+from millrace.operators.joins import join_on_keys
 
 # `total` is a document's weight, and `shared` and `members` the part that others hold too.
 _SKETCH = pa.schema(
@@ -143,6 +144,7 @@ def _link_sketches(sketches: DataFrame, least: float) -> DataFrame:
         F.col("node").alias("component"),
     )
 
+    sets = sketches.select(F.col("doc_id").alias("node"), "members")
     pairs_before = math.inf
     while True:
         members = _undecided(members)
@@ -155,7 +157,8 @@ def _link_sketches(sketches: DataFrame, least: float) -> DataFrame:
             proposed = _open_pairs(members)
         else:
             proposed = _with_leader(members).where(F.col("node") != F.col("other.node"))
-        links = _verified(proposed, sketches, least)
+        sets = store(sets.join(members.select("node").distinct(), "node", "left_semi"))
+        links = _verified(proposed, sets, least)
         merged = store(least_node_components(links, "component", "other_component"))
         labels = relabel(labels, "component", merged)
         if is_last:
@@ -174,7 +177,8 @@ def _undecided(members: DataFrame) -> DataFrame:
     )
     outside = F.col("component") != F.col("largest.component")
     rivals = F.when(outside, F.col("size") - 1).otherwise(0).alias("rivals")
-    undecided = members.join(buckets.where(F.col("size") > F.col("largest.count")), "bucket")
+    mixed = buckets.where(F.col("size") > F.col("largest.count"))
+    undecided = join_on_keys(members, mixed, ["bucket"], "inner")
     return store(undecided.select("bucket", "node", "total", "shared", "component", rivals))
 
 
@@ -186,7 +190,7 @@ def _with_leader(members: DataFrame) -> DataFrame:
     """Pair each member with the `other` one of its bucket that has the least weight of its own."""
     centrality = F.struct(F.col("shared") / F.col("total"), F.bitwise_not("node"))
     leaders = members.groupBy("bucket").agg(F.max_by(_as_other(), centrality).alias("other"))
-    return members.join(leaders, "bucket")
+    return join_on_keys(members, leaders, ["bucket"], "inner")
 
 
 def _open_pairs(members: DataFrame) -> DataFrame:
@@ -196,7 +200,7 @@ def _open_pairs(members: DataFrame) -> DataFrame:
     return members.where(F.col("rivals") > 0).join(others, "bucket").where(once)
 
 
-def _verified(pairs: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     """The `component` and `other_component` of the pairs that are similar enough."""
 
     @F.arrow_udf("double")
@@ -214,10 +218,9 @@ def _verified(pairs: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
         F.col("other.component").alias("other_component"),
         needed.alias("needed"),
     )
-    sets = sketches.select("doc_id", "members")
     return (
         candidates.distinct()
-        .join(sets.toDF("node", "members"), "node")
+        .join(sets, "node")
         .join(sets.toDF("other_node", "other_members"), "other_node")
         .where(overlap("members", "other_members") >= F.col("needed"))
         .select("component", "other_component")

@@ -18,7 +18,7 @@ from millrace.llm.filters.secrets import PATTERN_KINDS, find_secrets
 from millrace.llm.sharding import assign_shards, shard_of
 from millrace.llm.tokens.packing import cut_documents, pack_pieces
 from millrace.llm.tokens.segments import tokenizer_file
-from millrace.llm.tokens.sentence_pieces import decode_pieces, encode_pieces
+from millrace.llm.tokens.sentence_pieces import encode_pieces
 from millrace.llm.tokens.word_pieces import token_bytes
 from millrace.llm.vectors.near_copies import link_near_vectors
 from millrace.llm.vectors.neighbours import build_index, nearest_neighbours
@@ -46,13 +46,10 @@ def sentence_piece_ids(
 ) -> DataFrame:
     """Encode every document, and tell whether decoding its ids gives the text back."""
     model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
-    encoded = encode_pieces(read_table(spark, input_dir, "documents"), model)
-    return decode_pieces(encoded, model, output="decoded").select(
-        "doc_id",
-        "ids",
-        F.zeroifnull(F.array_size("ids")).cast("bigint").alias("n_tokens"),
-        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
-    )
+    docs = read_table(spark, input_dir, "documents")
+    n_tokens = F.zeroifnull(F.array_size("ids")).cast("bigint").alias("n_tokens")
+    encoded = encode_pieces(docs, model, round_trip="round_trip")
+    return encoded.select("doc_id", "ids", n_tokens, "round_trip")
 
 
 def packed_sequences(

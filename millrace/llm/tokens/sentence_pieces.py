@@ -12,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -32,26 +33,37 @@ _DECODED_ROWS = 512
 
 
 def encode_pieces(
-    docs: DataFrame, model_path: str, *, text: str = "text", output: str = "ids"
+    docs: DataFrame,
+    model_path: str,
+    *,
+    text: str = "text",
+    output: str = "ids",
+    round_trip: str | None = None,
 ) -> DataFrame:
     """Add `output`, the array of each whole text's ids, without start and end marks.
 
     A null text gives null and an empty one no ids. Characters outside the vocabulary become their
     bytes if the model has those, and else the unknown id. Symbols that a user added to the model
-    get no precedence over other pieces. Every row is encoded by itself, repeated or not, and a
-    column named like `output` is replaced.
+    get no precedence over other pieces. A further column named by `round_trip` tells whether the
+    ids decode to the very text. Every row is encoded by itself, repeated or not, and columns of the
+    same names are replaced.
     """
-    model = Path(model_path).read_bytes()
+    model_file = Path(model_path).read_bytes()
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("ids array<int>, round_trip boolean")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = None
+        model = SentencePieceProcessor(model_proto=model_file)
+        encoder, decoder = _Encoder(model), round_trip and _Decoder(model)
         for texts in batches:
-            encoder = encoder or _Encoder(SentencePieceProcessor(model_proto=model))
             for rows in slices_by_size(texts, SLICE_BYTES):
-                yield encoder.encode(texts[rows])
+                ids = encoder.encode(texts[rows])
+                back = decoder.decode(ids) if decoder else texts[rows]
+                is_same = pc.equal(back, texts[rows]).fill_null(True)
+                yield pa.StructArray.from_arrays([ids, is_same], ["ids", "round_trip"])
 
-    return docs.withColumn(output, evaluated_once(encode(F.make_valid_utf8(text))))
+    encoded = docs.withColumn(output, evaluated_once(encode(F.make_valid_utf8(text))))
+    names = {"ids": output, "round_trip": round_trip}
+    return encoded.withColumns({name: F.col(output)[part] for part, name in names.items() if name})
 
 
 def decode_pieces(
@@ -63,13 +75,12 @@ def decode_pieces(
     U+2581, comes back as a space. Null gives null. Control ids give nothing, null and foreign ids
     count as unknown, and bytes that are not UTF-8 become U+FFFD.
     """
-    model = Path(model_path).read_bytes()
+    model_file = Path(model_path).read_bytes()
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decoder = None
+        decoder = _Decoder(SentencePieceProcessor(model_proto=model_file))
         for arrays in batches:
-            decoder = decoder or _Decoder(SentencePieceProcessor(model_proto=model))
             for rows in slices_of(len(arrays), _DECODED_ROWS):
                 yield decoder.decode(arrays[rows])
 
@@ -81,9 +92,10 @@ def _byte_of(piece: str) -> int:
     return int(piece[1:-1], 16)
 
 
-class _Encoder:
+class _Vocabulary:
+    """The ids of a model's pieces, and the search for those of one segment."""
+
     def __init__(self, model: SentencePieceProcessor):
-        self._normalize = model.normalize
         self._unknown = _id_bytes(model.unk_id())
         self._ids, self._byte_ids, scores = {}, {}, {}
         for number in range(len(model)):
@@ -92,12 +104,28 @@ class _Encoder:
                 self._byte_ids[_byte_of(piece)] = _id_bytes(number)
             elif not (model.IsControl(number) or model.IsUnknown(number) or model.IsUnused(number)):
                 self._ids[piece], scores[piece] = _id_bytes(number), model.GetScore(number)
-
+        self.pieces = list(scores)
         # A byte-pair model stores ranks where a unigram model stores log probabilities.
         merged = all(score.is_integer() for score in scores.values())
         self._search = StreamingViterbi(scores, merged=merged)
-        self._separable = _separable_byte_pairs(list(scores))
-        self._segments = SegmentEncoder(lambda segments: map(self._encode_segment, segments))
+
+    def encode(self, segments: list[str]) -> Iterator[bytes]:
+        known, fall_back, search = self._ids.get, self._fall_back, self._search.pieces
+        for segment in segments:
+            yield b"".join([known(piece) or fall_back(piece) for piece in search(segment)])
+
+    def _fall_back(self, character: str) -> bytes:
+        if not self._byte_ids:
+            return self._unknown
+        return b"".join(self._byte_ids[byte] for byte in character.encode())
+
+
+class _Encoder:
+    def __init__(self, model: SentencePieceProcessor):
+        vocabulary = _Vocabulary(model)
+        self._normalize = model.normalize
+        self._separable = _separable_byte_pairs(vocabulary.pieces)
+        self._segments = SegmentEncoder(vocabulary.encode)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Cut the texts wherever all paths must meet, and search each distinct segment once."""
@@ -110,15 +138,6 @@ class _Encoder:
         ids, bounds = self._segments(cut_bytes(data, cuts), np.searchsorted(cuts, offsets))
         return pa.ListArray.from_arrays(bounds, ids.astype(np.int32), mask=texts.is_null())
 
-    def _encode_segment(self, segment: str) -> bytes:
-        known = self._ids.get
-        return b"".join([known(p) or self._fall_back(p) for p in self._search.pieces(segment)])
-
-    def _fall_back(self, character: str) -> bytes:
-        if not self._byte_ids:
-            return self._unknown
-        return b"".join(self._byte_ids[byte] for byte in character.encode())
-
 
 class _Decoder:
     def __init__(self, model: SentencePieceProcessor):

@@ -15,8 +15,10 @@ search gives the ids that merging would.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import partial
+from itertools import pairwise
+from sys import intern
 
 # What an unknown character scores below the least likely piece, as in SentencePiece.
 _UNKNOWN_PENALTY = 10.0
@@ -27,13 +29,12 @@ class StreamingViterbi:
     """Finds the best pieces under `scores`: log probabilities, or priorities if `merged`."""
 
     def __init__(self, scores: Mapping[str, float], *, merged: bool):
-        self._scores = scores
+        prefixes = {piece[:end] for piece in scores for end in range(len(piece) + 1)}
+        unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
+        self._advance = _Remembered(partial(_advance, scores, prefixes, unknown_score))
+        self._may_follow = _Remembered(partial(_may_follow, scores))
         self._merged = merged
-        self._unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
-        self._prefixes = {piece[:end] for piece in scores for end in range(len(piece) + 1)}
         self._longest = max(map(len, scores))
-        self._advance = lru_cache(_REMEMBERED_STEPS)(self._advance)
-        self._may_follow = lru_cache(_REMEMBERED_STEPS)(self._may_follow)
 
     def pieces(self, characters: Iterable[str]) -> Iterator[str]:
         """The pieces of the best path. A character that no piece covers comes out by itself.
@@ -45,11 +46,11 @@ class StreamingViterbi:
         last, totals = [""], [0.0]
         tail = ""
         for character in characters:
-            tail, candidates = advance(tail + character)
+            tail, candidates = advance[tail, character]
             best = -math.inf
             for piece, length, score in candidates:
                 if merged:
-                    if may_follow(last[-length], piece):
+                    if may_follow[last[-length], piece]:
                         choice = piece
                         break
                 elif (total := totals[-length] + score) > best:
@@ -61,26 +62,49 @@ class StreamingViterbi:
                 del last[:settled], totals[:settled]
         yield from _path_to(last, len(last) - 1)
 
-    def _advance(self, text: str) -> tuple[str, tuple[tuple[str, int, float], ...]]:
-        """The longest end of `text` that begins a piece, and the pieces that `text` ends with."""
-        ends = [text[start:] for start in range(len(text) + 1)]
-        candidates = tuple(
-            (end, len(end), self._scores.get(end, self._unknown_score))
-            for end in ends
-            if end in self._scores or len(end) == 1
-        )
-        return next(end for end in ends if end in self._prefixes), candidates
-
-    def _may_follow(self, left: str, right: str) -> bool:
-        """Whether merging the characters of both, best pair first, ends in just these pieces."""
-        parts = list(left + right)
-        while len(parts) > 1:
-            ranks = [self._scores.get(a + b, -math.inf) for a, b in zip(parts, parts[1:])]
-            if (best := max(ranks)) == -math.inf:
-                break
-            at = ranks.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == ([left, right] if left else [right])
+
+class _Remembered(dict):
+    """A function's results by their arguments. It starts afresh when full."""
+
+    def __init__(self, compute: Callable):
+        self._compute = compute
+
+    def __missing__(self, arguments: tuple) -> object:
+        if len(self) >= _REMEMBERED_STEPS:
+            self.clear()
+        return self.setdefault(arguments, self._compute(*arguments))
+
+
+def _advance(
+    scores: Mapping[str, float], prefixes: set[str], unknown_score: float, *parts: str
+) -> tuple[str, tuple[tuple[str, int, float], ...]]:
+    """The longest end of a text that begins a piece, and the pieces that the text ends with."""
+    text = "".join(parts)
+    ends = [intern(text[start:]) for start in range(len(text) + 1)]
+    pieces = [end for end in ends if end in scores or len(end) == 1]
+    candidates = tuple((piece, len(piece), scores.get(piece, unknown_score)) for piece in pieces)
+    return next(end for end in ends if end in prefixes), candidates
+
+
+def _may_follow(ranks: Mapping[str, float], left: str, right: str) -> bool:
+    """Whether merging the characters of both, best pair first, ends in just these pieces."""
+    if left and left + right in ranks:
+        return False
+    parts, left_parts = ["", *left, *right, ""], len(left)
+    # The rank of merging each part with the next; the empty ends merge with nothing.
+    inner = [ranks.get(one + other, -math.inf) for one, other in pairwise(left + right)]
+    merges = [-math.inf, *inner, -math.inf]
+    while (best := max(merges)) > -math.inf:
+        at = merges.index(best)
+        if at == left_parts:
+            return False
+        left_parts -= at < left_parts
+        parts[at] += parts.pop(at + 1)
+        del merges[at]
+        for pair in (at - 1, at):
+            if 0 < pair < len(merges) - 1:
+                merges[pair] = ranks.get(parts[pair] + parts[pair + 1], -math.inf)
+    return parts[-3:] == [left, right, ""]
 
 
 def _meeting_point(last: list[str], reach: int) -> int:

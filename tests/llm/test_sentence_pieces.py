@@ -68,6 +68,12 @@ def test_ids_that_no_text_gave_are_decoded_too(spark, model_path, library):
     assert by_key(decode_pieces(rows, model_path), "text") == dict(enumerate(expected))
 
 
+def test_only_the_mark_for_a_space_does_not_come_back(spark, model_path):
+    texts = [*ODD_TEXTS, "a\u2581b"]
+    found = by_key(encode_pieces(documents(spark, texts), model_path, round_trip="same"), "same")
+    assert [texts[key] for key in found if not found[key]] == texts[-1:]
+
+
 def test_no_rows(spark, model_path):
     encoded = encode_pieces(documents(spark, []), model_path)
     assert decode_pieces(encoded, model_path).collect() == []

@@ -9,27 +9,26 @@ without losing a link:
   similarity to any other, and rules most documents out before they are sampled.
 - Documents with equal sets are represented by one of them.
 - Members of a bucket are compared with one leader first, and after that only with those to which
-  no chain of links joins them yet.
+  no chain of links joins them yet (`bucket_links`).
 """
 
 from __future__ import annotations
 
-import math
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from millrace.functions.columns import present
-from millrace.llm.common.arrays import offsets_of, python_values
+from millrace.llm.common.arrays import offsets_of
 from millrace.llm.common.frames import store, store_result, unused_name
+from millrace.llm.dedup.bucket_links import connect_similar
 from millrace.llm.dedup.shingles import Shingled, map_with_rarity
-from millrace.llm.dedup.weighted_sampling import MEMBER, WeightedSampler, common_weight
-from millrace.operators.components import least_node_components, relabel
-from millrace.operators.joins import join_on_keys
+from millrace.llm.dedup.weighted_sampling import MEMBER, WeightedSampler
+from millrace.operators.components import relabel
 
 # `total` is a document's weight, and `shared` and `members` the part that others hold too.
 _SKETCH = pa.schema(
@@ -48,8 +47,6 @@ _SKETCH_COLUMNS = (
 )
 # Weights have single precision, which must not push a pair at the threshold below it.
 _ROUNDING = 1e-6
-# With no more open pairs per member than this, trying them all is cheaper than another leader.
-_FEW_PAIRS = 4
 
 
 def near_copy_classes(
@@ -133,95 +130,7 @@ def _link_sketches(sketches: DataFrame, least: float) -> DataFrame:
     """Label each sketched document as a `node` with its class as the `component`."""
     alike = [F.first(name).alias(name) for name in ("total", "shared", "buckets")]
     distinct = store(sketches.groupBy("digest").agg(F.min("doc_id").alias("node"), *alike))
-    labels = sketches.join(distinct, "digest").select(
-        F.col("doc_id").alias("node"), F.col("node").alias("component")
-    )
-    members = distinct.select(
-        F.explode("buckets").alias("bucket"),
-        "node",
-        "total",
-        "shared",
-        F.col("node").alias("component"),
-    )
-
     sets = sketches.select(F.col("doc_id").alias("node"), "members")
-    pairs_before = math.inf
-    while True:
-        members = _undecided(members)
-        count, pairs = members.agg(F.count("*"), F.sum("rivals")).first()
-        if not count:
-            return labels
-        # Leaders are tried for as long as each at least halves what is left to compare.
-        is_last = pairs <= _FEW_PAIRS * count or pairs > pairs_before / 2
-        if is_last:
-            proposed = _open_pairs(members)
-        else:
-            proposed = _with_leader(members).where(F.col("node") != F.col("other.node"))
-        sets = store(sets.join(members.select("node").distinct(), "node", "left_semi"))
-        links = _verified(proposed, sets, least)
-        merged = store(least_node_components(links, "component", "other_component"))
-        labels = relabel(labels, "component", merged)
-        if is_last:
-            return labels
-        members, pairs_before = relabel(proposed, "component", merged), pairs
-
-
-def _undecided(members: DataFrame) -> DataFrame:
-    """The members of the buckets that still hold several components.
-
-    Those outside a bucket's largest component have all its other members as `rivals`.
-    """
-    sizes = members.groupBy("bucket", "component").count()
-    buckets = sizes.groupBy("bucket").agg(
-        F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("size")
-    )
-    outside = F.col("component") != F.col("largest.component")
-    rivals = F.when(outside, F.col("size") - 1).otherwise(0).alias("rivals")
-    mixed = buckets.where(F.col("size") > F.col("largest.count"))
-    undecided = join_on_keys(members, mixed, ["bucket"], "inner")
-    return store(undecided.select("bucket", "node", "total", "shared", "component", rivals))
-
-
-def _as_other() -> Column:
-    return F.struct("node", "total", "shared", "component", "rivals")
-
-
-def _with_leader(members: DataFrame) -> DataFrame:
-    """Pair each member with the `other` one of its bucket that has the least weight of its own."""
-    centrality = F.struct(F.col("shared") / F.col("total"), F.bitwise_not("node"))
-    leaders = members.groupBy("bucket").agg(F.max_by(_as_other(), centrality).alias("other"))
-    return join_on_keys(members, leaders, ["bucket"], "inner")
-
-
-def _open_pairs(members: DataFrame) -> DataFrame:
-    """Pair the members outside their bucket's largest component with every `other`, once."""
-    others = members.select("bucket", _as_other().alias("other"))
-    once = (F.col("other.rivals") == 0) | (F.col("other.node") < F.col("node"))
-    return members.where(F.col("rivals") > 0).join(others, "bucket").where(once)
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    """The `component` and `other_component` of the pairs that are similar enough."""
-
-    @F.arrow_udf("double")
-    def overlap(ones: pa.Array, others: pa.Array) -> pa.Array:
-        sets = ([np.frombuffer(s, MEMBER) for s in python_values(side)] for side in (ones, others))
-        return pa.array(list(map(common_weight, *sets)), pa.float64())
-
-    # The similarity is overlap / (both totals - overlap).
-    needed = (F.col("total") + F.col("other.total")) * least / (1 + least)
-    possible = F.least("shared", "other.shared") >= needed
-    candidates = pairs.where((F.col("component") != F.col("other.component")) & possible).select(
-        "node",
-        "component",
-        F.col("other.node").alias("other_node"),
-        F.col("other.component").alias("other_component"),
-        needed.alias("needed"),
-    )
-    return (
-        candidates.distinct()
-        .join(sets, "node")
-        .join(sets.toDF("other_node", "other_members"), "other_node")
-        .where(overlap("members", "other_members") >= F.col("needed"))
-        .select("component", "other_component")
-    )
+    represented = sketches.join(distinct, "digest").select("doc_id", "node")
+    classes = connect_similar(distinct, sets, least)
+    return relabel(represented.toDF("node", "component"), "component", classes)

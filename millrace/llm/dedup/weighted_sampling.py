@@ -56,10 +56,3 @@ class WeightedSampler:
         samples = self.samples(members)
         placed = scramble(scramble(samples) + np.arange(len(samples), dtype=np.uint64))
         return placed.reshape(self._bands, -1).sum(axis=1).view(np.int64)
-
-
-def common_weight(one: np.ndarray, other: np.ndarray) -> float:
-    """The sum, over the members of both non-empty sets, of the lesser weight."""
-    facing = other[np.searchsorted(other["hash"], one["hash"]) % len(other)]
-    lesser = np.minimum(one["weight"], facing["weight"])
-    return lesser[facing["hash"] == one["hash"]].sum(dtype=np.float64)

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from millrace.llm.dedup.near_copies import drop_near_copies, near_copy_classes
-from millrace.llm.dedup.weighted_sampling import MEMBER, WeightedSampler, common_weight
+from millrace.llm.dedup.weighted_sampling import MEMBER, WeightedSampler
 from millrace.llm.queries import document_near_copies, read_table
 from tests.comparing import rows_of
 from tests.llm.corpora import (
@@ -54,22 +54,26 @@ def test_samples_agree_as_often_as_the_weights_do(size):
     one["weight"] = lots.uniform(0.5, 20, size)
     other = one[size // 10 :].copy()
     other["weight"] *= lots.uniform(0.5, 1.5, len(other))
-    common = common_weight(one, other)
+    common = np.minimum(one["weight"][size // 10 :], other["weight"]).sum()
     similarity = common / (one["weight"].sum() + other["weight"].sum() - common)
     sampler = WeightedSampler(bands=1000, band_size=2)
     agreement = np.mean(sampler.samples(one) == sampler.samples(other))
     assert agreement == pytest.approx(similarity, abs=0.04)
 
 
-@pytest.mark.parametrize("block_bytes", [8 << 20, 20_000])
-def test_classes_equal_those_of_all_pairs(spark, block_bytes):
+@pytest.mark.parametrize("in_small_parts", [False, True])
+def test_classes_equal_those_of_all_pairs(spark, monkeypatch, in_small_parts):
+    options = {"block_bytes": 20_000} if in_small_parts else {}
+    if in_small_parts:
+        monkeypatch.setattr("millrace.llm.dedup.bucket_links._BLOCK_LOAD", 6_000)
+        monkeypatch.setattr("millrace.llm.dedup.bucket_links._FEW_PAIRS", 2)
     base, drifting, boilerplate = prose(1, 300), prose(2, 1000).split(), prose(3, 60)
     texts = [*ODD_TEXTS, "Few Words", "few  words\n", "few words more"]
     texts += [base] * 60 + [edited(base, *range(n, 300, 300 // (n % 5 + 1))) for n in range(50)]
     texts += [" ".join(drifting[start : start + 200]) for start in range(0, 400, 14)]
     texts += [f"{boilerplate} {prose(seed, seed % 30)}" for seed in range(10, 70)]
     texts += [prose(4, 40_000), edited(prose(4, 40_000), *range(0, 40_000, 100))]
-    found = by_key(near_copy_classes(documents(spark, texts), block_bytes=block_bytes), "class_id")
+    found = by_key(near_copy_classes(documents(spark, texts), **options), "class_id")
     assert found == by_brute_force(dict(enumerate(texts)))
 
 

@@ -6,6 +6,7 @@ the tests in `randomness` show that it was not drawn at random.
 
 from __future__ import annotations
 
+from codecs import BOM_UTF32_BE
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -64,15 +65,27 @@ def redact_secrets(
     whole = F.col(text)
 
     def redacted(spans: Column) -> Column:
-        kept = F.transform(
-            uncovered(spans["start"], spans["end"], F.length(whole)),
-            lambda gap: F.substring(whole, gap["start"] + 1, gap["end"] - gap["start"]),
-        )
-        return F.when(F.size(spans) == 0, whole).otherwise(F.array_join(kept, placeholder))
+        gaps = uncovered(spans["start"], spans["end"], F.length(whole))
+        return F.when(F.size(spans) == 0, whole).otherwise(_joined(whole, gaps, placeholder))
 
     return docs.withColumn(text, evaluated_once(let(_secret_spans(whole, rate), redacted)))
 
 
+def _joined(text: Column, stretches: Column, separator: str) -> Column:
+    """Cut in UTF-32, where a position is found without reading the text up to it."""
+
+    def cut(wide: Column) -> Column:
+        def piece(stretch: Column) -> Column:
+            start, end = 4 * stretch["start"], 4 * stretch["end"]
+            return F.substring(wide, start + 1, end - start).cast("string")
+
+        between = F.encode(F.lit(separator), "UTF-32").cast("string")
+        return F.call_function("array_join", F.transform(stretches, piece), between).cast("binary")
+
+    # Decoding drops one byte order mark, which must not be the text's own.
+    return F.decode(F.concat(F.lit(BOM_UTF32_BE), let(F.encode(text, "UTF-32"), cut)), "UTF-32")
+
+
 def _secret_spans(text: Column, rate: float) -> Column:
     def named(span: Column) -> Column:
         kind = F.get(F.lit(list(KINDS)), span["kind"])

@@ -9,12 +9,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 
-from millrace.llm.common.arrays import flat_bytes, python_values
+from millrace.llm.common.arrays import cut_bytes, flat_bytes, python_values
 
 # How ids are held as bytes.
 ID_TYPE = np.dtype("<u4")
 # How much text a task encodes at once.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 8 << 20
 
 _MEMORY_BYTES = 128 << 20
 _ENTRY_OVERHEAD_BYTES = 130
@@ -25,23 +25,36 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return str(Path(folder or os.environ["TOKENIZER_DIR"]) / name)
 
 
+def byte_pairs(data: np.ndarray) -> np.ndarray:
+    """Each byte with the next as one number, the first byte high."""
+    return data[:-1].astype(np.uint16) << 8 | data[1:]
+
+
 class SegmentEncoder:
     """Encodes each distinct segment once, and remembers as many as fit a fixed amount of memory.
 
-    `encode` turns segments into their ids, as one run of `ID_TYPE` bytes for each.
+    `separable` tells for each of the `byte_pairs` whether a segment ends between the two. `encode`
+    turns segments into their ids, as one run of `ID_TYPE` bytes for each.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
+    def __init__(self, separable: np.ndarray, encode: Callable[[list[str]], Iterable[bytes]]):
+        self._separable = separable
         self._encode = encode
         self._known: dict[bytes, bytes] = {}
         self._held_bytes = 0
 
-    def __call__(self, segments: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all UTF-8 segments in a row, and `bounds` counted in ids, not in segments."""
-        distinct = segments.dictionary_encode()
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and the offsets of the texts' bounds among them."""
+        data, bounds = flat_bytes(texts)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = self._separable[byte_pairs(data)]
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+
+        distinct = cut_bytes(data, cuts).dictionary_encode()
         encoded = pa.array(self._look_up(python_values(distinct.dictionary)), pa.large_binary())
-        data, offsets = flat_bytes(encoded.take(distinct.indices))
-        return data.view(ID_TYPE), offsets[bounds] // ID_TYPE.itemsize
+        ids, offsets = flat_bytes(encoded.take(distinct.indices))
+        return ids.view(ID_TYPE), offsets[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize
 
     def _look_up(self, segments: list[bytes]) -> list[bytes]:
         if self._held_bytes > _MEMORY_BYTES:

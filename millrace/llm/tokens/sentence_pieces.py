@@ -25,7 +25,7 @@ from millrace.llm.common.arrays import (
     slices_by_size,
     slices_of,
 )
-from millrace.llm.tokens.segments import ID_TYPE, SLICE_BYTES, SegmentEncoder
+from millrace.llm.tokens.segments import ID_TYPE, SLICE_BYTES, SegmentEncoder, byte_pairs
 from millrace.llm.tokens.viterbi import StreamingViterbi
 
 _SPACE_MARK = "▁"
@@ -124,18 +124,12 @@ class _Encoder:
     def __init__(self, model: SentencePieceProcessor):
         vocabulary = _Vocabulary(model)
         self._normalize = model.normalize
-        self._separable = _separable_byte_pairs(vocabulary.pieces)
-        self._segments = SegmentEncoder(vocabulary.encode)
+        self._segments = SegmentEncoder(_separable_byte_pairs(vocabulary.pieces), vocabulary.encode)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Cut the texts wherever all paths must meet, and search each distinct segment once."""
         normalized = [self._normalize(text) if text else "" for text in python_values(texts)]
-        data, offsets = flat_bytes(pa.array(normalized, pa.large_string()))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = self._separable[_byte_pairs(data)]
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        ids, bounds = self._segments(cut_bytes(data, cuts), np.searchsorted(cuts, offsets))
+        ids, bounds = self._segments(pa.array(normalized, pa.large_string()))
         return pa.ListArray.from_arrays(bounds, ids.astype(np.int32), mask=texts.is_null())
 
 
@@ -167,13 +161,9 @@ def _id_bytes(number: int) -> bytes:
     return number.to_bytes(ID_TYPE.itemsize, "little")
 
 
-def _byte_pairs(data: np.ndarray) -> np.ndarray:
-    return data[:-1].astype(np.uint16) << 8 | data[1:]
-
-
 def _separable_byte_pairs(pieces: list[str]) -> np.ndarray:
     """For every two bytes: the second begins a character, and no piece holds both in a row."""
     data, offsets = flat_bytes(pa.array(pieces))
     separable = np.arange(1 << 16) & 0xC0 != 0x80
-    separable[np.delete(_byte_pairs(data), offsets[1:-1] - 1)] = False
+    separable[np.delete(byte_pairs(data), offsets[1:-1] - 1)] = False
     return separable

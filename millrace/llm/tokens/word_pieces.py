@@ -3,70 +3,73 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
+from itertools import batched
 from pathlib import Path
+from string import ascii_letters, whitespace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
-from millrace.llm.common.arrays import cut_bytes, python_values, slices_by_size, slices_of
+from millrace.llm.common.arrays import cut_bytes, python_values, slices_by_size
 from millrace.llm.tokens.segments import ID_TYPE, SLICE_BYTES, SegmentEncoder
 
-_WORD_END = "\n"
+# A rare word of one token. An added special token would do too, at twice the cost.
+_DIVIDER = " \x01 "
+_PUNCTUATION = b".,:;!?"
 _WORDS_PER_CALL = 1000
 
 
 def token_bytes(text: Column, tokenizer_path: str, *, by_word: bool = False) -> Column:
     """The ids of the whole text as little-endian unsigned 32-bit numbers; null has none.
 
-    `by_word` declares that the tokenizer drops white space and never looks across it. Each
-    distinct word is then encoded once, which is several times faster.
+    `by_word` declares that the tokenizer drops white space, and looks neither across it nor from a
+    letter to a punctuation mark. Each distinct word is then encoded once, which is much faster.
     """
     description = Path(tokenizer_path).read_text(encoding="utf-8")
 
     @F.arrow_udf("binary")
     def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = None
+        tokenizer = Tokenizer.from_str(description)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        words = SegmentEncoder(_word_bounds(), partial(_encode_words, tokenizer))
         for texts in batches:
-            encode = encode or (_ByWord if by_word else _ByText)(description)
             for rows in slices_by_size(texts, SLICE_BYTES):
-                yield encode(texts[rows].fill_null(""))
+                some = texts[rows].fill_null("")
+                encoded = cut_bytes(*words(some)) if by_word else _by_text(tokenizer, some)
+                yield encoded.cast(pa.binary())
 
     return tokenize(F.make_valid_utf8(text))
 
 
-class _ByText:
-    def __init__(self, description: str):
-        self._tokenizer = Tokenizer.from_str(description)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    return np.array(encoding.ids, ID_TYPE)
 
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        return pa.array([self._ids(text).tobytes() for text in python_values(texts)], pa.binary())
 
-    def _ids(self, text: str) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE)
+def _by_text(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    return pa.array([_ids(tokenizer, text).tobytes() for text in python_values(texts)], pa.binary())
 
 
-class _ByWord(_ByText):
-    def __init__(self, description: str):
-        super().__init__(description)
-        self._tokenizer.add_tokens([AddedToken(_WORD_END, normalized=False)])
-        self._word_end = self._tokenizer.token_to_id(_WORD_END)
-        self._words = SegmentEncoder(self._encode_words)
+def _word_bounds() -> np.ndarray:
+    """For every two bytes: the second is white space, or a punctuation mark after a letter."""
+    separable = np.zeros((256, 256), bool)
+    separable[:, list(whitespace.encode())] = True
+    separable[np.ix_(list(ascii_letters.encode()), list(_PUNCTUATION))] = True
+    return separable.ravel()
 
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        words = pc.ascii_split_whitespace(texts)
-        ids, bounds = self._words(words.values.cast(pa.binary()), words.offsets.to_numpy())
-        return cut_bytes(ids, bounds).cast(pa.binary())
 
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        """Encode many words in one call, parted by a token that none of them can hold."""
-        for some in slices_of(len(words), _WORDS_PER_CALL):
-            ids = self._ids(_WORD_END.join(["", *words[some], ""]))
-            ends = np.flatnonzero(ids == self._word_end)
+def _encode_words(tokenizer: Tokenizer, words: list[str]) -> Iterator[bytes]:
+    """Encode many words in one call, unless the dividers between them cannot be told apart."""
+    divider = _ids(tokenizer, _DIVIDER)
+    for some in batched(words, _WORDS_PER_CALL):
+        ids = _ids(tokenizer, _DIVIDER.join(["", *some, ""]))
+        ends = np.flatnonzero(np.isin(ids, divider))
+        if len(divider) == 1 and len(ends) == len(some) + 1:
             yield from python_values(cut_bytes(np.delete(ids, ends), ends - np.arange(len(ends))))
+        else:
+            yield from (_ids(tokenizer, word).tobytes() for word in some)

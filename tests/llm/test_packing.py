@@ -81,7 +81,7 @@ def test_least_squares_finds_what_greed_misses():
     ("name", "by_word"), [(WORD_VOCABULARY, True), ("byte_bpe_50k.json", False)]
 )
 def test_token_bytes_equal_the_tokenizers(spark, name, by_word):
-    texts = [*ODD_TEXTS, prose(1, 5000)]
+    texts = [*ODD_TEXTS, prose(1, 5000), "a \x01 b\x01"]
     ids = token_bytes(F.col("text"), tokenizer_file(name), by_word=by_word)
     found = by_key(documents(spark, texts).withColumn("ids", ids), "ids")
     assert found == dict(enumerate(map(as_bytes, library_ids(texts, name))))

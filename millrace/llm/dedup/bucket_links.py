@@ -28,6 +28,8 @@ _BLOCK_LOAD = 2_000_000
 _DOCUMENT_LOAD = 1_000
 # With no more open pairs per member than this, trying them all is cheaper than another leader.
 _FEW_PAIRS = 50
+# Up to 16 MB of keys are sent to the bulky sets; for more, the sets are shuffled.
+_MAX_BROADCAST_NODES = 2_000_000
 
 
 def connect_similar(nodes: DataFrame, sets: DataFrame, least: float) -> DataFrame:
@@ -39,7 +41,10 @@ def connect_similar(nodes: DataFrame, sets: DataFrame, least: float) -> DataFram
     labels = nodes.select("node", F.col("node").alias("component"))
     entries = nodes.withColumns({"bucket": F.explode("buckets"), "component": F.col("node")})
     entries = _undecided(entries)
-    sets = store(sets.join(entries.select("node").distinct(), "node", "left_semi"))
+    needed = entries.select("node").distinct()
+    if entries.count() <= _MAX_BROADCAST_NODES:
+        needed = F.broadcast(needed)
+    sets = store(sets.join(needed, "node", "left_semi"))
 
     pairs_before = math.inf
     is_outsider = F.col("component") != F.col("largest")

@@ -41,6 +41,7 @@ from millrace.llm.dedup.suffixes import (
     key_type,
     origin_lots,
 )
+from millrace.session import shuffle_width
 
 WINDOW = 100
 BUCKET_SUFFIXES = 150_000
@@ -199,7 +200,7 @@ def _repeated_spans(segments: DataFrame, window: int, bucket_suffixes: int) -> D
     def deal_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in _anchored(batches, window):
             for suffixes in text.suffixes():
-                buckets = ranges.bucket_of(suffixes)
+                buckets = ranges.bucket_of(suffixes).astype(np.int32)
                 order = np.argsort(buckets, kind="stable")
                 numbers, firsts = np.unique(buckets[order], return_index=True)
                 parcels = [suffixes[rows].compressed() for rows in np.split(order, firsts[1:])]
@@ -212,8 +213,10 @@ def _repeated_spans(segments: DataFrame, window: int, bucket_suffixes: int) -> D
         borders = ranges.borders(bucket[0].as_py())
         return pa.Table.from_batches(repeats_in_bucket(suffixes, borders))
 
-    parcels = segments.mapInArrow(deal_suffixes, "bucket bigint, texts binary, origins binary")
-    findings = store(parcels.groupBy("bucket").applyInArrow(sort_bucket, FINDINGS))
+    parcels = segments.mapInArrow(deal_suffixes, "bucket int, texts binary, origins binary")
+    # The buckets are equally large. Dealt out in turn they stay so, which hashed they would not.
+    dealt = parcels.repartitionById(shuffle_width(segments.sparkSession), "bucket")
+    findings = store(dealt.groupBy("bucket").applyInArrow(sort_bucket, FINDINGS))
     turn = F.dense_rank().over(Window.partitionBy("window").orderBy("doc_id", "start"))
     across = findings.where(F.isnotnull("window")).withColumn("turn", turn).where("turn > 1")
     within = findings.where(F.isnull("window"))

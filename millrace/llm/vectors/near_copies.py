@@ -29,13 +29,14 @@ from millrace.llm.vectors.clusters import Clusters
 from millrace.llm.vectors.pruned_graph import ProximityGraph, build_edges
 from millrace.llm.vectors.tables import Points, usable_vectors
 from millrace.operators.components import least_node_components, relabel
-from millrace.operators.joins import join_on_keys
 
 _log = logging.getLogger(__name__)
 
 # The search works in single precision, so it reports a little more than is asked for.
 _SEARCH_MARGIN = 1e-4
 _ROWS_AT_ONCE = 128
+_UNIT = ("shard", "home", "visiting")
+_NODES = "id bigint, shard bigint, home int, blocks int, edges array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -82,8 +83,11 @@ def link_near_vectors(
     found, recall = _audited_search(distinct, threshold, settings)
 
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
-    described = distinct.join(counts, "id", "left").select(
-        "vector",
+    # Copies find their representative by 128 bits, so the vectors need not be shuffled again.
+    digest = F.array(*[F.xxhash64(F.lit(seed), "vector") for seed in (0, 1)]).alias("digest")
+    counted = distinct.select("id", "copies", digest).join(counts, "id", "left")
+    described = counted.select(
+        "digest",
         (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
         F.col("id").alias("component_id"),
     )
@@ -91,7 +95,7 @@ def link_near_vectors(
     component = F.coalesce("component_id", "id")
     return (
         table.select(F.col(key).cast("bigint").alias("id"))
-        .join(usable.join(described, "vector").drop("vector"), "id", "left")
+        .join(usable.select("id", digest).join(described, "digest"), "id", "left")
         .select(
             F.col("id").alias("vec_id"),
             F.zeroifnull("n_links").alias("n_links"),
@@ -151,51 +155,61 @@ def _shard_members(distinct: DataFrame, clusters: Clusters, settings: GraphSetti
     placed = distinct.mapInArrow(choose_shards, f"{distinct.schema.toDDL()}, shards array<bigint>")
     members = store(placed).withColumn("shard", F.explode("shards"))
     blocks = F.ceil(F.count("*") / settings.block_rows).cast("int").alias("blocks")
-    sized = join_on_keys(members, members.groupBy("shard").agg(blocks), ["shard"], "inner")
+    crowded = store(members.groupBy("shard").agg(blocks).where(F.col("blocks") > 1))
+    sized = members.join(crowded, "shard", "left").fillna(1, ["blocks"])
     return sized.withColumn("block", hash_part(F.col("blocks"), "id"))
 
 
 def _search(members: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
-    def build_graph(block: pa.Table) -> pa.Table:
-        points = Points.of(block.sort_by("id"))
+    """Work in units of a shard's `home` block, whose graph is searched, and a `visiting` one."""
+
+    def build_graph(unit: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        _, home, visiting = unit
+        rows = rows.sort_by("id")
+        nodes = rows.select(["id", "shard", "home", "blocks"])
+        if home != visiting:
+            return nodes[:0].append_column("edges", pa.array([], pa.list_(pa.int64())))
+        points = Points.of(rows)
         sources, targets = build_edges(points.directions(), settings.degree)
         bounds = offsets_of(np.bincount(sources, minlength=len(points)))
-        edges = pa.ListArray.from_arrays(bounds, points.ids[targets])
-        return pa.table({"id": points.ids, "edges": edges})
+        return nodes.append_column("edges", pa.ListArray.from_arrays(bounds, points.ids[targets]))
 
-    def search_graph(unit: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        shard, home, visiting = (part.as_py() for part in unit)
+    def search_graph(unit: tuple[pa.Scalar, ...], rows: pa.Table, nodes: pa.Table) -> pa.Table:
+        shard, home, visiting = unit
         rows = rows.sort_by([("block", "ascending"), ("id", "ascending")])
-        nodes = np.count_nonzero(rows["block"].to_numpy() == home)
-        first_query = 0 if home == visiting else nodes
-        pairs = _found_pairs(rows, nodes, first_query, threshold, settings.beam)
-        return _verified_links(rows, shard, pairs, threshold)
-
-    edges = (
-        members.select("shard", "block", "id", "vector")
-        .groupBy("shard", "block")
-        .applyInArrow(build_graph, "id bigint, edges array<bigint>")
-        .groupBy("id")
-        .agg(F.array_distinct(F.flatten(F.collect_list("edges"))).alias("edges"))
-    )
-    return (
-        members.join(edges, "id")
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        edges = nodes.sort_by("id")["edges"].combine_chunks()
+        first_query = 0 if home == visiting else len(nodes)
+        pairs = _found_pairs(rows, edges, first_query, threshold, settings.beam)
+        return _verified_links(rows, shard.as_py(), pairs, threshold)
+
+    # Spark shuffles the vectors once for both building and searching.
+    units = (
+        members.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("home", F.least("block", "partner"))
         .withColumn("visiting", F.greatest("block", "partner"))
-        .groupBy("shard", "home", "visiting")
-        .applyInArrow(search_graph, "id bigint, links bigint, root bigint")
+        .groupBy(*_UNIT)
+    )
+    united = (
+        units.applyInArrow(build_graph, _NODES)
+        .groupBy("id")
+        .agg(
+            F.array_distinct(F.flatten(F.collect_list("edges"))).alias("edges"),
+            F.collect_list(F.struct("shard", "home", "blocks")).alias("homes"),
+        )
+        .select("id", "edges", F.inline("homes"))
+        .withColumn("visiting", F.explode(F.sequence("home", F.col("blocks") - 1)))
+        .groupBy(*_UNIT)
     )
+    return units.cogroup(united).applyInArrow(search_graph, "id bigint, links bigint, root bigint")
 
 
 def _found_pairs(
-    rows: pa.Table, nodes: int, first_query: int, threshold: float, beam: int
+    rows: pa.Table, edges: pa.ListArray, first_query: int, threshold: float, beam: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Search the graph of the first `nodes` rows for the rows from `first_query` on."""
-    if not nodes or first_query == len(rows):
+    """Search the graph of the first rows, which have the `edges`, for those from `first_query`."""
+    if not (nodes := len(edges)) or first_query == len(rows):
         return
     directions = Points.of(rows).directions()
-    edges = rows["edges"][:nodes].combine_chunks()
     targets = pc.index_in(edges.flatten(), rows["id"][:nodes]).fill_null(-1).to_numpy()
     sources = pc.list_parent_indices(edges).to_numpy()
     graph = ProximityGraph(directions[:nodes], sources[targets >= 0], targets[targets >= 0])

@@ -90,16 +90,17 @@ def timely_receipts_stream(
     feed: Feed = REPLAY,
     tolerance: int = RECEIPT_TOLERANCE,
     delay: int = HOUR,
+    parts: int = 2,
 ) -> DataFrame:
     """Pair live payments and receipts within `tolerance`, remembering only the last `delay`.
 
     A row that arrives more than `delay` behind the newest of its log may miss its partners.
+    More `parts` spread a burst on one transaction over more tasks, and keep more state.
     """
     job = StreamJob(spark, input_dir, output_dir, feed)
     sides = _join_sides(*job.read_together(ORDERS, RECEIPTS, order="arrival_ms", prepare=_timed))
-    pairs = watermarked_interval_join(
-        *sides, ["tx_id"], ("order_ts", "receipt_ts"), (-tolerance, tolerance), delay=delay
-    )
+    times, between = ("order_ts", "receipt_ts"), (-tolerance, tolerance)
+    pairs = watermarked_interval_join(*sides, ["tx_id"], times, between, delay=delay, parts=parts)
     return job.fill(AppendTable(job.output / "pairs", pairs.schema), pairs, "append")
 
 

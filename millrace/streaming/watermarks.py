@@ -16,6 +16,7 @@ from millrace.functions.epochs import period_number
 from millrace.operators.windows import BOUNDS, Windows, assign_windows
 
 EVENT_TIME = "event_time"
+_PARTS = ("_left_part", "_right_part")
 
 # Spark's watermark starts at 1970 and treats everything earlier as late. One unit of time is
 # therefore mapped to one millisecond around a distant origin, where any realistic time fits.
@@ -80,15 +81,30 @@ def watermarked_interval_join(
     between: tuple[int, int],
     *,
     delay: int,
+    parts: int = 2,
 ) -> DataFrame:
-    """`interval_join` of two streams that forgets, and drops, rows more than `delay` late."""
+    """`interval_join` of two streams that forgets, and drops, rows more than `delay` late.
+
+    Spark cannot split a hot key of a stream while it runs. So each side is dealt into `parts`, and
+    every part meets every part of the other side: a burst on one key spreads over `parts` squared
+    groups, at the price of `parts` times the state. A stream must resume with the same number.
+    """
+    if parts < 1:
+        raise ValueError(f"cannot deal rows into {parts} parts")
     lower, upper = between
     width = upper - lower + 1
+    left, right = _dealt(left, parts, *_PARTS), _dealt(right, parts, *reversed(_PARTS))
     reached = F.sequence(*[period_number(F.col(times[0]) + bound, width) for bound in between])
     left = with_event_time(left, times[0], delay).withColumn("_bucket", F.explode(reached))
     right = with_event_time(right, times[1], delay)
     right = right.withColumn("_bucket", period_number(times[1], width))
+    same_place = all_of(left[name] == right[name] for name in (*keys, "_bucket", *_PARTS))
     earliest, latest = (left[EVENT_TIME] + F.expr(f"INTERVAL {n} MILLISECONDS") for n in between)
-    same_place = all_of(left[name] == right[name] for name in (*keys, "_bucket"))
     joined = left.join(right, same_place & right[EVENT_TIME].between(earliest, latest))
-    return joined.drop(*[right[key] for key in keys]).drop(EVENT_TIME, "_bucket")
+    return joined.drop(*[right[key] for key in keys]).drop(EVENT_TIME, "_bucket", *_PARTS)
+
+
+def _dealt(rows: DataFrame, parts: int, own: str, other: str) -> DataFrame:
+    """Put each row into its `own` part by a hash, and repeat it for all of the `other` side."""
+    dealt = rows.withColumn(own, F.pmod(F.hash("*"), F.lit(parts)))
+    return dealt.withColumn(other, F.explode(F.lit(list(range(parts)))))

@@ -1,7 +1,8 @@
 """Stream operators give their batch result wherever the batches end, also if some are empty."""
 
+from collections import Counter
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from millrace.streaming.counting import filled_count_windows
 from millrace.streaming.history import near_values_of, unseen_rows
 from millrace.streaming.matching import settled_matches
 from millrace.streaming.scans import scan_batch
+from millrace.streaming.watermarks import watermarked_interval_join
 from tests.comparing import frame_of, in_order, rows_of
 from tests.operators.events import ORDER, as_frame, random_events
 
@@ -113,3 +115,16 @@ def test_a_key_is_remembered_across_merges_of_the_history(spark, tmp_path):
         with MicroBatch(rows, number, WorkFolder(spark, tmp_path)) as batch:
             unseen += rows_of(unseen_rows(batch, rows, ["key"]))
     assert unseen == [(1,), (2,), (3,), (4,), (5,)]
+
+
+def test_a_burst_on_one_key_is_joined_once_and_by_several_tasks(spark, configure):
+    # Streams have neither adaptive plans nor broadcasts.
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    sides = [
+        spark.createDataFrame([("hot", 100, n) for n in range(60)], ["key", f"{side}_ts", side])
+        for side in "ab"
+    ]
+    pairs = watermarked_interval_join(*sides, ["key"], ("a_ts", "b_ts"), (-5, 5), delay=9, parts=4)
+    found = rows_of(pairs.withColumn("task", F.spark_partition_id()), "a", "b", "task")
+    assert [row[:2] for row in found] == list(product(range(60), repeat=2))
+    assert max(Counter(task for *_, task in found).values()) < 2 * len(found) / 3

@@ -1,7 +1,8 @@
 """Linking embeddings that point nearly the same way, by searching a proximity graph.
 
 1. Equal vectors are represented by one. Each of those joins its few nearest clusters, the shards.
-2. Every shard gets a pruned graph, and each vector's edges from all of its shards are united.
+2. Every shard gets a pruned graph. Each edge goes to all shards that hold both of its ends, which
+   unites the adjacency lists wherever a search can follow them.
 3. Every vector is searched for in each of its shards, and what is found is verified exactly.
 4. A sample is searched by brute force. If the graph missed too much of it, all is done again with
    more overlap and a wider beam.
@@ -36,7 +37,7 @@ _log = logging.getLogger(__name__)
 _SEARCH_MARGIN = 1e-4
 _ROWS_AT_ONCE = 128
 _UNIT = ("shard", "home", "visiting")
-_NODES = "id bigint, shard bigint, home int, blocks int, edges array<bigint>"
+_EDGES = pa.schema({"id": pa.int64(), "shard": pa.int64(), "edges": pa.list_(pa.int64())})
 
 
 @dataclass(frozen=True)
@@ -74,18 +75,19 @@ def link_near_vectors(
     that is its own; and `audited_recall`, the share of the sample's true links that were found.
 
     Rows that `usable_vectors` leaves out link with nothing. Rows that share a key count as one,
-    with the least of their vectors. Other columns are ignored, and no rows give no rows.
+    with the same one of their vectors on every run. Other columns are ignored, and no rows give
+    no rows.
     """
-    usable = usable_vectors(table, key, vector).groupBy("id").agg(F.min("vector").alias("vector"))
-    usable = store(usable)
-    first_copy = F.min("id").alias("id"), F.count("*").alias("copies")
-    distinct = store(usable.groupBy("vector").agg(*first_copy))
-    found, recall = _audited_search(distinct, threshold, settings)
+    # Copies find their representative by 128 bits, so only one of them needs to carry the vector.
+    digest = F.struct(*[F.xxhash64(F.lit(seed), "vector") for seed in (0, 1)])
+    usable = usable_vectors(table, key, vector).withColumn("digest", digest)
+    digests = store(usable.groupBy("id").agg(F.min("digest").alias("digest")))
+    copies = digests.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    distinct = store(copies.join(usable.drop("id").dropDuplicates(["digest"]), "digest"))
+    found, recall = _audited_search(distinct.drop("digest"), threshold, settings)
 
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
-    # Copies find their representative by 128 bits, so the vectors need not be shuffled again.
-    digest = F.array(*[F.xxhash64(F.lit(seed), "vector") for seed in (0, 1)]).alias("digest")
-    counted = distinct.select("id", "copies", digest).join(counts, "id", "left")
+    counted = distinct.drop("vector").join(counts, "id", "left")
     described = counted.select(
         "digest",
         (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
@@ -95,7 +97,7 @@ def link_near_vectors(
     component = F.coalesce("component_id", "id")
     return (
         table.select(F.col(key).cast("bigint").alias("id"))
-        .join(usable.select("id", digest).join(described, "digest"), "id", "left")
+        .join(digests.join(described, "digest"), "id", "left")
         .select(
             F.col("id").alias("vec_id"),
             F.zeroifnull("n_links").alias("n_links"),
@@ -144,7 +146,7 @@ def _links_by_brute_force(distinct: DataFrame, audited: Points, threshold: float
 
 
 def _shard_members(distinct: DataFrame, clusters: Clusters, settings: GraphSettings) -> DataFrame:
-    """Each vector once per `shard` of its `shards`, with its `block` of the shard's `blocks`."""
+    """Each vector once per `shard` of its `shards`."""
 
     def choose_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,11 +155,7 @@ def _shard_members(distinct: DataFrame, clusters: Clusters, settings: GraphSetti
             yield batch.append_column("shards", pa.ListArray.from_arrays(bounds, nearest.ravel()))
 
     placed = distinct.mapInArrow(choose_shards, f"{distinct.schema.toDDL()}, shards array<bigint>")
-    members = store(placed).withColumn("shard", F.explode("shards"))
-    blocks = F.ceil(F.count("*") / settings.block_rows).cast("int").alias("blocks")
-    crowded = store(members.groupBy("shard").agg(blocks).where(F.col("blocks") > 1))
-    sized = members.join(crowded, "shard", "left").fillna(1, ["blocks"])
-    return sized.withColumn("block", hash_part(F.col("blocks"), "id"))
+    return store(placed).withColumn("shard", F.explode("shards"))
 
 
 def _search(members: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
@@ -165,53 +163,72 @@ def _search(members: DataFrame, threshold: float, settings: GraphSettings) -> Da
 
     def build_graph(unit: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         _, home, visiting = unit
-        rows = rows.sort_by("id")
-        nodes = rows.select(["id", "shard", "home", "blocks"])
         if home != visiting:
-            return nodes[:0].append_column("edges", pa.array([], pa.list_(pa.int64())))
-        points = Points.of(rows)
-        sources, targets = build_edges(points.directions(), settings.degree)
-        bounds = offsets_of(np.bincount(sources, minlength=len(points)))
-        return nodes.append_column("edges", pa.ListArray.from_arrays(bounds, points.ids[targets]))
-
-    def search_graph(unit: tuple[pa.Scalar, ...], rows: pa.Table, nodes: pa.Table) -> pa.Table:
-        shard, home, visiting = unit
+            return _EDGES.empty_table()
+        return _edges_by_shard(rows.sort_by("id"), settings.degree)
+
+    def search_graph(unit: tuple[pa.Scalar, ...], rows: pa.Table, lists: pa.Table) -> pa.Table:
+        shard, home, visiting = (part.as_py() for part in unit)
         rows = rows.sort_by([("block", "ascending"), ("id", "ascending")])
-        edges = nodes.sort_by("id")["edges"].combine_chunks()
-        first_query = 0 if home == visiting else len(nodes)
-        pairs = _found_pairs(rows, edges, first_query, threshold, settings.beam)
-        return _verified_links(rows, shard.as_py(), pairs, threshold)
+        nodes = int((rows["block"].to_numpy() == home).sum())
+        first_query = 0 if home == visiting else nodes
+        pairs = _found_pairs(rows, nodes, lists, first_query, threshold, settings.beam)
+        return _verified_links(rows, shard, pairs, threshold)
 
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        sized = rows.join(crowded, "shard", "left").fillna(1, ["blocks"])
+        return sized.withColumn("block", hash_part(F.col("blocks"), "id"))
+
+    blocks = F.ceil(F.count("*") / settings.block_rows).cast("int").alias("blocks")
+    crowded = store(members.groupBy("shard").agg(blocks).where(F.col("blocks") > 1))
     # Spark shuffles the vectors once for both building and searching.
     units = (
-        members.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        in_blocks(members)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("home", F.least("block", "partner"))
         .withColumn("visiting", F.greatest("block", "partner"))
+        .drop("blocks", "partner")
         .groupBy(*_UNIT)
     )
     united = (
-        units.applyInArrow(build_graph, _NODES)
-        .groupBy("id")
-        .agg(
-            F.array_distinct(F.flatten(F.collect_list("edges"))).alias("edges"),
-            F.collect_list(F.struct("shard", "home", "blocks")).alias("homes"),
-        )
-        .select("id", "edges", F.inline("homes"))
+        in_blocks(units.applyInArrow(build_graph, "id bigint, shard bigint, edges array<bigint>"))
+        .withColumnRenamed("block", "home")
         .withColumn("visiting", F.explode(F.sequence("home", F.col("blocks") - 1)))
+        .drop("blocks")
         .groupBy(*_UNIT)
     )
     return units.cogroup(united).applyInArrow(search_graph, "id bigint, links bigint, root bigint")
 
 
+def _shards_of(rows: pa.Table) -> np.ndarray:
+    return pc.list_flatten(rows["shards"]).to_numpy().reshape(len(rows), -1)
+
+
+def _edges_by_shard(rows: pa.Table, degree: int) -> pa.Table:
+    """The graph of one block: per node and `shard` of it, the `edges` that end in that shard."""
+    points, shards = Points.of(rows), _shards_of(rows)
+    sources, targets = build_edges(points.directions(), degree)
+    lists = []
+    for shard in shards.T:
+        stays = (shards[targets] == shard[sources, None]).any(axis=1)
+        counts = np.bincount(sources[stays], minlength=len(points))
+        edges = pa.ListArray.from_arrays(offsets_of(counts), points.ids[targets[stays]])
+        lists.append(pa.table([points.ids, shard, edges], schema=_EDGES).filter(counts > 0))
+    return pa.concat_tables(lists)
+
+
 def _found_pairs(
-    rows: pa.Table, edges: pa.ListArray, first_query: int, threshold: float, beam: int
+    rows: pa.Table, nodes: int, lists: pa.Table, first_query: int, threshold: float, beam: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Search the graph of the first rows, which have the `edges`, for those from `first_query`."""
-    if not (nodes := len(edges)) or first_query == len(rows):
+    """Search the first `nodes` rows, along the edges in `lists`, for those from `first_query`."""
+    if not nodes or first_query == len(rows):
         return
     directions = Points.of(rows).directions()
-    targets = pc.index_in(edges.flatten(), rows["id"][:nodes]).fill_null(-1).to_numpy()
-    sources = pc.list_parent_indices(edges).to_numpy()
+    edges = lists["edges"].combine_chunks()
+    sources, targets = (
+        pc.index_in(ids, rows["id"][:nodes]).fill_null(-1).to_numpy()
+        for ids in (lists["id"].take(pc.list_parent_indices(edges)), edges.flatten())
+    )
     graph = ProximityGraph(directions[:nodes], sources[targets >= 0], targets[targets >= 0])
 
     least = threshold - _SEARCH_MARGIN
@@ -231,7 +248,7 @@ def _verified_links(
 ) -> pa.Table:
     """Count and connect the true pairs, except those that also meet in a lower shard."""
     points, copies = Points.of(rows), rows["copies"].to_numpy()
-    shards = pc.list_flatten(rows["shards"]).to_numpy().reshape(len(rows), -1)
+    shards = _shards_of(rows)
     lower = np.where(shards < shard, shards, -1)
     links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
     for ones, others in pairs:

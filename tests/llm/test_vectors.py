@@ -96,6 +96,16 @@ def test_links_of_odd_rows(spark):
     assert rows_of(link_near_vectors(embeddings(spark, rows)).drop("audited_recall")) == expected
 
 
+def test_a_key_with_two_vectors_links_by_the_same_one_in_any_order(spark):
+    rows = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 0.0]), (3, [0.0, 1.0])]
+    forwards, backwards = (
+        rows_of(link_near_vectors(embeddings(spark, ordered)), "vec_id", "n_links")
+        for ordered in (rows, rows[::-1])
+    )
+    assert forwards == backwards
+    assert [links for _, links in forwards] in ([1, 1, 1, 0], [1, 1, 0, 1])
+
+
 @pytest.mark.parametrize("rows", [[], [(0, None)], [(0, [1.0, 2.0])]])
 def test_tables_without_a_pair(spark, rows):
     table = embeddings(spark, rows)

@@ -29,13 +29,22 @@ MAX_LANGUAGES = 500
 _SPACE = ord(" ")
 _CHARACTER_BITS = 21
 _SLICE = 1 << 20
+# No n-gram has this number. It is counted along with each of them, and so ranks first.
+_ANY_GRAM = 0
 
 
 class LanguageProfiles:
-    """The n-grams of each language by rank. No profile is longer than `size`."""
+    """The n-grams of each language by rank. No profile is longer than `size`.
 
-    def __init__(self, profiles: Mapping[str, Sequence[int]], size: int):
+    `coverage` is the share of the n-grams in a new text of a language that its profile is expected
+    to hold: nearly all for a small alphabet, far fewer for a large one or after little training.
+    """
+
+    def __init__(
+        self, profiles: Mapping[str, Sequence[int]], coverage: Mapping[str, float], size: int
+    ):
         self.languages = sorted(profiles)
+        self.coverage = dict(coverage)
         self.size = size
         self._profiles = [np.array(profiles[language], np.int64) for language in self.languages]
 
@@ -69,14 +78,19 @@ def learn_languages(
         .groupBy("language", "gram")
         .agg(F.sum("count").alias("count"))
         .withColumn("rank", F.row_number().over(by_count))
-        .where(F.col("rank") <= profile_size)
+        .where(F.col("rank") <= profile_size + 1)
         .groupBy("language")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "gram")))["gram"])
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "gram", "count"))).alias("top"))
+        .select("language", "top.gram", "top.count")
     )
-    profiles = dict(ranked.take(MAX_LANGUAGES + 1))
+    profiles, coverage = {}, {}
+    for language, (_, *grams), (total, *counts) in ranked.take(MAX_LANGUAGES + 1):
+        profiles[language] = grams
+        # Each n-gram was unknown when it first came.
+        coverage[language] = (sum(counts) - len(counts)) / total
     if len(profiles) > MAX_LANGUAGES:
         raise ValueError(f"{label} holds more than {MAX_LANGUAGES} languages")
-    return LanguageProfiles(profiles, profile_size)
+    return LanguageProfiles(profiles, coverage, profile_size)
 
 
 def identify_languages(
@@ -107,16 +121,20 @@ def identify_languages(
 
 
 def keep_known_languages(
-    docs: DataFrame, profiles: LanguageProfiles, *, text: str = "text", min_score: float = 0.1
+    docs: DataFrame, profiles: LanguageProfiles, *, text: str = "text", min_fit: float = 0.4
 ) -> DataFrame:
     """The rows, unchanged, whose text has a letter and resembles a learned language.
 
+    A text resembles its language if its score reaches `min_fit` times that language's `coverage`.
+    Random letters and unrelated languages in the same script reach about 0.3.
+
     Without any learned language nothing speaks against a text, and a letter is enough.
     """
     if not profiles.languages:
         return docs.where(F.col(text).rlike(r"\p{L}"))
     rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
-    known = (F.col("score") >= min_score) & (F.col("lang_pred") != UNDETERMINED)
+    coverage = F.create_map(*[F.lit(part) for pair in profiles.coverage.items() for part in pair])
+    known = (F.col("score") > 0) & (F.col("score") >= min_fit * coverage[F.col("lang_pred")])
     return identify_languages(rows, profiles).where(known).select("row.*")
 
 
@@ -184,5 +202,7 @@ def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             for language, own in texts.items():
                 totals[language] = _added(totals.get(language), counter.count(" ".join(own)))
         for language, (grams, counts) in totals.items():
-            languages = pa.repeat(language, len(grams))
-            yield pa.record_batch({"language": languages, "gram": grams, "count": counts})
+            if len(grams):
+                grams, counts = np.append(grams, _ANY_GRAM), np.append(counts, counts.sum())
+                languages = pa.repeat(language, len(grams))
+                yield pa.record_batch({"language": languages, "gram": grams, "count": counts})

@@ -1,6 +1,7 @@
 import re
 import zlib
 from collections import Counter
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,6 +67,22 @@ def test_only_texts_like_a_known_language_are_kept(spark):
     assert rows_of(keep_known_languages(docs, learned(spark, [])), "doc_id") == [(0,), (1,), (2,)]
 
 
+def test_noise_in_a_known_script_goes_and_the_stored_documents_stay(spark, data_dir):
+    docs = read_table(spark, str(data_dir / "sf0.01"), "documents")
+    profiles = learn_languages(docs)
+    assert keep_known_languages(docs, profiles).count() == docs.count()
+    foreign = [prose(1, 200, " ".join(ascii_lowercase)), prose(2, 200, "wsz czy krz yb ky uk")]
+    assert keep_known_languages(documents(spark, foreign), profiles).collect() == []
+
+
+def test_a_language_with_thousands_of_letters_is_kept_despite_its_low_scores(spark):
+    letters = " ".join(map(chr, range(0x4E00, 0x4E00 + 3000)))
+    profiles = learned(spark, [*LABELLED, ("dd", prose(1, 20_000, letters))])
+    docs = documents(spark, [prose(2, 200, letters)])
+    assert identify_languages(docs, profiles).first().score < 0.3
+    assert keep_known_languages(docs, profiles).count() == 1
+
+
 def test_nothing_learned_and_nothing_to_judge(spark):
     found = identify_languages(documents(spark, ["word"]), learned(spark, []))
     assert rows_of(found, "lang_pred", "score") == [("und", 0.0)]

@@ -4,6 +4,9 @@ After Weninger, Hsu and Han, "CETR: content extraction via tag ratios" (2010). T
 page's lines are smoothed and clustered into content and the rest. The elements that hold most of
 the content are the page's content regions, and are kept whole: a heading or a closing line of
 three words has a low ratio and still belongs to the article.
+
+Comments, notices and sidebars can be as dense as the article, and need not say what they are. The
+headline tells them apart, and their place in the page's template.
 """
 
 from __future__ import annotations
@@ -24,6 +27,9 @@ _SLICE_BYTES = 4 << 20
 # A line that is no paragraph or heading and has this share of its text in links is a menu entry.
 _MENU_LINK_SHARE = 0.8
 _MENU_BLOCKS = {"div", "li", "section", "body", ""}
+# How many times its length the content under a headline counts when the article is chosen.
+_HEADLINE_WEIGHT = 8
+_WHOLE_PAGE = {"body", "html", ""}
 
 
 def extract_main_text(
@@ -37,8 +43,9 @@ def extract_main_text(
     """Add `output`, the article of each whole page without what surrounds it and without markup.
 
     Character references are decoded, white space becomes one space, and blocks are joined by one
-    space in page order. `smoothing` is the Gaussian's standard deviation in lines. Beside the
-    region with the most content, those with `region_share` of as much are kept, so ties keep both.
+    space in page order. `smoothing` is the Gaussian's standard deviation in lines. The article is
+    the region with the most content, preferably under a headline, and the first of equal ones. It
+    goes on in the regions of its slot in the template that have `region_share` of its content.
 
     A page that is null, empty or all menus gives the empty text. Each row is read alone, without a
     shuffle, and a column named like `output` is replaced.
@@ -72,10 +79,7 @@ def main_text(html: str, smoothing: float = 1.0, region_share: float = 0.25) ->
     for number in np.flatnonzero(density >= content_threshold(density)):
         content[regions[number]] += lengths[number]
 
-    kept = np.zeros(len(lines), bool)
-    enough = region_share * max(content.values())
-    for region, length in content.items():
-        kept[region.first_line : region.end_line] |= length >= enough
+    kept = _article_lines(lines, regions, content, region_share)
     return " ".join(lines[number].text for number in np.flatnonzero(kept & (lengths > 0)))
 
 
@@ -99,6 +103,32 @@ def content_threshold(density: np.ndarray) -> float:
     return threshold
 
 
+def _article_lines(
+    lines: list[Line], regions: list[Element | None], content: Counter, region_share: float
+) -> np.ndarray:
+    """Which lines lie in the article, given the length of the content in each region."""
+    headlines = [n for n, line in enumerate(lines) if regions[n] and line.block.tag == "h1"]
+    headed = {regions[n] for n in headlines if content[regions[n]] > len(lines[n].text)}
+    core = max(content, key=lambda at: content[at] * (_HEADLINE_WEIGHT if at in headed else 1))
+
+    # Without a headline of its own, the core may be only the body of a larger article.
+    around = [] if core in headed else list(_containers_of(core))
+    kept = np.zeros(len(lines), bool)
+    for region in [*around, *(other for other in content if other.slot == core.slot)]:
+        if content[region] >= region_share * content[core]:
+            kept[region.first_line : region.end_line] = True
+    if around and around[0].tag not in _WHOLE_PAGE:
+        above = [n for n in headlines if around[0].first_line <= n < core.first_line]
+        kept[max(above, default=core.first_line) : core.first_line] = True
+    return kept
+
+
+def _containers_of(element: Element) -> Iterator[Element]:
+    """From the innermost to the page, which is its own container."""
+    while element.container is not element:
+        yield (element := element.container)
+
+
 def _own_length(line: Line) -> int:
     """The characters outside links, and 1 at least."""
     return max(len(line.text) - line.link_length, 1)
@@ -118,4 +148,6 @@ def _candidate_regions(lines: list[Line]) -> list[Element | None]:
     for kind in ("article", "main"):
         if any(marked := [block and getattr(block, kind) for block in blocks]):
             return marked
-    return [block and block.container for block in blocks]
+    # Text may stand right beside its headline, without paragraphs.
+    headed = {block.container for block in blocks if block and block.tag == "h1"}
+    return [block and (block if block in headed else block.container) for block in blocks]

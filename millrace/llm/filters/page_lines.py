@@ -59,11 +59,15 @@ _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element, with what it inherits from those around it and the range of its lines."""
+    """An element, with what it inherits from those around it and the range of its lines.
+
+    Elements have the same `slot` in the page's template if the same tags and classes lead to them.
+    """
 
     tag: str
     first_line: int
     end_line: int | None = None
+    slot: int = 0
     unread: bool = False
     framing: bool = False
     linked: bool = False
@@ -103,6 +107,7 @@ class _LineReader(HTMLParser):
         self.lines: list[Line] = []
         self._open = [page]
         self._open_tags = Counter()
+        self._slots: dict[tuple, int] = {}
         self._parts: list[str] = []
         self._link_length = self._tags = 0
 
@@ -143,9 +148,11 @@ class _LineReader(HTMLParser):
         outer = self._open[-1]
         hidden = "hidden" in attrs or _NOT_DISPLAYED.search(attrs.get("style") or "")
         is_main = tag == self._main_tag or attrs.get("role") == "main"
+        path = outer.slot, tag, *(attrs.get("class") or "").split()[:1]
         element = Element(
             tag,
             first_line=len(self.lines),
+            slot=self._slots.setdefault(path, len(self._slots) + 1),
             unread=outer.unread or tag in _UNREAD or bool(hidden),
             framing=not is_main and (outer.framing or _is_frame(tag, attrs, outer)),
             linked=outer.linked or tag == "a" and "href" in attrs,

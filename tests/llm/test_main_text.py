@@ -30,6 +30,17 @@ LAYOUTS = {
     f"<aside>{NOISE}</aside><form><p>{NOISE}</form><p hidden>{NOISE}</article>",
     "wrapped": f"<form><div class='text-sidebar-wrap'><article>{BODY}</article><p>{NOISE}</form>",
     "split": f"<div><h1>Title</h1><p>{ONE}<p>Short.</div><div>{MENU}</div><div><p>{TWO}<p>End",
+    "unnamed comments": f"<div class='a1'>{BODY}</div><div class='a2'><h3>3 responses</h3>"
+    + f"<div class='a3'><b>Reader</b><p>{NOISE}</p></div>" * 3,
+    "unnamed notice and sidebar": f"<div class='a1'>{NOISE}</div><div class='a2'>{BODY}</div>"
+    f"<div class='a3'><h3>About us</h3><p>{NOISE}</p></div><div class='a4'>{NOISE}</div>",
+    "teasers": f"<article class='a1'>{BODY}</article><div><article><h2>Other</h2><p>{NOISE}",
+    "headline above the body": f"<div><h1>Site</h1></div>{MENU}<div class='a1'><div><h1>Title</h1>"
+    f"</div><div class='a2'><p>{ONE}</div><div class='a3'><p>Short.<p>{TWO}<p>End</div></div>",
+    "no paragraphs": f"<div class='a1'><h1>Title</h1>{ONE}<br>Short.<br>{TWO}<br>End</div>"
+    f"<div class='a2'>{NOISE}</div>",
+    "rows": f"<div class='row'><div class='text first'><h1>Title</h1><p>{ONE}<p>Short.</div></div>"
+    f"<div class='a1'><p>{NOISE}</div><div class='row'><div class='text'><p>{TWO}<p>End",
 }
 BROKEN = ["<p>", "</p>", "<div", ">", "<![x", "<!--", "&#", "9" * 5000, "<td>", "<li hidden>", "a "]
 BROKEN += ["<svg>", "</svg>", "<a href>", "<main>", "</main>", "<br/>", "<article>", "</div>", "<?"]

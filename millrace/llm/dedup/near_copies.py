@@ -25,6 +25,7 @@ from xxhash import xxh3_128_digest
 from millrace.functions.columns import present
 from millrace.llm.common.arrays import offsets_of
 from millrace.llm.common.frames import store, store_result, unused_name
+from millrace.llm.common.relays import FAN_OUT
 from millrace.llm.dedup.bucket_links import connect_similar
 from millrace.llm.dedup.shingles import Shingled, map_with_rarity
 from millrace.llm.dedup.weighted_sampling import MEMBER, WeightedSampler
@@ -59,6 +60,7 @@ def near_copy_classes(
     bands: int = 20,
     band_size: int = 5,
     block_bytes: int = 8 << 20,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """One row per document: `doc_id`, `class_id`, the least key in its class, and `kept`.
 
@@ -66,7 +68,7 @@ def near_copy_classes(
     root of `1 + ln((1 + documents) / (1 + documents that hold it))`. Both factors are damped, or
     one repeated line would outweigh a text, and one changed word a text that is often copied. The
     default bands propose a pair at 0.8 with a probability of 0.9996. `block_bytes` is the text that
-    one task holds.
+    one task holds and `fan_out` the most parcels that it sends; neither changes the result.
 
     A text of fewer than `shingle_words` words is one shingle, so all empty texts form one class. A
     row with a null text or key is like no other and is kept. Rows that share an integer `key` are
@@ -79,7 +81,7 @@ def near_copy_classes(
     sketch = partial(_sketch_block, least=least, bands=bands, band_size=band_size)
     known = texts.where(present("doc_id", "text"))
     sketches = map_with_rarity(
-        known, sketch, _SKETCH_COLUMNS, size=shingle_words, block_bytes=block_bytes
+        known, sketch, _SKETCH_COLUMNS, size=shingle_words, block_bytes=block_bytes, fan_out=fan_out
     )
     labels = store_result(lambda: _link_sketches(store(sketches), least))
     classes = relabel(texts.select("doc_id", F.col("doc_id").alias("class_id")), "class_id", labels)

@@ -17,7 +17,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import evaluated_once
@@ -30,6 +31,7 @@ from millrace.llm.common.arrays import (
 )
 from millrace.llm.common.expressions import let, uncovered
 from millrace.llm.common.frames import hash_part, store, unused_name
+from millrace.llm.common.relays import FAN_OUT, hop_strides, next_stops
 from millrace.llm.dedup.string_sorting import WORD
 from millrace.llm.dedup.suffix_buckets import FINDINGS, common_length, repeats_in_bucket
 from millrace.llm.dedup.suffixes import (
@@ -51,6 +53,7 @@ _MAX_RANGES = 1 << 15
 _SEGMENT_BYTES = 1 << 20
 _SLICE_BYTES = 8 << 20
 _ROWS_AT_ONCE = 1 << 13
+_PARCELS = "stop int, texts binary, origins binary"
 
 
 def cut_repeats(
@@ -60,6 +63,7 @@ def cut_repeats(
     text: str = "text",
     window: int = WINDOW,
     bucket_suffixes: int = BUCKET_SUFFIXES,
+    fan_out: int = FAN_OUT,
     whole_characters: bool = False,
 ) -> DataFrame:
     """Cut from each text's UTF-8 bytes all that lie in a `window` which also starts earlier.
@@ -72,12 +76,12 @@ def cut_repeats(
     A null text counts as empty. Rows with a null key take no part and lose nothing. Rows that
     share a key are one document, so a repeated row is no repeat of itself, and what is cut from
     one of them is cut from all. `bucket_suffixes` sets how much one task sorts, at some 500 bytes
-    of memory each, and does not change the result.
+    of memory each, and `fan_out` to how many `relays` it sends. Neither changes the result.
     """
     if not MIN_WINDOW <= window <= MAX_WINDOW:
         raise ValueError(f"a window must have {MIN_WINDOW} to {MAX_WINDOW} bytes")
     data = F.coalesce(F.col(text).cast("binary"), F.lit(b""))
-    spans = _repeated_spans(_segments(docs, key, data, window), window, bucket_suffixes)
+    spans = _repeated_spans(_segments(docs, key, data, window), window, bucket_suffixes, fan_out)
 
     owner, found = unused_name(docs, "owner"), unused_name(docs, "found")
     per_doc = spans.groupBy(F.col("doc_id").alias(owner)).agg(
@@ -119,6 +123,10 @@ class _Ranges:
     splitters: np.ndarray
     fanned: int
 
+    @property
+    def buckets(self) -> int:
+        return (len(self.splitters) + 1) * self.fanned
+
     def bucket_of(self, suffixes: Suffixes) -> np.ndarray:
         ranges = np.searchsorted(self.splitters, suffixes.sort_keys(), "right")
         if self.fanned == 1:
@@ -193,36 +201,59 @@ def _sampled_ranges(segments: DataFrame, window: int, bucket_suffixes: int) -> _
     return _Ranges(np.where(sizes[group] > 1, splitters, short), fanned)
 
 
-def _repeated_spans(segments: DataFrame, window: int, bucket_suffixes: int) -> DataFrame:
+def _repeated_spans(
+    segments: DataFrame, window: int, bucket_suffixes: int, fan_out: int
+) -> DataFrame:
     """Spans, which may overlap, that together cover exactly the repeated windows."""
     ranges = _sampled_ranges(segments, window, bucket_suffixes)
+    first_stride, *later_strides = hop_strides(ranges.buckets, fan_out)
 
     def deal_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sender = TaskContext.get().partitionId()
         for text in _anchored(batches, window):
             for suffixes in text.suffixes():
-                buckets = ranges.bucket_of(suffixes).astype(np.int32)
-                order = np.argsort(buckets, kind="stable")
-                numbers, firsts = np.unique(buckets[order], return_index=True)
-                parcels = [suffixes[rows].compressed() for rows in np.split(order, firsts[1:])]
-                texts, origins = zip(*parcels)
-                yield pa.record_batch({"bucket": numbers, "texts": texts, "origins": origins})
+                yield _parcels(suffixes, ranges, sender, first_stride)
 
     def sort_bucket(bucket: tuple[pa.Scalar], parcels: pa.Table) -> pa.Table:
-        texts, origins = python_values(parcels["texts"]), python_values(parcels["origins"])
-        suffixes = Suffixes.expanded(window, texts, origins)
         borders = ranges.borders(bucket[0].as_py())
-        return pa.Table.from_batches(repeats_in_bucket(suffixes, borders))
+        return pa.Table.from_batches(repeats_in_bucket(_unpacked(parcels, window), borders))
 
-    parcels = segments.mapInArrow(deal_suffixes, "bucket int, texts binary, origins binary")
-    # The buckets are equally large. Dealt out in turn they stay so, which hashed they would not.
-    dealt = parcels.repartitionById(shuffle_width(segments.sparkSession), "bucket")
-    findings = store(dealt.groupBy("bucket").applyInArrow(sort_bucket, FINDINGS))
+    parcels = segments.mapInArrow(deal_suffixes, _PARCELS)
+    for stride in later_strides:
+        parcels = _relayed(parcels, ranges, window, stride)
+    findings = store(_delivered(parcels).applyInArrow(sort_bucket, FINDINGS))
     turn = F.dense_rank().over(Window.partitionBy("window").orderBy("doc_id", "start"))
     across = findings.where(F.isnotnull("window")).withColumn("turn", turn).where("turn > 1")
     within = findings.where(F.isnull("window"))
     return within.unionByName(across.drop("turn")).drop("window")
 
 
+def _parcels(suffixes: Suffixes, ranges: _Ranges, sender: int, stride: int) -> pa.RecordBatch:
+    """The suffixes, compressed together by their next stop on the way to their buckets."""
+    stops = next_stops(ranges.bucket_of(suffixes), sender, stride).astype(np.int32)
+    order = np.argsort(stops, kind="stable")
+    numbers, firsts = np.unique(stops[order], return_index=True)
+    texts, origins = zip(*[suffixes[rows].compressed() for rows in np.split(order, firsts[1:])])
+    return pa.record_batch({"stop": numbers, "texts": texts, "origins": origins})
+
+
+def _unpacked(parcels: pa.Table, window: int) -> Suffixes:
+    texts, origins = python_values(parcels["texts"]), python_values(parcels["origins"])
+    return Suffixes.expanded(window, texts, origins)
+
+
+def _delivered(parcels: DataFrame) -> GroupedData:
+    """Deal the equally large stops to the tasks in turn; hashing would load those unevenly."""
+    return parcels.repartitionById(shuffle_width(parcels.sparkSession), "stop").groupBy("stop")
+
+
+def _relayed(parcels: DataFrame, ranges: _Ranges, window: int, stride: int) -> DataFrame:
+    def pass_on(relay: tuple[pa.Scalar], received: pa.Table) -> pa.Table:
+        return pa.table(_parcels(_unpacked(received, window), ranges, relay[0].as_py(), stride))
+
+    return _delivered(parcels).applyInArrow(pass_on, _PARCELS)
+
+
 def _cut(data: Column, spans: Column, whole_characters: bool) -> Column:
     def on_boundary(place: Column, direction: int) -> Column:
         """The nearest place in this direction that is not inside a character."""

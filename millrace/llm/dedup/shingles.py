@@ -2,12 +2,13 @@
 
 A corpus has about as many distinct shingles as words, so their counts can be neither collected nor
 broadcast. Documents are dealt into blocks. Each block asks the owners of the ranges of hashes for
-its distinct shingles, once each however common, and gets the counts back in the order asked.
+its distinct shingles, once each however common, and gets the counts back in the order asked. Where
+the owners are too many to ask one by one, `relays` add up the requests and hand the counts back.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,12 +27,14 @@ from millrace.llm.common.arrays import (
     scramble,
 )
 from millrace.llm.common.frames import hash_part
+from millrace.llm.common.relays import hop_strides, next_stops
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # What a document costs a block beside its text.
 _ROW_BYTES = 16
-# A shingle asked for: how far its hash lies above the one before, and its documents in the block.
-_REQUEST = np.dtype([("step", "<u8"), ("documents", "<u4")])
+# A shingle asked for: how far its hash lies above the one before, and the asker's count of holders.
+_REQUEST = np.dtype([("step", "<u8"), ("documents", "<i8")])
+_PARCELS = "owner bigint, asker bigint, parcel binary"
 
 
 @dataclass(frozen=True)
@@ -63,6 +66,7 @@ def map_with_rarity(
     *,
     size: int,
     block_bytes: int,
+    fan_out: int,
 ) -> DataFrame:
     """Run `process` over blocks of the non-null `doc_id` and `text` in `docs`.
 
@@ -71,25 +75,21 @@ def map_with_rarity(
     """
     documents, total = docs.agg(F.count("*"), F.sum(F.octet_length("text") + _ROW_BYTES)).first()
     parts = max(-(-(total or 0) // block_bytes), 1)
+    stride, *later_strides = hop_strides(parts, fan_out)
 
     def shingled(block: pa.Table) -> Shingled:
         return Shingled.of(block["text"].combine_chunks(), size)
 
     def ask_for_counts(key: tuple[pa.Scalar], block: pa.Table) -> pa.Table:
-        owners, requests = _requests(shingled(block), parts)
-        askers = pa.repeat(key[0], len(owners))
-        return pa.table({"owner": owners, "asker": askers, "parcel": requests})
+        own = shingled(block)
+        return _requests(key[0].as_py(), own.distinct, np.bincount(own.shingle), parts, stride)
 
     def weigh_block(block: pa.Table, answers: pa.Table) -> pa.Table:
-        parcels = python_values(answers.sort_by("owner")["parcel"])
-        holders = np.concatenate([expand_records(parcel, np.int64) for parcel in parcels])
-        return process(block["doc_id"].to_numpy(), shingled(block), holders, documents)
+        return process(block["doc_id"].to_numpy(), shingled(block), _holders(answers), documents)
 
     # Spark shuffles the texts once for both of their uses.
     blocks = docs.withColumn("block", hash_part(parts, "doc_id")).groupBy("block")
-    parcels = "owner bigint, asker int, parcel binary"
-    requests = blocks.applyInArrow(ask_for_counts, parcels)
-    answers = requests.groupBy("owner").applyInArrow(_answer_requests, parcels)
+    answers = _answers(blocks.applyInArrow(ask_for_counts, _PARCELS), parts, later_strides)
     return blocks.cogroup(answers.groupBy("asker")).applyInArrow(weigh_block, schema)
 
 
@@ -115,22 +115,61 @@ def _shingle_hashes(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]
     return scramble(rolled[ragged_range(starts[:-1], shingles)]), shingles
 
 
-def _requests(shingles: Shingled, owners: int) -> tuple[np.ndarray, list[bytes]]:
-    hashes = shingles.distinct
-    owner = ((hashes >> 32) * np.uint64(owners) >> 32).astype(np.int64)
+def _answers(requests: DataFrame, owners: int, strides: Sequence[int]) -> DataFrame:
+    """The reply to each request, from its owner or through the relays of the hops still to go."""
+
+    def pass_on(relay: tuple[pa.Scalar], parcels: pa.Table) -> pa.Table:
+        asked = _Asked(parcels)
+        return _requests(relay[0].as_py(), asked.distinct, asked.documents, owners, strides[0])
+
+    def pass_back(parcels: pa.Table, answers: pa.Table) -> pa.Table:
+        return _Asked(parcels).replies(_holders(answers))
+
+    def reply(parcels: pa.Table) -> pa.Table:
+        asked = _Asked(parcels)
+        return asked.replies(asked.documents)
+
+    received = requests.groupBy("owner")
+    if not strides:
+        return received.applyInArrow(reply, _PARCELS)
+    answers = _answers(received.applyInArrow(pass_on, _PARCELS), owners, strides[1:])
+    return received.cogroup(answers.groupBy("asker")).applyInArrow(pass_back, _PARCELS)
+
+
+def _requests(
+    asker: int, hashes: np.ndarray, documents: np.ndarray, owners: int, stride: int
+) -> pa.Table:
+    """The parcels that ask for these ascending hashes, each held by so many `documents`."""
+    owner = next_stops(((hashes >> 32) * np.uint64(owners) >> 32).astype(np.int64), asker, stride)
     firsts = np.flatnonzero(np.diff(owner, prepend=-1))
     asked = np.empty(len(hashes), _REQUEST)
     asked["step"][1:] = np.diff(hashes)
     asked["step"][firsts] = hashes[firsts]
-    asked["documents"] = np.bincount(shingles.shingle)
-    return owner[firsts], [compress_records(part) for part in np.split(asked, firsts[1:])]
-
-
-def _answer_requests(requests: pa.Table) -> pa.Table:
-    asked = [expand_records(parcel, _REQUEST) for parcel in python_values(requests["parcel"])]
-    hashes = np.concatenate([np.cumsum(part["step"]) for part in asked])
-    _, numbers = np.unique(hashes, return_inverse=True)
-    totals = np.bincount(numbers, np.concatenate([part["documents"] for part in asked]))
-    answers = np.split(totals.astype(np.int64)[numbers], np.cumsum([len(a) for a in asked[:-1]]))
-    parcels = pa.array([compress_records(answer) for answer in answers], pa.binary())
-    return requests.drop_columns("parcel").append_column("parcel", parcels)
+    asked["documents"] = documents
+    parcels = [compress_records(part) for part in np.split(asked, firsts[1:])]
+    return pa.table({"owner": owner[firsts], "asker": [asker] * len(firsts), "parcel": parcels})
+
+
+def _holders(answers: pa.Table) -> np.ndarray:
+    """The counts that one asker got back, in the order of its hashes."""
+    parcels = python_values(answers.sort_by("owner")["parcel"])
+    return np.concatenate([expand_records(parcel, np.int64) for parcel in parcels])
+
+
+class _Asked:
+    """Requests taken together: their `distinct` hashes, and the `documents` reported for each."""
+
+    def __init__(self, requests: pa.Table):
+        asked = [expand_records(parcel, _REQUEST) for parcel in python_values(requests["parcel"])]
+        hashes = np.concatenate([np.cumsum(part["step"]) for part in asked])
+        self.distinct, self._numbers = np.unique(hashes, return_inverse=True)
+        reported = np.concatenate([part["documents"] for part in asked])
+        self.documents = np.bincount(self._numbers, reported).astype(np.int64)
+        self._addresses = requests.select(["owner", "asker"])
+        self._ends = np.cumsum([len(part) for part in asked])
+
+    def replies(self, holders: np.ndarray) -> pa.Table:
+        """One parcel per request, given the documents in the corpus that hold each hash."""
+        answers = np.split(holders[self._numbers], self._ends[:-1])
+        parcels = pa.array([compress_records(answer) for answer in answers], pa.binary())
+        return self._addresses.append_column("parcel", parcels)

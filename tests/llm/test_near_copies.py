@@ -2,9 +2,11 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from millrace.llm.dedup.near_copies import drop_near_copies, near_copy_classes
+from millrace.llm.dedup.shingles import Shingled, map_with_rarity
 from millrace.llm.dedup.weighted_sampling import MEMBER, WeightedSampler
 from millrace.llm.queries import document_near_copies, read_table
 from tests.comparing import rows_of
@@ -77,6 +79,20 @@ def test_classes_equal_those_of_all_pairs(spark, monkeypatch, in_small_parts):
     assert found == by_brute_force(dict(enumerate(texts)))
 
 
+@pytest.mark.parametrize("fan_out", [100, 8, 4])
+def test_every_block_learns_the_counts_of_the_whole_corpus(spark, fan_out):
+    def report(doc_ids, shingles, holders, documents):
+        return pa.table({"shingle": shingles.distinct.view(np.int64), "holders": holders})
+
+    texts = [prose(seed, seed % 40, "a b c") for seed in range(300)]
+    docs = documents(spark, texts).select("doc_id", "text")
+    options = {"size": 2, "block_bytes": 600, "fan_out": fan_out}
+    found = map_with_rarity(docs, report, "shingle bigint, holders bigint", **options)
+    whole = Shingled.of(pa.array(texts), 2)
+    expected = zip(whole.distinct.view(np.int64).tolist(), np.bincount(whole.shingle).tolist())
+    assert set(map(tuple, found.collect())) == set(expected)
+
+
 def test_a_common_passage_counts_less_than_rare_words(spark):
     boilerplate = prose(1, 200)
     texts = [f"{boilerplate} {prose(seed, 20)}" for seed in range(2, 60)]

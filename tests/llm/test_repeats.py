@@ -81,6 +81,14 @@ def test_ranges_that_are_fanned_out_and_texts_cut_into_segments(spark, monkeypat
     assert by_key(found, "removed", "kept") == by_brute_force(dict(enumerate(texts)), 100)
 
 
+@pytest.mark.parametrize("max_ranges", [30, 1000])
+def test_suffixes_that_reach_their_buckets_through_relays(spark, monkeypatch, max_ranges):
+    monkeypatch.setattr("millrace.llm.dedup.repeats._MAX_RANGES", max_ranges)
+    texts = tangled_texts(100)
+    found = cut_repeats(documents(spark, texts), bucket_suffixes=20, fan_out=5)
+    assert by_key(found, "removed", "kept") == by_brute_force(dict(enumerate(texts)), 100)
+
+
 def test_a_very_long_text(spark):
     long = prose(3, 200_000)
     texts = [long + long[500:900] + "z" * 300_000, long[1_048_500:1_048_700]]

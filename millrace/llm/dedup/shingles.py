@@ -34,7 +34,8 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _ROW_BYTES = 16
 # A shingle asked for: how far its hash lies above the one before, and the asker's count of holders.
 _REQUEST = np.dtype([("step", "<u8"), ("documents", "<i8")])
-_PARCELS = "owner bigint, asker bigint, parcel binary"
+# Addresses have the type of a block's number, as equal keys of different types hash apart.
+_PARCELS = "owner int, asker int, parcel binary"
 
 
 @dataclass(frozen=True)
@@ -147,7 +148,8 @@ def _requests(
     asked["step"][firsts] = hashes[firsts]
     asked["documents"] = documents
     parcels = [compress_records(part) for part in np.split(asked, firsts[1:])]
-    return pa.table({"owner": owner[firsts], "asker": [asker] * len(firsts), "parcel": parcels})
+    askers = np.full(len(firsts), asker, np.int32)
+    return pa.table({"owner": owner[firsts].astype(np.int32), "asker": askers, "parcel": parcels})
 
 
 def _holders(answers: pa.Table) -> np.ndarray:

@@ -80,7 +80,7 @@ def test_classes_equal_those_of_all_pairs(spark, monkeypatch, in_small_parts):
 
 
 @pytest.mark.parametrize("fan_out", [100, 8, 4])
-def test_every_block_learns_the_counts_of_the_whole_corpus(spark, fan_out):
+def test_every_block_learns_the_counts_of_the_whole_corpus(spark, many_tasks, fan_out):
     def report(doc_ids, shingles, holders, documents):
         return pa.table({"shingle": shingles.distinct.view(np.int64), "holders": holders})
 

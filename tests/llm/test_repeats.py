@@ -82,7 +82,7 @@ def test_ranges_that_are_fanned_out_and_texts_cut_into_segments(spark, monkeypat
 
 
 @pytest.mark.parametrize("max_ranges", [30, 1000])
-def test_suffixes_that_reach_their_buckets_through_relays(spark, monkeypatch, max_ranges):
+def test_suffixes_reach_their_buckets_through_relays(spark, many_tasks, monkeypatch, max_ranges):
     monkeypatch.setattr("millrace.llm.dedup.repeats._MAX_RANGES", max_ranges)
     texts = tangled_texts(100)
     found = cut_repeats(documents(spark, texts), bucket_suffixes=20, fan_out=5)

@@ -64,7 +64,7 @@ def test_samples_agree_as_often_as_the_weights_do(size):
 
 
 @pytest.mark.parametrize("in_small_parts", [False, True])
-def test_classes_equal_those_of_all_pairs(spark, monkeypatch, in_small_parts):
+def test_classes_equal_those_of_all_pairs(spark, many_tasks, monkeypatch, in_small_parts):
     options = {"block_bytes": 20_000} if in_small_parts else {}
     if in_small_parts:
         monkeypatch.setattr("millrace.llm.dedup.bucket_links._BLOCK_LOAD", 6_000)

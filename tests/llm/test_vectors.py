@@ -71,7 +71,7 @@ def test_near_copies_share_a_cluster_among_thousands():
 @pytest.mark.parametrize(
     "settings", [GraphSettings(), GraphSettings(cluster_rows=100, block_rows=250)]
 )
-def test_links_equal_those_of_all_pairs(spark, settings):
+def test_links_equal_those_of_all_pairs(spark, many_tasks, settings):
     vectors = planted_vectors()
     found = link_near_vectors(embeddings(spark, enumerate(vectors)), settings=settings)
     expected = links_by_brute_force(vectors)
@@ -114,7 +114,7 @@ def test_tables_without_a_pair(spark, rows):
 
 
 @pytest.mark.parametrize(("cell_rows", "tile_rows"), [(4096, 8192), (100, 60)])
-def test_neighbours_reach_the_recall(spark, cell_rows, tile_rows):
+def test_neighbours_reach_the_recall(spark, many_tasks, cell_rows, tile_rows):
     vectors = planted_vectors()
     table = embeddings(spark, enumerate(vectors))
     index, settings = build_index(table, cell_rows=cell_rows), SearchSettings(tile_rows=tile_rows)

@@ -4,8 +4,9 @@
 2. Every shard gets a pruned graph. Each edge goes to all shards that hold both of its ends, which
    unites the adjacency lists wherever a search can follow them.
 3. Every vector is searched for in each of its shards, and what is found is verified exactly.
-4. A sample is searched by brute force. If the graph missed too much of it, all is done again with
-   more overlap and a wider beam.
+4. A sample is searched by brute force. If the graph missed too much of it, all pairs within each
+   component are compared. If that is not enough, all is done again with more overlap and a wider
+   beam, until the audit passes or every pair of the table has been compared.
 
 A shard too large for one task is cut into blocks, each with a graph, and every block is searched
 in every other. Tasks report how many links a vector has and one edge that connects it, so that
@@ -17,11 +18,12 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from millrace.llm.common.arrays import offsets_of, slices_of
@@ -37,6 +39,7 @@ _log = logging.getLogger(__name__)
 _SEARCH_MARGIN = 1e-4
 _ROWS_AT_ONCE = 128
 _UNIT = ("shard", "home", "visiting")
+_LINKS = "id bigint, links bigint, root bigint"
 _EDGES = pa.schema({"id": pa.int64(), "shard": pa.int64(), "edges": pa.list_(pa.int64())})
 
 
@@ -46,7 +49,8 @@ class GraphSettings:
 
     There is a cluster per `cluster_rows` vectors, fitted on at most `sample_rows`, and a vector
     joins `overlap` of them. A task holds two blocks of about `block_rows` at most. `audit_rows`
-    vectors are searched by brute force, and `attempts` are made to reach `target_recall` on them.
+    vectors are searched by brute force, and the search widens until it has `target_recall` on them.
+    The first `attempts` go by graphs, and later ones compare all pairs of a shard.
     """
 
     cluster_rows: int = 640
@@ -72,7 +76,8 @@ def link_near_vectors(
 
     One row per input row: `vec_id`; `n_links`, the other vectors linked to it directly;
     `component_id`, the least integer key that links lead to, its own included; `kept`, whether
-    that is its own; and `audited_recall`, the share of the sample's true links that were found.
+    that is its own; and `audited_recall`, the share of the sample's true links that were found, in
+    total or on average per vector, whichever is less. It is never below the settings' target.
 
     Rows that `usable_vectors` leaves out link with nothing. Rows that share a key count as one,
     with the same one of their vectors on every run. Other columns are ignored, and no rows give
@@ -120,16 +125,36 @@ def _audited_search(
     audited = Points.sampled(distinct, rows, settings.audit_rows, seed=1)
     true_links = store(_links_by_brute_force(distinct, audited, threshold))
 
-    for _ in range(settings.attempts):
-        found = store(_search(_shard_members(distinct, clusters, settings), threshold, settings))
-        share = F.zeroifnull(F.sum("links")) / F.first("true_links")
-        shares = true_links.join(found, "id", "left").groupBy("id").agg(share.alias("share"))
-        recall = shares.agg(F.coalesce(F.avg("share"), F.lit(1.0))).first()[0]
+    for found in _widening_searches(distinct, rows, clusters, threshold, settings):
+        recall = _recall(found, true_links)
         if recall >= settings.target_recall:
-            break
-        _log.warning("an overlap of %d found only %.3f of the links", settings.overlap, recall)
+            return found, recall
+        _log.warning("the search goes on, as its audited recall is %s", recall)
+    _log.warning("comparing all pairs of %d vectors", rows)
+    return store(_compare(_in_one_shard(distinct, F.lit(0)), threshold, settings)), 1.0
+
+
+def _widening_searches(
+    vectors: DataFrame, rows: int, clusters: Clusters, threshold: float, settings: GraphSettings
+) -> Iterator[DataFrame]:
+    """Ever more thorough results, until comparing all pairs is cheaper than the next."""
+    for attempt in count():
+        if attempt >= settings.attempts and settings.overlap**2 * settings.cluster_rows >= rows:
+            return
+        search = _search if attempt < settings.attempts else _compare
+        found = store(search(_shard_members(vectors, clusters, settings), threshold, settings))
+        yield found
+        # A dense group stays connected across more shards than any overlap would bring together.
+        yield store(_compare(_component_members(vectors, found), threshold, settings))
         settings = replace(settings, overlap=2 * settings.overlap, beam=4 * settings.beam)
-    return found, recall
+
+
+def _recall(found: DataFrame, true_links: DataFrame) -> float:
+    counts = true_links.join(found, "id", "left").groupBy("id", "true_links")
+    counts = counts.agg(F.zeroifnull(F.sum("links")).alias("links"))
+    links, due = F.col("links"), F.col("true_links")
+    share = F.least(F.avg(links / due), F.sum(links) / F.sum(due))
+    return counts.agg(F.coalesce(share, F.lit(1.0))).first()[0]
 
 
 def _links_by_brute_force(distinct: DataFrame, audited: Points, threshold: float) -> DataFrame:
@@ -158,6 +183,64 @@ def _shard_members(distinct: DataFrame, clusters: Clusters, settings: GraphSetti
     return store(placed).withColumn("shard", F.explode("shards"))
 
 
+def _component_members(vectors: DataFrame, found: DataFrame) -> DataFrame:
+    """The vectors that have links, with their component as their only shard."""
+    linked = vectors.join(found, "id", "left_semi").withColumn("shard", F.col("id"))
+    labelled = relabel(linked, "shard", least_node_components(found, "id", "root"))
+    return _in_one_shard(labelled, F.col("shard"))
+
+
+def _in_one_shard(vectors: DataFrame, shard: Column) -> DataFrame:
+    return vectors.withColumn("shard", shard.cast("bigint")).withColumn("shards", F.array("shard"))
+
+
+def _crowded_shards(members: DataFrame, block_rows: int) -> DataFrame:
+    """The number of `blocks` of each shard that needs several."""
+    blocks = F.ceil(F.count("*") / block_rows).cast("int").alias("blocks")
+    return store(members.groupBy("shard").agg(blocks).where(F.col("blocks") > 1))
+
+
+def _in_blocks(rows: DataFrame, crowded: DataFrame) -> DataFrame:
+    sized = rows.join(crowded, "shard", "left").fillna(1, ["blocks"])
+    return sized.withColumn("block", hash_part(F.col("blocks"), "id"))
+
+
+def _in_units(members: DataFrame, crowded: DataFrame) -> GroupedData:
+    """One group for each block of a shard, and one for each two of its blocks."""
+    return (
+        _in_blocks(members, crowded)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("home", F.least("block", "partner"))
+        .withColumn("visiting", F.greatest("block", "partner"))
+        .drop("blocks", "partner")
+        .groupBy(*_UNIT)
+    )
+
+
+def _compare(members: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
+    """Like `_search`, but without a graph, so that no pair within a shard is missed."""
+
+    def compare_blocks(unit: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        shard, home, visiting = (part.as_py() for part in unit)
+        blocks = rows["block"].to_numpy()
+        nodes, queries = (np.flatnonzero(blocks == block) for block in (home, visiting))
+        directions = Points.of(rows).directions()
+
+        def pairs() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            at_home = directions[nodes].T
+            for some in slices_of(len(queries), _ROWS_AT_ONCE):
+                is_near = directions[queries[some]] @ at_home >= threshold - _SEARCH_MARGIN
+                if home == visiting:
+                    is_near &= queries[some, None] > nodes
+                ones, others = is_near.nonzero()
+                yield queries[some][ones], nodes[others]
+
+        return _verified_links(rows, shard, pairs(), threshold)
+
+    units = _in_units(members, _crowded_shards(members, settings.block_rows))
+    return units.applyInArrow(compare_blocks, _LINKS)
+
+
 def _search(members: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
     """Work in units of a shard's `home` block, whose graph is searched, and a `visiting` one."""
 
@@ -175,29 +258,18 @@ def _search(members: DataFrame, threshold: float, settings: GraphSettings) -> Da
         pairs = _found_pairs(rows, nodes, lists, first_query, threshold, settings.beam)
         return _verified_links(rows, shard, pairs, threshold)
 
-    def in_blocks(rows: DataFrame) -> DataFrame:
-        sized = rows.join(crowded, "shard", "left").fillna(1, ["blocks"])
-        return sized.withColumn("block", hash_part(F.col("blocks"), "id"))
-
-    blocks = F.ceil(F.count("*") / settings.block_rows).cast("int").alias("blocks")
-    crowded = store(members.groupBy("shard").agg(blocks).where(F.col("blocks") > 1))
+    crowded = _crowded_shards(members, settings.block_rows)
     # Spark shuffles the vectors once for both building and searching.
-    units = (
-        in_blocks(members)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("home", F.least("block", "partner"))
-        .withColumn("visiting", F.greatest("block", "partner"))
-        .drop("blocks", "partner")
-        .groupBy(*_UNIT)
-    )
+    units = _in_units(members, crowded)
+    edges = units.applyInArrow(build_graph, "id bigint, shard bigint, edges array<bigint>")
     united = (
-        in_blocks(units.applyInArrow(build_graph, "id bigint, shard bigint, edges array<bigint>"))
+        _in_blocks(edges, crowded)
         .withColumnRenamed("block", "home")
         .withColumn("visiting", F.explode(F.sequence("home", F.col("blocks") - 1)))
         .drop("blocks")
         .groupBy(*_UNIT)
     )
-    return units.cogroup(united).applyInArrow(search_graph, "id bigint, links bigint, root bigint")
+    return units.cogroup(united).applyInArrow(search_graph, _LINKS)
 
 
 def _shards_of(rows: pa.Table) -> np.ndarray:
@@ -249,11 +321,12 @@ def _verified_links(
     """Count and connect the true pairs, except those that also meet in a lower shard."""
     points, copies = Points.of(rows), rows["copies"].to_numpy()
     shards = _shards_of(rows)
-    lower = np.where(shards < shard, shards, -1)
     links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
     for ones, others in pairs:
-        own = ~(lower[ones][:, :, None] == shards[others][:, None, :]).any(axis=(1, 2))
-        ones, others = ones[own], others[own]
+        for column in shards.T:
+            is_shared = (column[ones, None] == shards[others]).any(axis=1)
+            own = ~(is_shared & (column[ones] < shard))
+            ones, others = ones[own], others[own]
         is_link = points.cosines(ones, points, others) >= threshold
         ends = np.stack([ones[is_link], others[is_link]])
         np.add.at(links, ends, copies[ends[::-1]])

@@ -78,14 +78,31 @@ def test_links_equal_those_of_all_pairs(spark, many_tasks, settings):
     assert by_key(found, "n_links", "component_id", "kept", key="vec_id") == expected
 
 
-def test_a_failed_audit_widens_the_search(spark):
+@pytest.mark.parametrize("attempts", [1, 4])
+def test_a_failed_audit_widens_the_search(spark, caplog, attempts):
     table = embeddings(spark, enumerate(planted_vectors()))
+    settings = GraphSettings(cluster_rows=100, overlap=1, attempts=attempts)
+    recall = link_near_vectors(table, settings=settings).first().audited_recall
+    failed = [record.args[0] for record in caplog.records if "audited recall" in record.msg]
+    assert failed[0] < 0.98 <= recall
+    assert "comparing all pairs" not in caplog.text
 
-    def audited_recall(attempts):
-        settings = GraphSettings(cluster_rows=100, overlap=1, attempts=attempts)
-        return link_near_vectors(table, settings=settings).first().audited_recall
 
-    assert audited_recall(1) < 0.98 <= audited_recall(4)
+def test_all_pairs_are_compared_when_no_cheaper_search_is_left(spark, many_tasks, caplog):
+    vectors, settings = planted_vectors(), GraphSettings(block_rows=250, attempts=0)
+    found = link_near_vectors(embeddings(spark, enumerate(vectors)), settings=settings)
+    expected = links_by_brute_force(vectors)
+    assert by_key(found, "n_links", "component_id", "kept", key="vec_id") == expected
+    assert "comparing all pairs" in caplog.text
+
+
+def test_a_group_spread_over_many_shards_has_all_its_links(spark, many_tasks):
+    lots = np.random.default_rng(3)
+    vectors = (lots.normal(size=32) + lots.normal(scale=0.02, size=(600, 32))).astype("f4")
+    settings = GraphSettings(cluster_rows=10, overlap=1, block_rows=250, attempts=2)
+    found = link_near_vectors(embeddings(spark, enumerate(vectors, -1)), settings=settings)
+    assert sum(links for (links,) in rows_of(found, "n_links")) == 600 * 599
+    assert set(rows_of(found, "n_links", "component_id", "audited_recall")) == {(599, -1, 1.0)}
 
 
 def test_links_of_odd_rows(spark):

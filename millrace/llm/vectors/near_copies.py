@@ -8,6 +8,10 @@
    component are compared. If that is not enough, all is done again with more overlap and a wider
    beam, until the audit passes or every pair of the table has been compared.
 
+Where near copies are rare, the sample has too few links to judge by. It is then joined by probes:
+made-up vectors just within the threshold of real ones. They go through the same search, but stand
+for no copies, so they add to no count and connect nothing.
+
 A shard too large for one task is cut into blocks, each with a graph, and every block is searched
 in every other. Tasks report how many links a vector has and one edge that connects it, so that
 even a huge group of near copies never turns into rows of pairs.
@@ -37,6 +41,8 @@ _log = logging.getLogger(__name__)
 
 # The search works in single precision, so it reports a little more than is asked for.
 _SEARCH_MARGIN = 1e-4
+# A probe's angle to its origin, as a share of the widest that still gives a link.
+_PROBE_ANGLE = 0.99
 _ROWS_AT_ONCE = 128
 _UNIT = ("shard", "home", "visiting")
 _LINKS = "id bigint, links bigint, root bigint"
@@ -50,7 +56,8 @@ class GraphSettings:
     There is a cluster per `cluster_rows` vectors, fitted on at most `sample_rows`, and a vector
     joins `overlap` of them. A task holds two blocks of about `block_rows` at most. `audit_rows`
     vectors are searched by brute force, and the search widens until it has `target_recall` on them.
-    The first `attempts` go by graphs, and later ones compare all pairs of a shard.
+    The first `attempts` go by graphs, and later ones compare all pairs of a shard. If fewer than
+    `linked_audit_rows` of the audited vectors have a link, twice as many probes are audited too.
     """
 
     cluster_rows: int = 640
@@ -62,6 +69,7 @@ class GraphSettings:
     audit_rows: int = 512
     target_recall: float = 0.98
     attempts: int = 3
+    linked_audit_rows: int = 256
 
 
 def link_near_vectors(
@@ -77,7 +85,8 @@ def link_near_vectors(
     One row per input row: `vec_id`; `n_links`, the other vectors linked to it directly;
     `component_id`, the least integer key that links lead to, its own included; `kept`, whether
     that is its own; and `audited_recall`, the share of the sample's true links that were found, in
-    total or on average per vector, whichever is less. It is never below the settings' target.
+    total or on average per vector, or that of the probes, whichever is least. It is never below the
+    settings' target, and is 1 without a measured link only if every pair was compared.
 
     Rows that `usable_vectors` leaves out link with nothing. Rows that share a key count as one,
     with the same one of their vectors on every run. Other columns are ignored, and no rows give
@@ -118,17 +127,28 @@ def _audited_search(
 ) -> tuple[DataFrame, float]:
     """Rows that each give some `links` of a vector and a `root` that those connect it to."""
     rows = distinct.count()
+    nothing = distinct.selectExpr("id", "copies AS links", "id AS root").limit(0)
     if not rows:
-        return distinct.select("id", F.col("copies").alias("links"), F.col("id").alias("root")), 1.0
+        return nothing, 1.0
     sample = Points.sampled(distinct, rows, settings.sample_rows).directions()
     clusters = Clusters.fitted(sample, -(-rows // settings.cluster_rows))
     audited = Points.sampled(distinct, rows, settings.audit_rows, seed=1)
     true_links = store(_links_by_brute_force(distinct, audited, threshold))
 
-    for found in _widening_searches(distinct, rows, clusters, threshold, settings):
-        recall = _recall(found, true_links)
+    linked, is_whole = true_links.count(), len(audited) == rows
+    if is_whole and not linked:
+        return nothing, 1.0
+    searched, probes, audits = distinct, None, [true_links] if linked else []
+    if not is_whole and linked < settings.linked_audit_rows:
+        probes = store(_probes(distinct, audited, threshold, 2 * settings.linked_audit_rows))
+        searched = distinct.unionByName(probes)
+        probed = Points.of(probes.toArrow())
+        audits.append(store(_links_by_brute_force(distinct, probed, threshold)))
+
+    for found in _widening_searches(searched, rows, clusters, threshold, settings):
+        recall = min((_recall(found, audit) for audit in audits), default=0.0)
         if recall >= settings.target_recall:
-            return found, recall
+            return found if probes is None else found.join(probes, "id", "left_anti"), recall
         _log.warning("the search goes on, as its audited recall is %s", recall)
     _log.warning("comparing all pairs of %d vectors", rows)
     return store(_compare(_in_one_shard(distinct, F.lit(0)), threshold, settings)), 1.0
@@ -149,12 +169,27 @@ def _widening_searches(
         settings = replace(settings, overlap=2 * settings.overlap, beam=4 * settings.beam)
 
 
+def _probes(distinct: DataFrame, audited: Points, threshold: float, number: int) -> DataFrame:
+    """Rows of 0 `copies` and unused ids, each barely linked to one of the `audited` vectors."""
+    lots = np.random.default_rng(0)
+    ids = lots.integers(1 << 62, size=number)
+    origins = audited.directions()[np.arange(number) % len(audited)]
+    aside = lots.normal(size=origins.shape)
+    aside -= (aside * origins).sum(axis=1, keepdims=True) * origins
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), np.finfo(float).tiny)
+    angle = _PROBE_ANGLE * np.arccos(np.clip(threshold, -1, 1))
+    vectors = (np.cos(angle) * origins + np.sin(angle) * aside).astype(np.float32)
+    rows = pa.table({"id": ids, "copies": np.zeros_like(ids), "vector": list(vectors)})
+    return distinct.sparkSession.createDataFrame(rows).join(distinct, "id", "left_anti")
+
+
 def _recall(found: DataFrame, true_links: DataFrame) -> float:
+    """The share of the links that the audit shows to be found. Without any, it shows none."""
     counts = true_links.join(found, "id", "left").groupBy("id", "true_links")
     counts = counts.agg(F.zeroifnull(F.sum("links")).alias("links"))
     links, due = F.col("links"), F.col("true_links")
     share = F.least(F.avg(links / due), F.sum(links) / F.sum(due))
-    return counts.agg(F.coalesce(share, F.lit(1.0))).first()[0]
+    return counts.agg(F.coalesce(share, F.lit(0.0))).first()[0]
 
 
 def _links_by_brute_force(distinct: DataFrame, audited: Points, threshold: float) -> DataFrame:
@@ -322,6 +357,7 @@ def _verified_links(
     points, copies = Points.of(rows), rows["copies"].to_numpy()
     shards = _shards_of(rows)
     links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
+    anchors = np.arange(len(rows))
     for ones, others in pairs:
         for column in shards.T:
             is_shared = (column[ones, None] == shards[others]).any(axis=1)
@@ -330,9 +366,13 @@ def _verified_links(
         is_link = points.cosines(ones, points, others) >= threshold
         ends = np.stack([ones[is_link], others[is_link]])
         np.add.at(links, ends, copies[ends[::-1]])
-        roots = _united(roots, ends)
+        is_real = copies[ends] > 0
+        roots = _united(roots, ends[:, is_real.all(axis=0)])
+        # A probe takes the root of one partner, and does not unite it with its others.
+        leans = ~is_real & is_real[::-1]
+        anchors[ends[leans]] = ends[::-1][leans]
     linked = links > 0
-    columns = [points.ids[linked], links[linked], points.ids[roots[linked]]]
+    columns = [points.ids[linked], links[linked], points.ids[roots[anchors[linked]]]]
     return pa.table(columns, ["id", "links", "root"])
 
 

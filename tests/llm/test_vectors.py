@@ -8,6 +8,7 @@ from millrace.llm.vectors.clusters import Clusters
 from millrace.llm.vectors.near_copies import GraphSettings, link_near_vectors
 from millrace.llm.vectors.neighbours import SearchSettings, build_index, nearest_neighbours
 from millrace.llm.vectors.pruned_graph import ProximityGraph, build_edges
+from millrace.llm.vectors.tables import Points, usable_vectors
 from tests.comparing import rows_of
 from tests.llm.corpora import by_key, embeddings, least_connected
 
@@ -105,6 +106,21 @@ def test_a_group_spread_over_many_shards_has_all_its_links(spark, many_tasks):
     assert set(rows_of(found, "n_links", "component_id", "audited_recall")) == {(599, -1, 1.0)}
 
 
+def test_near_copies_too_rare_for_the_sample_are_found(spark):
+    lots = np.random.default_rng(4)
+    vectors = unit(lots.normal(size=(1000, 32)))
+    settings = GraphSettings(cluster_rows=50, overlap=1, audit_rows=64)
+    table = usable_vectors(embeddings(spark, enumerate(vectors)), "vec_id", "embedding")
+    audited = Points.sampled(table, len(vectors), settings.audit_rows, seed=1).ids
+    ones, others = np.setdiff1d(range(len(vectors)), audited)[:80].reshape(2, -1)
+    along = (vectors[ones] * vectors[others]).sum(axis=1, keepdims=True) * vectors[ones]
+    vectors[others] = 0.955 * vectors[ones] + (1 - 0.955**2) ** 0.5 * unit(vectors[others] - along)
+    found = link_near_vectors(embeddings(spark, enumerate(vectors)), settings=settings)
+    assert found.where("not kept").count() == 40
+    expected = links_by_brute_force(vectors)
+    assert by_key(found, "n_links", "component_id", "kept", key="vec_id") == expected
+
+
 def test_links_of_odd_rows(spark):
     rows = [*enumerate(UNUSABLE), (10, [1.0, 0.0]), (10, [1.0, 0.0]), (11, [1.0, -0.0])]
     rows += [(9, [3e38, 1e30]), (12, [-1.0, 0.0]), (None, [1.0, 0.0])]

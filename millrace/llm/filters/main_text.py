@@ -45,7 +45,8 @@ def extract_main_text(
     Character references are decoded, white space becomes one space, and blocks are joined by one
     space in page order. `smoothing` is the Gaussian's standard deviation in lines. The article is
     the region with the most content, preferably under a headline, and the first of equal ones. It
-    goes on in the regions of its slot in the template that have `region_share` of its content.
+    goes on in every region of its slot in the template that has content, however little. Without a
+    headline, it widens to a surrounding element whose own lines have `region_share` of its content.
 
     A page that is null, empty or all menus gives the empty text. Each row is read alone, without a
     shuffle, and a column named like `output` is replaced.
@@ -114,9 +115,10 @@ def _article_lines(
     # Without a headline of its own, the core may be only the body of a larger article.
     around = [] if core in headed else list(_containers_of(core))
     kept = np.zeros(len(lines), bool)
-    for region in [*around, *(other for other in content if other.slot == core.slot)]:
-        if content[region] >= region_share * content[core]:
-            kept[region.first_line : region.end_line] = True
+    parts = [region for region in content if region.slot == core.slot]
+    parts += [region for region in around if content[region] >= region_share * content[core]]
+    for region in parts:
+        kept[region.first_line : region.end_line] = True
     if around and around[0].tag not in _WHOLE_PAGE:
         above = [n for n in headlines if around[0].first_line <= n < core.first_line]
         kept[max(above, default=core.first_line) : core.first_line] = True

@@ -53,6 +53,13 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(page) == f"Title {ONE} Short. {TWO} End"
 
 
+@pytest.mark.parametrize("sizes", [(2000, 300), (300, 2000), (2000, 40, 2000)])
+def test_a_short_section_beside_a_long_one_is_kept(sizes):
+    parts = [prose(seed, words) for seed, words in enumerate(sizes)]
+    sections = "".join(f"<section><p>{part}</p></section>" for part in parts)
+    assert main_text(f"{MENU}{sections}<div class='a1'><p>{NOISE}</div>") == " ".join(parts)
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [

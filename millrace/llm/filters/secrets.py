@@ -27,7 +27,17 @@ _MIN_VALUE_LENGTH = 8
 _ACCESS_KEY = r"AKIA[A-Z0-9]{12,}"
 _HEX = r"[0-9a-f]{32,}"
 _TOKEN_CHARACTER = r"[A-Za-z0-9+/_-]"
-_TOKEN = rf"(?<!{_TOKEN_CHARACTER}){_TOKEN_CHARACTER}{{{MIN_TOKEN_LENGTH},}}"
+_BASE64 = rf"[A-Za-z0-9+/]{{{MIN_TOKEN_LENGTH},}}+"
+_BASE64URL = rf"[A-Za-z0-9_-]{{{MIN_TOKEN_LENGTH},}}+"
+_FOLDER = r"(?:[a-z]{2,}+|v[0-9]++)/"
+# No encoding has signs of both base64 and base64url, but a path with a key in it can. Of such a
+# token, the runs of base64 count, without the names of folders at their start.
+_TOKEN = (
+    rf"(?<![A-Za-z0-9])(?:(?<![+/_-])(?:{_BASE64}|{_BASE64URL})(?!{_TOKEN_CHARACTER})"
+    rf"|(?!{_FOLDER}){_BASE64})"
+)
+# The words of a path would hide a key among them, so its long segments are also tested alone.
+_SEGMENT = rf"(?<![A-Za-z0-9_-])(?:(?<=[+/]){_BASE64URL}|{_BASE64URL}(?=[+/]))"
 
 
 def find_secrets(
@@ -45,7 +55,8 @@ def find_secrets(
     - `assign`: a value of 8 or more characters given to a password, secret, token or API key.
     - `access`: a cloud access key, `AKIA` and 12 or more capitals and digits.
     - `hex`: 32 or more lower-case hexadecimal digits.
-    - `random`: any other token of 20 or more characters that passes for random.
+    - `random`: any other token of 20 or more characters that passes for random. So is such a
+      part of a path or an address. Parts that overlap give one span.
 
     Of a document's tokens that the tests clear as not random, a share of at most `rate` is
     expected to be random after all. Null and empty texts have no spans. Each row is scanned alone,
@@ -91,16 +102,19 @@ def _secret_spans(text: Column, rate: float) -> Column:
         kind = F.get(F.lit(list(KINDS)), span["kind"])
         return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
 
-    def with_random_tokens(spans: Column) -> Column:
+    def with_random_tokens(both: Column) -> Column:
+        spans, tokens = both[0], both[1]
         found_already = F.transform(spans, lambda s: _span("random", s["start"], s["end"]))
-        return F.concat(spans, F.array_except(_random_tokens(text, rate), found_already))
+        return F.concat(spans, F.array_except(tokens, found_already))
 
     by_pattern = F.concat(
         _assigned_values(text),
         _matches(text, _ACCESS_KEY, lambda match, end: _span_of("access", match, end)),
         _matches(text, _HEX, lambda match, end: _span_of("hex", match, end)),
     )
-    return F.transform(F.sort_array(let(by_pattern, with_random_tokens)), named)
+    # Side by side, because Spark's analyzer resolves only so many lambdas within each other.
+    both = F.array(by_pattern, _random_tokens(text, rate))
+    return F.transform(F.sort_array(let(both, with_random_tokens)), named)
 
 
 def _assigned_values(text: Column) -> Column:
@@ -120,7 +134,11 @@ def _random_tokens(text: Column, rate: float) -> Column:
     is therefore raised in proportion to its length, which spends the rate on the short tokens.
     """
 
-    def tested(token: Column, end: Column) -> Column:
+    def located(token: Column, end: Column) -> Column:
+        return F.struct(token.alias("token"), end.alias("end"))
+
+    def tested(part: Column) -> Column:
+        token, end = part["token"], part["end"]
         weighted = randomness(token) * F.length(token) / MIN_TOKEN_LENGTH
         return F.struct(weighted.alias("p"), _span_of("random", token, end).alias("span"))
 
@@ -128,7 +146,19 @@ def _random_tokens(text: Column, rate: float) -> Column:
         level = clearing_level(tokens["p"], rate)
         return let(level, lambda cleared: F.filter(tokens, lambda t: t["p"] > cleared))["span"]
 
-    return let(_matches(text, _TOKEN, tested), not_cleared)
+    parts = F.concat(_matches(text, _TOKEN, located), _matches(text, _SEGMENT, located))
+    return let(let(F.transform(parts, tested), not_cleared), _merged)
+
+
+def _merged(spans: Column) -> Column:
+    """One random span for each run of overlapping ones."""
+
+    def between(gaps: Column) -> Column:
+        later = F.slice(gaps, 2, F.size(gaps))
+        return F.transform(later, lambda gap, i: _span("random", gaps[i]["end"], gap["start"]))
+
+    runs = let(uncovered(spans["start"], spans["end"], F.array_max(spans["end"])), between)
+    return F.when(F.size(spans) > 1, runs).otherwise(spans)
 
 
 def _matches(text: Column, pattern: str, describe: Callable[[Column, Column], Column]) -> Column:

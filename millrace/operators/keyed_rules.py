@@ -4,7 +4,9 @@ Any rule gives exactly what a plain loop over the key's rows would, yet hot keys
 the rule allows it. Most rules forget: a moving average or a last click soon stops depending on the
 distant past. So each slice of a hot key is first run from no state, which guesses the state that
 it hands on, and then run again from the guess of the slice before. If it ends as guessed, all
-guesses were right by induction. Only keys for which that fails stream through one task.
+guesses were right by induction. Otherwise the slices that are now handed another state run again,
+side by side, until no state changes. A key streams through one task only if that would take more
+such runs than it has slices, as under a rule that never forgets.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from __future__ import annotations
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import Any
 
 import numpy as np
@@ -33,7 +35,7 @@ any number of output rows. It may be called more than once for a row, so it must
 
 STATE, OUTPUT = "_state", "_output"
 
-_OPENS, _CLOSES, _IS_ROW = "_opens", "_closes", "_is_row"
+_OPENS, _CLOSES, _IS_ROW, _PASS = "_opens", "_closes", "_is_row", "_pass"
 _INPUT_NUMBER = "input_number"
 
 
@@ -113,15 +115,40 @@ def trace_rule(
     )
     seeds = guesses.select(*keys, F.col("_next").alias(SLICE), F.col("_guess").alias(STATE))
     seeded = timeline.sliced.unionByName(seeds, allowMissingColumns=True)
-    traced = materialize(join_on_keys(run(seeded, slices), F.broadcast(guesses), slices, "left"))
-
     is_handed_on = is_state & F.isnotnull("_next")
-    final = traced.where(~is_handed_on).select(*keys, STATE, OUTPUT)
-    wrong = traced.where(is_handed_on & ~F.col(STATE).eqNullSafe(F.col("_guess"))).select(*keys)
-    if wrong.isEmpty():
+
+    def run_slices(inputs: DataFrame, number: int) -> DataFrame:
+        ran = run(inputs, slices).withColumn(_PASS, F.lit(number))
+        return materialize(join_on_keys(ran, F.broadcast(guesses), slices, "left"))
+
+    def changed_seeds(traced: DataFrame) -> DataFrame:
+        changed = traced.where(is_handed_on & ~F.col(STATE).eqNullSafe(F.col("_guess")))
+        return changed.select(*keys, "_next", STATE, F.lit(True).alias("_changed"))
+
+    passes = [run_slices(seeded, 0)]
+    # Per slice that is handed a state: that state, the last pass it ran in, and its further runs.
+    progress = as_guessed = guesses.withColumns({_PASS: F.lit(0), "_reruns": F.lit(0)})
+    while not (changed := changed_seeds(passes[-1])).isEmpty():
+        progress = materialize(_with_changed_seeds(progress, changed, keys, len(passes)))
+        guesses = progress.select(*guesses.columns)
+        due = progress.where((F.col(_PASS) == len(passes)) & ~F.col("_whole"))
+        if due.isEmpty():
+            break
+        seeds = due.select(*keys, F.col("_next").alias(SLICE), F.col("_guess").alias(STATE))
+        stale = join_on_keys(timeline.sliced.where(is_hot), F.broadcast(seeds), slices, "left_semi")
+        passes.append(run_slices(stale.unionByName(seeds, allowMissingColumns=True), len(passes)))
+
+    final = reduce(DataFrame.unionByName, passes).where(~is_handed_on)
+    if progress is as_guessed:
+        return final.select(*keys, STATE, OUTPUT)
+    latest = progress.select(*keys, F.col("_next").alias(SLICE), F.col(_PASS).alias("_latest"))
+    final = join_on_keys(final, F.broadcast(latest), slices, "left")
+    final = final.where(F.col(_PASS) == F.zeroifnull("_latest")).select(*keys, STATE, OUTPUT)
+    whole = progress.where("_whole").select(*keys)
+    if whole.isEmpty():
         return final
-    again = join_on_keys(marked.where(is_hot), F.broadcast(wrong), keys, "left_semi")
-    return join_on_keys(final, F.broadcast(wrong), keys, "left_anti").union(run(again, keys))
+    again = join_on_keys(marked.where(is_hot), F.broadcast(whole), keys, "left_semi")
+    return join_on_keys(final, F.broadcast(whole), keys, "left_anti").union(run(again, keys))
 
 
 def outputs_of(traced: DataFrame) -> DataFrame:
@@ -143,6 +170,24 @@ def _struct(fields: str) -> StructType:
     return StructType.fromDDL(fields)
 
 
+def _with_changed_seeds(
+    progress: DataFrame, changed: DataFrame, keys: Sequence[str], number: int
+) -> DataFrame:
+    """Book the `changed` slices for pass `number`, and mark the keys that are better run whole."""
+    is_changed = F.isnotnull("_changed")
+    booked = {
+        "_guess": F.when(is_changed, F.col(STATE)).otherwise(F.col("_guess")),
+        _PASS: F.when(is_changed, number).otherwise(F.col(_PASS)),
+        "_reruns": F.col("_reruns") + is_changed.cast("int"),
+    }
+    return (
+        join_on_keys(progress, F.broadcast(changed), [*keys, "_next"], "left")
+        .withColumns(booked)
+        .withColumn("_whole", F.avg("_reruns").over(Window.partitionBy(*keys)) > 1)
+        .drop(STATE, "_changed")
+    )
+
+
 def _run_in_groups(
     marked: DataFrame,
     groups: Sequence[str],

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import present
 from millrace.operators.joins import join_on_keys
 from millrace.operators.keyed_rules import TwoInputRule, apply_two_input_rule
+from millrace.operators.measures import last_so_far
+from millrace.operators.timeline import Timeline
 from millrace.plans.traffic.views import BUY
 from millrace.sources.logs import AD_CLICKS, APP_EVENTS, BY_TIME, USER_BEHAVIOR, read_log
 
@@ -48,6 +50,8 @@ def ad_purchase_attribution(
         clicks.select("user_id", *BY_TIME, "ad_id"),
         _purchases(spark, input_dir).select("user_id", *BY_TIME, "item_id"),
     )
+    if rule is LAST_CLICK:
+        return _credit_last_clicks(*inputs)
     return apply_two_input_rule(*inputs, ["user_id"], BY_TIME, rule)
 
 
@@ -84,6 +88,23 @@ def channel_conversion_report(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def _credit_last_clicks(clicks: DataFrame, purchases: DataFrame) -> DataFrame:
+    """The rows of `LAST_CLICK` by a scan, which carries a click over any number of slices."""
+    time, arrival = BY_TIME
+    clicks = clicks.withColumns({"side": F.lit(0), "click": F.struct("seq", "ad_id", "ts")})
+    rows = clicks.unionByName(purchases.withColumn("side", F.lit(1)), allowMissingColumns=True)
+    timeline = Timeline.of(rows, ["user_id"], [time, "side", arrival])
+    credited = timeline.scan(credit=last_so_far("click")).rows.where(F.col("side") == 1)
+    return credited.select(
+        F.col("seq").alias("purchase_seq"),
+        "user_id",
+        "item_id",
+        F.col("credit.seq").alias("click_seq"),
+        "credit.ad_id",
+        (F.col("ts") - F.col("credit.ts")).alias("seconds_since_click"),
+    )
+
+
 def _purchases(spark: SparkSession, input_dir: str) -> DataFrame:
     actions = read_log(spark, input_dir, USER_BEHAVIOR)
     return actions.where((F.col("behavior") == BUY) & present("user_id", "ts"))

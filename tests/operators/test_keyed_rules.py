@@ -1,10 +1,15 @@
+from collections import namedtuple
+from dataclasses import replace
+
 import pytest
 
 from millrace.locations import WorkFolder
 from millrace.operators.keyed_rules import KeyedRule, TwoInputRule, apply_rule, apply_two_input_rule
+from millrace.plans.marketing.attribution import LAST_CLICK, ad_purchase_attribution
+from millrace.plans.sensors.smoothing import SMOOTHED_ALARM
 from millrace.streaming.batches import MicroBatch
 from millrace.streaming.rules import apply_rule_to_batch
-from tests.comparing import final_plan, in_order, rows_of
+from tests.comparing import final_plan, frame_of, in_order, rows_of
 from tests.operators.events import ORDER, as_frame, random_events, timelines
 
 EVENTS = random_events(21)
@@ -52,6 +57,25 @@ def test_only_a_rule_that_never_forgets_runs_a_hot_key_whole(spark, sliced):
     assert runs_again("balance") and not runs_again("previous")
 
 
+def test_an_alarm_that_outlasts_whole_slices_does_not_run_its_key_whole(spark, sliced):
+    reading = namedtuple("Reading", "seq sensor_id vc")
+    # The smoothed level goes from 20 to 40, rests at 35, and returns to 20.
+    levels = [20.0] * 40 + [60.0, 30.0] + [35.0] * 14 + [5.0] + [20.0] * 60
+    readings = [reading(seq, "hot", level) for seq, level in enumerate(levels)]
+    rows = frame_of(spark, readings, "seq bigint, sensor_id string, vc double")
+    found = apply_rule(rows, ["sensor_id"], ["seq"], SMOOTHED_ALARM)
+    assert rows_of(found) == by_loop([readings], SMOOTHED_ALARM.step)
+    assert "MapInArrow" not in final_plan(found)
+
+
+def test_the_last_click_is_carried_over_slices_by_a_scan(spark, sliced, odd_dir):
+    found = ad_purchase_attribution(spark, odd_dir)
+    assert "Window" in final_plan(found) and "MapInArrow" not in final_plan(found)
+    by_rule = ad_purchase_attribution(spark, odd_dir, rule=replace(LAST_CLICK))
+    assert found.dtypes == by_rule.dtypes
+    assert rows_of(found) == rows_of(by_rule) != []
+
+
 @pytest.mark.parametrize("name", RULES)
 def test_a_stream_gives_the_rows_of_the_table(spark, tmp_path, sliced, name):
     found = []

@@ -46,6 +46,7 @@ def find_secrets(
     text: str = "text",
     output: str = "secrets",
     rate: float = FALSE_CLEARANCE_RATE,
+    with_names: bool = False,
 ) -> DataFrame:
     """Add `output`: the `(kind, start, end)` of every secret in the whole text.
 
@@ -53,6 +54,7 @@ def find_secrets(
     then by kind; those of different kinds may overlap.
 
     - `assign`: a value of 8 or more characters given to a password, secret, token or API key.
+      `with_names` makes the span start at that name instead of at the value.
     - `access`: a cloud access key, `AKIA` and 12 or more capitals and digits.
     - `hex`: 32 or more lower-case hexadecimal digits.
     - `random`: any other token of 20 or more characters that passes for random. So is such a
@@ -62,7 +64,7 @@ def find_secrets(
     expected to be random after all. Null and empty texts have no spans. Each row is scanned alone,
     and a column named like `output` is replaced.
     """
-    return docs.withColumn(output, evaluated_once(_secret_spans(F.col(text), rate)))
+    return docs.withColumn(output, evaluated_once(_secret_spans(F.col(text), rate, with_names)))
 
 
 def redact_secrets(
@@ -97,10 +99,10 @@ def _joined(text: Column, stretches: Column, separator: str) -> Column:
     return F.decode(F.concat(F.lit(BOM_UTF32_BE), let(F.encode(text, "UTF-32"), cut)), "UTF-32")
 
 
-def _secret_spans(text: Column, rate: float) -> Column:
+def _secret_spans(text: Column, rate: float, with_names: bool = False) -> Column:
     def named(span: Column) -> Column:
         kind = F.get(F.lit(list(KINDS)), span["kind"])
-        return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
+        return F.struct(kind.alias("kind"), span["first"].alias("start"), span["end"].alias("end"))
 
     def with_random_tokens(both: Column) -> Column:
         spans, tokens = both[0], both[1]
@@ -108,7 +110,7 @@ def _secret_spans(text: Column, rate: float) -> Column:
         return F.concat(spans, F.array_except(tokens, found_already))
 
     by_pattern = F.concat(
-        _assigned_values(text),
+        _assigned_values(text, with_names),
         _matches(text, _ACCESS_KEY, lambda match, end: _span_of("access", match, end)),
         _matches(text, _HEX, lambda match, end: _span_of("hex", match, end)),
     )
@@ -117,11 +119,12 @@ def _secret_spans(text: Column, rate: float) -> Column:
     return F.transform(F.sort_array(let(both, with_random_tokens)), named)
 
 
-def _assigned_values(text: Column) -> Column:
+def _assigned_values(text: Column, with_names: bool) -> Column:
     """A value that is too short is no secret, but no other assignment can start inside it."""
 
     def value(match: Column, end: Column) -> Column:
-        return _span_of("assign", F.regexp_extract(match, f"{_NAME}({_VALUE})", 1), end)
+        start = end - F.length(F.regexp_extract(match, f"{_NAME}({_VALUE})", 1))
+        return _span("assign", start, end, first=end - F.length(match) if with_names else None)
 
     spans = _matches(text, _NAME + _VALUE, value)
     return F.filter(spans, lambda span: span["end"] - span["start"] >= _MIN_VALUE_LENGTH)
@@ -179,5 +182,8 @@ def _span_of(kind: str, match: Column, end: Column) -> Column:
     return _span(kind, end - F.length(match), end)
 
 
-def _span(kind: str, start: Column, end: Column) -> Column:
-    return F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"))
+def _span(kind: str, start: Column, end: Column, first: Column | None = None) -> Column:
+    """A secret from `start` to `end`, which is listed from `first` if that is given."""
+    first = start if first is None else first
+    order = first.alias("first"), F.lit(KINDS.index(kind)).alias("kind")
+    return F.struct(*order, start.alias("start"), end.alias("end"))

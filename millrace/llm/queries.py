@@ -87,7 +87,10 @@ def document_languages(spark: SparkSession, input_dir: str, *, folds: int = 5) -
 
 
 def secret_findings(spark: SparkSession, input_dir: str) -> DataFrame:
-    """List each document's secrets as `kind:start:end`, and count those that patterns found."""
+    """List each document's secrets as `kind:start:end`, and count those that patterns found.
+
+    The span of a pattern is its whole match, so that of an assignment starts at the name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -96,7 +99,7 @@ def secret_findings(spark: SparkSession, input_dir: str) -> DataFrame:
         described = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(described, ",")
 
-    return find_secrets(read_table(spark, input_dir, "documents")).select(
+    return find_secrets(read_table(spark, input_dir, "documents"), with_names=True).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in PATTERN_KINDS],
         F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),

@@ -64,8 +64,17 @@ class Clusters:
         rows = np.arange(len(points))[:, None]
         numbers, rests = np.zeros((len(points), 1), np.int64), points[:, None]
         for steps in self.levels:
-            distances = squared_distances(rests, steps).reshape(len(points), -1)
-            path, step = np.divmod(distances.argsort(axis=1)[:, :count], len(steps))
+            distances = squared_distances(rests.reshape(-1, points.shape[1]), steps)
+            path, step = np.divmod(_least(distances.reshape(len(points), -1), count), len(steps))
             numbers = numbers[rows, path] * len(steps) + step
             rests = rests[rows, path] - steps[step]
         return numbers
+
+
+def _least(distances: np.ndarray, count: int) -> np.ndarray:
+    """Where each row has its `count` least distances, least first. Those are overwritten."""
+    places = np.empty((len(distances), min(count, distances.shape[1])), np.int64)
+    for rank in range(places.shape[1]):
+        places[:, rank] = distances.argmin(axis=1)
+        distances[np.arange(len(distances)), places[:, rank]] = np.inf
+    return places

@@ -8,20 +8,24 @@
    component are compared. If that is not enough, all is done again with more overlap and a wider
    beam, until the audit passes or every pair of the table has been compared.
 
-Where near copies are rare, the sample has too few links to judge by. It is then joined by probes:
-made-up vectors just within the threshold of real ones. They go through the same search, but stand
-for no copies, so they add to no count and connect nothing.
+The sample grows until it has enough links to judge by. Where near copies are too rare even for
+that, it is joined by probes: made-up vectors just within the threshold of real ones. They go
+through the same search, but stand for no copies, so they add to no count and connect nothing. An
+overlap that parts too many audited vectors from their only partner is doubled without being tried.
 
 A shard too large for one task is cut into blocks, each with a graph, and every block is searched
 in every other. Tasks report how many links a vector has and one edge that connects it, so that
-even a huge group of near copies never turns into rows of pairs.
+even a huge group of near copies never turns into rows of pairs. The shards of a large table take
+turns, so that the shuffle files hold about one copy of the vectors, whatever the overlap.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial, reduce
 from itertools import count
 
 import numpy as np
@@ -30,12 +34,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from millrace.llm.common.arrays import offsets_of, slices_of
-from millrace.llm.common.frames import hash_part, store
+from millrace.llm.common.arrays import compress_records, expand_records, scramble, slices_of
+from millrace.llm.common.frames import hash_part, store, store_result
 from millrace.llm.vectors.clusters import Clusters
 from millrace.llm.vectors.pruned_graph import ProximityGraph, build_edges
-from millrace.llm.vectors.tables import Points, usable_vectors
+from millrace.llm.vectors.tables import Points, packed_floats, usable_vectors
 from millrace.operators.components import least_node_components, relabel
+from millrace.session import shuffle_width
 
 _log = logging.getLogger(__name__)
 
@@ -46,7 +51,11 @@ _PROBE_ANGLE = 0.99
 _ROWS_AT_ONCE = 128
 _UNIT = ("shard", "home", "visiting")
 _LINKS = "id bigint, links bigint, root bigint"
-_EDGES = pa.schema({"id": pa.int64(), "shard": pa.int64(), "edges": pa.list_(pa.int64())})
+_PARCELS = pa.schema({"shard": pa.int64(), "block": pa.int32(), "edges": pa.binary()})
+_PARCEL_COLUMNS = "shard bigint, block int, edges binary"
+
+# Some rows, some others, and for each two of them whether they may be linked.
+_Tile = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -57,7 +66,9 @@ class GraphSettings:
     joins `overlap` of them. A task holds two blocks of about `block_rows` at most. `audit_rows`
     vectors are searched by brute force, and the search widens until it has `target_recall` on them.
     The first `attempts` go by graphs, and later ones compare all pairs of a shard. If fewer than
-    `linked_audit_rows` of the audited vectors have a link, twice as many probes are audited too.
+    `linked_audit_rows` of the audited vectors have a link, up to `sample_rows` are audited, and if
+    those are still too few, twice `linked_audit_rows` probes too. Shards are shuffled in waves of
+    `wave_rows` members, or of as many as there are vectors if that is more.
     """
 
     cluster_rows: int = 640
@@ -70,6 +81,26 @@ class GraphSettings:
     target_recall: float = 0.98
     attempts: int = 3
     linked_audit_rows: int = 256
+    wave_rows: int = 500_000
+
+
+@dataclass(frozen=True)
+class _Audit:
+    """The `true_links` of the `linked` ones among some vectors, found by brute force.
+
+    `lone_pairs` holds the directions of those with just one link, and of their partners.
+    """
+
+    true_links: DataFrame
+    linked: int
+    lone_pairs: tuple[np.ndarray, np.ndarray] | None
+
+    def best_recall(self, clusters: Clusters, overlap: int) -> float:
+        """What no search can exceed, as it finds no link between vectors without a common shard."""
+        if self.lone_pairs is None:
+            return 1.0
+        own, theirs = (clusters.nearest(ends, overlap) for ends in self.lone_pairs)
+        return 1 - (own[:, :, None] != theirs[:, None]).all(axis=(1, 2)).sum() / self.linked
 
 
 def link_near_vectors(
@@ -97,11 +128,12 @@ def link_near_vectors(
     usable = usable_vectors(table, key, vector).withColumn("digest", digest)
     digests = store(usable.groupBy("id").agg(F.min("digest").alias("digest")))
     copies = digests.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    distinct = store(copies.join(usable.drop("id").dropDuplicates(["digest"]), "digest"))
-    found, recall = _audited_search(distinct.drop("digest"), threshold, settings)
+    copies, identity = store(copies), ["id", "digest"]
+    distinct = copies.join(usable.dropDuplicates(identity), identity).drop("digest")
+    found, recall = _audited_search(distinct, copies.count(), threshold, settings)
 
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
-    counted = distinct.drop("vector").join(counts, "id", "left")
+    counted = copies.join(counts, "id", "left")
     described = counted.select(
         "digest",
         (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
@@ -123,50 +155,81 @@ def link_near_vectors(
 
 
 def _audited_search(
-    distinct: DataFrame, threshold: float, settings: GraphSettings
+    distinct: DataFrame, rows: int, threshold: float, settings: GraphSettings
 ) -> tuple[DataFrame, float]:
     """Rows that each give some `links` of a vector and a `root` that those connect it to."""
-    rows = distinct.count()
-    nothing = distinct.selectExpr("id", "copies AS links", "id AS root").limit(0)
     if not rows:
-        return nothing, 1.0
+        return distinct.selectExpr("id", "copies AS links", "id AS root").limit(0), 1.0
     sample = Points.sampled(distinct, rows, settings.sample_rows).directions()
     clusters = Clusters.fitted(sample, -(-rows // settings.cluster_rows))
-    audited = Points.sampled(distinct, rows, settings.audit_rows, seed=1)
-    true_links = store(_links_by_brute_force(distinct, audited, threshold))
+    placed = _placed(distinct, clusters, settings.overlap)
+    distinct = placed.drop("shards")
+    audited, audit = _sampled_audit(distinct, rows, threshold, settings)
 
-    linked, is_whole = true_links.count(), len(audited) == rows
-    if is_whole and not linked:
-        return nothing, 1.0
-    searched, probes, audits = distinct, None, [true_links] if linked else []
-    if not is_whole and linked < settings.linked_audit_rows:
+    is_whole = len(audited) == rows
+    probes, audits = None, [audit] if audit.linked else []
+    if not is_whole and audit.linked < settings.linked_audit_rows:
         probes = store(_probes(distinct, audited, threshold, 2 * settings.linked_audit_rows))
-        searched = distinct.unionByName(probes)
-        probed = Points.of(probes.toArrow())
-        audits.append(store(_links_by_brute_force(distinct, probed, threshold)))
+        placed = placed.unionByName(_placed(probes, clusters, settings.overlap))
+        audits.append(_audit(distinct, Points.of(probes.toArrow()), threshold))
 
-    for found in _widening_searches(searched, rows, clusters, threshold, settings):
-        recall = min((_recall(found, audit) for audit in audits), default=0.0)
+    for found in _widening_searches(placed, rows, clusters, audits, threshold, settings):
+        recall = min((_recall(found, each.true_links) for each in audits), default=float(is_whole))
         if recall >= settings.target_recall:
             return found if probes is None else found.join(probes, "id", "left_anti"), recall
         _log.warning("the search goes on, as its audited recall is %s", recall)
     _log.warning("comparing all pairs of %d vectors", rows)
-    return store(_compare(_in_one_shard(distinct, F.lit(0)), threshold, settings)), 1.0
+    return _compare(_in_one_shard(distinct, F.lit(0)), threshold, settings), 1.0
 
 
 def _widening_searches(
-    vectors: DataFrame, rows: int, clusters: Clusters, threshold: float, settings: GraphSettings
+    placed: DataFrame,
+    rows: int,
+    clusters: Clusters,
+    audits: list[_Audit],
+    threshold: float,
+    settings: GraphSettings,
 ) -> Iterator[DataFrame]:
     """Ever more thorough results, until comparing all pairs is cheaper than the next."""
+
+    def is_too_wide(overlap: int) -> bool:
+        return overlap**2 * settings.cluster_rows >= rows
+
+    def is_too_narrow(overlap: int) -> bool:
+        return any(each.best_recall(clusters, overlap) < settings.target_recall for each in audits)
+
+    def searched(search: Callable[..., DataFrame], overlap: int, beam: int) -> DataFrame:
+        vectors = placed if overlap == settings.overlap else _placed(placed, clusters, overlap)
+        members = vectors.withColumn("shard", F.explode("shards"))
+        waves = min(overlap, -(-rows * overlap // settings.wave_rows))
+        return search(members, threshold, replace(settings, beam=beam), waves)
+
+    overlap, beam = settings.overlap, settings.beam
     for attempt in count():
-        if attempt >= settings.attempts and settings.overlap**2 * settings.cluster_rows >= rows:
+        if attempt >= settings.attempts and is_too_wide(overlap):
             return
+        while not is_too_wide(2 * overlap) and is_too_narrow(overlap):
+            _log.info("an overlap of %d parts too many near copies", overlap)
+            overlap *= 2
         search = _search if attempt < settings.attempts else _compare
-        found = store(search(_shard_members(vectors, clusters, settings), threshold, settings))
+        found = store_result(partial(searched, search, overlap, beam))
         yield found
         # A dense group stays connected across more shards than any overlap would bring together.
-        yield store(_compare(_component_members(vectors, found), threshold, settings))
-        settings = replace(settings, overlap=2 * settings.overlap, beam=4 * settings.beam)
+        yield _compare(_component_members(placed, found), threshold, settings)
+        overlap, beam = 2 * overlap, 4 * beam
+
+
+def _sampled_audit(
+    distinct: DataFrame, rows: int, threshold: float, settings: GraphSettings
+) -> tuple[Points, _Audit]:
+    """A sample with enough linked vectors, or else the largest one allowed, and its audit."""
+    size, needed = settings.audit_rows, settings.linked_audit_rows
+    while True:
+        audited = Points.sampled(distinct, rows, size, seed=1)
+        audit = _audit(distinct, audited, threshold)
+        if audit.linked >= needed or size >= min(rows, settings.sample_rows):
+            return audited, audit
+        size = min(math.ceil(1.5 * size * needed / max(audit.linked, 1)), settings.sample_rows)
 
 
 def _probes(distinct: DataFrame, audited: Points, threshold: float, number: int) -> DataFrame:
@@ -180,7 +243,9 @@ def _probes(distinct: DataFrame, audited: Points, threshold: float, number: int)
     angle = _PROBE_ANGLE * np.arccos(np.clip(threshold, -1, 1))
     vectors = (np.cos(angle) * origins + np.sin(angle) * aside).astype(np.float32)
     rows = pa.table({"id": ids, "copies": np.zeros_like(ids), "vector": list(vectors)})
-    return distinct.sparkSession.createDataFrame(rows).join(distinct, "id", "left_anti")
+    probes = distinct.sparkSession.createDataFrame(rows).join(distinct, "id", "left_anti")
+    is_packed = dict(distinct.dtypes)["vector"] == "binary"
+    return probes if is_packed else probes.withColumn("vector", probes.vector.cast("array<double>"))
 
 
 def _recall(found: DataFrame, true_links: DataFrame) -> float:
@@ -192,35 +257,70 @@ def _recall(found: DataFrame, true_links: DataFrame) -> float:
     return counts.agg(F.coalesce(share, F.lit(0.0))).first()[0]
 
 
-def _links_by_brute_force(distinct: DataFrame, audited: Points, threshold: float) -> DataFrame:
-    def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links = np.zeros(len(audited), np.int64)
-        for batch in batches:
-            points = Points.of(batch)
-            is_near = audited.all_cosines(points) >= threshold
-            links += (is_near & (audited.ids[:, None] != points.ids)) @ batch["copies"].to_numpy()
-        yield pa.record_batch({"id": audited.ids[links > 0], "links": links[links > 0]})
+def _audit(distinct: DataFrame, audited: Points, threshold: float) -> _Audit:
+    true_links = store(_links_by_brute_force(distinct, audited, threshold))
+    lone = true_links.where(F.col("true_links") == 1).selectExpr("place", "partner AS id")
+    partners = distinct.join(F.broadcast(lone), "id").toArrow()
+    pairs = None
+    if len(partners):
+        pairs = audited.directions()[partners["place"].to_numpy()], Points.of(partners).directions()
+    return _Audit(true_links, true_links.count(), pairs)
 
-    counts = distinct.mapInArrow(count_links, "id bigint, links bigint")
-    return counts.groupBy("id").agg(F.sum("links").alias("true_links"))
 
+def _links_by_brute_force(distinct: DataFrame, audited: Points, threshold: float) -> DataFrame:
+    """For each audited vector with `true_links`, its `place` among them and one `partner`."""
 
-def _shard_members(distinct: DataFrame, clusters: Clusters, settings: GraphSettings) -> DataFrame:
-    """Each vector once per `shard` of its `shards`."""
+    def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        links, partners = np.zeros((2, len(audited)), np.int64)
+        places, across = np.arange(len(audited)), audited.directions().T.copy()
+        for batch in batches:
+            points, copies = Points.of(batch), batch["copies"].to_numpy()
+            rows, directions = np.arange(len(points)), points.directions()
+            for some in slices_of(len(points), _ROWS_AT_ONCE):
+                is_near = directions[some] @ across >= threshold - _SEARCH_MARGIN
+                ones, others, is_link = _trimmed(rows[some], places, is_near)
+                is_link &= points.ids[ones, None] != audited.ids[others]
+                is_link &= points.are_near(ones, audited, others, threshold)
+                ones, others, is_link = _trimmed(ones, others, is_link)
+                if is_link.size:
+                    links[others] += copies[ones] @ is_link
+                    partners[others] = points.ids[ones[is_link.argmax(axis=0)]]
+        counts = {"id": audited.ids, "place": places, "links": links, "partner": partners}
+        yield pa.record_batch(counts).filter(links > 0)
+
+    counts = distinct.mapInArrow(count_links, "id long, place long, links long, partner long")
+    totals = F.sum("links").alias("true_links"), F.min("partner").alias("partner")
+    return counts.groupBy("id", "place").agg(*totals)
+
+
+def _placed(vectors: DataFrame, clusters: Clusters, overlap: int) -> DataFrame:
+    """Store each vector with its nearest clusters, the `shards`, and a `lot` that picks a block."""
+    bare = vectors.select("id", "copies", "vector")
+    kind = dict(bare.dtypes)["vector"]
+    packs = kind == "array<float>"
 
     def choose_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nearest = clusters.nearest(Points.of(batch).directions(), settings.overlap)
+            points = Points.of(batch)
+            nearest = clusters.nearest(points.directions(), overlap)
             bounds = np.arange(len(batch) + 1) * nearest.shape[1]
+            if packs:
+                batch = batch.set_column(2, "vector", packed_floats(batch["vector"]))
+            batch = batch.append_column("lot", pa.array(_lots(points.ids)))
             yield batch.append_column("shards", pa.ListArray.from_arrays(bounds, nearest.ravel()))
 
-    placed = distinct.mapInArrow(choose_shards, f"{distinct.schema.toDDL()}, shards array<bigint>")
-    return store(placed).withColumn("shard", F.explode("shards"))
+    given = f"id bigint, copies bigint, vector {'binary' if packs else kind}"
+    return store(bare.mapInArrow(choose_shards, f"{given}, lot bigint, shards array<bigint>"))
+
+
+def _lots(ids: np.ndarray) -> np.ndarray:
+    return scramble(ids.view(np.uint64)).view(np.int64)
 
 
 def _component_members(vectors: DataFrame, found: DataFrame) -> DataFrame:
-    """The vectors that have links, with their component as their only shard."""
-    linked = vectors.join(found, "id", "left_semi").withColumn("shard", F.col("id"))
+    """The vectors at either end of a link, with their component as their only shard."""
+    ends = found.select(F.explode(F.array("id", "root")).alias("id")).distinct()
+    linked = vectors.join(ends, "id", "left_semi").withColumn("shard", F.col("id"))
     labelled = relabel(linked, "shard", least_node_components(found, "id", "root"))
     return _in_one_shard(labelled, F.col("shard"))
 
@@ -235,24 +335,60 @@ def _crowded_shards(members: DataFrame, block_rows: int) -> DataFrame:
     return store(members.groupBy("shard").agg(blocks).where(F.col("blocks") > 1))
 
 
-def _in_blocks(rows: DataFrame, crowded: DataFrame) -> DataFrame:
-    sized = rows.join(crowded, "shard", "left").fillna(1, ["blocks"])
-    return sized.withColumn("block", hash_part(F.col("blocks"), "id"))
+def _in_blocks(members: DataFrame, crowded: DataFrame) -> DataFrame:
+    sized = members.join(crowded, "shard", "left").fillna(1, ["blocks"])
+    return sized.withColumn("block", F.pmod("lot", "blocks").cast("int")).drop("lot")
 
 
-def _in_units(members: DataFrame, crowded: DataFrame) -> GroupedData:
-    """One group for each block of a shard, and one for each two of its blocks."""
+def _in_units(members: DataFrame, crowded: DataFrame) -> DataFrame:
+    """One `_UNIT` for each block of a shard, and one for each two of its blocks."""
     return (
         _in_blocks(members, crowded)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("home", F.least("block", "partner"))
         .withColumn("visiting", F.greatest("block", "partner"))
         .drop("blocks", "partner")
-        .groupBy(*_UNIT)
     )
 
 
-def _compare(members: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
+def _parcels_in_units(parcels: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Each edge for every `_UNIT` whose home is the block of its source."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for parcel in batch.to_pylist():
+                edges = _unpacked([parcel["edges"]])
+                blocks = _lots(edges) % parcel["blocks"]
+                stays = blocks[0] == blocks[1]
+                parts = _packed_by(blocks[0, stays], edges[:, stays])
+                rows = [parcel | {"block": block, "edges": packed} for block, packed in parts]
+                yield pa.RecordBatch.from_pylist(rows, _PARCELS)
+
+    cut = parcels.join(crowded, "shard").mapInArrow(split, _PARCEL_COLUMNS).join(crowded, "shard")
+    whole = parcels.join(crowded, "shard", "left_anti").withColumn("blocks", F.lit(1))
+    visiting = F.explode(F.sequence("block", F.col("blocks") - 1)).alias("visiting")
+    return whole.unionByName(cut).select("shard", F.col("block").alias("home"), visiting, "edges")
+
+
+def _in_waves(step: Callable[[Column], DataFrame], waves: int) -> DataFrame:
+    """Run and store `step` for one share of the shards after the other, given as a condition."""
+    parts = [store(step(hash_part(waves, "shard") == wave)) for wave in range(waves)]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _wave_tasks(rows: DataFrame, waves: int) -> int:
+    """A wave's share of the tasks of a shuffle, but no fewer than keep the cores busy."""
+    tasks = shuffle_width(rows.sparkSession)
+    return min(tasks, max(tasks // waves, 2 * rows.sparkSession.sparkContext.defaultParallelism))
+
+
+def _grouped(wave: DataFrame, waves: int, *keys: str) -> GroupedData:
+    return wave.repartition(_wave_tasks(wave, waves), *keys).groupBy(*keys)
+
+
+def _compare(
+    members: DataFrame, threshold: float, settings: GraphSettings, waves: int = 1
+) -> DataFrame:
     """Like `_search`, but without a graph, so that no pair within a shard is missed."""
 
     def compare_blocks(unit: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
@@ -261,28 +397,28 @@ def _compare(members: DataFrame, threshold: float, settings: GraphSettings) -> D
         nodes, queries = (np.flatnonzero(blocks == block) for block in (home, visiting))
         directions = Points.of(rows).directions()
 
-        def pairs() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        def pairs() -> Iterator[_Tile]:
             at_home = directions[nodes].T
             for some in slices_of(len(queries), _ROWS_AT_ONCE):
                 is_near = directions[queries[some]] @ at_home >= threshold - _SEARCH_MARGIN
                 if home == visiting:
                     is_near &= queries[some, None] > nodes
-                ones, others = is_near.nonzero()
-                yield queries[some][ones], nodes[others]
+                yield queries[some], nodes, is_near
 
         return _verified_links(rows, shard, pairs(), threshold)
 
-    units = _in_units(members, _crowded_shards(members, settings.block_rows))
-    return units.applyInArrow(compare_blocks, _LINKS)
+    def compared(in_wave: Column) -> DataFrame:
+        units = _grouped(_in_units(members.where(in_wave), crowded), waves, *_UNIT)
+        return units.applyInArrow(compare_blocks, _LINKS)
 
+    crowded = _crowded_shards(members, settings.block_rows)
+    return _in_waves(compared, waves)
 
-def _search(members: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
+
+def _search(members: DataFrame, threshold: float, settings: GraphSettings, waves: int) -> DataFrame:
     """Work in units of a shard's `home` block, whose graph is searched, and a `visiting` one."""
 
-    def build_graph(unit: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        _, home, visiting = unit
-        if home != visiting:
-            return _EDGES.empty_table()
+    def build_graph(rows: pa.Table) -> pa.Table:
         return _edges_by_shard(rows.sort_by("id"), settings.degree)
 
     def search_graph(unit: tuple[pa.Scalar, ...], rows: pa.Table, lists: pa.Table) -> pa.Table:
@@ -293,18 +429,18 @@ def _search(members: DataFrame, threshold: float, settings: GraphSettings) -> Da
         pairs = _found_pairs(rows, nodes, lists, first_query, threshold, settings.beam)
         return _verified_links(rows, shard, pairs, threshold)
 
+    def built(in_wave: Column) -> DataFrame:
+        blocks = _grouped(_in_blocks(members.where(in_wave), crowded), waves, "shard", "block")
+        return blocks.applyInArrow(build_graph, _PARCEL_COLUMNS)
+
+    def searched(in_wave: Column) -> DataFrame:
+        units = _grouped(_in_units(members.where(in_wave), crowded), waves, *_UNIT)
+        united = _grouped(_parcels_in_units(edges.where(in_wave), crowded), waves, *_UNIT)
+        return units.cogroup(united).applyInArrow(search_graph, _LINKS)
+
     crowded = _crowded_shards(members, settings.block_rows)
-    # Spark shuffles the vectors once for both building and searching.
-    units = _in_units(members, crowded)
-    edges = units.applyInArrow(build_graph, "id bigint, shard bigint, edges array<bigint>")
-    united = (
-        _in_blocks(edges, crowded)
-        .withColumnRenamed("block", "home")
-        .withColumn("visiting", F.explode(F.sequence("home", F.col("blocks") - 1)))
-        .drop("blocks")
-        .groupBy(*_UNIT)
-    )
-    return units.cogroup(united).applyInArrow(search_graph, _LINKS)
+    edges = _in_waves(built, waves)
+    return _in_waves(searched, waves)
 
 
 def _shards_of(rows: pa.Table) -> np.ndarray:
@@ -312,70 +448,111 @@ def _shards_of(rows: pa.Table) -> np.ndarray:
 
 
 def _edges_by_shard(rows: pa.Table, degree: int) -> pa.Table:
-    """The graph of one block: per node and `shard` of it, the `edges` that end in that shard."""
-    points, shards = Points.of(rows), _shards_of(rows)
-    sources, targets = build_edges(points.directions(), degree)
-    lists = []
-    for shard in shards.T:
-        stays = (shards[targets] == shard[sources, None]).any(axis=1)
-        counts = np.bincount(sources[stays], minlength=len(points))
-        edges = pa.ListArray.from_arrays(offsets_of(counts), points.ids[targets[stays]])
-        lists.append(pa.table([points.ids, shard, edges], schema=_EDGES).filter(counts > 0))
-    return pa.concat_tables(lists)
+    """The graph of one block: for each `shard`, a parcel of the `edges` with both ends in it."""
+    points, shards = Points.of(rows), _shards_of(rows).T
+    ends = np.stack(build_edges(points.directions(), degree))
+    own, theirs = (shards.take(end, axis=1) for end in ends)
+    shared = np.flatnonzero([(theirs == shard).any(axis=0) for shard in own])
+    edges = points.ids[ends].take(shared, axis=1, mode="wrap")
+    parts = _packed_by(own.take(shared), edges)
+    parcels = [{"shard": shard, "block": 0, "edges": packed} for shard, packed in parts]
+    return pa.Table.from_pylist(parcels, _PARCELS)
+
+
+def _packed_by(addresses: np.ndarray, edges: np.ndarray) -> Iterator[tuple[int, bytes]]:
+    """Each address with its edges, which are given as a row of sources and a row of targets."""
+    order = addresses.argsort(kind="stable")
+    for part in np.split(order, np.flatnonzero(np.diff(addresses[order])) + 1):
+        if len(part):
+            yield int(addresses[part[0]]), compress_records(edges.take(part, axis=1).ravel())
+
+
+def _unpacked(parcels: list[bytes]) -> np.ndarray:
+    parts = [expand_records(parcel, np.int64).reshape(2, -1) for parcel in parcels]
+    return np.hstack([np.empty((2, 0), np.int64), *parts])
 
 
 def _found_pairs(
     rows: pa.Table, nodes: int, lists: pa.Table, first_query: int, threshold: float, beam: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+) -> Iterator[_Tile]:
     """Search the first `nodes` rows, along the edges in `lists`, for those from `first_query`."""
     if not nodes or first_query == len(rows):
         return
     directions = Points.of(rows).directions()
-    edges = lists["edges"].combine_chunks()
-    sources, targets = (
-        pc.index_in(ids, rows["id"][:nodes]).fill_null(-1).to_numpy()
-        for ids in (lists["id"].take(pc.list_parent_indices(edges)), edges.flatten())
-    )
-    graph = ProximityGraph(directions[:nodes], sources[targets >= 0], targets[targets >= 0])
+    ends = _unpacked(lists["edges"].to_pylist()).ravel()
+    sources, targets = pc.index_in(ends, rows["id"][:nodes]).to_numpy().reshape(2, -1)
+    graph = ProximityGraph(directions[:nodes], sources, targets)
 
     least = threshold - _SEARCH_MARGIN
     if first_query:
         # A visitor has no place of its own to go on from, so it looks around more.
         found = graph.range_search(directions[first_query:], least, 4 * beam)
+        queries, partners = np.arange(first_query, len(rows)), np.arange(nodes)
     else:
-        found = graph.range_search(None, least, beam)
-        found = np.tril(found | found.T, -1)
+        # A vector walks from the medoid once, in its nearest shard.
+        walking = _shards_of(rows)[:, 0] == rows["shard"].to_numpy()
+        found = graph.range_search(None, least, beam, walking)
+        np.fill_diagonal(found, False)
+        queries = partners = np.flatnonzero(found.any(axis=0) | found.any(axis=1))
+        found = found[queries].take(partners, axis=1)
+        found = np.tril(found | found.T)
     for some in slices_of(len(found), _ROWS_AT_ONCE):
-        queries, partners = found[some].nonzero()
-        yield queries + some.start + first_query, partners
+        yield queries[some], partners, found[some]
+
+
+def _trimmed(ones: np.ndarray, others: np.ndarray, is_pair: np.ndarray) -> _Tile:
+    """The tile without its empty rows and columns."""
+    rows, columns = (np.flatnonzero(is_pair.any(axis=axis)) for axis in (1, 0))
+    return ones[rows], others[columns], is_pair[rows].take(columns, axis=1)
+
+
+def _meeting_first_in(shard: int, shards: np.ndarray, tile: _Tile) -> _Tile:
+    """The pairs of the tile that have no lower shard in common."""
+    ones, others, is_pair = _trimmed(*tile)
+    own, theirs = shards[ones], shards.T.take(others, axis=1)
+    for lower in np.unique(own[own < shard]):
+        is_pair[(own == lower).any(axis=1)] &= (theirs != lower).all(axis=0)
+    return _trimmed(ones, others, is_pair)
 
 
 def _verified_links(
-    rows: pa.Table, shard: int, pairs: Iterator[tuple[np.ndarray, np.ndarray]], threshold: float
+    rows: pa.Table, shard: int, pairs: Iterator[_Tile], threshold: float
 ) -> pa.Table:
     """Count and connect the true pairs, except those that also meet in a lower shard."""
     points, copies = Points.of(rows), rows["copies"].to_numpy()
-    shards = _shards_of(rows)
+    shards, is_real = _shards_of(rows), copies > 0
     links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
     anchors = np.arange(len(rows))
-    for ones, others in pairs:
-        for column in shards.T:
-            is_shared = (column[ones, None] == shards[others]).any(axis=1)
-            own = ~(is_shared & (column[ones] < shard))
-            ones, others = ones[own], others[own]
-        is_link = points.cosines(ones, points, others) >= threshold
-        ends = np.stack([ones[is_link], others[is_link]])
-        np.add.at(links, ends, copies[ends[::-1]])
-        is_real = copies[ends] > 0
-        roots = _united(roots, ends[:, is_real.all(axis=0)])
-        # A probe takes the root of one partner, and does not unite it with its others.
-        leans = ~is_real & is_real[::-1]
-        anchors[ends[leans]] = ends[::-1][leans]
+    for tile in pairs:
+        ones, others, is_link = _meeting_first_in(shard, shards, tile)
+        if not is_link.size:
+            continue
+        is_link &= points.are_near(ones, points, others, threshold)
+        for own, theirs, are_linked in (ones, others, is_link), (others, ones, is_link.T):
+            counts = np.einsum("ij,j->i", are_linked, copies[theirs])
+            links[own] += counts
+            # A probe takes the root of one partner, and does not unite it with its others.
+            leans = ~is_real[own] & (counts > 0)
+            anchors[own[leans]] = theirs[(are_linked[leans] & is_real[theirs]).argmax(axis=1)]
+        is_link &= is_real[ones, None] & is_real[others]
+        roots = _connected(roots, ones, others, is_link)
     linked = links > 0
     columns = [points.ids[linked], links[linked], points.ids[roots[anchors[linked]]]]
     return pa.table(columns, ["id", "links", "root"])
 
 
+def _connected(
+    roots: np.ndarray, ones: np.ndarray, others: np.ndarray, is_link: np.ndarray
+) -> np.ndarray:
+    """Like `_united` for a tile, by one link per row and column at a time until none is needed."""
+    while (is_apart := is_link & (roots[ones, None] != roots[others])).any():
+        ones, others, is_link = _trimmed(ones, others, is_apart)
+        across = np.stack([ones, others[is_link.argmax(axis=1)]])
+        down = np.stack([ones[is_link.argmax(axis=0)], others])
+        roots = _united(roots, np.hstack([across, down]))
+    return roots
+
+
 def _united(roots: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Each row's least connected row, once the pairs in `ends` are connected too."""
     while (ends := (ends := roots[ends])[:, ends[0] != ends[1]]).size:

@@ -6,15 +6,19 @@ together, so that every step is one array operation.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 
-from millrace.llm.common.arrays import offsets_of, slices_of
+from millrace.llm.common.arrays import offsets_of, ragged_range, slices_of
 
-_ROWS_AT_ONCE = 256
-_NUMBERS_AT_ONCE = 1 << 18
+_ROWS_AT_ONCE = 512
+_ROWS_IN_CACHE = 64
 # A neighbour makes a candidate needless if it is this many times nearer to it than the node is.
 # The strict rule goes first, so that a crowd of near nodes cannot displace the long edges.
 _ALPHAS = (1.0, 1.2)
+# An empty place of a beam, which ranks last and does not wait to be expanded.
+_VACANT = np.int32(2**31 - 2)
 
 
 def build_edges(points: np.ndarray, degree: int) -> tuple[np.ndarray, np.ndarray]:
@@ -23,41 +27,52 @@ def build_edges(points: np.ndarray, degree: int) -> tuple[np.ndarray, np.ndarray
     A node's candidates are its nearest nodes and as many random ones, which give the long edges.
     """
     count = len(points)
-    near = min(degree, count - 1)
-    random = np.random.default_rng(0)
-    sources, targets = [], []
-    for some in slices_of(count, _ROWS_AT_ONCE):
-        nodes = np.arange(some.start, some.stop)
-        distances = 2 - 2 * points[some] @ points.T
-        distances[nodes - some.start, nodes] = np.inf
-        nearest = distances.argpartition(near, axis=1)[:, :near]
-        candidates = np.hstack([nearest, random.integers(count, size=nearest.shape)])
-        from_node = np.take_along_axis(distances, candidates, axis=1)
-        order = from_node.argsort(axis=1)
-        candidates, from_node = (np.take_along_axis(x, order, 1) for x in (candidates, from_node))
-        rows, columns = robust_prune(points[candidates], from_node, degree).nonzero()
-        sources.append(nodes[rows])
-        targets.append(candidates[rows, columns])
-    return np.concatenate(sources), np.concatenate(targets)
-
-
-def robust_prune(candidates: np.ndarray, from_node: np.ndarray, degree: int) -> np.ndarray:
-    """Which of each node's candidate vectors, nearest first, no chosen one makes needless.
+    near, mask = min(degree, count - 1), _label_mask(count)
+    labels, across = np.arange(count, dtype=np.int32), points.T.copy()
+    candidates = np.random.default_rng(0).integers(count, size=(count, 2 * near))
+    from_node = np.empty(candidates.shape, np.float32)
+    for some in slices_of(count, _ROWS_IN_CACHE):
+        cosines = points[some] @ across
+        np.fill_diagonal(cosines[:, some], -np.inf)
+        ranks = _ranks(cosines, labels, mask)
+        ranks.partition(near, axis=1)
+        candidates[some, :near] = ranks[:, :near] & mask
+        from_node[some] = 2 - 2 * np.take_along_axis(cosines, candidates[some], axis=1)
+    order = from_node.argsort(axis=1)
+    candidates, from_node = (np.take_along_axis(x, order, 1) for x in (candidates, from_node))
+    chosen = robust_prune(points, candidates, from_node, degree)
+    return np.arange(count).repeat(chosen.sum(axis=1)), candidates[chosen]
+
+
+def robust_prune(
+    points: np.ndarray, candidates: np.ndarray, from_node: np.ndarray, degree: int
+) -> np.ndarray:
+    """Which of each node's candidate points, nearest first, no chosen one makes needless.
 
     `from_node` holds their squared distances from the node; infinity rules a candidate out.
     """
-    between = 2 - 2 * candidates @ candidates.transpose(0, 2, 1)
-    chosen = np.zeros(from_node.shape, bool)
-    from_chosen = np.full(from_node.shape, np.inf, np.float32)
-    room = np.full(len(chosen), degree)
-    for alpha in _ALPHAS:
-        for column in range(chosen.shape[1]):
-            needed = alpha**2 * from_chosen[:, column] > from_node[:, column]
-            rows = np.flatnonzero(needed & (room > 0) & ~chosen[:, column])
-            chosen[rows, column] = True
-            room[rows] -= 1
-            from_chosen[rows] = np.minimum(from_chosen[rows], between[rows, column])
-    return chosen
+    count, width = candidates.shape
+    # For each rule and candidate, one bit per candidate that it would make needless.
+    covers = np.empty((len(_ALPHAS), count, width, -(-width // 8)), np.uint8)
+    limits = 1 - from_node / (2 * np.float32(_ALPHAS)[:, None, None] ** 2)
+    for some in slices_of(count, _ROWS_IN_CACHE):
+        vectors = points.take(candidates[some], axis=0)
+        cosines = vectors @ vectors.transpose(0, 2, 1)
+        covers[:, some] = np.packbits(cosines >= limits[:, some, None], axis=-1)
+
+    # The nodes lie along the last axis, so that each step below runs over long rows.
+    covers = covers.transpose(2, 0, 3, 1).copy()
+    needless = np.zeros(covers.shape[1:], np.uint8)
+    allowed, chosen = np.isfinite(from_node).T.copy(), np.zeros((width, count), bool)
+    room = np.full(count, degree)
+    for rule in range(len(_ALPHAS)):
+        for place in range(width):
+            needed = needless[rule, place // 8] & (128 >> place % 8) == 0
+            taken = needed & (room > 0) & allowed[place] & ~chosen[place]
+            chosen[place] |= taken
+            room -= taken
+            needless |= covers[place] * taken.view(np.uint8)
+    return chosen.T
 
 
 class ProximityGraph:
@@ -66,77 +81,112 @@ class ProximityGraph:
     def __init__(self, points: np.ndarray, sources: np.ndarray, targets: np.ndarray):
         self._points = points
         self._medoid = (points @ points.mean(axis=0)).argmax()
-        self._adjacent = np.zeros((len(points), len(points)), bool)
-        self._adjacent[sources, targets] = True
-        sources, targets = self._adjacent.nonzero()
-        self._adjacent[targets, sources] = True
+        degrees, targets = _adjacency(sources, targets, len(points))
 
-        # Short lists are filled up with the node itself, which a walk has always seen.
-        degrees = np.bincount(sources, minlength=len(points))
-        self._lists = np.arange(len(points))[:, None].repeat(max(degrees.max(), 1), axis=1)
-        self._lists[sources, np.arange(len(sources)) - offsets_of(degrees)[sources]] = targets
+        # Every list is filled up with the node itself, which a walk has always seen.
+        nodes = np.arange(len(points), dtype=np.int32)
+        self._lists = nodes[:, None].repeat(degrees.max() + 1, axis=1)
+        self._lists[np.arange(self._lists.shape[1]) < degrees[:, None]] = targets
 
-    def range_search(self, queries: np.ndarray | None, least: float, beam: int) -> np.ndarray:
+    def range_search(
+        self, queries: np.ndarray | None, least: float, beam: int, walking: np.ndarray | None = None
+    ) -> np.ndarray:
         """For every query and node, whether the search found a cosine of `least` or more.
 
         A greedy walk leads from the medoid towards the query. From there the search widens for as
         long as it meets nodes within twice the range, however many there are. Without `queries`
-        the nodes themselves are searched for, and each then also goes on from its own place.
+        the nodes themselves are searched for, and each then also goes on from its own place. Those
+        that `walking` marks as false start only there.
         """
         are_nodes = queries is None
-        queries = self._points if are_nodes else queries
+        queries, across = self._points if are_nodes else queries, self._points.T.copy()
+        walking = np.ones(len(queries), bool) if walking is None else walking
+        reach = max(1 - 4 * (1 - least), least - 0.15)
         found = np.empty((len(queries), len(self._points)), bool)
-        for some in slices_of(len(queries), _ROWS_AT_ONCE):
-            search = _Search(self._points, queries[some])
-            self._walk(search, beam)
-            if are_nodes:
-                search.visit(search.rows, search.rows + some.start)
-            self._widen(search, reach=max(1 - 4 * (1 - least), least - 0.15))
-            found[some] = search.cosines >= least
+        for walks, size in (True, _ROWS_AT_ONCE), (False, _ROWS_IN_CACHE):
+            alike = np.flatnonzero(walking == walks)
+            for some in slices_of(len(alike), size):
+                rows = alike[some]
+                # One product costs less than gathering the vectors that a search meets.
+                cosines = queries[rows] @ across
+                seen = self._walk(cosines, beam) if walks else np.zeros(cosines.shape, bool)
+                if are_nodes:
+                    seen[np.arange(len(rows))[:, None], self._lists[rows]] = True
+                found[rows] = self._widen(seen, cosines >= reach) & (cosines >= least)
         return found
 
-    def _walk(self, search: _Search, beam: int) -> None:
-        """Expand each query's best node not yet expanded, until its `beam` best all are."""
-        rows = search.rows
-        nodes = np.full((len(rows), 1), self._medoid)
-        cosines = search.visit(rows, nodes[:, 0])[:, None]
-        waiting = np.ones(nodes.shape, bool)
-        while (goes_on := waiting.any(axis=1)).any():
-            rows, nodes, cosines, waiting = (x[goes_on] for x in (rows, nodes, cosines, waiting))
-            best = np.arange(len(rows)), waiting.argmax(axis=1)
-            waiting[best] = False
-            met = self._lists[nodes[best]]
-            is_new = search.cosines[rows[:, None], met] == -np.inf
-            measured = np.full(met.shape, -np.inf, np.float32)
-            measured[is_new] = search.visit(rows[is_new.nonzero()[0]], met[is_new])
-
-            joined = [np.hstack(x) for x in ((nodes, met), (cosines, measured), (waiting, is_new))]
-            order = (-joined[1]).argsort(axis=1)[:, :beam]
-            nodes, cosines, waiting = (np.take_along_axis(x, order, axis=1) for x in joined)
-
-    def _widen(self, search: _Search, reach: float) -> None:
-        """Expand all nodes with a cosine of `reach` or more, along edges in both directions."""
-        expanded = np.zeros(search.cosines.shape, bool)
-        while (frontier := (search.cosines >= reach) & ~expanded).any():
-            expanded |= frontier
-            rows, nodes = (np.flatnonzero(frontier.any(axis=axis)) for axis in (1, 0))
-            met = np.matmul(frontier[rows][:, nodes], self._adjacent[nodes], dtype=np.float32) > 0
-            own, theirs = (met & (search.cosines[rows] == -np.inf)).nonzero()
-            search.visit(rows[own], theirs)
-
-
-class _Search:
-    """The cosines that some queries have measured so far; minus infinity where they have not."""
-
-    def __init__(self, points: np.ndarray, queries: np.ndarray):
-        self._points, self._queries = points, queries
-        self.rows = np.arange(len(queries))
-        self.cosines = np.full((len(queries), len(points)), -np.inf, np.float32)
-
-    def visit(self, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        measured = np.empty(len(rows), np.float32)
-        for some in slices_of(len(rows), _NUMBERS_AT_ONCE // self._points.shape[1] + 1):
-            pairs = self._queries.take(rows[some], 0), self._points.take(nodes[some], 0)
-            measured[some] = np.einsum("ij,ij->i", *pairs)
-        self.cosines[rows, nodes] = measured
-        return measured
+    def _walk(self, cosines: np.ndarray, beam: int) -> np.ndarray:
+        """What each query sees by expanding its best node, until its `beam` best all are expanded.
+
+        A beam holds ranks whose label is twice the node, plus one while that waits to be expanded.
+        """
+        mask = _label_mask(2 * len(self._points))
+        seen = np.zeros(cosines.size, bool)
+        starts = np.arange(len(cosines))[:, None] * len(self._points)
+        beams = np.empty((len(cosines), 0), np.int32)
+        met = np.full(starts.shape, self._medoid, np.int32)
+        while len(starts):
+            cells = starts + met
+            ranks = _ranks(cosines.take(cells), 2 * met + 1, mask)
+            ranks = np.maximum(ranks, seen.take(cells) * _VACANT)
+            seen[cells] = True
+            beams = np.sort(np.hstack([beams, ranks]), axis=1)[:, :beam]
+
+            places = (beams & 1).argmax(axis=1)
+            best = beams[np.arange(len(beams)), places]
+            rows = np.flatnonzero(best & 1)
+            beams[rows, places[rows]] -= 1
+            starts, beams, met = starts[rows], beams[rows], self._lists[(best[rows] & mask) >> 1]
+        return seen.reshape(cosines.shape)
+
+    def _widen(self, seen: np.ndarray, within: np.ndarray) -> np.ndarray:
+        """The nodes `within` reach that such nodes connect to a seen one, along edges either way.
+
+        Each node holds one bit per query, so that a step along an edge serves 64 queries at once.
+        """
+        reached = seen & within
+        rows = np.flatnonzero((reached != within).any(axis=1))
+        if not len(rows):
+            return reached
+        rows = np.resize(rows, -(-len(rows) // 64) * 64)
+        due, got = (np.packbits(x[rows].T.copy(), axis=1).view("u8") for x in (within, reached))
+        degrees, neighbours = self._both_ways
+        starts = offsets_of(degrees)
+        while len(nodes := np.flatnonzero((got != due).any(axis=1))):
+            around = got.take(neighbours[ragged_range(starts[nodes], degrees[nodes])], axis=0)
+            grown = np.bitwise_or.reduceat(around, offsets_of(degrees[nodes])[:-1]) & due[nodes]
+            if np.array_equal(grown, got[nodes]):
+                break
+            got[nodes] = grown
+        reached[rows] = np.unpackbits(got.view(np.uint8), axis=1).T
+        return reached
+
+    @cached_property
+    def _both_ways(self) -> tuple[np.ndarray, np.ndarray]:
+        """The `_adjacency` of the edges and their reverses, with each node among its own."""
+        count, width = self._lists.shape
+        ends = np.arange(count).repeat(width), self._lists.ravel()
+        return _adjacency(np.concatenate(ends), np.concatenate(ends[::-1]), count)
+
+
+def _adjacency(sources: np.ndarray, targets: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
+    """How many distinct targets each of `count` nodes has, and those targets in a row."""
+    edges = np.sort(sources.astype(np.int64) << 32 | targets)
+    edges = edges[np.diff(edges, prepend=-1) != 0]
+    return np.bincount(edges >> 32, minlength=count), edges.astype(np.int32)
+
+
+def _label_mask(labels: int) -> int:
+    """The lowest bits of a rank, enough to tell that many labels apart."""
+    return (1 << (labels - 1).bit_length()) - 1
+
+
+def _ranks(cosines: np.ndarray, labels: np.ndarray, mask: int) -> np.ndarray:
+    """Distances as integers, with a label in place of their last bits.
+
+    Sorting these is several times faster than sorting labels by their distances.
+    """
+    ranks = np.subtract(1, cosines, dtype=np.float32).view(np.int32)
+    ranks &= (2**31 - 1) ^ mask
+    ranks |= labels
+    return ranks

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import is_finite
-from millrace.llm.common.arrays import slices_of
+from millrace.llm.common.arrays import cut_bytes, flat_bytes, slices_of
 from millrace.llm.common.frames import hash_part
 
 _NUMBERS_AT_ONCE = 1 << 18
+# Far more than two ways of adding up a cosine can differ by.
+_ROUNDING = 1e-10
 
 
 def usable_vectors(
@@ -36,6 +38,12 @@ def usable_vectors(
     return rows.where(F.size("vector") == F.lit(dimensions))
 
 
+def packed_floats(vectors: pa.Array) -> pa.Array:
+    """Single-precision vectors as bytes, which Spark moves at once instead of number by number."""
+    bounds = vectors.offsets.to_numpy()
+    return cut_bytes(vectors.flatten().to_numpy(), bounds - bounds[0]).cast("binary")
+
+
 @dataclass(frozen=True)
 class Points:
     """Some rows of `usable_vectors` in memory, in double precision."""
@@ -46,10 +54,15 @@ class Points:
 
     @staticmethod
     def of(rows: pa.Table | pa.RecordBatch) -> Points:
-        numbers = pc.list_flatten(rows["vector"]).cast(pa.float64()).to_numpy()
-        vectors = numbers.reshape(len(rows), -1)
-        # Scaling by a power of two changes no cosine, and keeps squares from overflowing.
-        vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+        """The rows' vectors may be arrays of numbers or `packed_floats`."""
+        column = pa.chunked_array(rows["vector"])
+        if column.type in (pa.binary(), pa.large_binary()):
+            numbers, _ = flat_bytes(column.combine_chunks())
+            vectors = numbers.view(np.float32).astype(np.float64).reshape(len(rows), -1)
+        else:
+            vectors = pc.list_flatten(column).cast(pa.float64()).to_numpy().reshape(len(rows), -1)
+            # Scaling by a power of two changes no cosine, and keeps squares from overflowing.
+            vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
         return Points(rows["id"].to_numpy(), vectors, np.sqrt((vectors * vectors).sum(axis=1)))
 
     @staticmethod
@@ -75,6 +88,18 @@ class Points:
             products[some] = (self.vectors[own[some]] * others.vectors[theirs[some]]).sum(axis=1)
         return products / (self.norms[own] * others.norms[theirs])
 
+    def are_near(
+        self, own: np.ndarray, others: Points, theirs: np.ndarray, least: float
+    ) -> np.ndarray:
+        """For each of the `own` rows and each of `theirs`, whether `cosines` reaches `least`."""
+        ones = self.vectors[own] / self.norms[own, None]
+        cosines = ones @ (others.vectors[theirs] / others.norms[theirs, None]).T
+        is_near = cosines >= least + _ROUNDING
+        unsure = np.flatnonzero(is_near != (cosines >= least - _ROUNDING))
+        rows, columns = np.unravel_index(unsure, is_near.shape)
+        is_near[rows, columns] = self.cosines(own[rows], others, theirs[columns]) >= least
+        return is_near
+
     def all_cosines(self, others: Points) -> np.ndarray:
         """The cosine of every own vector with every other, for audits by brute force."""
         return self.vectors @ others.vectors.T / np.outer(self.norms, others.norms)

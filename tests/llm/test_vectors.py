@@ -9,7 +9,7 @@ from millrace.llm.vectors.near_copies import GraphSettings, link_near_vectors
 from millrace.llm.vectors.neighbours import SearchSettings, build_index, nearest_neighbours
 from millrace.llm.vectors.pruned_graph import ProximityGraph, build_edges
 from millrace.llm.vectors.tables import Points, usable_vectors
-from tests.comparing import rows_of
+from tests.comparing import frame_of, rows_of
 from tests.llm.corpora import by_key, embeddings, least_connected
 
 UNUSABLE = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, 0.0, 0.0]]
@@ -121,6 +121,41 @@ def test_near_copies_too_rare_for_the_sample_are_found(spark):
     assert by_key(found, "n_links", "component_id", "kept", key="vec_id") == expected
 
 
+def test_a_sample_with_few_links_grows_and_one_search_in_waves_suffices(spark, caplog):
+    lots = np.random.default_rng(5)
+    vectors = lots.normal(size=(2000, 32)).astype("f4")
+    vectors[:150] = vectors[150:300] + lots.normal(scale=0.002, size=(150, 32))
+    settings = GraphSettings(
+        cluster_rows=50, overlap=2, block_rows=100, linked_audit_rows=128, wave_rows=1000
+    )
+    found = link_near_vectors(embeddings(spark, enumerate(vectors)), settings=settings)
+    expected = links_by_brute_force(vectors)
+    assert by_key(found, "n_links", "component_id", "kept", key="vec_id") == expected
+    assert "the search goes on" not in caplog.text
+
+
+def test_an_overlap_that_parts_the_probes_is_not_tried(spark, caplog):
+    caplog.set_level("INFO", "millrace")
+    lots = np.random.default_rng(6)
+    vectors = lots.normal(size=(1000, 32))
+    vectors[:10] = vectors[10:20] + lots.normal(scale=0.2, size=(10, 32))
+    table = frame_of(spark, enumerate(vectors.tolist()), "vec_id bigint, embedding array<double>")
+    settings = GraphSettings(cluster_rows=50, sample_rows=200, overlap=1, audit_rows=200)
+    found = link_near_vectors(table, settings=settings)
+    expected = links_by_brute_force(vectors)
+    assert by_key(found, "n_links", "component_id", "kept", key="vec_id") == expected
+    assert "an overlap of 1 parts" in caplog.text
+    assert "the search goes on" not in caplog.text
+
+
+def test_a_tile_of_pairs_is_judged_to_the_last_bit():
+    vectors = np.random.default_rng(7).normal(size=(40, 64))
+    points, rows = Points(np.arange(40), vectors, np.linalg.norm(vectors, axis=1)), np.arange(40)
+    cosines = points.cosines(rows.repeat(40), points, np.tile(rows, 40)).reshape(40, 40)
+    for least in *cosines[0], *np.nextafter(cosines[0], 2):
+        assert np.array_equal(points.are_near(rows, points, rows, least), cosines >= least)
+
+
 def test_links_of_odd_rows(spark):
     rows = [*enumerate(UNUSABLE), (10, [1.0, 0.0]), (10, [1.0, 0.0]), (11, [1.0, -0.0])]
     rows += [(9, [3e38, 1e30]), (12, [-1.0, 0.0]), (None, [1.0, 0.0])]

@@ -90,13 +90,17 @@ def live_shop_totals(
     )
     counter = ["measure", "province", "city", "ad_id"]
     is_view = F.col("measure") == "page_views"
+    increase = F.when(F.col("measure") == "visitors", F.col("first").cast("int")).otherwise(1)
 
     def report(batch: MicroBatch) -> None:
-        known = batch.with_rows(batch.rows.where(is_view & present("user_id")))
-        visits = flag_first_arrivals(known, ["user_id"], "seq", "counts")
-        visits = batch.keep(visits.withColumn("measure", F.lit("visitors")))
-        events = batch.with_rows(batch.rows.withColumn("counts", F.lit(True)).unionByName(visits))
-        counted = scan_batch(events, counter, "seq", total=sum_so_far(F.col("counts").cast("int")))
+        # Any pass over the batch reads both logs whole, so all others go over these narrow copies.
+        views = batch.keep(batch.rows.where(is_view).select("seq", "user_id"))
+        clicks = batch.keep(batch.rows.where(~is_view).drop("measure", "user_id"))
+        known = batch.with_rows(views.where(present("user_id")))
+        visits = batch.keep(flag_first_arrivals(known, ["user_id"], "seq", "first").drop("user_id"))
+        measured = {"page_views": views.drop("user_id"), "ad_clicks": clicks, "visitors": visits}
+        events = batch.with_rows(tagged_union(measured, "measure"))
+        counted = scan_batch(events, counter, "seq", total=sum_so_far(increase))
         totals.write(counted, batch.id)
 
     feeds = {

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import any_of
 from millrace.operators.joins import join_on_keys
+from millrace.session import shuffle_width
 from millrace.sinks.tables import HistoryTable
 from millrace.streaming.batches import MicroBatch
 
@@ -75,6 +76,7 @@ def flag_first_arrivals(batch: MicroBatch, keys: Sequence[str], order: str, name
     The rows look that up by their unique `order`, so a hot key is neither sorted nor joined on.
     """
     firsts = batch.keep(batch.rows.groupBy(*keys).agg(F.min(order).alias(order)))
-    new = join_on_keys(firsts, unseen_rows(batch, firsts.select(*keys), keys), keys, "left_semi")
-    flags = new.select(order, F.lit(True).alias(name))
-    return batch.rows.join(flags, order, "left").fillna(False, [name])
+    flags = unseen_rows(batch, firsts, keys).select(order, F.lit(True).alias(name))
+    # A fixed width keeps Spark from packing millions of narrow rows into one task's sort.
+    rows = batch.rows.repartition(shuffle_width(batch.rows.sparkSession), order)
+    return rows.join(flags, order, "left").fillna(False, [name])

custom_window_aggregate: shuffle states once per block of windows

Symptom: The job shuffled almost four times its input, because each partial state was copied into its two or three windows before the shuffle.
Evidence: 17 MB of readings became 1,482,280 shuffled rows and 64 MB, one row for every window, each repeating the sensor and both bounds.
Fix: fold_windows gathers a key's states per short block of consecutive windows, and picks and merges each window's states after the shuffle.
Effect: at 1 GB of input CPU 328 -> 276 s, shuffle 0.71 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1139 -> 1118 s, shuffle 4.24 -> 1.84 GB, spill 2.49 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 43 -> 31 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 331 -> 305 s, shuffle 0.70 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -15,6 +15,9 @@ from millrace.functions.columns import as_column, present
 from millrace.functions.epochs import floor_to
 from millrace.operators.windows import BOUNDS, Windows, window_aggregate
 
+# With blocks of this many window lengths, less than a quarter of all panes lie in two of them.
+_BLOCK_WINDOW_LENGTHS = 4
+
 
 class MergeableAggregate(Protocol):
     """An aggregate written as four Column expressions, which Spark evaluates in the JVM.
@@ -60,15 +63,17 @@ def fold_windows(
     """Run `aggregate` over the non-null values of each key and window.
 
     Values are added where they are read, per pane and Arrow batch, so no list outgrows one batch
-    however hot the window. Only the resulting states are shuffled and merged.
+    however hot the window. Only the resulting states are shuffled, and not for each window that
+    needs them but once for a short block of consecutive windows.
     """
     pane = floor_to(time, windows.pane).alias("_pane")
     values = rows.select(*keys, pane, as_column(value).alias("_value")).where(present("_value"))
     listed = values.withColumn("_value", F.array("_value")).schema
     added = F.aggregate("_value", aggregate.start(), aggregate.add)
     partial_states = values.mapInArrow(_list_last_column, listed).withColumn("_state", added)
-    merged = F.aggregate(F.collect_list("_state"), aggregate.start(), aggregate.merge)
-    states = window_aggregate(partial_states, keys, "_pane", windows, merged.alias("_state"))
+    panes = F.collect_list(F.struct("_pane", "_state")).alias("_panes")
+    blocks = window_aggregate(partial_states, keys, "_pane", _blocks_of(windows), panes)
+    states = _merge_per_window(blocks, windows, aggregate)
     return _with_results(states, keys, aggregate.result(F.col("_state")))
 
 
@@ -103,6 +108,31 @@ def _list_last_column(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             yield part.select(keys).append_column(name, lists)
 
 
+def _blocks_of(windows: Windows) -> Windows:
+    """Longer windows, such that each of `windows` lies whole in exactly one of them."""
+    slide = _BLOCK_WINDOW_LENGTHS * windows.overlap * windows.slide
+    return Windows(slide - windows.slide + windows.size, slide)
+
+
+def _merge_per_window(
+    blocks: DataFrame, windows: Windows, aggregate: MergeableAggregate
+) -> DataFrame:
+    """Split blocks into the windows that hold any of their `_panes`, and merge those states."""
+    start, end = map(F.col, BOUNDS)
+
+    def is_inside(pane: Column) -> Column:
+        return (pane["_pane"] >= start) & (pane["_pane"] < end)
+
+    starts = windows.starts_between(start, end - windows.size)
+    states = F.filter("_panes", is_inside)["_state"]
+    return (
+        blocks.withColumn("window_start", F.explode(starts))
+        .withColumn("window_end", start + windows.size)
+        .where(F.exists("_panes", is_inside))
+        .withColumn("_state", F.aggregate(states, aggregate.start(), aggregate.merge))
+    )
+
+
 def _with_results(
     windows: DataFrame, keys: Sequence[str], results: Mapping[str, Column]
 ) -> DataFrame:

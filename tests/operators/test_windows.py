@@ -1,3 +1,4 @@
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -7,7 +8,7 @@ from millrace.operators.running import running_count
 from millrace.operators.sessions import sessions
 from millrace.operators.window_rules import apply_to_windows, fold_windows
 from millrace.operators.windows import Windows, count_windows, window_counts, window_distinct
-from tests.comparing import in_order, rows_of
+from tests.comparing import frame_of, in_order, rows_of
 from tests.operators.events import ORDER, Event, as_frame, random_events, timelines, window_starts
 
 EVENTS = random_events(5)
@@ -101,6 +102,28 @@ def test_a_mergeable_aggregate_ignores_how_rows_are_divided(spark, partitions):
     assert rows_of(found) == in_order(expected)
 
 
+@pytest.mark.parametrize("windows", SHAPES, ids=str)
+def test_a_mergeable_aggregate_of_null_repeated_and_lone_rows(spark, sliced, windows):
+    steady = [(key, ts, ts % 7) for key in (None, "") for ts in range(-130, 130)]
+    odd = [("a", 5, 3), ("a", 5, 3), ("a", 10**12, 0), ("a", None, 1), ("b", 5, None)]
+    expected = defaultdict(int)
+    for key, ts, value in steady + odd:
+        for start in [] if None in (ts, value) else window_starts(ts, windows):
+            expected[key, start, start + windows.size] += value * value
+    rows = frame_of(spark, steady + odd, "key string, ts bigint, value bigint")
+    found = fold_windows(rows, ["key"], "ts", windows, "value", SumOfSquares())
+    assert rows_of(found) == in_order((*window, total) for window, total in expected.items())
+
+
+def test_overlapping_windows_share_the_shuffle_of_their_states(spark, capsys):
+    rows = spark.range(600, numPartitions=2).toDF("ts")
+    found = fold_windows(rows, [], "ts", Windows(5, 2), "ts", SumOfSquares())
+    assert len(found.collect()) == 302
+    found.explain("formatted")
+    (shuffled,) = re.findall(r"ShuffleQueryStage.*rowCount=(\d+)\)", capsys.readouterr().out)
+    assert int(shuffled) < 302 / 10
+
+
 def test_a_window_rule_sees_key_bounds_and_ordered_rows(spark):
     def describe(view):
         return {"who": view.key["key"], "span": view.end - view.start, "all": view.rows["value"]}
